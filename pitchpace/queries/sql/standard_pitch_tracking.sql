@@ -1,0 +1,7 @@
+-- The delivered bronze rows with every stadium stretched to 105 by 68 metres.
+SELECT t.* REPLACE (
+    (x::DOUBLE * CASE WHEN pitch_length > 0 THEN 105 / pitch_length ELSE 1 END)::FLOAT AS x,
+    (y::DOUBLE * CASE WHEN pitch_width > 0 THEN 68 / pitch_width ELSE 1 END)::FLOAT AS y
+)
+FROM delivered_tracking t
+LEFT JOIN match_metadata_load USING (game_id)
