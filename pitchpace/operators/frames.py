@@ -21,7 +21,7 @@ def ball_in_play() -> Column:
 
 
 def is_player() -> Column:
-    return F.col("player_id") != BALL
+    return F.col("player_id").cast("string") != BALL
 
 
 def normalise_frames(frames: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
@@ -35,9 +35,14 @@ def normalise_frames(frames: DataFrame, ingested_at: datetime | None = None) ->
         if isinstance(frames.schema["timestamp"].dataType, DayTimeIntervalType):
             elapsed = elapsed.cast("interval second").cast("decimal(19,6)") * 1000
         frames = frames.withColumn("timestamp_ms", elapsed).drop("timestamp")
-    present = [field for field in schemas.POSITION_ROW if field.name in frames.columns]
-    columns = {field.name: F.col(field.name).cast(field.dataType) for field in present}
-    columns |= {axis: finite_or_null(columns[axis]) for axis in COORDINATES if axis in columns}
+    given = {field.name: field.dataType for field in frames.schema}
+    columns = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in schemas.POSITION_ROW
+        if given.get(field.name, field.dataType) != field.dataType
+    }
+    for axis in given.keys() & COORDINATES:
+        columns[axis] = finite_or_null(columns.get(axis, frames[axis]))
     if ingested_at is not None:
         columns["ingested_at"] = F.lit(ingested_at)
     return frames.withColumns(columns)

@@ -18,9 +18,36 @@ from pyspark.sql import functions as F
 
 from pitchpace import schemas
 from pitchpace.config import ANALYSIS, KMH_PER_METRE_PER_SECOND, MetricConfig
+from pitchpace.functions.sql import sql_columns
 from pitchpace.operators.blocks import BLOCK, BLOCK_KEY, SERIES_KEY, offset_in_block, with_block
 from pitchpace.operators.top_speed import reaches_flat_threshold
 
+# The measures of a piece that is one frame long, and how those of several pieces are joined.
+_FRAME_AS_PIECE = {
+    "start_frame_id": "frame_id",
+    "start_x": "x",
+    "start_y": "y",
+    "end_frame_id": "frame_id",
+    "end_x": "x",
+    "end_y": "y",
+    "n_frames": "1",
+    "speed_sum": "speed_kmh",
+    "peak_speed_kmh": "speed_kmh",
+    "vmax_kmh": "vmax_kmh",
+}
+_JOINED_PIECES = {
+    "start_frame_id": "min(start_frame_id)",
+    "start_x": "min_by(start_x, start_frame_id)",
+    "start_y": "min_by(start_y, start_frame_id)",
+    "end_frame_id": "max(end_frame_id)",
+    "end_x": "max_by(end_x, end_frame_id)",
+    "end_y": "max_by(end_y, end_frame_id)",
+    "n_frames": "sum(n_frames)",
+    "speed_sum": "sum(speed_sum)",
+    "peak_speed_kmh": "max(peak_speed_kmh)",
+    "vmax_kmh": "max(vmax_kmh)",
+}
+
 
 def relative_runs(tagged: DataFrame, config: MetricConfig = ANALYSIS) -> DataFrame:
     """Runs at or above each player's own threshold, from frames tagged ``is_high_speed``."""
@@ -74,16 +101,22 @@ def summarise_blocks(
     schemas.require_columns(qualifying, *SERIES_KEY, "frame_id", "period_id", "x", "y")
     block_key = [*BLOCK_KEY, *by]
     in_order = Window.partitionBy(*block_key).orderBy("frame_id")
+    # The number of frames that did not qualify so far stays the same throughout a stretch.
     frames_skipped = offset_in_block(F.col("frame_id")) - F.row_number().over(in_order)
-    single_frames = with_block(qualifying).select(
-        *block_key, frames_skipped.alias("stretch"), "period_id", *_frame_as_piece()
-    )
-    pieces = single_frames.groupBy(*block_key, "stretch", "period_id").agg(*_joined_pieces())
-    blocks = pieces.groupBy(*block_key).agg(
-        F.min("start_frame_id").alias("first_frame_id"),
-        F.max("end_frame_id").alias("last_frame_id"),
-        F.sort_array(F.collect_set("stretch")).alias("stretches"),
-        F.collect_list(F.struct(*pieces.drop(*block_key).columns)).alias("pieces"),
+    piece_key = [*block_key, "stretch", "period_id"]
+    blocks = (
+        with_block(qualifying)
+        .withColumn("stretch", frames_skipped)
+        .select(*piece_key, *sql_columns(**_FRAME_AS_PIECE))
+        .groupBy(*piece_key)
+        .agg(*sql_columns(**_JOINED_PIECES))
+        .groupBy(*block_key)
+        .agg(
+            F.min("start_frame_id").alias("first_frame_id"),
+            F.max("end_frame_id").alias("last_frame_id"),
+            F.sort_array(F.collect_set("stretch")).alias("stretches"),
+            F.collect_list(F.struct("stretch", "period_id", *_JOINED_PIECES)).alias("pieces"),
+        )
     )
     n_stretches = F.size("stretches")
 
@@ -123,40 +156,8 @@ def stitch_runs(
         .withColumn("n_earlier", F.sum("n_begun").over(in_order) - F.col("n_stretches"))
         .select(*series_key, "n_earlier", F.inline("pieces"))
         .groupBy(*series_key, "period_id", (F.col("n_earlier") + F.col("stretch")).alias("run_id"))
-        .agg(*_joined_pieces())
+        .agg(*sql_columns(**_JOINED_PIECES))
         .where(n_frames >= config.min_run_frames)
         .withColumns(measures)
         .select(*by, *schemas.RUN.names)
     )
-
-
-def _frame_as_piece() -> list[Column]:
-    """The measures of a piece that is one frame long."""
-    ends = [
-        F.col(name).alias(f"{end}_{name}")
-        for end in ("start", "end")
-        for name in ("frame_id", "x", "y")
-    ]
-    return [
-        *ends,
-        F.lit(1).alias("n_frames"),
-        F.col("speed_kmh").alias("speed_sum"),
-        F.col("speed_kmh").alias("peak_speed_kmh"),
-        F.col("vmax_kmh"),
-    ]
-
-
-def _joined_pieces() -> list[Column]:
-    """The aggregates that make one piece out of several."""
-    return [
-        F.min("start_frame_id").alias("start_frame_id"),
-        F.min_by("start_x", "start_frame_id").alias("start_x"),
-        F.min_by("start_y", "start_frame_id").alias("start_y"),
-        F.max("end_frame_id").alias("end_frame_id"),
-        F.max_by("end_x", "end_frame_id").alias("end_x"),
-        F.max_by("end_y", "end_frame_id").alias("end_y"),
-        F.sum("n_frames").alias("n_frames"),
-        F.sum("speed_sum").alias("speed_sum"),
-        F.max("peak_speed_kmh").alias("peak_speed_kmh"),
-        F.max("vmax_kmh").alias("vmax_kmh"),
-    ]

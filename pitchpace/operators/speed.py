@@ -31,7 +31,7 @@ def player_speeds(frames: DataFrame, config: MetricConfig = ANALYSIS) -> DataFra
     """``with_speed`` for the players only and, if the ball state is known, while it is in play."""
     require_columns(frames, "player_id")
     in_play = ball_in_play() if "ball_state" in frames.columns else None
-    return with_speed(normalise_frames(frames).where(is_player()), config, keep=in_play)
+    return with_speed(frames.where(is_player()), config, keep=in_play)
 
 
 def player_motion(

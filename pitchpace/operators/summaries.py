@@ -11,24 +11,23 @@ from pyspark.sql import functions as F
 from pitchpace import schemas
 from pitchpace.functions.labels import change_category
 from pitchpace.functions.numbers import at_least_one, percentage, round_half_away
+from pitchpace.functions.sql import sql_columns
 from pitchpace.operators.top_speed import trusted
 
 
 def run_totals(runs: DataFrame, *keys: str) -> DataFrame:
     """Unrounded volume and intensity of each group's runs."""
-    return (
-        runs.groupBy(*keys)
-        .agg(
-            F.count("*").alias("total_runs"),
-            F.count_distinct("game_id").alias("n_games"),
-            F.sum("distance_m").alias("total_distance_m"),
-            F.avg("duration_sec").alias("mean_duration_sec"),
-            F.avg("pct_of_vmax").alias("mean_pct_of_vmax"),
-            F.avg("peak_speed_kmh").alias("mean_peak_speed_kmh"),
-            F.max("peak_speed_kmh").alias("max_peak_speed_kmh"),
-        )
-        .withColumn("runs_per_game", F.col("total_runs") / F.col("n_games"))
+    totals = sql_columns(
+        total_runs="count(*)",
+        n_games="count(DISTINCT game_id)",
+        runs_per_game="count(*) / count(DISTINCT game_id)",
+        total_distance_m="sum(distance_m)",
+        mean_duration_sec="avg(duration_sec)",
+        mean_pct_of_vmax="avg(pct_of_vmax)",
+        mean_peak_speed_kmh="avg(peak_speed_kmh)",
+        max_peak_speed_kmh="max(peak_speed_kmh)",
     )
+    return runs.groupBy(*keys).agg(*totals)
 
 
 def summarise_players(runs: DataFrame, top: DataFrame) -> DataFrame:

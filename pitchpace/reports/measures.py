@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchpace.config import SLIDER_DEFAULT
+from pitchpace.functions.sql import sql_columns
 
 # Over runs.
 _RUN_MEASURES = {
@@ -34,11 +35,11 @@ TEAM = ["team_name", "team_short"]
 
 
 def run_measures(*names: str) -> list[Column]:
-    return [F.expr(_RUN_MEASURES[name]).alias(name) for name in names]
+    return sql_columns(**{name: _RUN_MEASURES[name] for name in names})
 
 
 def player_means(*names: str) -> list[Column]:
-    return [F.avg(_PLAYER_MEANS[name]).alias(name) for name in names]
+    return sql_columns(**{name: f"avg({_PLAYER_MEANS[name]})" for name in names})
 
 
 def players_in(category: str) -> Column:

@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows plan building down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job here compiles more than the default of 100 classes, which would evict each other.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.ui.enabled": "false",
 }
 
