@@ -14,8 +14,8 @@ class SharedPath:
     """A path on any file system that the session can reach: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -25,6 +25,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def contains(self, relative_path: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, relative_path))
+
     def child_names(self) -> list[str]:
         """Names of the entries of this folder; none if it does not exist."""
         if not self.exists():

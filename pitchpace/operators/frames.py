@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DayTimeIntervalType
 
 from pitchpace import schemas
 from pitchpace.config import ALIVE, BALL
 from pitchpace.functions.numbers import finite_or_null
+from pitchpace.operators.blocks import BLOCK_FRAMES, BLOCK_KEY, with_block
 
 OBSERVATION_KEY = ["frame_id", "player_id", "game_id"]
 COORDINATES = ("x", "y", "z")
 
+# The most rows, repeated loads included, that one block may bring into a window.
+MAX_BLOCK_ROWS = 16 * BLOCK_FRAMES
+
 
 def ball_in_play() -> Column:
     return F.col("ball_state") == ALIVE
@@ -49,16 +53,33 @@ def normalise_frames(frames: DataFrame, ingested_at: datetime | None = None) ->
 
 
 def current_rows(frames: DataFrame) -> DataFrame:
-    """The most recently loaded row of every game, frame and player.
+    """The most recently loaded row of every game, frame and player."""
+    return drop_superseded(with_block(thin_out_repeats(frames))).select(*frames.columns)
+
+
+def thin_out_repeats(frames: DataFrame) -> DataFrame:
+    """Make sure that no block is too crowded with repeated loads to be sorted in one task.
 
-    Rows of one load are copies of each other, so each column can be chosen on its own. That lets
-    Spark drop the columns nobody reads and merge copies before the shuffle.
+    A count over the key columns settles that now, for a small fraction of the cost of a shuffle,
+    and normally ``frames`` is returned as it is. Otherwise the repeats are merged by an aggregation,
+    which combines them before they are shuffled. Rows of one load are copies of each other, so it
+    can choose each column on its own, and Spark can drop the columns that nobody reads.
     """
+    block_sizes = with_block(frames).groupBy(*BLOCK_KEY).count()
+    if block_sizes.where(F.col("count") > MAX_BLOCK_ROWS).isEmpty():
+        return frames
     values = [name for name in frames.columns if name not in OBSERVATION_KEY]
     latest = [F.max_by(name, "ingested_at").alias(name) for name in values]
     return frames.groupBy(*OBSERVATION_KEY).agg(*latest).select(*frames.columns)
 
 
+def drop_superseded(blocked: DataFrame) -> DataFrame:
+    """Keep each frame's latest load, leaving the rows partitioned by block and in frame order."""
+    oldest_first = Window.partitionBy(*BLOCK_KEY).orderBy("frame_id", "ingested_at")
+    superseded = F.lead("frame_id").over(oldest_first).eqNullSafe(F.col("frame_id"))
+    return blocked.withColumn("superseded", superseded).where("NOT superseded").drop("superseded")
+
+
 def live_player_frames(
     frames: DataFrame, only_alive: bool = True, drop_ball: bool = True
 ) -> DataFrame:

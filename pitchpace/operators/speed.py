@@ -17,15 +17,18 @@ from pitchpace.operators.blocks import (
     offset_in_block,
     with_block,
 )
-from pitchpace.operators.frames import ball_in_play, current_rows, is_player, normalise_frames
+from pitchpace.operators.frames import (
+    ball_in_play,
+    drop_superseded,
+    is_player,
+    normalise_frames,
+    thin_out_repeats,
+)
 from pitchpace.schemas import require_columns
 
 # All that top speeds and run detection need to know about a frame.
 MOTION_COLUMNS = [*BLOCK_KEY, "frame_id", "period_id", "x", "y", "speed_kmh"]
 
-# The most rows, repeated loads included, that one block may bring into a window.
-MAX_BLOCK_ROWS = 16 * BLOCK_FRAMES
-
 
 def player_speeds(frames: DataFrame, config: MetricConfig = ANALYSIS) -> DataFrame:
     """``with_speed`` for the players only and, if the ball state is known, while it is in play."""
@@ -63,7 +66,7 @@ def with_speed(
     require_columns(frames, "game_id", "frame_id", "player_id", "x", "y")
     rows = normalise_frames(frames).withColumn("kept", F.lit(True) if keep is None else keep)
     if "ingested_at" in frames.columns:
-        rows = _latest_loads_by_block(rows)
+        rows = drop_superseded(_lend_last_frames(thin_out_repeats(rows)))
     else:
         rows = _lend_last_frames(rows)
 
@@ -88,22 +91,3 @@ def _lend_last_frames(frames: DataFrame) -> DataFrame:
     is_last = offset_in_block(frame_id) == BLOCK_FRAMES - 1
     blocks = F.when(is_last, F.array(own, own + 1)).otherwise(F.array(own))
     return frames.withColumn(BLOCK, F.explode(blocks))
-
-
-def _latest_loads_by_block(frames: DataFrame) -> DataFrame:
-    """Drop superseded rows within the shuffle and sort that speeds need anyway.
-
-    That is only safe while no block is crowded with repeats, which a count over the key columns
-    establishes. Otherwise the repeats are first merged by an aggregation, for one more shuffle.
-    """
-    block_sizes = with_block(frames).groupBy(*BLOCK_KEY).count()
-    if not block_sizes.where(F.col("count") > MAX_BLOCK_ROWS).isEmpty():
-        frames = current_rows(frames)
-    oldest_first = Window.partitionBy(*BLOCK_KEY).orderBy("frame_id", "ingested_at")
-    superseded = F.lead("frame_id").over(oldest_first).eqNullSafe(F.col("frame_id"))
-    return (
-        _lend_last_frames(frames)
-        .withColumn("superseded", superseded)
-        .where(~F.col("superseded"))
-        .drop("superseded")
-    )

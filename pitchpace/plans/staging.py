@@ -37,7 +37,13 @@ def staged_games(spark: SparkSession, **kinds: DataFrame) -> Iterator[Staged]:
     """
     with work_folder(spark, shared_root(spark), "staging") as folder:
         tables = {
-            kind: Table(spark, f"{folder}/{kind}", rows.schema, ("game_id",))
+            kind: Table(
+                spark,
+                f"{folder}/{kind}",
+                rows.schema,
+                partition_by=("game_id",),
+                tiny_partitions=kind != "tracking",
+            )
             for kind, rows in kinds.items()
         }
         publish_together([(tables[kind], rows) for kind, rows in kinds.items()])

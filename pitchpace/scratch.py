@@ -61,12 +61,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def spilled(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """Keep ``rows`` as Parquet for the length of the block, for readers that need few columns.
-
-    They are read back in their own session, or in ``spark``.
-    """
-    spark = spark or rows.sparkSession
+def spilled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` as Parquet for the length of the block, for readers that need few columns."""
+    spark = rows.sparkSession
     with work_folder(spark, shared_root(spark), "spill") as folder:
         rows.write.parquet(f"{folder}/rows")
         yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")

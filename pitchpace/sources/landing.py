@@ -23,10 +23,12 @@ METADATA_FOLDER = "metadata"
 ROSTER_FOLDER = "rosters"
 FOLDERS = (TRACKING_FOLDER, METADATA_FOLDER, ROSTER_FOLDER)
 
-# With more cut-off files than this, it is the transfer that failed and not single games.
-MAX_DAMAGED_FILES = 100_000
+# With more unreadable files than this, it is the transfer that failed and not single games.
+MAX_UNREADABLE_FILES = 100_000
 
 _TRACKING_PATH = rf"^{TRACKING_FOLDER}/([^/]+)\.jsonl\.bz2\z"
+# Spark skips names that start with a dot or an underscore, and cannot open names with a colon.
+_HIDDEN_FROM_SPARK = r"/[._]|:"
 _LISTED = schemas.record(file_path=schemas.STRING, modified_at=schemas.TIMESTAMP, size=schemas.LONG)
 _INSPECTED = schemas.record(_LISTED, file_text=schemas.STRING, is_damaged=schemas.BOOLEAN)
 
@@ -70,25 +72,21 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> Delivery:
-    """Open a landing folder. Spark splits large tracking files, so no game is read by one task."""
+    """Open a landing folder. Cut-off tracking files are marked, and give no lines."""
+    root = SharedPath(spark, folder).uri()
     files = read_landing_files(spark, folder)
-    damaged = files.where("is_damaged").select("file_path").limit(MAX_DAMAGED_FILES + 1).collect()
-    if len(damaged) > MAX_DAMAGED_FILES:
-        raise OSError(f"more than {MAX_DAMAGED_FILES} files in {folder} are cut off")
-
-    # Spark reports file names with URL escapes, but with plus signs left as they are.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    file_path = F.concat(F.lit(f"{TRACKING_FOLDER}/"), name)
-    lines = (
-        spark.read.text(f"{folder}/{TRACKING_FOLDER}", lineSep="\n", pathGlobFilter="*.jsonl.bz2")
-        .where(~file_path.isin([row.file_path for row in damaged]))
-        .select(
-            file_path.alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
-        )
-    )
+    is_hidden = F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
+    is_tracking = tracked_game_id(F.col("file_path")).isNotNull()
+    unreadable = files.where(is_tracking & (F.col("is_damaged") | is_hidden))
+    skipped = unreadable.select("file_path", "is_damaged").limit(MAX_UNREADABLE_FILES + 1).collect()
+    if len(skipped) > MAX_UNREADABLE_FILES:
+        raise OSError(f"over {MAX_UNREADABLE_FILES} files in {folder} are cut off or oddly named")
+
+    lines = _scan_lines(spark, root, [row.file_path for row in skipped])
+    if not all(row.is_damaged for row in skipped):
+        hidden = unreadable.where("NOT is_damaged").select("file_path")
+        their_lines = hidden.mapInArrow(partial(task_files.read_lines, root), schemas.FEED_LINE)
+        lines = lines.unionByName(their_lines.withColumn("split_start", F.lit(0)))
     return Delivery(files, lines)
 
 
@@ -118,3 +116,21 @@ def discover_games(files: DataFrame) -> DataFrame:
         roster_path.alias("roster_path"),
         (F.col("metadata_path").isNotNull() & roster_path.isNotNull()).alias("is_complete"),
     )
+
+
+def _scan_lines(spark: SparkSession, root: str, skipped_paths: list[str]) -> DataFrame:
+    """The lines of the tracking files. Spark splits large files, so no game is left to one task."""
+    # Spark reports paths with URL escapes, but with plus signs left as they are.
+    absolute = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    file_path = F.substr(absolute, F.lit(len(root) + 2))
+    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.jsonl.bz2")
+    return (
+        reader.text(f"{root}/{TRACKING_FOLDER}", lineSep="\n")
+        .where(~file_path.isin(skipped_paths))
+        .select(
+            file_path.alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split_start"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.rtrim("value", F.lit("\r")).alias("line_text"),
+        )
+    )

@@ -31,7 +31,12 @@ MAX_NAMED_PARTITIONS = 50_000
 
 _MARKER = "_CURRENT"
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
-_NEEDS_NO_ESCAPING = re.compile(r"[\w.-]+", re.ASCII)
+_NEEDS_NO_ESCAPING = re.compile(r"(?!_)[\w.-]+", re.ASCII)
+
+# Spark reads an empty partition value back as null, and likewise its own name for null, which
+# starts with an underscore. Such game ids are stored with one more underscore in front.
+_STORED_GAME_ID = "if(left(game_id, 1) IN ('', '_'), concat('_', game_id), game_id)"
+_ORIGINAL_GAME_ID = "if(startswith(game_id, '_'), substring(game_id, 2), game_id)"
 
 
 @dataclass(frozen=True)
@@ -57,13 +62,18 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A table with a declared schema under ``path``."""
+    """A table with a declared schema under ``path``.
+
+    Set ``tiny_partitions`` if a partition usually holds just kilobytes, so that the cost of a write
+    lies in the number of its files and not in their size.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    tiny_partitions: bool = False
 
     @property
     def name(self) -> str:
@@ -145,17 +155,22 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = conform(rows, self.schema)
+        if "game_id" in self.partition_by:
+            rows = rows.withColumn("game_id", F.expr(_STORED_GAME_ID))
         if self.partition_by:
             # One file for a usual game, while a very large one is split over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.tiny_partitions:
+            # Rebalancing goes by size, and would leave thousands of tiny files to a single task.
+            n_tasks = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(n_tasks, *self.partition_by, F.spark_partition_id())
         return rows.write.format(self.file_format).partitionBy(*self.partition_by)
 
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         rows = reader.option("basePath", version.path).load(folders)
         if "game_id" in self.partition_by:
-            # Spark stores an empty partition value as null, and game ids are never null.
-            rows = rows.withColumn("game_id", F.coalesce("game_id", F.lit("")))
+            rows = rows.withColumn("game_id", F.expr(_ORIGINAL_GAME_ID))
         if self.partition_by and "player_id" in self.schema.names:
             rows = rows.where(F.col("player_id").isNotNull())
         return rows.select(*self.schema.names)
@@ -168,11 +183,9 @@ class Table:
         plain = all(_NEEDS_NO_ESCAPING.fullmatch(str(value)) for key in wanted for value in key)
         if len(wanted) > MAX_NAMED_PARTITIONS or not plain:
             return None
-        folders = {
-            "/".join([version.path, *(f"{name}={key[name]}" for name in keys.columns)])
-            for key in wanted
-        }
-        return sorted(folder for folder in folders if SharedPath(self.spark, folder).exists())
+        names = {"/".join(f"{name}={key[name]}" for name in keys.columns) for key in wanted}
+        root = SharedPath(self.spark, version.path)
+        return [f"{version.path}/{name}" for name in sorted(names) if root.contains(name)]
 
 
 def publish_together(contents: Sequence[tuple[Table, DataFrame]]) -> None:

@@ -1,8 +1,8 @@
 """File access from inside tasks, for the landing folder work that Spark's own sources cannot do.
 
-Spark's listing leaves out empty files, its readers cannot name the one file that is cut off, and
-its writers cannot choose file names. The functions here are used with ``mapInArrow``. They are sent
-to executors by value, so the package need not be installed there.
+Spark's listing leaves out empty and hidden files, its readers cannot name the one file that is cut
+off, and its writers cannot choose file names. The functions here are used with ``mapInArrow``. They
+are sent to executors by value, so the package need not be installed there.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import posixpath
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -29,6 +29,8 @@ _BZIP2_START = b"BZh"
 _BZIP2_END_MARK = 0x177245385090
 _BZIP2_TAIL_BYTES = 11
 
+_LINES_PER_BATCH = 1000
+
 
 def list_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For rows of ``folder``: the path below ``root``, time and size of every file in it."""
@@ -56,6 +58,18 @@ def inspect_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("is_damaged", pa.array(damaged, pa.bool_()))
 
 
+def read_lines(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For rows of ``file_path``: the numbered lines of each of these bzip2 files."""
+    files, base = _open(root)
+    for row in _rows(batches):
+        with files.open_input_stream(f"{base}/{row['file_path']}", compression=None) as stream:
+            numbered = enumerate(bz2.open(stream, "rt", encoding="utf-8", errors="replace"), 1)
+            while lines := list(islice(numbered, _LINES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(
+                    [row | {"line_no": n, "line_text": text.rstrip("\n")} for n, text in lines]
+                )
+
+
 def compress_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Turn each ``content`` into a bzip2 stream. Such streams can simply be concatenated."""
     for batch in batches:

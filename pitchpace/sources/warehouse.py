@@ -17,8 +17,8 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.exports_folder = f"{self.root}/exports"
 
-        def table(name: str, schema: StructType, *partition_by: str) -> Table:
-            return Table(spark, f"{self.root}/{name}", schema, partition_by, file_format)
+        def table(name: str, schema: StructType, *partition_by: str, tiny: bool = False) -> Table:
+            return Table(spark, f"{self.root}/{name}", schema, partition_by, file_format, tiny)
 
         def stamped(schema: StructType) -> StructType:
             return schemas.record(schema, ingested_at=schemas.TIMESTAMP)
@@ -36,7 +36,7 @@ class Warehouse:
         self.appearances = table("silver_appearances", schemas.APPEARANCE)
         self.speed_summaries = table("silver_speed_summaries", schemas.SPEED_SUMMARY)
 
-        self.gold_runs = table("gold_runs", schemas.GOLD_RUN, "game_id")
+        self.gold_runs = table("gold_runs", schemas.GOLD_RUN, "game_id", tiny=True)
         self.gold_comparison = table("gold_comparison", schemas.GOLD_COMPARISON)
         self.gold_player_summary = table("gold_player_summary", schemas.GOLD_PLAYER_SUMMARY)
         self.absolute_run_counts = table("absolute_run_counts", schemas.ABSOLUTE_RUN_COUNT)

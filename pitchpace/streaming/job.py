@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from pitchpace import schemas
 from pitchpace.filesystem import SharedPath, work_folder
-from pitchpace.scratch import spilled
 from pitchpace.sources.table import Table
 
 # Streamed tables are partitioned by game and span, a range of 131,072 frame ids. That is 87 minutes
@@ -62,23 +61,19 @@ class StreamJob(ABC):
         """Resume the stream. Without an ``interval`` such as '1 minute', stop once it is drained."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/_checkpoint")
-        return writer.foreachBatch(self._receive).trigger(**trigger).start()
+        return writer.foreachBatch(self.apply).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
-    def table(self, name: str, schema: StructType, *partition_by: str) -> Table:
+    def table(self, name: str, schema: StructType, *partition_by: str, tiny: bool = False) -> Table:
+        """One of the job's tables. Partitioning by span adds that column."""
         if SPAN in partition_by:
             schema = schemas.record(schema, **{SPAN: schemas.LONG})
-        return Table(self.spark, f"{self.folder}/{name}", schema.toNullable(), partition_by)
-
-    def _receive(self, batch: DataFrame, batch_id: int) -> None:
-        # The source is read once, and the batch leaves the stream's session, which runs without
-        # adaptive execution and could therefore not split skewed partitions.
-        with spilled(batch, self.spark) as rows:
-            self.apply(rows, batch_id)
+        path = f"{self.folder}/{name}"
+        return Table(self.spark, path, schema.toNullable(), partition_by, tiny_partitions=tiny)
 
 
 def upsert(

@@ -32,8 +32,8 @@ class SpeedMetric(StreamJob):
         self.config = config
         self.upserts = FrameUpsert(spark, folder)
         no_parts = self._parts_of(schemas.empty_table(spark, self.upserts.frames.schema))
-        self.parts = self.table(f"{name}_parts", no_parts.drop(SPAN).schema, *SPAN_KEY)
-        self.combined = self.table(name, self.combine(no_parts).schema, "game_id")
+        self.parts = self.table(f"{name}_parts", no_parts.drop(SPAN).schema, *SPAN_KEY, tiny=True)
+        self.combined = self.table(name, self.combine(no_parts).schema, "game_id", tiny=True)
 
     @abstractmethod
     def reduce(self, speeds: DataFrame) -> DataFrame:

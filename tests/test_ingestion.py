@@ -41,8 +41,9 @@ LINES = [
 @pytest.fixture(scope="module")
 def ingested(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("landing folder")
-    for game_id in ["good", "odd +%20é", "metadata", "roster", "line", "cut", "plain", "empty"]:
+    for game_id in ["_x", "c:d", "good", "odd +%20é", "metadata", "roster", "line", "cut", "plain"]:
         land_game(folder, game_id, LINES)
+    land_game(folder, "empty", [])
     land(folder, "metadata/metadata.json", "")
     land(folder, "rosters/roster.json", b"\xff\xfe")
     land(folder, "tracking_data/line.jsonl.bz2", packed([*LINES, "upstream timed out"]))
@@ -53,6 +54,7 @@ def ingested(spark, tmp_path_factory):
     land(folder, "tracking_data/undescribed.jsonl.bz2", packed(LINES))
     land(folder, "rosters/undescribed_rosters.json", roster_text("a"))
     land(folder, "tracking_data/uploading.jsonl.bz2.tmp", b"BZh")
+    land(folder, "tracking_data/old/good.jsonl.bz2", packed(["not a game"]))
 
     turned = {"game_id": "good", "period_id": 2, "home_attacks_right": False}
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
@@ -64,7 +66,9 @@ def ingested(spark, tmp_path_factory):
 def test_every_game_gets_the_status_of_its_first_fault(ingested):
     status = ingested.ingest_status.read()
     assert values(status, "game_id", "status", "good_lines", "bad_lines", "n_rows") == [
+        ("_x", "loaded", 3, 0, 4),
         ("alone", "missing_roster", 3, 0, 0),
+        ("c:d", "loaded", 3, 0, 4),
         ("cut", "bad_tracking", 0, 0, 0),
         ("empty", "empty_tracking", 0, 0, 0),
         ("good", "loaded", 3, 0, 4),
@@ -75,11 +79,11 @@ def test_every_game_gets_the_status_of_its_first_fault(ingested):
         ("roster", "bad_roster", 3, 0, 0),
         ("undescribed", "missing_metadata", 3, 0, 0),
     ]
-    assert values(status.where("error_text IS NULL"), "status") == ["loaded", "loaded"]
+    assert values(status.where("error_text IS NULL"), "status") == ["loaded"] * 4
 
 
 def test_only_live_frames_of_loaded_games_are_stored_facing_one_way(ingested):
-    stored = ingested.bronze_tracking.read()
+    stored = ingested.bronze_tracking.read().where("game_id NOT IN ('_x', 'c:d')")
     assert values(stored.where("player_id = 'a'"), "game_id", "frame_id", "x", "y") == [
         ("good", 1, 5.0, 3.0),
         ("good", 9, -7.0, -3.0),

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from pitchpace import TOURNAMENT, Dashboard, StoredGold, Warehouse, schemas
-from pitchpace.operators import blocks, speed
+from pitchpace.operators import blocks
 from pitchpace.operators.runs import absolute_runs, relative_runs
 from pitchpace.operators.speed import player_motion
 from pitchpace.plans.analysis import measure
@@ -40,7 +40,7 @@ def test_frames_are_shuffled_once_on_the_way_to_runs(inputs):
 
 
 def test_crowded_blocks_are_thinned_before_the_shuffle(inputs, monkeypatch):
-    monkeypatch.setattr(speed, "MAX_BLOCK_ROWS", 10)
+    monkeypatch.setattr("pitchpace.operators.frames.MAX_BLOCK_ROWS", 10)
     plan = plan_of(player_motion(inputs.frames))
     assert "partial_max_by" in plan[plan.rindex("Exchange") :]
 

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchpace.config import MetricConfig
-from pitchpace.operators import speed
 from pitchpace.operators.blocks import BLOCK_FRAMES
 from pitchpace.operators.frames import live_player_frames, normalise_frames, orient_frames
 from pitchpace.operators.speed import player_speeds, with_speed
@@ -55,7 +54,7 @@ def test_speeds_equal_brute_force_on_messy_rows(spark, monkeypatch, crowded):
     rows = messy_rows(seed=1, around_frame=BLOCK_FRAMES)
     if crowded:
         rows += [rows[0]] * 2000
-        monkeypatch.setattr(speed, "MAX_BLOCK_ROWS", 100)
+        monkeypatch.setattr("pitchpace.operators.frames.MAX_BLOCK_ROWS", 100)
     found = player_speeds(tracking(spark, rows).repartition(5))
     expected = [(*key, row["speed_kmh"]) for key, row in speeds_of(rows).items()]
     assert values(found, "player_id", "game_id", "frame_id", "speed_kmh") == expected

@@ -50,10 +50,11 @@ def test_overwrites_count_versions_and_appends_add_rows(spark, games):
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_game_ids_come_back_as_the_same_text(spark, tmp_path, file_format):
     games = Table(spark, str(tmp_path), schemas.APPEARANCE, ("game_id",), file_format)
-    ids = ["", " 7", "007", "1e3", "7", "a/b=c%20*"]
+    ids = ["", " 7", "007", "1e3", "7", "_", "__HIVE_DEFAULT_PARTITION__", "a/b=c%20*"]
     games.write(appearances(spark, *[(game_id, "a") for game_id in ids]))
     assert values(games.read(), "game_id") == ids
-    assert [values(games.read(game_id), "game_id") for game_id in ids[:3]] == [[""], [" 7"], ["007"]]
+    for game_id in ("", "_", "007"):
+        assert values(games.read(game_id), "game_id") == [game_id]
 
 
 def test_one_game_is_read_without_the_others(spark, games, monkeypatch):
