@@ -5,6 +5,7 @@ from pitchpace.plans.analysis import analyse_runs, compare_definitions
 from pitchpace.plans.build import build_warehouse, update_warehouse
 from pitchpace.plans.gold import StoredGold
 from pitchpace.reports.dashboard import Dashboard
+from pitchpace.reports.menu import report
 from pitchpace.reports.settings import report_setting
 from pitchpace.session import get_spark
 from pitchpace.sources.exports import load_exports
@@ -22,6 +23,7 @@ __all__ = [
     "compare_definitions",
     "get_spark",
     "load_exports",
+    "report",
     "report_setting",
     "update_warehouse",
 ]

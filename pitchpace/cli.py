@@ -1,4 +1,4 @@
-"""The command line: build, update or audit a warehouse, or run a ready-made query."""
+"""The command line: build, update, audit or report on a warehouse, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchpace import schemas
 from pitchpace.config import TOURNAMENT, TopSpeedMethod
+from pitchpace.operators.ranking import RANK
 from pitchpace.plans.build import build_warehouse, update_warehouse
+from pitchpace.plans.gold import StoredGold
 from pitchpace.queries.catalog import all_queries
+from pitchpace.reports.menu import REPORT_NAMES, report
 from pitchpace.session import get_spark
 from pitchpace.sources.table import audit_tables
 from pitchpace.sources.warehouse import Warehouse
@@ -28,6 +31,13 @@ _METRIC_OPTIONS = {
     "absolute_threshold_kmh": {"type": float, "help": "the flat threshold to compare with"},
     "frame_rate_hz": {"type": float, "help": "frames per second"},
 }
+_CONTROL_OPTIONS = {
+    "threshold_pct": {"type": float, "help": "fraction of top speed that a run must peak at"},
+    "game_id": {"help": "one match instead of all"},
+    "teams": {"nargs": "+", "help": "team codes instead of all"},
+    "positions": {"nargs": "+", "help": "position groups, of GK, DEF, MID, FWD and UNK"},
+    "min_games": {"type": int, "help": "games with a run that a player needs"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -47,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if getattr(args, "output", None):
         result.write.parquet(args.output)
     else:
-        result.show(args.rows, truncate=False)
+        (result.orderBy(RANK) if RANK in result.columns else result).show(args.rows, truncate=False)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,6 +76,11 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audit_tables(tables)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    controls = {name: value for name, value in vars(args).items() if name in _CONTROL_OPTIONS}
+    return report(args.name, StoredGold(Warehouse(spark, args.warehouse)), **controls)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data_dir)
 
@@ -82,19 +97,31 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("warehouse", help="folder of the stored tables and exports")
         command.add_argument("--directions", help="Parquet table of attacking directions")
         for field, options in _METRIC_OPTIONS.items():
-            flag = "--" + field.replace("_", "-")
-            command.add_argument(flag, default=getattr(TOURNAMENT, field), **options)
+            command.add_argument(_flag(field), default=getattr(TOURNAMENT, field), **options)
         command.set_defaults(run=_load, job=job)
 
     audit = commands.add_parser("audit", help="Show the rows, version and age of each table.")
     audit.add_argument("warehouse")
     audit.set_defaults(run=_audit)
 
+    reports = commands.add_parser("report", help="Answer a report from the stored gold tables.")
+    reports.add_argument("name", choices=REPORT_NAMES, metavar="name", help=", ".join(REPORT_NAMES))
+    reports.add_argument("warehouse")
+    for field, options in _CONTROL_OPTIONS.items():
+        reports.add_argument(_flag(field), default=argparse.SUPPRESS, **options)
+    reports.set_defaults(run=_report)
+
     query = commands.add_parser("query", help="Run a ready-made query on a folder of input tables.")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
     query.add_argument("data_dir")
-    query.add_argument("--output", help="write the result to this new folder as Parquet")
     query.set_defaults(run=_query)
 
+    for command in (reports, query):
+        command.add_argument("--output", help="write the result to this new folder as Parquet")
+
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
+
+
+def _flag(field: str) -> str:
+    return "--" + field.replace("_", "-")

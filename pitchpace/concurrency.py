@@ -1,4 +1,4 @@
-"""Running independent Spark jobs side by side, so that small writes do not queue behind big ones."""
+"""Running independent Spark jobs side by side, so that small ones do not queue up."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run the jobs at once and return their results in order. All end before a failure is raised."""
+    """Run the jobs at once for their results, in order. All end before an error is raised."""
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

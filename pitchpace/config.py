@@ -28,7 +28,7 @@ class MetricConfig:
         vmax_method: ``interpolated`` blends the two speeds around the percentile, ``observed``
             takes the first speed at or above it, and ``approximate`` estimates that speed from a
             sketch in a single pass.
-        vmax_per_game: Judge each game by the top speed reached in it instead of pooling games.
+        vmax_per_game: Use the top speed reached in each game instead of pooling games.
         threshold_decimals: Decimals that a personal threshold is rounded to. ``None`` keeps the
             precision of the speeds themselves, a 32-bit float.
         min_vmax_frames: Speeds needed before a top speed is trusted.

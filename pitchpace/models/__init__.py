@@ -1 +1 @@
-"""Small models fitted to all frames or all players. Only their few parameters are ever collected."""
+"""Small models fitted to all frames or all players. Only their parameters are collected."""

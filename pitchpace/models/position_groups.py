@@ -14,6 +14,7 @@ from pitchpace.config import TOURNAMENT, MetricConfig
 from pitchpace.functions.labels import UNKNOWN_GROUP
 from pitchpace.models.features import standardise
 from pitchpace.operators.dimensions import distinct_matches, position_groups
+from pitchpace.operators.joins import join_dimension
 from pitchpace.scratch import materialize
 
 FEATURES = ["depth_m", "depth_in_team_m", "from_halfway_m", "width_m", "mean_speed_kmh"]
@@ -46,8 +47,7 @@ def movement_features(speeds: DataFrame, matches: DataFrame) -> DataFrame:
         "depth_in_team_m": forwards * (F.col("mean_x") - F.col("team_x")),
     }
     return (
-        stints.join(teams, team_key, "left")
-        .join(sides, "game_id", "left")
+        join_dimension(join_dimension(stints, teams, team_key), sides, ["game_id"])
         .withColumns(depths)
         .groupBy("player_id")
         .agg(

@@ -19,6 +19,7 @@ from pitchpace.config import TOURNAMENT, MetricConfig
 from pitchpace.functions.labels import POSITION_GROUPS, UNKNOWN_GROUP
 from pitchpace.functions.numbers import capped, round_half_away
 from pitchpace.operators.blocks import BLOCK_KEY, with_block
+from pitchpace.operators.joins import join_dimension
 from pitchpace.operators.runs import relative_runs
 from pitchpace.operators.top_speed import personal_threshold, tag_relative_frames
 from pitchpace.scratch import materialize
@@ -53,7 +54,8 @@ def estimate_top_speeds(
     glimpses = materialize(_glimpses(speeds, config))
 
     is_teacher = ~F.col("low_confidence") & (F.col("vmax_kmh") < config.speed_cap_kmh)
-    examples = materialize(_with_features(glimpses.join(players.where(is_teacher), "player_id")))
+    labelled = join_dimension(glimpses, players.where(is_teacher), ["player_id"], "inner")
+    examples = materialize(_with_features(labelled))
     error = held_out_error(examples)
 
     everything_seen = glimpses.groupBy("player_id").agg(

@@ -37,7 +37,8 @@ def speed_bands(
             centres = moved
         totals = materialize(_band_totals(counted, centres))
 
-    bands = speeds.sparkSession.range(1).select(F.posexplode(F.lit(centres)).alias("band", "before"))
+    every_band = F.posexplode(F.lit(centres)).alias("band", "before")
+    bands = speeds.sparkSession.range(1).select(every_band)
     return bands.join(totals, "band", "left").select(
         (F.col("band") + 1).alias("band"),
         F.coalesce("mean_kmh", "before").alias("centre_kmh"),

@@ -8,8 +8,6 @@ tagging and run detection reuse that partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +19,6 @@ BLOCK = "frame_block"
 SERIES_KEY = ["player_id", "game_id"]
 BLOCK_KEY = [*SERIES_KEY, BLOCK]
 
-# Lookup rows hold ids and a few numbers, so this many are some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
-
 
 def block_of(frame_id: Column) -> Column:
     return F.shiftright(frame_id, BLOCK_BITS)
@@ -38,21 +33,3 @@ def with_block(frames: DataFrame) -> DataFrame:
     if BLOCK in frames.columns:
         return frames
     return frames.withColumn(BLOCK, block_of(F.col("frame_id")))
-
-
-def join_onto_frames(
-    frames: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join per-player or per-team values onto frames without gathering one key's frames anywhere.
-
-    ``lookup`` is counted, so it should be stored or materialized. A small one is broadcast. A large
-    one is first joined to the list of blocks, and those rows then travel to their frames: frames
-    that are partitioned by block stay where they are, and a busy player is spread over many tasks.
-    """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
-        return frames.join(F.broadcast(lookup), list(on), how)
-    blocked = with_block(frames)
-    keys = list(dict.fromkeys([*BLOCK_KEY, *on]))
-    per_block = blocked.select(*keys).distinct().join(lookup, list(on))
-    joined = blocked.join(per_block, keys, how)
-    return joined if BLOCK in frames.columns else joined.drop(BLOCK)

@@ -1,8 +1,4 @@
-"""One row per match, team and player, for labelling runs and reports.
-
-These tables grow with the data, so they carry no broadcast hints: Spark broadcasts them while they
-are under its size limit and shuffles them beyond it.
-"""
+"""One row per match, team and player, for labelling runs and reports."""
 
 from __future__ import annotations
 
@@ -11,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pitchpace import schemas
 from pitchpace.functions.labels import match_round, position_group
+from pitchpace.operators.joins import join_dimension
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
@@ -42,10 +39,9 @@ def team_lookup(matches: DataFrame) -> DataFrame:
 def player_lookup(rosters: DataFrame, matches: DataFrame) -> DataFrame:
     """One row per listed player, as entered for their game with the smallest id."""
     entry = ["jersey_number", "position_code", "is_starter"]
-    return (
-        _first_entries(rosters, "player_name", "team_id", *entry)
-        .join(team_lookup(matches), "team_id", "left")
-        .select("player_id", "player_name", "team_id", "team_name", "team_short", *entry)
+    players = _first_entries(rosters, "player_name", "team_id", *entry)
+    return join_dimension(players, team_lookup(matches), ["team_id"]).select(
+        "player_id", "player_name", "team_id", "team_name", "team_short", *entry
     )
 
 
@@ -71,11 +67,8 @@ def enrich_runs(runs: DataFrame, players: DataFrame, matches: DataFrame) -> Data
     """Add player and match labels to runs; they are null for an unknown player or match."""
     player_labels = players.select("player_id", *schemas.PLAYER_LABELS.names)
     match_labels = distinct_matches(matches.select("game_id", *schemas.MATCH_LABELS.names))
-    return (
-        runs.join(player_labels, "player_id", "left")
-        .join(match_labels, "game_id", "left")
-        .select(*schemas.GOLD_RUN.names)
-    )
+    with_player = join_dimension(runs, player_labels, ["player_id"])
+    return join_dimension(with_player, match_labels, ["game_id"]).select(*schemas.GOLD_RUN.names)
 
 
 def backfill_run_labels(runs: DataFrame, summary: DataFrame) -> DataFrame:
@@ -84,7 +77,7 @@ def backfill_run_labels(runs: DataFrame, summary: DataFrame) -> DataFrame:
     if not missing:
         return runs
     labels = summary.select("player_id", *missing).dropDuplicates(["player_id"])
-    return runs.join(labels, "player_id", "left")
+    return join_dimension(runs, labels, ["player_id"])
 
 
 def _first_entries(rosters: DataFrame, *columns: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pitchpace import schemas
 from pitchpace.config import ALIVE, BALL
 from pitchpace.functions.numbers import finite_or_null
 from pitchpace.operators.blocks import BLOCK_FRAMES, BLOCK_KEY, with_block
+from pitchpace.operators.joins import join_dimension, join_onto_frames
+from pitchpace.scratch import materialize
 
 OBSERVATION_KEY = ["frame_id", "player_id", "game_id"]
 COORDINATES = ("x", "y", "z")
@@ -61,16 +63,23 @@ def thin_out_repeats(frames: DataFrame) -> DataFrame:
     """Make sure that no block is too crowded with repeated loads to be sorted in one task.
 
     A count over the key columns settles that now, for a small fraction of the cost of a shuffle,
-    and normally ``frames`` is returned as it is. Otherwise the repeats are merged by an aggregation,
-    which combines them before they are shuffled. Rows of one load are copies of each other, so it
-    can choose each column on its own, and Spark can drop the columns that nobody reads.
+    and normally ``frames`` is returned as it is. The rows of crowded blocks go through an
+    aggregation, which merges repeats before they are shuffled. Rows of one load are copies of each
+    other, so it can choose each column on its own, and Spark can drop those that nobody reads.
     """
-    block_sizes = with_block(frames).groupBy(*BLOCK_KEY).count()
-    if block_sizes.where(F.col("count") > MAX_BLOCK_ROWS).isEmpty():
+    blocked = with_block(frames)
+    crowded = blocked.groupBy(*BLOCK_KEY).count().where(F.col("count") > MAX_BLOCK_ROWS)
+    if crowded.isEmpty():
         return frames
-    values = [name for name in frames.columns if name not in OBSERVATION_KEY]
-    latest = [F.max_by(name, "ingested_at").alias(name) for name in values]
-    return frames.groupBy(*OBSERVATION_KEY).agg(*latest).select(*frames.columns)
+    crowded = materialize(crowded.drop("count"))
+    values = [name for name in blocked.columns if name not in OBSERVATION_KEY]
+    thinned = (
+        join_onto_frames(blocked, crowded, BLOCK_KEY, "left_semi")
+        .groupBy(*OBSERVATION_KEY)
+        .agg(*[F.max_by(name, "ingested_at").alias(name) for name in values])
+    )
+    others = join_onto_frames(blocked, crowded, BLOCK_KEY, "left_anti")
+    return others.unionByName(thinned).select(*frames.columns)
 
 
 def drop_superseded(blocked: DataFrame) -> DataFrame:
@@ -103,4 +112,4 @@ def orient_frames(frames: DataFrame, directions: DataFrame) -> DataFrame:
         .distinct()
     )
     mirrored = {axis: F.when(F.col("turned"), -F.col(axis)).otherwise(F.col(axis)) for axis in "xy"}
-    return frames.join(turned, period_key, "left").withColumns(mirrored).select(*frames.columns)
+    return join_dimension(frames, turned, period_key).withColumns(mirrored).select(*frames.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchpace.functions.numbers import whole_quotient
-from pitchpace.operators.blocks import join_onto_frames
+from pitchpace.operators.joins import join_onto_frames
 from pitchpace.scratch import materialize
 
 

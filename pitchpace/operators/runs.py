@@ -90,6 +90,24 @@ def find_runs(
     return stitch_runs(summarise_blocks(qualifying, config, by), config, by)
 
 
+def label_stretches(qualifying: DataFrame) -> DataFrame:
+    """Add to each qualifying frame the ``run_id`` of its stretch, however short that is."""
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("stretch")
+    numbered = (
+        with_block(qualifying)
+        .withColumn("stretch", _frames_skipped(BLOCK_KEY))
+        .withColumn("stretch", F.dense_rank().over(in_block))
+    )
+    blocks = numbered.groupBy(*BLOCK_KEY).agg(
+        F.min("frame_id").alias("first_frame_id"),
+        F.max("frame_id").alias("last_frame_id"),
+        F.max("stretch").alias("n_stretches"),
+    )
+    run_id = (F.col("n_earlier") + F.col("stretch")).alias("run_id")
+    offset = numbered.join(_count_earlier_stretches(blocks, SERIES_KEY), BLOCK_KEY)
+    return offset.select(*qualifying.columns, run_id)
+
+
 def summarise_blocks(
     qualifying: DataFrame, config: MetricConfig = ANALYSIS, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -100,13 +118,10 @@ def summarise_blocks(
     """
     schemas.require_columns(qualifying, *SERIES_KEY, "frame_id", "period_id", "x", "y")
     block_key = [*BLOCK_KEY, *by]
-    in_order = Window.partitionBy(*block_key).orderBy("frame_id")
-    # The number of frames that did not qualify so far stays the same throughout a stretch.
-    frames_skipped = offset_in_block(F.col("frame_id")) - F.row_number().over(in_order)
     piece_key = [*block_key, "stretch", "period_id"]
     blocks = (
         with_block(qualifying)
-        .withColumn("stretch", frames_skipped)
+        .withColumn("stretch", _frames_skipped(block_key))
         .select(*piece_key, *sql_columns(**_FRAME_AS_PIECE))
         .groupBy(*piece_key)
         .agg(*sql_columns(**_JOINED_PIECES))
@@ -140,8 +155,6 @@ def stitch_runs(
 ) -> DataFrame:
     """Number, join and measure the pieces in the rows of ``summarise_blocks``."""
     series_key = [*SERIES_KEY, *by]
-    in_order = Window.partitionBy(*series_key).orderBy(BLOCK)
-    continues = (F.lag("last_frame_id").over(in_order) + 1).eqNullSafe(F.col("first_frame_id"))
     n_frames = F.col("n_frames")
     duration = n_frames / config.frame_rate_hz
     mean_speed = F.col("speed_sum") / n_frames
@@ -152,8 +165,7 @@ def stitch_runs(
         "distance_m": mean_speed * duration / KMH_PER_METRE_PER_SECOND,
     }
     return (
-        blocks.withColumn("n_begun", F.col("n_stretches") - continues.cast("int"))
-        .withColumn("n_earlier", F.sum("n_begun").over(in_order) - F.col("n_stretches"))
+        _count_earlier_stretches(blocks, series_key)
         .select(*series_key, "n_earlier", F.inline("pieces"))
         .groupBy(*series_key, "period_id", (F.col("n_earlier") + F.col("stretch")).alias("run_id"))
         .agg(*sql_columns(**_JOINED_PIECES))
@@ -161,3 +173,17 @@ def stitch_runs(
         .withColumns(measures)
         .select(*by, *schemas.RUN.names)
     )
+
+
+def _frames_skipped(block_key: list[str]) -> Column:
+    """How many frames of the block failed to qualify so far, which is constant within a stretch."""
+    in_order = Window.partitionBy(*block_key).orderBy("frame_id")
+    return offset_in_block(F.col("frame_id")) + 1 - F.row_number().over(in_order)
+
+
+def _count_earlier_stretches(blocks: DataFrame, series_key: list[str]) -> DataFrame:
+    """Add ``n_earlier``: the stretches of the series that ended before each block's first one."""
+    in_order = Window.partitionBy(*series_key).orderBy(BLOCK)
+    continues = (F.lag("last_frame_id").over(in_order) + 1).eqNullSafe(F.col("first_frame_id"))
+    begun = blocks.withColumn("n_begun", F.col("n_stretches") - continues.cast("int"))
+    return begun.withColumn("n_earlier", F.sum("n_begun").over(in_order) - F.col("n_stretches"))

@@ -31,7 +31,7 @@ def run_totals(runs: DataFrame, *keys: str) -> DataFrame:
 
 
 def summarise_players(runs: DataFrame, top: DataFrame) -> DataFrame:
-    """One unrounded row per player with a run, next to their top speed."""
+    """One unrounded row per player with a run, next to their top speed; most runs first."""
     return (
         run_totals(runs, "player_id")
         .join(trusted(top), "player_id", "left")
@@ -47,6 +47,7 @@ def summarise_players(runs: DataFrame, top: DataFrame) -> DataFrame:
             "vmax_kmh",
             F.coalesce("low_confidence", F.lit(True)).alias("low_confidence"),
         )
+        .orderBy(F.desc("total_runs"), "player_id")
     )
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitchpace.config import ANALYSIS, MetricConfig
 from pitchpace.functions.numbers import round_half_away
-from pitchpace.operators.blocks import join_onto_frames
 from pitchpace.operators.frames import is_player
+from pitchpace.operators.joins import join_onto_frames
 from pitchpace.operators.quantiles import nearest_rank, speeds_at_ranks
 from pitchpace.schemas import require_columns
 from pitchpace.scratch import materialize

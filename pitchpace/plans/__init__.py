@@ -1 +1 @@
-"""Whole jobs, composed from the operators: ad-hoc analysis and the bronze, silver and gold layers."""
+"""Whole jobs: ad-hoc analysis and the bronze, silver and gold layers."""

@@ -68,8 +68,8 @@ def compare_definitions(
 ) -> DataFrame:
     """Count each trusted player's runs under their personal and under the flat threshold.
 
-    ``frames`` may bring a ``speed_kmh`` column. ``changes`` override fields of ``config``, such as
-    ``threshold_pct`` or ``absolute_threshold_kmh``.
+    The largest differences come first. ``frames`` may bring a ``speed_kmh`` column. ``changes``
+    override fields of ``config``, such as ``threshold_pct`` or ``absolute_threshold_kmh``.
     """
     config = replace(config, **changes)
     with measure(frames, config) as measured:
@@ -79,15 +79,14 @@ def compare_definitions(
             relative_runs(measured.tagged, config),
             flat_runs.groupBy("player_id").agg(F.count("*").alias("runs_absolute")),
         )
-        return materialize(
-            counts.select(
-                "player_id",
-                "vmax_kmh",
-                F.col("speed_threshold_kmh").alias("relative_threshold_kmh"),
-                "runs_relative",
-                "runs_absolute",
-                "run_delta",
-                "pct_change",
-                "category",
-            )
-        )
+        counts = materialize(counts)
+    return counts.orderBy(F.abs("run_delta").desc(), "player_id").select(
+        "player_id",
+        "vmax_kmh",
+        F.col("speed_threshold_kmh").alias("relative_threshold_kmh"),
+        "runs_relative",
+        "runs_absolute",
+        "run_delta",
+        "pct_change",
+        "category",
+    )

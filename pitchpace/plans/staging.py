@@ -71,6 +71,15 @@ def load_staged(staged: Staged, warehouse: Warehouse, mode: WriteMode = "overwri
     run_together(warehouse.spark, [partial(load, kind, rows) for kind, rows in staged.items()])
 
 
+def spot_check(staged: Staged, warehouse: Warehouse) -> None:
+    """Read the first staged game back from bronze, on its own, and fail if rows are missing."""
+    for first in staged["tracking"].select("game_id").take(1):
+        n_staged = staged["tracking"].where(F.col("game_id") == first.game_id).count()
+        n_stored = warehouse.bronze_tracking.read(first.game_id).count()
+        if n_stored < n_staged:
+            raise OSError(f"bronze holds {n_stored} of the {n_staged} rows of game {first.game_id}")
+
+
 def stored_rows_per_game(warehouse: Warehouse) -> DataFrame:
     """Per game, the rows in bronze tracking and in bronze players."""
     tracking = warehouse.bronze_tracking.read().select("game_id", F.lit(True).alias("tracked"))

@@ -26,8 +26,10 @@ def discover_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered tracking lines as one row per player or ball and frame."""
-    parsed = feed.parse_lines(Inputs(spark, data_dir).table("feed_lines"))
+    """The delivered tracking lines as one row per player or ball; bad lines are set aside."""
+    inputs = Inputs(spark, data_dir)
+    parsed = materialize(feed.parse_lines(inputs.table("feed_lines")))
+    inputs.new_warehouse().rejected_lines.write(feed.rejected_lines(parsed))
     return feed.position_rows(feed.last_sent(feed.good_lines(parsed)))
 
 
@@ -69,7 +71,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_tracking_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the provider's files into bronze, converting each stadium's pitch to the standard one."""
+    """Load the provider's files into bronze, fitting each stadium to the standard pitch."""
     return _ingested(Inputs(spark, data_dir), STANDARD_FEED.on_standard_pitch())
 
 
@@ -92,6 +94,7 @@ def staged_games_load(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse = inputs.new_warehouse()
         staging.load_staged(staged, warehouse, mode)
         staging.load_staged(staged, warehouse, mode)
+        staging.spot_check(staged, warehouse)
         return staging.stored_rows_per_game(warehouse).select(F.lit(mode).alias("write_mode"), "*")
 
     with staging.staged_games(spark, tracking=inputs.frames, players=inputs.rosters) as staged:

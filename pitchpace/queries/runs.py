@@ -29,6 +29,14 @@ def relative_run_summary_by_game_vmax(spark: SparkSession, data_dir: str) -> Dat
     return analysis.analyse_runs(Inputs(spark, data_dir).frames, vmax_per_game=True).summary
 
 
+def high_speed_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every high-speed frame with the id of its run, for drawing or replaying the run's path."""
+    with analysis.measure(Inputs(spark, data_dir).frames, TOURNAMENT) as measured:
+        columns = ["player_id", "game_id", "frame_id", "period_id", "x", "y", "speed_kmh"]
+        qualifying = materialize(measured.tagged.where("is_high_speed").select(*columns))
+    return runs.label_stretches(qualifying)
+
+
 def absolute_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of at least one second at 20 km/h or more."""
     return runs.absolute_runs(player_motion(Inputs(spark, data_dir).frames))

@@ -3,7 +3,8 @@ SELECT player_id, vmax_kmh,
        runs_relative, runs_absolute,
        runs_relative - runs_absolute AS run_delta,
        round(1000 * run_delta / nullif(runs_absolute, 0)) / 10 AS pct_change,
-       CASE sign(run_delta) WHEN 1 THEN 'gained' WHEN -1 THEN 'lost' ELSE 'unchanged' END AS category
+       CASE sign(run_delta) WHEN 1 THEN 'gained' WHEN -1 THEN 'lost' ELSE 'unchanged' END
+           AS category
 FROM (
     SELECT *,
            (SELECT count(*) FROM relative_runs r WHERE r.player_id = v.player_id) AS runs_relative,

@@ -18,7 +18,8 @@ SELECT player_id, player_name, team_name, team_short, position_code, jersey_numb
        n_games, runs_absolute, runs_relative,
        runs_relative - runs_absolute AS run_delta,
        round(1000 * run_delta / nullif(runs_absolute, 0)) / 10 AS pct_change,
-       CASE sign(run_delta) WHEN 1 THEN 'gained' WHEN -1 THEN 'lost' ELSE 'unchanged' END AS category,
+       CASE sign(run_delta) WHEN 1 THEN 'gained' WHEN -1 THEN 'lost' ELSE 'unchanged' END
+           AS category,
        round(100 * runs_absolute / greatest(n_games, 1)) / 100 AS runs_per_game_absolute,
        round(100 * runs_relative / greatest(n_games, 1)) / 100 AS runs_per_game_relative
 FROM counted

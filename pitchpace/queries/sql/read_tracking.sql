@@ -5,8 +5,8 @@ WITH last_sent AS (
     WHERE is_good
     QUALIFY row_number() OVER (PARTITION BY game_id, frame_id ORDER BY line_no DESC) = 1
 ), placed AS (
-    SELECT game_id, frame_id, entry ->> '$.player_id' AS player_id, entry ->> '$.team_id' AS team_id,
-           entry
+    SELECT game_id, frame_id, entry ->> '$.player_id' AS player_id,
+           entry ->> '$.team_id' AS team_id, entry
     FROM (
         SELECT game_id, frame_id, unnest(entries) AS entry, generate_subscripts(entries, 1) AS place
         FROM last_sent

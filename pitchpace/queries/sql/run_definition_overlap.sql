@@ -4,7 +4,9 @@ WITH both_kinds AS (
     UNION ALL
     SELECT false, player_id, game_id, start_frame_id, end_frame_id, distance_m FROM absolute_runs
 ), run_frames AS (
-    SELECT *, count(DISTINCT is_relative) OVER (PARTITION BY player_id, game_id, frame_id) = 2 AS shared
+    SELECT *,
+           count(DISTINCT is_relative) OVER (PARTITION BY player_id, game_id, frame_id) = 2
+               AS shared
     FROM (SELECT *, unnest(range(start_frame_id, end_frame_id + 1)) AS frame_id FROM both_kinds)
 ), judged AS (
     SELECT is_relative, player_id, distance_m, NOT bool_or(shared) AS alone

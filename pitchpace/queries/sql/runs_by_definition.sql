@@ -1,15 +1,4 @@
 -- The runs of every definition: 25 or more consecutive qualifying frames within one period.
-WITH islands AS (
-    SELECT *,
-           frame_id - row_number() OVER (
-               PARTITION BY definition, player_id, game_id ORDER BY frame_id
-           ) AS island
-    FROM qualifying_frames
-), stretches AS (
-    SELECT *,
-           dense_rank() OVER (PARTITION BY definition, player_id, game_id ORDER BY island) AS run_id
-    FROM islands
-)
 SELECT definition, player_id, game_id, period_id, run_id,
        min(frame_id) AS start_frame_id,
        max(frame_id) AS end_frame_id,
@@ -23,6 +12,6 @@ SELECT definition, player_id, game_id, period_id, run_id,
        arg_min(y, frame_id) AS start_y,
        arg_max(x, frame_id) AS end_x,
        arg_max(y, frame_id) AS end_y
-FROM stretches
+FROM numbered_stretches
 GROUP BY definition, player_id, game_id, period_id, run_id
 HAVING count(*) >= 25

@@ -9,7 +9,8 @@ WITH observations AS (
     FROM observations
     GROUP BY game_id
 ), stepped AS (
-    SELECT *, frame_id - lag(frame_id) OVER (PARTITION BY game_id, player_id ORDER BY frame_id) AS step
+    SELECT *,
+           frame_id - lag(frame_id) OVER (PARTITION BY game_id, player_id ORDER BY frame_id) AS step
     FROM frame_speed
 )
 SELECT loads.*,

@@ -101,7 +101,9 @@ def _phases(matches: DataFrame) -> DataFrame:
     return with_match_round(matches).select("game_id", "match_round").dropna().distinct()
 
 
-def _by_phase(runs: DataFrame, matches: DataFrame, keys: list[str], quality: list[str]) -> DataFrame:
+def _by_phase(
+    runs: DataFrame, matches: DataFrame, keys: list[str], quality: list[str]
+) -> DataFrame:
     totals = attach_phase(runs, matches).groupBy(*keys).agg(*run_measures("total_runs", *quality))
     phase_sizes = _phases(matches).groupBy("match_round").agg(F.count("*").alias("n_games"))
     return _with_rate(totals.join(phase_sizes, "match_round"), keys, quality)

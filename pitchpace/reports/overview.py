@@ -30,7 +30,8 @@ def kpis(
         percentage(below_standard, F.count("*")).alias("pct_below_20"),
     )
     categories = {f"players_{name}": players_in(name) for name in (GAINED, LOST, UNCHANGED)}
-    changes = comparison.groupBy("filter_id").agg(*[n.alias(name) for name, n in categories.items()])
+    counts = [count.alias(name) for name, count in categories.items()]
+    changes = comparison.groupBy("filter_id").agg(*counts)
     return (
         settings.select("filter_id")
         .join(volume, "filter_id", "left")

@@ -93,8 +93,8 @@ def dynamic_top_players(players: DataFrame, n: int = 20) -> DataFrame:
 
 def player_cards(players: DataFrame, player_id: str | None = None) -> DataFrame:
     """The card beside a player's heat map, for every named player or for one."""
-    wanted = F.col("player_name").isNotNull() if player_id is None else players.player_id == player_id
-    return players.where(wanted).select(
+    is_named = F.col("player_name").isNotNull()
+    return players.where(is_named if player_id is None else F.col("player_id") == player_id).select(
         *_PLAYER_KEY,
         "player_name",
         "team_name",
@@ -173,7 +173,8 @@ def position_radar(positions: DataFrame) -> DataFrame:
     low, high = F.min(value).over(groups), F.max(value).over(groups)
     score = F.round(100 * (value - low) / (high - low + RADAR_EPSILON), 1)
     keys = ["filter_id", "position_group"]
-    return positions.unpivot(keys, RADAR_METRICS, "metric", "metric_value").withColumn("score", score)
+    metrics = positions.unpivot(keys, RADAR_METRICS, "metric", "metric_value")
+    return metrics.withColumn("score", score)
 
 
 def _busiest_first() -> list[Column]:

@@ -74,33 +74,35 @@ def squad_list(players: DataFrame, n: int = 20) -> DataFrame:
 
 def category_counts(comparison: DataFrame) -> DataFrame:
     """How many players gain runs, lose runs or are unchanged under their personal threshold."""
-    return comparison.groupBy("category").agg(F.count("*").alias("n_players"))
+    return comparison.groupBy("category").agg(F.count("*").alias("n_players")).orderBy("category")
 
 
 def position_report(summary: DataFrame) -> DataFrame:
-    """The average player of each detailed position code."""
-    return summary.groupBy("position_code").agg(
+    """The average player of each detailed position code, busiest first."""
+    positions = summary.groupBy("position_code").agg(
         F.avg("runs_per_game").alias("avg_runs_per_game"),
         *player_means(
             "avg_vmax_kmh", "avg_threshold_kmh", "avg_distance_per_game_m", "avg_intensity_pct"
         ),
         F.count("*").alias("n_players"),
     )
+    return positions.orderBy(F.desc("avg_runs_per_game"), "position_code")
 
 
 def team_report(summary: DataFrame) -> DataFrame:
-    """The average player and the total runs of each team."""
-    return summary.groupBy(*TEAM).agg(
+    """The average player and the total runs of each team, busiest first."""
+    teams = summary.groupBy(*TEAM).agg(
         F.avg("runs_per_game").alias("avg_runs_per_game_per_player"),
         F.sum("total_runs").alias("total_team_runs"),
         *player_means("avg_vmax_kmh", "avg_distance_per_game_m", "avg_peak_speed_kmh"),
         F.count("*").alias("n_players_tracked"),
     )
+    return teams.orderBy(F.desc("avg_runs_per_game_per_player"), *TEAM)
 
 
 def team_outperformance(comparison: DataFrame) -> DataFrame:
-    """By how much the flat threshold undercounts each team's runs."""
-    return comparison.groupBy(*TEAM).agg(
+    """By how much the flat threshold undercounts each team's runs, the most undercounted first."""
+    teams = comparison.groupBy(*TEAM).agg(
         F.sum("runs_relative").alias("total_runs_relative"),
         F.sum("runs_absolute").alias("total_runs_absolute"),
         F.sum("run_delta").alias("total_run_delta"),
@@ -109,6 +111,7 @@ def team_outperformance(comparison: DataFrame) -> DataFrame:
         players_in(LOST).alias("players_who_lost"),
         F.count("*").alias("n_players"),
     )
+    return teams.orderBy(F.desc("pct_outperformance"), *TEAM)
 
 
 def threshold_vs_standard(

@@ -1,7 +1,7 @@
 """Keeping intermediate results, in ways that survive the loss of an executor.
 
-``cached`` keeps the lineage, so lost blocks are recomputed. ``materialize`` and ``spilled`` cut it,
-and therefore write to the shared folder that the cluster names in ``spark.checkpoint.dir``.
+``cached`` keeps the lineage, so lost blocks are recomputed. The others cut it, and therefore
+write to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -43,6 +43,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def saved(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, which tells Spark their real size.
+
+    A checkpoint keeps the planner's estimate. For rows that a Python function produced, that can be
+    far too low, and Spark would then broadcast them however many they are.
+    """
+    return _through_parquet(rows, new_shared_folder(rows.sparkSession, "saved"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors, partitioned as they are, for the length of the block.
@@ -65,5 +74,9 @@ def spilled(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` as Parquet for the length of the block, for readers that need few columns."""
     spark = rows.sparkSession
     with work_folder(spark, shared_root(spark), "spill") as folder:
-        rows.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+        yield _through_parquet(rows, f"{folder}/rows")
+
+
+def _through_parquet(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchpace import schemas
 from pitchpace.filesystem import SharedPath
-from pitchpace.scratch import materialize
+from pitchpace.scratch import saved
 from pitchpace.sources import task_files
 
 TRACKING_FOLDER = "tracking_data"
@@ -55,20 +55,14 @@ def tracked_game_id(file_path: Column) -> Column:
 
 def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed file, empty ones included: ``file_path``, ``modified_at`` and ``size``."""
-    if not SharedPath(spark, f"{folder}/{TRACKING_FOLDER}").exists():
-        raise FileNotFoundError(f"{folder} is not a landing folder: it has no {TRACKING_FOLDER}/")
-    one_per_task = spark.range(len(FOLDERS), numPartitions=len(FOLDERS))
-    folders = one_per_task.select(F.lit(list(FOLDERS))[F.col("id")].alias("folder"))
-    root = SharedPath(spark, folder).uri()
-    return materialize(folders.mapInArrow(partial(task_files.list_files, root), _LISTED))
+    return saved(_listing(spark, folder))
 
 
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The listing, with the text of the documents and a check of the tracking files."""
     inspect = partial(task_files.inspect_files, SharedPath(spark, folder).uri())
-    listing = list_landing_folder(spark, folder)
-    spread = listing.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return materialize(spread.mapInArrow(inspect, _INSPECTED))
+    spread = _listing(spark, folder).repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return saved(spread.mapInArrow(inspect, _INSPECTED))
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> Delivery:
@@ -118,6 +112,15 @@ def discover_games(files: DataFrame) -> DataFrame:
     )
 
 
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    root = SharedPath(spark, folder)
+    if not root.contains(TRACKING_FOLDER):
+        raise FileNotFoundError(f"{folder} is not a landing folder: it has no {TRACKING_FOLDER}/")
+    one_per_task = spark.range(len(FOLDERS), numPartitions=len(FOLDERS))
+    folders = one_per_task.select(F.lit(list(FOLDERS))[F.col("id")].alias("folder"))
+    return folders.mapInArrow(partial(task_files.list_files, root.uri()), _LISTED)
+
+
 def _scan_lines(spark: SparkSession, root: str, skipped_paths: list[str]) -> DataFrame:
     """The lines of the tracking files. Spark splits large files, so no game is left to one task."""
     # Spark reports paths with URL escapes, but with plus signs left as they are.

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from pitchpace.concurrency import run_together
 from pitchpace.filesystem import SharedPath
+from pitchpace.operators.joins import join_dimension
 from pitchpace.schemas import conform, empty_table
 
 WriteMode = Literal["overwrite", "append"]
@@ -109,7 +110,8 @@ class Table:
         version = self.current()
         folders = self._partition_folders(version, keys) if version else []
         if folders is None:
-            return self.read().join(keys, keys.columns, "left_semi").select(*self.schema.names)
+            matching = join_dimension(self.read(), keys, keys.columns, "left_semi")
+            return matching.select(*self.schema.names)
         return self._scan(version, folders) if folders else empty_table(self.spark, self.schema)
 
     def write(self, rows: DataFrame, mode: WriteMode = "overwrite") -> None:
@@ -133,18 +135,19 @@ class Table:
 
     def replacing(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         """The current rows, with ``rows`` in place of those that match ``keys``, ready to write."""
-        kept = self.read_or_empty().join(keys, keys.columns, "left_anti")
+        kept = join_dimension(self.read_or_empty(), keys, keys.columns, "left_anti")
         return kept.unionByName(conform(rows, self.schema))
 
-    def replace_partitions(self, rows: DataFrame, also_clear: DataFrame | None = None) -> None:
-        """Rewrite the partitions that ``rows`` fall in, and no others. Repeating this is harmless.
+    def covering(self, rows: DataFrame, partitions: DataFrame) -> DataFrame:
+        """``rows``, made to replace all of ``partitions``, also those that no row is left for.
 
-        ``also_clear`` lists partitions that are rewritten even if no row is left for them. Spark
-        replaces only partitions that it writes to, so each gets one placeholder row without a
+        Spark replaces only partitions that it writes to, so each gets one placeholder row without a
         ``player_id``, which reading skips.
         """
-        if also_clear is not None:
-            rows = conform(rows, self.schema).unionByName(also_clear, allowMissingColumns=True)
+        return conform(rows, self.schema).unionByName(partitions, allowMissingColumns=True)
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Rewrite the partitions that ``rows`` fall in, and no others. Repeating it is harmless."""
         version = self.current()
         if version is None:
             version = self.stage(rows)

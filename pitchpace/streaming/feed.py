@@ -13,7 +13,8 @@ from pitchpace.schemas import FEED_LINE, INT, LONG, STRING, record
 from pitchpace.scratch import materialize, spilled
 from pitchpace.sources import feed
 from pitchpace.sources.provider import FRAME_HEADER, POSITION
-from pitchpace.streaming.job import SPAN_KEY, StreamJob, upsert, with_span
+from pitchpace.sources.upsert import upsert
+from pitchpace.streaming.job import SPAN_KEY, StreamJob, with_span
 
 _FRAME = record(
     record(game_id=STRING, line_no=LONG),
@@ -44,11 +45,10 @@ class FeedIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with spilled(feed.parse_lines(batch)) as parsed:
-            steps = [self._store_frames, self._set_aside]
-            run_together(self.spark, [partial(step, parsed, batch_id) for step in steps])
+            set_aside = partial(self._set_aside, parsed, batch_id)
+            run_together(self.spark, [partial(self._store_frames, parsed), set_aside])
             counts = materialize(feed.line_counts(parsed))
-        advance = partial(self._advanced, counts, batch_id)
-        upsert(self.progress, counts.select("game_id"), advance, batch_id)
+        upsert(self.progress, counts.select("game_id"), partial(self._advanced, counts, batch_id))
 
     def result(self) -> DataFrame:
         return self.progress.read_or_empty().drop("batch_id")
@@ -57,10 +57,10 @@ class FeedIngest(StreamJob):
         """The stored frames as the long table, one row per player or ball."""
         return feed.position_rows(self.frames.read_or_empty())
 
-    def _store_frames(self, parsed: DataFrame, batch_id: int) -> None:
+    def _store_frames(self, parsed: DataFrame) -> None:
         arrived = with_span(feed.good_lines(parsed))
         spans = arrived.select(*SPAN_KEY).distinct()
-        upsert(self.frames, spans, lambda old: feed.last_sent(old.unionByName(arrived)), batch_id)
+        upsert(self.frames, spans, lambda old: feed.last_sent(old.unionByName(arrived)))
 
     def _set_aside(self, parsed: DataFrame, batch_id: int) -> None:
         bad = feed.rejected_lines(parsed).withColumn("batch_id", F.lit(batch_id))

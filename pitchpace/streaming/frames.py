@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchpace import schemas
 from pitchpace.operators.frames import current_rows, normalise_frames
-from pitchpace.streaming.job import SPAN, SPAN_KEY, StreamJob, upsert, with_span
+from pitchpace.sources.upsert import upsert
+from pitchpace.streaming.job import SPAN, SPAN_KEY, StreamJob, with_span
 
 
 class FrameUpsert(StreamJob):
@@ -19,7 +20,7 @@ class FrameUpsert(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = with_span(normalise_frames(batch).select(*schemas.TRACKING.names))
         spans = arrived.select(*SPAN_KEY).distinct()
-        upsert(self.frames, spans, lambda old: current_rows(old.unionByName(arrived)), batch_id)
+        upsert(self.frames, spans, lambda old: current_rows(old.unionByName(arrived)))
 
     def result(self) -> DataFrame:
         return self.frames.read_or_empty().drop(SPAN)

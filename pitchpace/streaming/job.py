@@ -1,9 +1,8 @@
-"""What the streaming jobs share: the source, the trigger, spans and a restartable upsert."""
+"""What the streaming jobs share: the source, the trigger and the partitioning by span."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitchpace import schemas
-from pitchpace.filesystem import SharedPath, work_folder
 from pitchpace.sources.table import Table
 
 # Streamed tables are partitioned by game and span, a range of 131,072 frame ids. That is 87 minutes
@@ -58,7 +56,7 @@ class StreamJob(ABC):
         """The job's main table as it is stored now."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Resume the stream. Without an ``interval`` such as '1 minute', stop once it is drained."""
+        """Resume the stream. Without an ``interval`` such as '1 minute', stop when caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/_checkpoint")
         return writer.foreachBatch(self.apply).trigger(**trigger).start()
@@ -74,29 +72,3 @@ class StreamJob(ABC):
             schema = schemas.record(schema, **{SPAN: schemas.LONG})
         path = f"{self.folder}/{name}"
         return Table(self.spark, path, schema.toNullable(), partition_by, tiny_partitions=tiny)
-
-
-def upsert(
-    table: Table, keys: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
-) -> None:
-    """Replace the partitions named by ``keys`` with ``merge`` of the rows that they hold.
-
-    Spark swaps partitions in one by one, and a stop in the middle can lose one. So the merged rows
-    are first saved beside the table, and a replay of the batch finishes from that copy.
-    """
-    spark, pending = table.spark, f"{table.path}/_pending"
-    prefix = f"batch-{batch_id}"
-    for name in SharedPath(spark, pending).child_names():
-        saved = Table(spark, f"{pending}/{name}", table.schema)
-        if name.startswith(f"{prefix}-") and saved.exists():
-            table.replace_partitions(saved.read())
-            return
-
-    stored = table.read_matching(keys)
-    if stored.isEmpty():
-        table.replace_partitions(merge(stored))
-        return
-    with work_folder(spark, pending, prefix) as folder:
-        saved = Table(spark, folder, table.schema)
-        saved.write(merge(stored))
-        table.replace_partitions(saved.read())

@@ -46,10 +46,11 @@ class SpeedMetric(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.upserts.apply(batch, batch_id)
         stale = _stale_spans(batch)
-        self.parts.replace_partitions(self._parts_of(self._frames_for(stale)), also_clear=stale)
+        parts = self._parts_of(self._frames_for(stale))
+        self.parts.replace_partitions(self.parts.covering(parts, stale))
         games = stale.select("game_id").distinct()
         rows = self.combine(self.parts.read_matching(games))
-        self.combined.replace_partitions(rows, also_clear=games)
+        self.combined.replace_partitions(self.combined.covering(rows, games))
 
     def result(self) -> DataFrame:
         return self.combined.read_or_empty()
@@ -135,7 +136,7 @@ class MinuteLoadStream(SpeedMetric):
 
 
 def _stale_spans(batch: DataFrame) -> DataFrame:
-    """The spans in which ``batch`` can change a speed. A span's last frame also affects the next."""
+    """The spans where ``batch`` can change a speed. A span's last frame also affects the next."""
     frame_id = F.col("frame_id")
     own = span_of(frame_id)
     affected = F.explode(F.sequence(own, own + is_last_of_span(frame_id).cast("long")))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchpace.config import SLIDER_PERCENTS, TOURNAMENT, MetricConfig
-from pitchpace.operators.blocks import SERIES_KEY, join_onto_frames
+from pitchpace.operators.blocks import SERIES_KEY
+from pitchpace.operators.joins import join_onto_frames
 from pitchpace.operators.runs import find_runs
 from pitchpace.operators.top_speed import personal_threshold, trusted
 
@@ -70,15 +71,13 @@ def threshold_sweep(
     All positions are cut in one job, in which a frame appears once for each threshold it reaches.
     """
     key = "threshold_percent"
-    levels = [
-        F.struct(
-            F.lit(percent).alias(key),
-            personal_threshold(F.col("vmax_kmh"), replace(config, threshold_pct=percent / 100)).alias(
-                "threshold_kmh"
-            ),
-        )
-        for percent in sorted(percents)
-    ]
+
+    def level(percent: int) -> Column:
+        at_percent = replace(config, threshold_pct=percent / 100)
+        threshold = personal_threshold(F.col("vmax_kmh"), at_percent)
+        return F.struct(F.lit(percent).alias(key), threshold.alias("threshold_kmh"))
+
+    levels = [level(percent) for percent in sorted(percents)]
     thresholds = trusted(top).select("player_id", "vmax_kmh", F.array(*levels).alias("levels"))
     speed = F.col("speed_kmh")
     flagged = (

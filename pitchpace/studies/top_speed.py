@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pitchpace.concurrency import run_together
 from pitchpace.config import TOURNAMENT, MetricConfig
 from pitchpace.functions.labels import UNKNOWN_GROUP
-from pitchpace.operators.blocks import join_onto_frames
+from pitchpace.operators.joins import join_onto_frames
 from pitchpace.operators.quantiles import speeds_at_per_milles
 from pitchpace.operators.ranking import RANK, top_n, with_list_rank
 from pitchpace.scratch import materialize

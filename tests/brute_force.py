@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 from itertools import groupby
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
 
 from pitchpace.models.running_profiles import PROFILE_MEASURES
 from tests.builders import LATER_LOAD, frame
@@ -102,10 +102,10 @@ def bands_of(speeds: Iterable[float]) -> list[tuple]:
     ]
 
 
-def check_clusters(summary: DataFrame, clusters: DataFrame, n_clusters: int) -> None:
+def check_clusters(summary: pa.Table, clusters: pa.Table, n_clusters: int) -> None:
     """Distances are to the cluster means, and nearly everybody is nearest to their own."""
-    players = summary.select("player_id", *PROFILE_MEASURES).toPandas().dropna()
-    found = players.merge(clusters.toPandas(), how="outer", validate="one_to_one")
+    players = summary.select(["player_id", *PROFILE_MEASURES]).to_pandas().dropna()
+    found = players.merge(clusters.to_pandas(), how="outer", validate="one_to_one")
     assert len(found) == len(players)
     assert set(found.cluster_id) == set(range(n_clusters))
     raw = found[PROFILE_MEASURES].to_numpy()

@@ -51,7 +51,9 @@ def frame(player_id: str, frame_id: int, x: float | None, **changes: object) ->
     } | changes
 
 
-def series(player_id: str, *legs: tuple[float, int], start: int = 0, **changes: object) -> list[dict]:
+def series(
+    player_id: str, *legs: tuple[float, int], start: int = 0, **changes: object
+) -> list[dict]:
     """A player moving along x. Each leg is a speed in km/h and the number of frames that have it.
 
     The first frame, which has no speed, comes on top of those.
@@ -139,7 +141,9 @@ def packed(lines: Iterable[str]) -> bytes:
     return bz2.compress("".join(f"{line}\n" for line in lines).encode(), compresslevel=1)
 
 
-def land_game(folder: Path, game_id: str, lines: Iterable[str], squad: Sequence[str] = "ab") -> None:
+def land_game(
+    folder: Path, game_id: str, lines: Iterable[str], squad: Sequence[str] = "ab"
+) -> None:
     land(folder, f"tracking_data/{game_id}.jsonl.bz2", packed(lines))
     land(folder, f"metadata/{game_id}.json", metadata_text(game_id))
     land(folder, f"rosters/{game_id}.json", roster_text(*squad))

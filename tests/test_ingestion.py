@@ -130,7 +130,8 @@ def test_appending_twice_neither_loses_nor_repeats_a_game(spark, warehouse, tmp_
 
 def test_a_long_archived_game_round_trips_through_many_splits(spark, tmp_path):
     rng = random.Random(5)
-    texts = [feed_line(i % 3000, [entry("a", i)], note=rng.randbytes(99).hex()) for i in range(6000)]
+    noise = [rng.randbytes(99).hex() for _ in range(6000)]
+    texts = [feed_line(i % 3000, [entry("a", i)], note=note) for i, note in enumerate(noise)]
     texts[4321] = "not a frame"
     path = "tracking_data/long.jsonl.bz2"
     lines = [{"file_path": path, "line_no": i + 1, "line_text": t} for i, t in enumerate(texts)]

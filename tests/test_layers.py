@@ -4,10 +4,12 @@ import shutil
 
 import pytest
 
-from pitchpace import Dashboard, StoredGold, Warehouse, cli, load_exports, report_setting
+from pitchpace import Dashboard, StoredGold, Warehouse, cli, load_exports, report, report_setting
 from pitchpace.plans import build
 from pitchpace.plans.refresh import refresh_games
 from pitchpace.plans.silver import report_silver
+from pitchpace.queries.catalog import all_queries
+from pitchpace.reports.menu import REPORT_NAMES
 from tests.builders import feed_line, feed_of, land_game, series, values
 from tests.compare import assert_same_rows
 
@@ -75,9 +77,19 @@ def test_the_dashboard_reads_exports_and_stored_gold_alike(spark, built):
     assert_same_rows(Dashboard(load_exports(spark, built.exports_folder), settings).players, stored)
 
 
+@pytest.mark.parametrize(
+    ("name", "controls", "n_rows"),
+    [("team_report", {}, 2), ("match_zone_grid", {"game_id": "2"}, 9), ("dashboard_kpis", {}, 1)],
+)
+def test_reports_are_found_by_name(built, name, controls, n_rows):
+    assert report(name, StoredGold(built), **controls).count() == n_rows
+    assert set(REPORT_NAMES) < all_queries().keys()
+
+
 def test_an_update_equals_a_full_rebuild_and_leaves_other_games_alone(spark, built, tmp_path):
     updated = Warehouse(spark, str(shutil.copytree(built.root, tmp_path / "updated")))
-    untouched = [table.read("3").inputFiles() for table in (updated.silver_tracking, updated.gold_runs)]
+    by_game = [updated.silver_tracking, updated.gold_runs]
+    untouched = [table.read("3").inputFiles() for table in by_game]
     cli.main(["update", landing(tmp_path / "new", NEW_GAMES), updated.root])
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
     cli.main(["build", landing(tmp_path / "all", OLD_GAMES | NEW_GAMES), rebuilt.root])
@@ -88,18 +100,20 @@ def test_an_update_equals_a_full_rebuild_and_leaves_other_games_alone(spark, bui
 
     assert_up_to_date()
     assert values(updated.gold_runs.read().where("player_id = 'a'"), "game_id") == ["5"]
-    assert untouched == [t.read("3").inputFiles() for t in (updated.silver_tracking, updated.gold_runs)]
+    assert [table.read("3").inputFiles() for table in by_game] == untouched
 
     changed = updated.ingest_status.read()
     refresh_games(updated, changed, updated.bronze_players.read(), updated.matches.read())
     assert_up_to_date()
 
 
-def test_the_command_line_audits_lists_and_explains_errors(built, tmp_path, capsys):
+def test_the_command_line_audits_lists_reports_and_explains_errors(built, tmp_path, capsys):
     cli.main(["audit", built.root])
     cli.main(["list"])
+    cli.main(["report", "dynamic_top_players", built.root, "--teams", "HOM", "--min-games", "2"])
     printed = capsys.readouterr().out
     assert "|gold_player_summary|4 " in printed
+    assert "Player a (HOM)" in printed and "Player b" not in printed
     assert "frame_speed: Each player's speed" in printed
     with pytest.raises(SystemExit):
         cli.main(["build", str(tmp_path), str(tmp_path / "out")])

@@ -41,7 +41,7 @@ def test_clusters_are_settled_and_do_not_depend_on_partitioning(spark):
     blobs[:, 1] = 30.0
     summary = summary_of(spark, [*blobs.tolist(), [None, 1.0, 1.0, 1.0, 1.0]])
     clusters = cluster_players(summary)
-    check_clusters(summary, clusters, n_clusters=4)
+    check_clusters(summary.toArrow(), clusters.toArrow(), n_clusters=4)
     again = cluster_players(summary.repartition(3))
     assert values(again, "player_id", "cluster_id") == values(clusters, "player_id", "cluster_id")
 
@@ -67,8 +67,9 @@ def classified(spark, labels):
 def test_a_players_own_label_has_no_say_in_their_prediction(spark):
     others = ["FWD", "DEF"] * 10
     first = [classified(spark, [label, *others])["0"] for label in ("DEF", "FWD", "GK", "UNK")]
-    assert {(row.predicted_group, row.confidence) for row in first} == {("DEF", first[0].confidence)}
-    assert 0.5 < first[0].confidence <= 1
+    ((group, confidence),) = {(row.predicted_group, row.confidence) for row in first}
+    assert group == "DEF"
+    assert 0.5 < confidence <= 1
 
 
 def test_the_only_labelled_player_gets_no_prediction(spark):
@@ -78,9 +79,10 @@ def test_the_only_labelled_player_gets_no_prediction(spark):
 
 
 def estimates_for(spark, frames, groups):
-    listed = table(spark, GROUPS, [{"player_id": p, "position_group": g} for p, g in groups.items()])
+    listed = [{"player_id": name, "position_group": group} for name, group in groups.items()]
     with measure(frames, TOURNAMENT) as measured:
-        return by_key(estimate_top_speeds(measured.speeds, measured.top_speeds, listed), "player_id")
+        speeds, top = measured.speeds, measured.top_speeds
+        return by_key(estimate_top_speeds(speeds, top, table(spark, GROUPS, listed)), "player_id")
 
 
 def test_substitutes_get_the_top_speed_of_similar_players(spark):

@@ -121,10 +121,11 @@ def test_metadata_is_flattened_and_invalid_files_are_reported(spark):
         "metadata/no_id.json": metadata_text(None),
         "metadata/no_text.json": None,
     }
+    no_pitch = metadata_text("2", week=1.0, stadium={"pitches": []})
     valid = {
         "metadata/1.json": metadata_text(1, week="first", fps=25),
         "metadata/1_copy.json": metadata_text("1", week=2),
-        "metadata/b.json": f'\n[{metadata_text("2", week=1.0, stadium={"pitches": []})}, 5, {{"id": 3}}]',
+        "metadata/b.json": f'\n[{no_pitch}, 5, {{"id": 3}}]',
         "metadata/4.json.bak": metadata_text("4"),
     }
     metadata = documents.parse_metadata(files_table(spark, valid | invalid))

@@ -7,13 +7,15 @@ import re
 import pytest
 
 from pitchpace import TOURNAMENT, Dashboard, StoredGold, Warehouse, schemas
-from pitchpace.operators import blocks
+from pitchpace.operators import joins
+from pitchpace.operators.dimensions import backfill_run_labels
 from pitchpace.operators.runs import absolute_runs, relative_runs
 from pitchpace.operators.speed import player_motion
 from pitchpace.plans.analysis import measure
 from pitchpace.queries.inputs import Inputs
 from pitchpace.sources import feed
-from tests.builders import spark_settings
+from pitchpace.sources.landing import discover_games, read_landing_files
+from tests.builders import land_game, spark_settings
 
 
 @pytest.fixture(scope="module")
@@ -42,11 +44,12 @@ def test_frames_are_shuffled_once_on_the_way_to_runs(inputs):
 def test_crowded_blocks_are_thinned_before_the_shuffle(inputs, monkeypatch):
     monkeypatch.setattr("pitchpace.operators.frames.MAX_BLOCK_ROWS", 10)
     plan = plan_of(player_motion(inputs.frames))
-    assert "partial_max_by" in plan[plan.rindex("Exchange") :]
+    assert re.search(r"Exchange hashpartitioning\(frame_id.*\n.*partial_max_by", plan)
+    assert "LeftAnti" in plan
 
 
 def test_top_speeds_too_large_to_broadcast_travel_to_the_frames(spark, inputs, monkeypatch):
-    monkeypatch.setattr(blocks, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     with spark_settings(spark, no_broadcasts), measure(inputs.frames, TOURNAMENT) as measured:
         runs = relative_runs(measured.tagged)
@@ -76,3 +79,34 @@ def test_settings_meet_runs_and_players_through_equi_joins(spark, inputs, tmp_pa
     dashboard = Dashboard(StoredGold(warehouse), inputs.table("report_filters"))
     for report in (dashboard.kpis(), dashboard.zone_grid(), dashboard.speed_profile()):
         assert not re.search("NestedLoop|Cartesian|SinglePartition", plan_of(report))
+
+
+def test_a_busy_player_is_split_when_their_labels_are_too_many_to_broadcast(spark):
+    ids = spark.range(90_000, numPartitions=8)
+    runs = ids.selectExpr("if(id % 3 > 0, 'busy', string(id)) AS player_id", "sha1(hex(id)) AS x")
+    summary = ids.selectExpr("string(id) AS player_id").to(schemas.GOLD_PLAYER_SUMMARY)
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with spark_settings(spark, scaled_down):
+        labelled = backfill_run_labels(runs, summary)
+        assert labelled.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(labelled)
+
+
+def test_a_very_large_game_is_written_by_several_tasks(spark, warehouse):
+    runs = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 'large', string(id % 30)) AS game_id", "sha1(string(id)) AS player_id"
+    )
+    with spark_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
+        warehouse.gold_runs.write(runs.to(schemas.GOLD_RUN))
+    assert len(warehouse.gold_runs.read("large").inputFiles()) > 1
+
+
+def test_the_landing_listing_is_judged_by_its_real_size(spark, tmp_path):
+    for game_id in range(300):
+        land_game(tmp_path, str(game_id), [])
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert "Broadcast" not in plan_of(discover_games(read_landing_files(spark, str(tmp_path))))

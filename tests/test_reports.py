@@ -88,7 +88,8 @@ def test_each_zone_report_has_its_own_rule_for_edges(spark):
 
 
 def test_a_start_on_an_inexact_edge_is_in_the_lower_cell(spark):
-    runs = runs_table(spark, {"start_y": 6.8}, {"start_y": 6.8}, {"start_x": 99.0, "start_y": -99.0})
+    on_edge, off_pitch = {"start_y": 6.8}, {"start_x": 99.0, "start_y": -99.0}
+    runs = runs_table(spark, on_edge, on_edge, off_pitch)
     top = zones.player_top_zones(zones.player_zone_grid(runs))
     assert values(top, "list_rank", "n_runs", "channel_name", "third_name") == [
         (1, 2, "central channel", "middle third"),
@@ -97,9 +98,8 @@ def test_a_start_on_an_inexact_edge_is_in_the_lower_cell(spark):
 
 
 def test_settings_qualify_by_threshold_and_match_and_select_by_team_and_group(spark):
-    runs = runs_table(
-        spark, {}, {"pct_of_vmax": 0.8, "game_id": "g2"}, {"pct_of_vmax": None}, {"team_short": None}
-    )
+    elsewhere = {"pct_of_vmax": 0.8, "game_id": "g2"}
+    runs = runs_table(spark, {}, elsewhere, {"pct_of_vmax": None}, {"team_short": None})
     saved = [
         report_setting(spark, filter_id=1),
         report_setting(spark, filter_id=2, game_id="g2", teams=["HOM", None, "HOM"]),
@@ -116,7 +116,8 @@ def test_settings_qualify_by_threshold_and_match_and_select_by_team_and_group(sp
         (3, 0, False),
         (3, 3, False),
     ]
-    grids = zones.zone_grid(qualifying, every).groupBy("filter_id").agg(F.count("*"), F.sum("n_runs"))
+    cells = zones.zone_grid(qualifying, every)
+    grids = cells.groupBy("filter_id").agg(F.count("*"), F.sum("n_runs"))
     assert values(grids, *grids.columns) == [(1, 9, 2), (2, 9, 1), (3, 9, 2), (4, 9, 0)]
     assert values(runs_reaching(runs, 0.8, game_id="g2"), "run_id") == [1]
 

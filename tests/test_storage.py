@@ -81,8 +81,9 @@ def test_replacing_partitions_touches_no_others_and_can_empty_one(spark, games):
     games.write(appearances(spark, ("1", "a"), ("2", "a"), ("2", "b"), ("3", "a")))
     untouched = games.read("1").inputFiles()
     emptied = appearances(spark, ("3", None)).select("game_id")
+    incoming = appearances(spark, ("2", "c"), ("4", "d"))
     for _ in range(2):
-        games.replace_partitions(appearances(spark, ("2", "c"), ("4", "d")), also_clear=emptied)
+        games.replace_partitions(games.covering(incoming, emptied))
     assert contents(games.read()) == [("1", "a"), ("2", "c"), ("4", "d")]
     assert games.read("1").inputFiles() == untouched
 

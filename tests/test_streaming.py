@@ -106,7 +106,8 @@ def test_a_partition_lost_in_a_stop_is_restored_by_the_replay(spark, tmp_path, m
     replace_partitions = Table.replace_partitions
 
     def lose_the_partition(stored, rows):
-        replace_partitions(stored, rows.limit(0), rows.select(*stored.partition_by))
+        partitions = rows.select(*stored.partition_by)
+        replace_partitions(stored, stored.covering(rows.limit(0), partitions))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
