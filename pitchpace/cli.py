@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("pitchpace").setLevel(logging.INFO)
     try:
         result = args.run(get_spark(args.master), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (OSError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
     if getattr(args, "output", None):
         result.write.parquet(args.output)
@@ -60,13 +60,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         (result.orderBy(RANK) if RANK in result.columns else result).show(args.rows, truncate=False)
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    config = replace(TOURNAMENT, **{name: getattr(args, name) for name in _METRIC_OPTIONS})
-    directions = None
-    if args.directions:
-        directions = spark.read.schema(schemas.PERIOD_DIRECTION).parquet(args.directions)
-    warehouse = args.job(spark, args.landing, args.warehouse, config, directions)
-    return warehouse.ingest_status.read().groupBy("status").count().orderBy("status")
+def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    config = replace(TOURNAMENT, **_given(args, _METRIC_OPTIONS))
+    directions = _directions(spark, args)
+    return _outcome(build_warehouse(spark, args.landing, args.warehouse, config, directions))
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return _outcome(update_warehouse(spark, args.landing, args.warehouse, _directions(spark, args)))
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -77,28 +78,45 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    controls = {name: value for name, value in vars(args).items() if name in _CONTROL_OPTIONS}
-    return report(args.name, StoredGold(Warehouse(spark, args.warehouse)), **controls)
+    gold = StoredGold(Warehouse(spark, args.warehouse))
+    return report(args.name, gold, **_given(args, _CONTROL_OPTIONS))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data_dir)
 
 
+def _directions(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    reader = spark.read.schema(schemas.PERIOD_DIRECTION)
+    return reader.parquet(args.directions) if args.directions else None
+
+
+def _outcome(warehouse: Warehouse) -> DataFrame:
+    """How many games of the latest delivery loaded, and how many failed for each reason."""
+    return warehouse.ingest_status.read().groupBy("status").count().orderBy("status")
+
+
+def _given(args: argparse.Namespace, options: dict[str, dict]) -> dict[str, object]:
+    return {name: value for name, value in vars(args).items() if name in options}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitchpace", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument("--rows", type=int, default=20, help="rows of the result to print")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    for name, job in (("build", build_warehouse), ("update", update_warehouse)):
-        command = commands.add_parser(name, help=inspect.getdoc(job).splitlines()[0])
+    build = commands.add_parser("build", help="Build every layer and export from a landing folder.")
+    _add_options(build, _METRIC_OPTIONS)
+    build.set_defaults(run=_build)
+
+    update = commands.add_parser("update", help="Add new and re-sent games to a built warehouse.")
+    update.set_defaults(run=_update)
+
+    for command in (build, update):
         command.add_argument("landing", help="folder with tracking_data/, metadata/ and rosters/")
         command.add_argument("warehouse", help="folder of the stored tables and exports")
         command.add_argument("--directions", help="Parquet table of attacking directions")
-        for field, options in _METRIC_OPTIONS.items():
-            command.add_argument(_flag(field), default=getattr(TOURNAMENT, field), **options)
-        command.set_defaults(run=_load, job=job)
 
     audit = commands.add_parser("audit", help="Show the rows, version and age of each table.")
     audit.add_argument("warehouse")
@@ -107,8 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     reports = commands.add_parser("report", help="Answer a report from the stored gold tables.")
     reports.add_argument("name", choices=REPORT_NAMES, metavar="name", help=", ".join(REPORT_NAMES))
     reports.add_argument("warehouse")
-    for field, options in _CONTROL_OPTIONS.items():
-        reports.add_argument(_flag(field), default=argparse.SUPPRESS, **options)
+    _add_options(reports, _CONTROL_OPTIONS)
     reports.set_defaults(run=_report)
 
     query = commands.add_parser("query", help="Run a ready-made query on a folder of input tables.")
@@ -123,5 +140,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _flag(field: str) -> str:
-    return "--" + field.replace("_", "-")
+def _add_options(command: argparse.ArgumentParser, options: dict[str, dict]) -> None:
+    for name, details in options.items():
+        command.add_argument("--" + name.replace("_", "-"), default=argparse.SUPPRESS, **details)

@@ -60,8 +60,7 @@ class SharedPath:
 def work_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new, uniquely named folder under ``parent`` that is removed when the block succeeds.
 
-    After a failure it stays, for inspection or recovery. This is the only place where the library
-    deletes anything, and it deletes only the folder that it has just made.
+    After a failure it stays, for inspection or recovery. Nothing else under ``parent`` is touched.
     """
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
     folder = SharedPath(spark, path)

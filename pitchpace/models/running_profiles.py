@@ -24,6 +24,8 @@ PROFILE_MEASURES = [
 # The grouping is final once no more than this share of players would still change cluster.
 SETTLED_SHARE = 0.01
 MAX_ITERATIONS = 200
+# Further digits of a distance depend on the order in which its mean was summed.
+DISTANCE_DECIMALS = 11
 
 _DRAW_RANGE = 1 << 52
 
@@ -43,8 +45,9 @@ def cluster_players(summary: DataFrame, n_clusters: int = 4) -> DataFrame:
     if not centres:
         centres = means = [(0.0,) * len(PROFILE_MEASURES)]
     distance = F.sqrt(squared_distances(PROFILE_MEASURES, means)[F.col("cluster_id")])
+    rounded = F.round(distance, DISTANCE_DECIMALS)
     assigned = points.withColumn("cluster_id", nearest_centre(PROFILE_MEASURES, centres))
-    return assigned.select("player_id", "cluster_id", distance.alias("centre_distance"))
+    return assigned.select("player_id", "cluster_id", rounded.alias("centre_distance"))
 
 
 def _settle(points: DataFrame, n_clusters: int) -> tuple[list[Centre], list[Centre]]:

@@ -42,7 +42,7 @@ def build_warehouse(
 
     def gold_layer() -> None:
         rosters, matches = warehouse.bronze_players.read(), warehouse.matches.read()
-        publish_gold(gold_from_silver(warehouse, rosters, matches, config), warehouse)
+        publish_gold(gold_from_silver(warehouse, rosters, matches), warehouse)
 
     layers = {
         "bronze": lambda: ingest(delivery, warehouse, directions, provider=provider),
@@ -72,13 +72,12 @@ def update_warehouse(
     spark: SparkSession,
     landing_folder: str,
     output_folder: str,
-    config: MetricConfig = TOURNAMENT,
     directions: DataFrame | None = None,
     provider: Provider = STANDARD_FEED,
 ) -> Warehouse:
     """Add a folder of new and re-sent games to a built warehouse, redoing only what they affect.
 
-    ``config`` must be the one that the warehouse was built with.
+    The parameters of the build stay in force. After a stop, run it again on the same folder.
     """
     warehouse = Warehouse(spark, output_folder)
     if not warehouse.gold_runs.exists():
@@ -86,7 +85,7 @@ def update_warehouse(
     ingest(read_landing_folder(spark, landing_folder), warehouse, directions, "append", provider)
     changed = warehouse.ingest_status.read().where(F.col("status") == LOADED)
     rosters, matches = warehouse.bronze_players.read(), warehouse.matches.read()
-    refresh_games(warehouse, changed, rosters, matches, config)
+    refresh_games(warehouse, changed, rosters, matches)
     export_gold(StoredGold(warehouse), warehouse.exports_folder)
     return warehouse
 

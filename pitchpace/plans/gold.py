@@ -97,12 +97,10 @@ class StoredGold:
         return self.warehouse.matches.read_or_empty()
 
 
-def gold_from_silver(
-    warehouse: Warehouse, rosters: DataFrame, matches: DataFrame, config: MetricConfig = TOURNAMENT
-) -> DerivedGold:
+def gold_from_silver(warehouse: Warehouse, rosters: DataFrame, matches: DataFrame) -> DerivedGold:
     """Derive gold from the stored silver layer. Only its fast frames leave the scan."""
     silver, top = warehouse.silver_tracking.read(), warehouse.top_speeds.read()
-    return DerivedGold(silver, top, rosters, matches, config)
+    return DerivedGold(silver, top, rosters, matches, warehouse.config())
 
 
 def publish_gold(gold: Gold, warehouse: Warehouse) -> None:

@@ -6,7 +6,6 @@ write to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -15,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchpace.filesystem import work_folder
+from pitchpace.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="pitchpace-")
     if context.getCheckpointDir() is None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -23,7 +25,25 @@ DEFAULT_SETTINGS = {
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("pitchpace")
+    chosen = dict(DEFAULT_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        chosen["spark.master"] = master
+    if master and is_local(master):
+        chosen |= _single_machine_settings()
+    builder = SparkSession.builder.appName("pitchpace")
+    return builder.config(map={**chosen, **(settings or {})}).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether everything runs in one JVM on this machine."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
+def _single_machine_settings() -> dict[str, str]:
+    """Spark's default task counts suit a cluster; on one machine they only add overhead."""
+    cores = str(os.cpu_count() or 1)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.artifact.isolation.enabled": "false",
+    }

@@ -1,6 +1,6 @@
 """The CSV exports that the dashboard reads: writing them, and loading them back.
 
-Each export is a folder named after it. It holds one CSV file with a header, or, beyond
+Each export is a folder ``<name>.csv``. It holds one CSV file with a header, or, beyond
 ``ROWS_PER_FILE`` rows, several files that each have the header. Quoting follows RFC 4180. An empty
 field is null and a quoted empty field is empty text.
 """
@@ -51,6 +51,9 @@ EXPORT_SCHEMAS = {
 _OPTIONAL = (ABSOLUTE_RUN_COUNTS, MATCHES)
 _ROW_ORDER = {MATCHES: ("match_date", "game_id")}
 
+# How the names of the data, marker and checksum files that Spark writes begin.
+_SPARK_PREFIXES = ("part-", "_", ".")
+
 _DIALECT = {"header": "true", "escape": '"'}
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -73,10 +76,19 @@ class LoadedExports:
     matches: DataFrame
 
 
+def export_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.csv"
+
+
 def write_exports(
     exports: Mapping[str, DataFrame], folder: str, rows_per_file: int = ROWS_PER_FILE
 ) -> None:
-    """Write each table as the export of that name, replacing an earlier one."""
+    """Write each table as the export of that name, replacing an earlier one and nothing else."""
+    spark = next(iter(exports.values())).sparkSession
+    for path in (export_path(folder, name) for name in exports):
+        present = SharedPath(spark, path).child_names()
+        if not all(file.startswith(_SPARK_PREFIXES) for file in present):
+            raise FileExistsError(f"{path} holds something other than an earlier export")
 
     def write(name: str, rows: DataFrame) -> None:
         order = [F.asc_nulls_last(column) for column in _ROW_ORDER.get(name, ())]
@@ -86,9 +98,8 @@ def write_exports(
                 files = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
             else:
                 files = rows.repartition(n_files)
-            files.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(f"{folder}/{name}")
+            files.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(export_path(folder, name))
 
-    spark = next(iter(exports.values())).sparkSession
     run_together(spark, [partial(write, name, rows) for name, rows in exports.items()])
 
 
@@ -97,7 +108,7 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     A missing match or absolute count export is an empty table. Any other missing one is an error.
     """
-    declared, path = EXPORT_SCHEMAS[name], f"{folder}/{name}"
+    declared, path = EXPORT_SCHEMAS[name], export_path(folder, name)
     if not SharedPath(spark, path).exists():
         if name in _OPTIONAL:
             return schemas.empty_table(spark, declared)

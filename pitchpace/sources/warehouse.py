@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from pitchpace import schemas
+from pitchpace.config import MetricConfig
+from pitchpace.filesystem import SharedPath
 from pitchpace.sources.table import Table
 
+_CONFIG_FILE = "metric_config.json"
+
 
 class Warehouse:
     """Names, schemas and partitioning of the stored tables. Creating one touches no file."""
@@ -41,6 +48,16 @@ class Warehouse:
         self.gold_player_summary = table("gold_player_summary", schemas.GOLD_PLAYER_SUMMARY)
         self.absolute_run_counts = table("absolute_run_counts", schemas.ABSOLUTE_RUN_COUNT)
 
+    def save_config(self, config: MetricConfig) -> None:
+        SharedPath(self.spark, f"{self.root}/{_CONFIG_FILE}").write_text(json.dumps(asdict(config)))
+
+    def config(self) -> MetricConfig:
+        """The parameters that silver was built with, which gold and every refresh must share."""
+        file = SharedPath(self.spark, f"{self.root}/{_CONFIG_FILE}")
+        if not file.exists():
+            raise FileNotFoundError(f"no silver layer has been built at {self.root}")
+        return MetricConfig(**json.loads(file.read_text()))
+
     def written_tables(self) -> list[Table]:
         """The tables that exist, in the order of the layers."""
         tables = [value for value in vars(self).values() if isinstance(value, Table)]

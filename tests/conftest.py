@@ -17,7 +17,6 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = get_spark("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

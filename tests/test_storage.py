@@ -136,12 +136,20 @@ def test_an_export_is_one_ordered_file_until_it_outgrows_one(spark, tmp_path):
     matches = table(spark, exports.EXPORT_SCHEMAS[exports.MATCHES], rows).repartition(4)
     for rows_per_file, n_files in [(4, 3), (10, 1)]:
         exports.write_exports({exports.MATCHES: matches}, str(tmp_path), rows_per_file)
-        files = sorted((tmp_path / exports.MATCHES).glob("*.csv"))
+        files = sorted(tmp_path.glob("match_metadata.csv/*.csv"))
         records = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
         assert len(files) == n_files
         assert [record["match_date"] for record in records] == [*sorted(dates[1:]), ""]
 
 
+def test_an_export_does_not_overwrite_somebody_elses_file(spark, tmp_path):
+    foreign = tmp_path / "gold_runs.csv"
+    foreign.write_text("kept")
+    with pytest.raises(FileExistsError):
+        exports.write_exports({exports.RUNS: table(spark, schemas.GOLD_RUN, [])}, str(tmp_path))
+    assert foreign.read_text() == "kept"
+
+
 def test_a_missing_required_export_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match=exports.PLAYER_SUMMARY):
         exports.load_exports(spark, str(tmp_path))
