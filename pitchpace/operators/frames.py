@@ -95,9 +95,12 @@ def live_player_frames(
     """One clean row per player and frame while the ball is in play.
 
     The ball state is tested after the current row is chosen, because a correction can change it.
+    Frames without a load time or a ball state skip that step.
     """
-    rows = current_rows(normalise_frames(frames.where(is_player()) if drop_ball else frames))
-    return rows.where(ball_in_play()) if only_alive else rows
+    rows = normalise_frames(frames.where(is_player()) if drop_ball else frames)
+    if "ingested_at" in rows.columns:
+        rows = current_rows(rows)
+    return rows.where(ball_in_play()) if only_alive and "ball_state" in rows.columns else rows
 
 
 def orient_frames(frames: DataFrame, directions: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pitchpace.operators.frames import (
     ball_in_play,
     drop_superseded,
     is_player,
+    live_player_frames,
     normalise_frames,
     thin_out_repeats,
 )
@@ -42,12 +43,12 @@ def player_motion(
 ) -> DataFrame:
     """The narrow form of ``player_speeds`` that is worth caching, plus the ``also`` columns.
 
-    Frames that bring their own ``speed_kmh`` are taken to be clean, and keep it.
+    Frames that bring their own ``speed_kmh`` are cleaned in the same way, but keep it.
     """
     require_columns(frames, "game_id", "frame_id", "player_id", "period_id", "x", "y")
     if "speed_kmh" not in frames.columns:
         return player_speeds(frames, config).select(*MOTION_COLUMNS, *also)
-    given = normalise_frames(frames).where(is_player())
+    given = live_player_frames(frames)
     speed = F.nanvl(F.col("speed_kmh").cast("float"), F.lit(None).cast("float"))
     return with_block(given).withColumn("speed_kmh", speed).select(*MOTION_COLUMNS, *also)
 

@@ -66,7 +66,7 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> Delivery:
-    """Open a landing folder. Cut-off tracking files are marked, and give no lines."""
+    """Open a landing folder. Damaged tracking files are marked, and give no lines."""
     root = SharedPath(spark, folder).uri()
     files = read_landing_files(spark, folder)
     is_hidden = F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
@@ -74,7 +74,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> Delivery:
     unreadable = files.where(is_tracking & (F.col("is_damaged") | is_hidden))
     skipped = unreadable.select("file_path", "is_damaged").limit(MAX_UNREADABLE_FILES + 1).collect()
     if len(skipped) > MAX_UNREADABLE_FILES:
-        raise OSError(f"over {MAX_UNREADABLE_FILES} files in {folder} are cut off or oddly named")
+        raise OSError(f"over {MAX_UNREADABLE_FILES} files in {folder} are damaged or oddly named")
 
     lines = _scan_lines(spark, root, [row.file_path for row in skipped])
     if not all(row.is_damaged for row in skipped):

@@ -1,13 +1,14 @@
 """File access from inside tasks, for the landing folder work that Spark's own sources cannot do.
 
-Spark's listing leaves out empty and hidden files, its readers cannot name the one file that is cut
-off, and its writers cannot choose file names. The functions here are used with ``mapInArrow``. They
-are sent to executors by value, so the package need not be installed there.
+Spark's listing leaves out empty and hidden files, its readers cannot name the one file that is
+damaged, and its writers cannot choose file names. The functions here are used with ``mapInArrow``.
+They are sent to executors by value, so the package need not be installed there.
 """
 
 from __future__ import annotations
 
 import bz2
+import io
 import posixpath
 import sys
 import uuid
@@ -23,6 +24,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
+# A few times the size of a whole game.
+MAX_TEST_UNPACK_BYTES = 128 << 20
+
 # A bzip2 stream starts with these letters. It ends with this 48-bit mark, a 32-bit checksum and up
 # to seven bits of padding.
 _BZIP2_START = b"BZh"
@@ -48,7 +52,7 @@ def list_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def inspect_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Add ``file_text`` for JSON documents, and ``is_damaged`` for bzip2 files that are cut off."""
+    """Add ``file_text`` for JSON documents, and ``is_damaged`` for broken bzip2 files."""
     files, base = _open(root)
     for batch in batches:
         paths = [f"{base}/{path}" for path in batch["file_path"].to_pylist()]
@@ -115,11 +119,21 @@ def _text(files: fs.FileSystem, path: str) -> str | None:
 
 
 def _is_whole_bzip2(files: fs.FileSystem, path: str) -> bool:
-    """Whether the file is empty, or starts and ends the way a bzip2 stream does."""
+    """Whether the file unpacks or, if too large for one task, starts and ends as it should."""
     with files.open_input_file(path) as file:
-        if file.size() <= _BZIP2_TAIL_BYTES:
-            return file.size() == 0
+        if file.size() <= MAX_TEST_UNPACK_BYTES:
+            return _unpacks(file.read())
         start = file.read(len(_BZIP2_START))
         tail = int.from_bytes(file.read_at(_BZIP2_TAIL_BYTES, file.size() - _BZIP2_TAIL_BYTES))
     marks = [(tail >> (32 + padding)) % (1 << 48) for padding in range(8)]
     return start == _BZIP2_START and _BZIP2_END_MARK in marks
+
+
+def _unpacks(packed: bytes) -> bool:
+    try:
+        with bz2.open(io.BytesIO(packed)) as stream:
+            while stream.read(1 << 20):
+                pass
+    except (OSError, EOFError):
+        return not packed
+    return True

@@ -4,13 +4,14 @@ import bz2
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.types import ArrayType
 
 from pitchpace import schemas
 from pitchpace.plans import bronze
 from pitchpace.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
-from pitchpace.sources import feed
+from pitchpace.sources import feed, task_files
 from pitchpace.sources.archive import unpack_delivery
 from pitchpace.sources.landing import list_landing_folder, read_landing_folder
 from pitchpace.sources.provider import Coordinates, Provider, to_pitch_metres
@@ -44,6 +45,8 @@ def ingested(spark, tmp_path_factory):
     for game_id in ["_x", "c:d", "good", "odd +%20é", "metadata", "roster", "line", "cut", "plain"]:
         land_game(folder, game_id, LINES)
     land_game(folder, "empty", [])
+    land_game(folder, "garbled", [])
+    land(folder, "tracking_data/garbled.jsonl.bz2", packed(LINES)[:60] + b"?" + packed(LINES)[61:])
     land(folder, "metadata/metadata.json", "")
     land(folder, "rosters/roster.json", b"\xff\xfe")
     land(folder, "tracking_data/line.jsonl.bz2", packed([*LINES, "upstream timed out"]))
@@ -71,6 +74,7 @@ def test_every_game_gets_the_status_of_its_first_fault(ingested):
         ("c:d", "loaded", 3, 0, 4),
         ("cut", "bad_tracking", 0, 0, 0),
         ("empty", "empty_tracking", 0, 0, 0),
+        ("garbled", "bad_tracking", 0, 0, 0),
         ("good", "loaded", 3, 0, 4),
         ("line", "bad_tracking", 3, 1, 0),
         ("metadata", "bad_metadata", 3, 0, 0),
@@ -108,6 +112,17 @@ def test_bad_lines_and_files_are_set_aside(ingested):
     assert values(ingested.rejected_files.read(), "file_path") == ["metadata/metadata.json"]
 
 
+def test_files_too_large_to_unpack_are_checked_by_their_ends(tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "MAX_TEST_UNPACK_BYTES", 20)
+    whole = [packed(LINES * copies) for copies in range(1, 20)]
+    paths = [f"{i}.bz2" for i in range(len(whole) + 2)]
+    for path, content in zip(paths, [*whole, whole[0][:-1], b"?" + whole[0]], strict=True):
+        land(tmp_path, path, content)
+    listing = pa.record_batch({"file_path": paths})
+    (checked,) = task_files.inspect_files(f"file:{tmp_path}", [listing])
+    assert checked["is_damaged"].to_pylist() == [False] * len(whole) + [True, True]
+
+
 def test_a_folder_without_tracking_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="tracking_data"):
         list_landing_folder(spark, str(tmp_path))

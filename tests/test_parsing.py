@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import json
+import random
 
+import numpy as np
 import pytest
 
 from pitchpace import schemas
@@ -92,6 +94,39 @@ def test_a_wrong_type_costs_only_its_own_value(spark):
     ]
 
 
+def players_by_python(text):
+    """Each player's x in a line according to Python's parser; None if the line is no frame."""
+    try:
+        line = json.loads(text)
+        numbers = line["frame_id"], line["period_id"]
+    except (ValueError, TypeError, KeyError):
+        return None
+    if any(type(number) is not int for number in numbers):
+        return None
+    entries = line["players"] if isinstance(line.get("players"), list) else []
+    named = [each for each in entries if isinstance(each, dict) and "player_id" in each]
+    return {
+        str(one["player_id"]): np.float32(one["x"]) if type(one.get("x")) in (int, float) else None
+        for one in named
+    }
+
+
+def test_randomly_damaged_lines_are_read_as_python_reads_them(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(5000):
+        letters = list(feed_line(12, [entry("a", 1.5), entry("b", -20)]))
+        for _ in range(rng.randint(1, 2)):
+            start = rng.randrange(len(letters) + 1)
+            letters[start : start + rng.choice([0, 1, 1, 9])] = rng.choice(["", *'{}[]",:1 -\\\t'])
+        texts.append("".join(letters))
+    parsed = feed.parse_lines(lines_table(spark, {"tracking_data/g.jsonl.bz2": texts}))
+    for row in parsed.collect():
+        players = {each.player_id: each.x for each in row.positions if each.player_id != "ball"}
+        text = texts[row.line_no - 1]
+        assert (players if row.line_kind == "good" else None) == players_by_python(text), text
+
+
 def test_games_are_found_by_exact_names(spark):
     paths = [
         *[f"tracking_data/{game}.jsonl.bz2" for game in ("1", "2", "3 %s", "", "old/4")],

@@ -87,7 +87,7 @@ def test_comparison_tells_gains_from_losses(frames):
 
 
 def test_comparison_uses_given_speeds_and_both_thresholds(spark):
-    standing = tracking(spark, series("a", (0, 299)))
+    standing = tracking(spark, series("a", (0, 299)) * 2)
     given = standing.withColumn("speed_kmh", F.when(F.col("frame_id") % 100 < 50, 16).otherwise(10))
     found = compare_definitions(given, threshold_pct=0.6, absolute_threshold_kmh=15.0)
     assert values(found, "vmax_kmh", "runs_relative", "runs_absolute") == [(16.0, 1, 3)]
