@@ -19,6 +19,8 @@ from pitchpace.functions.numbers import whole_quotient
 from pitchpace.operators.joins import join_onto_frames
 from pitchpace.scratch import materialize
 
+_SMALLEST_NORMAL_FLOAT = 2.0**-126
+
 
 def nearest_rank(share: Fraction, count: Column) -> Column:
     """The smallest rank, from 1, that has at least ``share`` of ``count`` values at or below it."""
@@ -37,7 +39,8 @@ def speeds_at_ranks(
     speeds = speeds.where(speed.isNotNull())
     buckets = materialize(_buckets_holding(speeds, keys, list(ranks.values())))
 
-    in_bucket = (speed >= F.col("bucket")) & (speed < F.col("bucket") + 1)
+    # Not an equality: that would become a join key, and have the frames shuffled on it.
+    in_bucket = _bucket_of(speed).between(F.col("bucket"), F.col("bucket"))
     slowest_first = Window.partitionBy(*keys, "bucket").orderBy("speed_kmh")
     reached = [
         F.min(F.when(F.col("last_rank") >= rank, speed)).alias(name) for name, rank in ranks.items()
@@ -67,12 +70,18 @@ def speeds_at_per_milles(
     )
 
 
+def _bucket_of(speed: Column) -> Column:
+    """Buckets are 1 km/h wide, but halve towards zero, so none has over 2^23 distinct floats."""
+    below_one = F.floor(F.log2(F.greatest(speed, F.lit(_SMALLEST_NORMAL_FLOAT / 2))))
+    return F.when(speed >= 1, F.floor(speed)).otherwise(below_one)
+
+
 def _buckets_holding(speeds: DataFrame, keys: Sequence[str], ranks: list[Column]) -> DataFrame:
-    """The 1 km/h buckets that hold a wanted rank, each with the number of ``slower`` speeds."""
+    """The buckets that hold a wanted rank, each with the number of ``slower`` speeds."""
     group = Window.partitionBy(*keys)
     slower, count = F.col("slower"), F.col("count")
     return (
-        speeds.groupBy(*keys, F.floor("speed_kmh").alias("bucket"))
+        speeds.groupBy(*keys, _bucket_of(F.col("speed_kmh")).alias("bucket"))
         .count()
         .withColumns(
             {

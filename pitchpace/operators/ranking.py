@@ -22,9 +22,11 @@ def top_n(rows: DataFrame, order: Order, n: int, by: Sequence[str] = ()) -> Data
 
     Either way Spark keeps only each task's first ``n`` candidates before it shuffles.
     """
-    candidates = rows if by else rows.orderBy(*order).limit(n)
+    if not by:
+        in_one_task = rows.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+        return in_one_task.withColumn(RANK, F.monotonically_increasing_id() + 1)
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    ranked = candidates.withColumn(RANK, position).where(F.col(RANK) <= n)
+    ranked = rows.withColumn(RANK, position).where(F.col(RANK) <= n)
     return ranked.withColumn(RANK, F.col(RANK).cast("long"))
 
 

@@ -40,13 +40,17 @@ def build_warehouse(
     warehouse = Warehouse(spark, output_folder)
     delivery = read_landing_folder(spark, landing_folder)
 
+    def silver_layer() -> None:
+        # One ingestion stores each frame once, so there are no earlier loads to look for.
+        build_silver(warehouse.bronze_tracking.read().drop("ingested_at"), warehouse, config)
+
     def gold_layer() -> None:
         rosters, matches = warehouse.bronze_players.read(), warehouse.matches.read()
         publish_gold(gold_from_silver(warehouse, rosters, matches), warehouse)
 
     layers = {
         "bronze": lambda: ingest(delivery, warehouse, directions, provider=provider),
-        "silver": lambda: build_silver(warehouse.bronze_tracking.read(), warehouse, config),
+        "silver": silver_layer,
         "gold": gold_layer,
         "exports": lambda: export_gold(StoredGold(warehouse), warehouse.exports_folder),
     }

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchpace.plans.gold import Gold
 from pitchpace.reports import comparison, matches, overview, players, settings, zones
@@ -43,7 +44,8 @@ class Dashboard:
         return players.filter_options(self.gold.player_summary, self.players, self.settings)
 
     def speed_profile(self) -> DataFrame:
-        return overview.speed_profile(self.players, self.team_profile(), self.comparison)
+        teams = players.team_profile(self.players)
+        return overview.speed_profile(self.players, teams, self.comparison)
 
     def player_table(self) -> DataFrame:
         return players.player_table(self.players)
@@ -55,16 +57,16 @@ class Dashboard:
         return players.player_cards(self.players, player_id)
 
     def team_profile(self) -> DataFrame:
-        return players.team_profile(self.players)
+        return _busiest_first(players.team_profile(self.players))
 
     def top_teams_by_distance(self, n: int = 16) -> DataFrame:
-        return players.top_teams_by_distance(self.team_profile(), n)
+        return players.top_teams_by_distance(players.team_profile(self.players), n)
 
     def position_profile(self) -> DataFrame:
-        return players.position_profile(self.players)
+        return _busiest_first(players.position_profile(self.players))
 
     def position_radar(self) -> DataFrame:
-        return players.position_radar(self.position_profile())
+        return players.position_radar(players.position_profile(self.players))
 
     def ranked_comparison(self) -> DataFrame:
         return comparison.ranked_by_change(self.comparison)
@@ -86,3 +88,7 @@ class Dashboard:
 
     def _selected_runs(self) -> DataFrame:
         return settings.selected_runs(self.gold.runs, self.settings)
+
+
+def _busiest_first(groups: DataFrame) -> DataFrame:
+    return groups.orderBy("filter_id", F.desc("avg_runs_per_game"))

@@ -78,7 +78,7 @@ def weekly_trend(runs: DataFrame) -> DataFrame:
     quality = ["avg_peak_speed_kmh", "avg_intensity_pct"]
     weeks = with_match_round(runs.dropna(subset="match_week")).groupBy("match_week", "match_round")
     totals = weeks.agg(*run_measures("total_runs", "n_games", *quality))
-    return _with_rate(totals, ["match_week", "match_round"], quality)
+    return _with_rate(totals, ["match_week", "match_round"], quality).orderBy("match_week")
 
 
 def attach_phase(runs: DataFrame, matches: DataFrame) -> DataFrame:

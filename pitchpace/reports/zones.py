@@ -39,7 +39,7 @@ def zone_position_report(runs: DataFrame) -> DataFrame:
     """Runs by third and position code. Edges go to the upper third, and off-pitch starts count."""
     zoned = runs.withColumn("pitch_zone", pitch_third(F.col("start_x"), edge_goes_up=True))
     groups = zoned.dropna(subset="pitch_zone").groupBy("pitch_zone", "position_code")
-    return groups.agg(*run_measures(*_ZONE_MEASURES))
+    return groups.agg(*run_measures(*_ZONE_MEASURES)).orderBy("pitch_zone", F.desc("n_runs"))
 
 
 def thirds_summary(runs: DataFrame) -> DataFrame:

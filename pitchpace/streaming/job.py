@@ -36,8 +36,9 @@ def parquet_stream(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files in a folder or under a glob pattern, as a stream in order of arrival."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    # By default Spark ignores a file that is dated more than a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 class StreamJob(ABC):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchpace import schemas
+from pitchpace.concurrency import run_together
 from pitchpace.config import KMH_PER_METRE_PER_SECOND, TOURNAMENT, MetricConfig
 from pitchpace.operators.runs import absolute_frames, stitch_runs, summarise_blocks
 from pitchpace.operators.speed import player_speeds
@@ -44,8 +46,8 @@ class SpeedMetric(StreamJob):
         """Turn all the parts of some games into those games' rows of the result."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.upserts.apply(batch, batch_id)
-        stale = _stale_spans(batch)
+        store_frames = partial(self.upserts.apply, batch, batch_id)
+        _, stale = run_together(self.spark, [store_frames, partial(_stale_spans, batch)])
         parts = self._parts_of(self._frames_for(stale))
         self.parts.replace_partitions(self.parts.covering(parts, stale))
         games = stale.select("game_id").distinct()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -135,6 +136,8 @@ def test_feed_lines_count_once_in_any_order_and_after_a_replay(spark, tmp_path):
     job = FeedIngest(spark, str(tmp_path / "job"))
     for name, batch in enumerate([[line for line in lines if line not in late], late]):
         arrive(tmp_path / "in", name, schemas.FEED_LINE, batch)
+        if batch is late:
+            os.utime(tmp_path / "in" / f"{name}.parquet", (0, 0))
         job.catch_up(parquet_stream(spark, str(tmp_path / "in"), schemas.FEED_LINE))
     job.apply(table(spark, schemas.FEED_LINE, late), 1)
 
