@@ -27,8 +27,9 @@ UNCHANGED = "unchanged"
 
 def position_group(code: Column) -> Column:
     """The group of a position code. Codes match exactly; any other, or null, is unknown."""
-    known = [F.when(code.isin(*codes), group) for group, codes in POSITION_GROUPS.items()]
-    return F.coalesce(*known, F.lit(UNKNOWN_GROUP))
+    pairs = [f"'{each}', '{group}'" for group, codes in POSITION_GROUPS.items() for each in codes]
+    groups_by_code = F.expr(f"map({', '.join(pairs)})")
+    return F.coalesce(F.try_element_at(groups_by_code, code), F.lit(UNKNOWN_GROUP))
 
 
 def match_round(week: Column, last_group_week: int = LAST_GROUP_WEEK) -> Column:
