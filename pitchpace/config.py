@@ -69,7 +69,7 @@ class MetricConfig:
     @property
     def vmax_share(self) -> Fraction:
         """The top speed percentile as an exact share, 999/1000 for 99.9."""
-        return Fraction(str(self.vmax_percentile)) / 100
+        return Fraction(self.vmax_percentile / 100).limit_denominator(1_000_000)
 
     @property
     def vmax_keys(self) -> list[str]:

@@ -13,7 +13,7 @@ from pitchpace.concurrency import run_together
 from pitchpace.operators.frames import live_player_frames
 from pitchpace.plans import bronze, staging
 from pitchpace.queries.inputs import Inputs
-from pitchpace.scratch import materialize
+from pitchpace.scratch import materialize, saved
 from pitchpace.sources import documents, feed, landing
 from pitchpace.sources.provider import STANDARD_FEED, Provider
 from pitchpace.sources.table import WriteMode
@@ -28,7 +28,7 @@ def discover_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered tracking lines as one row per player or ball; bad lines are set aside."""
     inputs = Inputs(spark, data_dir)
-    parsed = materialize(feed.parse_lines(inputs.table("feed_lines")))
+    parsed = saved(feed.parse_lines(inputs.table("feed_lines")))
     inputs.new_warehouse().rejected_lines.write(feed.rejected_lines(parsed))
     return feed.position_rows(feed.last_sent(feed.good_lines(parsed)))
 

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -95,9 +95,10 @@ class Table:
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        if game_id is None:
-            return self._scan(version, [version.path])
-        return self.read_matching(self.spark.range(1).select(F.lit(game_id).alias("game_id")))
+        if game_id and "game_id" in self.partition_by and _NEEDS_NO_ESCAPING.fullmatch(game_id):
+            return self.read_matching(self.spark.range(1).select(F.lit(game_id).alias("game_id")))
+        rows = self._scan(version, [version.path])
+        return rows if game_id is None else rows.where(F.col("game_id") == game_id)
 
     def read_or_empty(self) -> DataFrame:
         return self.read() if self.exists() else empty_table(self.spark, self.schema)
@@ -200,14 +201,14 @@ def publish_together(contents: Sequence[tuple[Table, DataFrame]]) -> None:
 
 def audit_tables(tables: Sequence[Table]) -> DataFrame:
     """One row per table: its row count, current version and the time of its latest write."""
-    audit = None
-    for table in tables:
+
+    def audit(table: Table) -> DataFrame:
         rows, version = table.read(), table.current()
-        entry = rows.agg(
+        return rows.agg(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.lit(version.number).cast("long").alias("table_version"),
             F.lit(version.written_at()).alias("written_at"),
         )
-        audit = entry if audit is None else audit.unionByName(entry)
-    return audit
+
+    return reduce(DataFrame.unionByName, map(audit, tables))

@@ -12,6 +12,7 @@ from pitchpace.queries.catalog import all_queries
 from pitchpace.reports.menu import REPORT_NAMES
 from tests.builders import feed_line, feed_of, land_game, series, values
 from tests.compare import assert_same_rows
+from tests.faults import stop_while_swapping_partitions
 
 OLD_GAMES = {
     "1": feed_of(series("a", (20, 150), (5, 150))),
@@ -102,8 +103,12 @@ def test_an_update_equals_a_full_rebuild_and_leaves_other_games_alone(spark, bui
     assert values(updated.gold_runs.read().where("player_id = 'a'"), "game_id") == ["5"]
     assert [table.read("3").inputFiles() for table in by_game] == untouched
 
-    changed = updated.ingest_status.read()
-    refresh_games(updated, changed, updated.bronze_players.read(), updated.matches.read())
+    # Refreshing again changes nothing, even if a first attempt stops with its partitions lost.
+    inputs = [t.read() for t in (updated.ingest_status, updated.bronze_players, updated.matches)]
+    with stop_while_swapping_partitions():
+        refresh_games(updated, *inputs)
+    assert updated.silver_tracking.read("2").isEmpty()
+    refresh_games(updated, *inputs)
     assert_up_to_date()
 
 

@@ -9,7 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from pitchpace import schemas
 from pitchpace.operators.frames import live_player_frames
-from pitchpace.sources.table import Table
 from pitchpace.streaming.feed import FeedIngest
 from pitchpace.streaming.frames import FrameUpsert
 from pitchpace.streaming.job import SPAN_BITS, parquet_stream
@@ -27,6 +26,7 @@ from tests.builders import (
     values,
 )
 from tests.compare import assert_same_rows
+from tests.faults import stop_while_swapping_partitions
 
 SPAN_EDGE = 1 << SPAN_BITS
 
@@ -100,19 +100,11 @@ def test_minute_load_equals_brute_force(spark, tmp_path):
         assert found[key] == pytest.approx(expected)
 
 
-def test_a_partition_lost_in_a_stop_is_restored_by_the_replay(spark, tmp_path, monkeypatch):
+def test_a_partition_lost_in_a_stop_is_restored_by_the_replay(spark, tmp_path):
     job = FrameUpsert(spark, str(tmp_path))
     job.apply(tracking(spark, [frame("a", 1, 1.0, ingested_at=LATER_LOAD)]), 0)
     batch = tracking(spark, [frame("a", 1, 9.0), frame("a", 2, 2.0)])
-    replace_partitions = Table.replace_partitions
-
-    def lose_the_partition(stored, rows):
-        partitions = rows.select(*stored.partition_by)
-        replace_partitions(stored, stored.covering(rows.limit(0), partitions))
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_partitions", lose_the_partition)
+    with stop_while_swapping_partitions():
         job.apply(batch, 1)
     assert job.result().isEmpty()
     job.apply(batch, 1)
