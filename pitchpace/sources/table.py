@@ -30,7 +30,7 @@ WriteMode = Literal["overwrite", "append"]
 # Up to this many partitions are opened by name. Beyond it, the whole table is listed and joined.
 MAX_NAMED_PARTITIONS = 50_000
 
-_MARKER = "_CURRENT"
+_MARKER = "_COMMITTED"
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
 _NEEDS_NO_ESCAPING = re.compile(r"(?!_)[\w.-]+", re.ASCII)
 
