@@ -7,7 +7,7 @@ from pitchpace.plans.gold import StoredGold
 from pitchpace.reports.dashboard import Dashboard
 from pitchpace.reports.menu import report
 from pitchpace.reports.settings import report_setting
-from pitchpace.session import get_spark
+from pitchpace.session import get_spark, prepared
 from pitchpace.sources.exports import load_exports
 from pitchpace.sources.warehouse import Warehouse
 
@@ -23,6 +23,7 @@ __all__ = [
     "compare_definitions",
     "get_spark",
     "load_exports",
+    "prepared",
     "report",
     "report_setting",
     "update_warehouse",

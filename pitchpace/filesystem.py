@@ -49,9 +49,12 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -24,6 +24,14 @@ def join_dimension(
     return rows.join(dimension.hint("rebalance"), list(on), how)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark ``lookup`` for a broadcast if a count allows it, and else leave it to a shuffled join.
+
+    It should be stored or materialized, so that the count is cheap and a skewed join can be split.
+    """
+    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+
+
 def join_onto_frames(
     frames: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

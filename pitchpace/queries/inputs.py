@@ -14,6 +14,7 @@ from pitchpace.plans.analysis import measure
 from pitchpace.plans.gold import DerivedGold
 from pitchpace.reports.dashboard import Dashboard
 from pitchpace.scratch import new_shared_folder
+from pitchpace.session import prepared
 from pitchpace.sources.archive import unpack_delivery
 from pitchpace.sources.landing import Delivery
 from pitchpace.sources.warehouse import Warehouse
@@ -37,6 +38,9 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        prepared(self.spark)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 

@@ -6,7 +6,6 @@ write to the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,21 +13,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchpace.filesystem import work_folder
-from pitchpace.session import is_local
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pitchpace.session import CHECKPOINT_SETTING, shared_folder
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may do without one."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    """The folder that every executor can reach."""
+    root = shared_folder(spark)
     if root is None:
-        if not is_local(context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="pitchpace-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

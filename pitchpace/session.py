@@ -1,13 +1,17 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session with the settings that suit these jobs. Any other works once ``prepared``."""
 
 from __future__ import annotations
 
+import atexit
 import os
 import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -31,7 +35,24 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     if master and is_local(master):
         chosen |= _single_machine_settings()
     builder = SparkSession.builder.appName("pitchpace")
-    return builder.config(map={**chosen, **(settings or {})}).getOrCreate()
+    return prepared(builder.config(map={**chosen, **(settings or {})}).getOrCreate())
+
+
+def prepared(spark: SparkSession) -> SparkSession:
+    """Give a single-machine session that names no shared folder a temporary one, until Python exits.
+
+    Sessions on a cluster, and sessions that name a folder, are left as they are.
+    """
+    if shared_folder(spark) is None and is_local(spark.sparkContext.master):
+        folder = tempfile.TemporaryDirectory(prefix="pitchpace-", ignore_cleanup_errors=True)
+        atexit.register(folder.cleanup)
+        spark.sparkContext.setCheckpointDir(folder.name)
+    return spark
+
+
+def shared_folder(spark: SparkSession) -> str | None:
+    """The folder that the session names for intermediate results, if any."""
+    return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
 
 
 def is_local(master: str) -> bool:

@@ -38,7 +38,7 @@ _LINES_PER_BATCH = 1000
 
 def list_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For rows of ``folder``: the path below ``root``, time and size of every file in it."""
-    files, base = _open(root)
+    files, base = open_folder(root)
     for row in _rows(batches):
         below = fs.FileSelector(f"{base}/{row['folder']}", recursive=True, allow_not_found=True)
         found = [info for info in files.get_file_info(below) if info.is_file]
@@ -53,7 +53,7 @@ def list_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def inspect_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Add ``file_text`` for JSON documents, and ``is_damaged`` for broken bzip2 files."""
-    files, base = _open(root)
+    files, base = open_folder(root)
     for batch in batches:
         paths = [f"{base}/{path}" for path in batch["file_path"].to_pylist()]
         texts = [_text(files, path) if path.endswith(".json") else None for path in paths]
@@ -64,7 +64,7 @@ def inspect_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def read_lines(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For rows of ``file_path``: the numbered lines of each of these bzip2 files."""
-    files, base = _open(root)
+    files, base = open_folder(root)
     for row in _rows(batches):
         with files.open_input_stream(f"{base}/{row['file_path']}", compression=None) as stream:
             numbered = enumerate(bz2.open(stream, "rt", encoding="utf-8", errors="replace"), 1)
@@ -87,7 +87,7 @@ def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 
     A file appears under its name only when complete, so a lost or repeated task does no harm.
     """
-    files, base = _open(root)
+    files, base = open_folder(root)
     for path, chunks in groupby(_rows(batches), key=itemgetter("file_path")):
         target, unfinished = f"{base}/{path}", f"{base}/.{uuid.uuid4().hex}.unfinished"
         files.create_dir(posixpath.dirname(target))
@@ -98,7 +98,7 @@ def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"file_path": pa.array([path], pa.string())})
 
 
-def _open(root: str) -> tuple[fs.FileSystem, str]:
+def open_folder(root: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path."""
     if root.startswith("file:"):
         return fs.LocalFileSystem(), root.removeprefix("file:")
