@@ -98,13 +98,15 @@ class PieceModel:
         offsets = ids.offsets.to_numpy() - ids.offsets[0].as_py()
         texts = []
         for start, stop in pairwise(offsets):
-            added = start < stop and self._starts_with_added_space(int(flat[start]))
+            added = self._starts_with_added_space(flat[start:stop])
             content = data[id_offsets[start] + added : id_offsets[stop]]
             texts.append(content.tobytes().decode(errors="replace"))
         return pa.array(texts, pa.string())
 
-    def _starts_with_added_space(self, first_id: int) -> bool:
-        return self._adds_space and self._library.id_to_piece(first_id).startswith(SPACE)
+    def _starts_with_added_space(self, ids: np.ndarray) -> bool:
+        model = self._library
+        pieces = (model.id_to_piece(at) for at in map(int, ids) if not model.is_control(at))
+        return self._adds_space and next(pieces, "").startswith(SPACE)
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:
