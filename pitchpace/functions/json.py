@@ -7,12 +7,11 @@ JSON is rejected, and a value of the wrong type costs only that value.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from pitchpace.functions.sql import let
 from pitchpace.schemas import BOOLEAN, STRING, record
 
 _STRICT = {
@@ -30,7 +29,7 @@ def parse_json(text: Column, schema: StructType | ArrayType) -> Column:
     text is parsed once; only the rest pays for a second, level-by-level reading.
     """
     is_container = text.rlike(r"^\s*[\[{]")
-    salvaged = _let(_sole_value(text, STRING), lambda raw: _salvage(raw, schema))
+    salvaged = let(_sole_value(text, STRING), lambda raw: _salvage(raw, schema))
     return F.coalesce(_sole_value(text, schema), F.when(is_container, salvaged))
 
 
@@ -46,24 +45,27 @@ def _sole_value(text: Column, kind: DataType) -> Column:
     """The one value in ``text`` if it parses as ``kind`` without any error, else null.
 
     The text is parsed inside an envelope, whose end is only reached if nothing trails the value.
+    Text could close the envelope's list itself; it cannot then let a further entry into that list.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
         record(values=ArrayType(kind), closed=BOOLEAN, _error=STRING),
         _STRICT,
     )
+    stands_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
 
     def unwrap(parsed: Column) -> Column:
         flawless = parsed["closed"] & parsed["_error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(flawless, parsed["values"][0])
+        return F.when(flawless & stands_alone, parsed["values"][0])
 
-    return _let(envelope, unwrap)
+    return let(envelope, unwrap)
 
 
 def _salvage(raw: Column, schema: StructType | ArrayType) -> Column:
     """Read valid, compact JSON one level at a time, so that errors stay where they are."""
     if isinstance(schema, ArrayType):
-        entries = F.from_json(raw, ArrayType(STRING), _STRICT)
+        readings = [F.from_json(text, ArrayType(STRING), _STRICT) for text in (raw, _spaced(raw))]
+        entries = F.zip_with(*readings, _unless_string)
         return F.transform(entries, lambda entry: _salvage(entry, schema.elementType))
     return F.when(raw.startswith("{"), _salvage_fields(raw, schema))
 
@@ -73,17 +75,26 @@ def _salvage_fields(raw: Column, schema: StructType) -> Column:
     nested = [name for name, kind in kinds.items() if isinstance(kind, StructType | ArrayType)]
     shallow = F.from_json(raw, record(**kinds | dict.fromkeys(nested, STRING)), _STRICT)
 
-    def deepen(value: Column, kind: DataType) -> Column:
-        if isinstance(kind, StructType):
-            return F.when(value.isNotNull(), _salvage_fields(value, kind))
-        return _salvage(value, kind) if isinstance(kind, ArrayType) else value
+    def deepen(parsed: Column, name: str) -> Column:
+        if name not in nested:
+            return parsed[name]
+        spaced = F.from_json(_spaced(raw), record(**{f" {name}": STRING}), _STRICT)[f" {name}"]
+        return let(_unless_string(parsed[name], spaced), lambda v: _salvage_value(v, kinds[name]))
+
+    return let(shallow, lambda parsed: F.struct(*[deepen(parsed, n).alias(n) for n in kinds]))
+
+
+def _salvage_value(value: Column, kind: StructType | ArrayType) -> Column:
+    if isinstance(kind, StructType):
+        return F.when(value.isNotNull(), _salvage_fields(value, kind))
+    return _salvage(value, kind)
 
-    def rebuild(parsed: Column) -> Column:
-        return F.struct(*[deepen(parsed[name], kind).alias(name) for name, kind in kinds.items()])
 
-    return _let(shallow, rebuild)
+def _spaced(raw: Column) -> Column:
+    """The same JSON with a space at the start of every string and key."""
+    return F.replace(raw, F.lit('"'), F.lit('" '))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` once however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def _unless_string(value: Column, spaced: Column) -> Column:
+    """Spark reads a JSON string without its quotes, so it could pass for an object or list."""
+    return F.when(spaced.startswith(" "), "0").otherwise(value)

@@ -1,7 +1,9 @@
-"""Named columns from SQL snippets, which read like a formula sheet and are quick to build."""
+"""Small aids for writing expressions."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ from pyspark.sql import functions as F
 def sql_columns(**expressions: str) -> list[Column]:
     """One column per keyword, for ``select`` or ``agg``."""
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

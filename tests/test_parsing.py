@@ -25,6 +25,9 @@ LINE_KINDS = {
     "trailing_text": (feed_line(1) + " x", "bad"),
     "two_objects": (feed_line(1) + feed_line(2), "bad"),
     "two_with_comma": (f"{feed_line(1)},{feed_line(2)}", "bad"),
+    "opens_another_key": ('{"frame_id":1,"period_id":1}],"x":[', "bad"),
+    "closes_too_much": ('{"frame_id":2,"period_id":1}],"closed":true} junk', "bad"),
+    "closes_after_two": ('{"frame_id":2,"period_id":1},0],"x":[0', "bad"),
     "in_a_list": (f"[{feed_line(1)}]", "bad"),
     "encoded_twice": (json.dumps(feed_line(1)), "bad"),
     "single_quotes": ("{'frame_id': 1, 'period_id': 1}", "bad"),
@@ -94,6 +97,16 @@ def test_a_wrong_type_costs_only_its_own_value(spark):
     ]
 
 
+def test_text_that_spells_an_object_or_a_list_is_still_text(spark):
+    ghost = entry("ghost")
+    rows = positions(
+        spark,
+        feed_line(1, [json.dumps(ghost), entry('"{a')], ball=json.dumps({"x": 5.0})),
+        feed_line(2, ball=None).replace("[]", json.dumps(json.dumps([ghost]))),
+    )
+    assert values(rows, "frame_id", "player_id", "x") == [(1, '"{a', 1.0), (1, "ball", None)]
+
+
 def players_by_python(text):
     """Each player's x in a line according to Python's parser; None if the line is no frame."""
     try:
@@ -155,6 +168,7 @@ def test_metadata_is_flattened_and_invalid_files_are_reported(spark):
         "metadata/id_comes_second.json": f"[{{}}, {metadata_text('9')}]",
         "metadata/no_id.json": metadata_text(None),
         "metadata/no_text.json": None,
+        "metadata/quoted.json": json.dumps(['{"id":"ghost"}']),
     }
     no_pitch = metadata_text("2", week=1.0, stadium={"pitches": []})
     valid = {
@@ -185,6 +199,7 @@ def test_a_roster_is_a_list_of_objects_whose_last_entries_count(spark):
         "object": '{"player_id": "a"}',
         "stray": '[{"player_id": "a"}, 5]',
         "hole": '[{"player_id": "a"}, null]',
+        "quoted": json.dumps(['{"player_id":"ghost"}']),
     }
     paths = {f"rosters/{game}.json": text for game, text in rosters.items()}
     paths |= {f"tracking_data/{game}.jsonl.bz2": None for game in rosters}
