@@ -41,6 +41,11 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def rename_child(self, name: str, new_name: str) -> None:
+        source, target = (self._new_path(self._path, each) for each in (name, new_name))
+        if not self._fs.rename(source, target):
+            raise OSError(f"could not rename {name} in {self.uri()}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

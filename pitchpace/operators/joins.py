@@ -24,12 +24,17 @@ def join_dimension(
     return rows.join(dimension.hint("rebalance"), list(on), how)
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Count ``lookup`` to see whether it may be broadcast."""
+    return lookup.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark ``lookup`` for a broadcast if a count allows it, and else leave it to a shuffled join.
 
     It should be stored or materialized, so that the count is cheap and a skewed join can be split.
     """
-    return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def join_onto_frames(
@@ -41,7 +46,7 @@ def join_onto_frames(
     one is first joined to the list of blocks, and those rows then travel to their frames: frames
     that are partitioned by block stay where they are, and a busy player is spread over many tasks.
     """
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if is_small(lookup):
         return frames.join(F.broadcast(lookup), list(on), how)
     blocked = with_block(frames)
     keys = list(dict.fromkeys([*BLOCK_KEY, *on]))

@@ -115,7 +115,7 @@ def publish_gold(gold: Gold, warehouse: Warehouse) -> None:
     )
 
 
-def export_gold(gold: Gold, folder: str) -> None:
+def export_gold(gold: Gold, folder: str, layout: exports.Layout = "single") -> None:
     """Write the five CSV exports, replacing earlier ones."""
     match_columns = exports.EXPORT_SCHEMAS[exports.MATCHES].names
     tables = {
@@ -125,4 +125,4 @@ def export_gold(gold: Gold, folder: str) -> None:
         exports.ABSOLUTE_RUN_COUNTS: gold.absolute_run_counts,
         exports.MATCHES: distinct_matches(gold.matches.select(*match_columns)),
     }
-    exports.write_exports(tables, folder)
+    exports.write_exports(tables, folder, layout)

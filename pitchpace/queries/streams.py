@@ -15,20 +15,20 @@ from pitchpace.streaming.metrics import AbsoluteRunStream, MinuteLoadStream
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest tracking lines as they arrive, and return each game's progress."""
-    job = FeedIngest(spark, new_shared_folder(spark, "stream"))
-    return job.catch_up(Inputs(spark, data_dir).stream("feed_lines"))
+    stream = Inputs(spark, data_dir).stream("feed_lines")
+    return FeedIngest(spark, new_shared_folder(spark, "stream")).catch_up(stream)
 
 
 def stream_frame_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the current tracking rows from a stream with repeated, late and corrected rows."""
-    job = FrameUpsert(spark, new_shared_folder(spark, "stream"))
-    return job.catch_up(Inputs(spark, data_dir).stream("tracking_frames"))
+    stream = Inputs(spark, data_dir).stream("tracking_frames")
+    return FrameUpsert(spark, new_shared_folder(spark, "stream")).catch_up(stream)
 
 
 def stream_absolute_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect runs at 20 km/h or more while frames stream in, revising them as needed."""
-    job = AbsoluteRunStream(spark, new_shared_folder(spark, "stream"))
-    return job.catch_up(Inputs(spark, data_dir).stream("tracking_frames"))
+    stream = Inputs(spark, data_dir).stream("tracking_frames")
+    return AbsoluteRunStream(spark, new_shared_folder(spark, "stream")).catch_up(stream)
 
 
 def stream_minute_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
 
 
 def prepared(spark: SparkSession) -> SparkSession:
-    """Give a single-machine session that names no shared folder a temporary one, until Python exits.
+    """Give a local session that names no shared folder a temporary one, until Python exits.
 
     Sessions on a cluster, and sessions that name a folder, are left as they are.
     """

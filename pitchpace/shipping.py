@@ -15,7 +15,7 @@ _shipped_to: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package's modules to the executors through the shared folder, once per application."""
+    """Send the package to the executors through the shared folder, once per application."""
     context = spark.sparkContext
     if context.applicationId in _shipped_to:
         return

@@ -1,28 +1,27 @@
 """The CSV exports that the dashboard reads: writing them, and loading them back.
 
-Each export is a folder ``<name>.csv``. It holds one CSV file with a header, or, beyond
-``ROWS_PER_FILE`` rows, several files that each have the header. Quoting follows RFC 4180. An empty
-field is null and a quoted empty field is empty text.
+Each export is a folder ``<name>.csv``. It holds one CSV file with a header or, if the caller asks
+for parts, several files that each have the header. Quoting follows RFC 4180. An empty field is null
+and a quoted empty field is empty text.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchpace import schemas
 from pitchpace.concurrency import run_together
 from pitchpace.filesystem import SharedPath
 from pitchpace.operators.dimensions import backfill_run_labels, with_position_group
-from pitchpace.scratch import cached
 
-# Text may contain line breaks, so a file cannot be split: one task writes it and one reads it.
-ROWS_PER_FILE = 2_000_000
+# One file suits a spreadsheet or the dashboard. Parts are written and read by many tasks at once.
+Layout = Literal["single", "parts"]
 
 PLAYER_SUMMARY = "gold_player_summary"
 COMPARISON = "gold_comparison"
@@ -80,27 +79,22 @@ def export_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
 
 
-def write_exports(
-    exports: Mapping[str, DataFrame], folder: str, rows_per_file: int = ROWS_PER_FILE
-) -> None:
+def write_exports(exports: Mapping[str, DataFrame], folder: str, layout: Layout = "single") -> None:
     """Write each table as the export of that name, replacing an earlier one and nothing else."""
+    if layout not in get_args(Layout):
+        raise ValueError(f"layout must be 'single' or 'parts', not {layout!r}")
     spark = next(iter(exports.values())).sparkSession
     for path in (export_path(folder, name) for name in exports):
         present = SharedPath(spark, path).child_names()
         if not all(file.startswith(_SPARK_PREFIXES) for file in present):
             raise FileExistsError(f"{path} holds something other than an earlier export")
 
-    def write(name: str, rows: DataFrame) -> None:
-        order = [F.asc_nulls_last(column) for column in _ROW_ORDER.get(name, ())]
-        with cached(rows):
-            n_files = max(1, math.ceil(rows.count() / rows_per_file))
-            if order:
-                files = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-            else:
-                files = rows.repartition(n_files)
-            files.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(export_path(folder, name))
-
-    run_together(spark, [partial(write, name, rows) for name, rows in exports.items()])
+    write = _write_single if layout == "single" else _write_parts
+    jobs = [
+        partial(write, rows, export_path(folder, name), _ROW_ORDER.get(name, ()))
+        for name, rows in exports.items()
+    ]
+    run_together(spark, jobs)
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -145,6 +139,30 @@ def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, descriptions)
 
 
+def _write_single(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    """All tasks format records; the one that writes the file only copies them."""
+    record = F.to_csv(F.struct(*rows.columns), _WRITE_OPTIONS)
+    records = rows.select(F.lit(True).alias("is_record"), *order, record.alias("line"))
+    header = rows.sparkSession.range(1).select(
+        F.lit(False).alias("is_record"), F.lit(",".join(rows.columns)).alias("line")
+    )
+    lines = records.unionByName(header, allowMissingColumns=True).repartition(1)
+    in_order = lines.sortWithinPartitions("is_record", *_ascending(order))
+    in_order.select("line").write.mode("overwrite").text(path)
+    folder = SharedPath(rows.sparkSession, path)
+    (written,) = (name for name in folder.child_names() if name.startswith("part-"))
+    folder.rename_child(written, f"{written.removesuffix('.txt')}.csv")
+
+
+def _write_parts(rows: DataFrame, path: str, order: Sequence[str]) -> None:
+    parts = rows.orderBy(*_ascending(order)) if order else rows.hint("rebalance")
+    parts.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(path)
+
+
+def _ascending(order: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(column) for column in order]
+
+
 def _read_all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     readers = [partial(read_export, spark, folder, name) for name in EXPORT_SCHEMAS]
     return dict(zip(EXPORT_SCHEMAS, run_together(spark, readers), strict=True))

@@ -8,15 +8,18 @@ version in place. Old versions are never deleted here, and a table takes one wri
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
+from itertools import chain
 from typing import Literal
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,9 +33,15 @@ WriteMode = Literal["overwrite", "append"]
 # Up to this many partitions are opened by name. Beyond it, the whole table is listed and joined.
 MAX_NAMED_PARTITIONS = 50_000
 
+_LOOKUPS_PER_JOB = 64
+
 _MARKER = "_COMMITTED"
+_LEADER = "_COMMITTED_WITH"
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
-_NEEDS_NO_ESCAPING = re.compile(r"(?!_)[\w.-]+", re.ASCII)
+
+# What Spark writes as %XX in the name of a partition's folder, and what it reads as a pattern.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_PATTERN_CHARACTERS = re.compile(r"[{}\[\]*?\\]")
 
 # Spark reads an empty partition value back as null, and likewise its own name for null, which
 # starts with an underscore. Such game ids are stored with one more underscore in front.
@@ -49,16 +58,27 @@ class Version:
     path: str
 
     def commit(self) -> None:
-        self._marker().write_text("")
+        self.file(_MARKER).write_text("")
+
+    def follow(self, leader: Version) -> None:
+        """Count as committed from the moment that ``leader`` is."""
+        self.file(_LEADER).write_text(posixpath.relpath(leader.path, self.path))
 
     def is_committed(self) -> bool:
-        return self._marker().exists()
+        return self._deciding_marker().exists()
 
     def written_at(self) -> datetime:
-        return self._marker().modified_at()
+        return self._deciding_marker().modified_at()
+
+    def file(self, name: str) -> SharedPath:
+        """A file beside the data. Readers skip it if its name starts with an underscore."""
+        return SharedPath(self.spark, f"{self.path}/{name}")
 
-    def _marker(self) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path}/{_MARKER}")
+    def _deciding_marker(self) -> SharedPath:
+        own, leader = self.file(_MARKER), self.file(_LEADER)
+        if own.exists() or not leader.exists():
+            return own
+        return self.file(f"{leader.read_text()}/{_MARKER}")
 
 
 @dataclass(frozen=True)
@@ -95,7 +115,7 @@ class Table:
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        if game_id and "game_id" in self.partition_by and _NEEDS_NO_ESCAPING.fullmatch(game_id):
+        if game_id is not None and "game_id" in self.partition_by:
             return self.read_matching(self.spark.range(1).select(F.lit(game_id).alias("game_id")))
         rows = self._scan(version, [version.path])
         return rows if game_id is None else rows.where(F.col("game_id") == game_id)
@@ -123,15 +143,18 @@ class Table:
         if version is None:
             version = self.stage(rows)
         else:
-            self._writer(rows).mode("append").save(version.path)
+            self._writer(self.clustered(rows)).mode("append").save(version.path)
         version.commit()
 
-    def stage(self, rows: DataFrame) -> Version:
-        """Write ``rows`` as the next version without making it current."""
+    def stage(self, rows: DataFrame, is_clustered: bool = False) -> Version:
+        """Write ``rows`` as the next version without making it current.
+
+        Rows that are already arranged as ``clustered`` does it need no further shuffle.
+        """
         current = self.current()
         number = 0 if current is None else current.number + 1
         version = Version(self.spark, number, f"{self.path}/v{number:05d}-{uuid.uuid4().hex[:12]}")
-        self._writer(rows).save(version.path)
+        self._writer(rows if is_clustered else self.clustered(rows)).save(version.path)
         return version
 
     def replacing(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -139,63 +162,100 @@ class Table:
         kept = join_dimension(self.read_or_empty(), keys, keys.columns, "left_anti")
         return kept.unionByName(conform(rows, self.schema))
 
-    def covering(self, rows: DataFrame, partitions: DataFrame) -> DataFrame:
-        """``rows``, made to replace all of ``partitions``, also those that no row is left for.
+    def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
+        """Rewrite the partitions that ``rows`` fall in, and no others. Repeating it is harmless.
 
-        Spark replaces only partitions that it writes to, so each gets one placeholder row without a
-        ``player_id``, which reading skips.
+        The partitions with the keys in ``also`` are replaced even if no row is left for them.
         """
-        return conform(rows, self.schema).unionByName(partitions, allowMissingColumns=True)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Rewrite the partitions that ``rows`` fall in, and no others. Repeating it is harmless."""
         version = self.current()
         if version is None:
-            version = self.stage(rows)
-        else:
-            writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").save(version.path)
+            self.stage(rows).commit()
+            return
+        old_files = set() if also is None else set(self._files_of(also))
+        writer = self._writer(self.clustered(rows)).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(version.path)
+        survivors = old_files and old_files.intersection(self._files_of(also))
+        emptied = {posixpath.dirname(unquote(file)) for file in survivors}
+        run_together(self.spark, [partial(self._write_empty, folder) for folder in emptied])
         version.commit()
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = conform(rows, self.schema)
-        if "game_id" in self.partition_by:
-            rows = rows.withColumn("game_id", F.expr(_STORED_GAME_ID))
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Arrange ``rows`` into one file for a usual partition and several for a very large one."""
         if self.partition_by:
-            # One file for a usual game, while a very large one is split over several tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         if self.tiny_partitions:
             # Rebalancing goes by size, and would leave thousands of tiny files to a single task.
             n_tasks = self.spark.sparkContext.defaultParallelism
             rows = rows.repartition(n_tasks, *self.partition_by, F.spark_partition_id())
+        return rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = self._as_stored(conform(rows, self.schema))
         return rows.write.format(self.file_format).partitionBy(*self.partition_by)
 
+    def _write_empty(self, partition_folder: str) -> None:
+        no_rows = empty_table(self.spark, self.schema).drop(*self.partition_by)
+        no_rows.write.format(self.file_format).mode("overwrite").save(partition_folder)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        by_game = "game_id" in self.partition_by
+        return rows.withColumn("game_id", F.expr(_STORED_GAME_ID)) if by_game else rows
+
     def _scan(self, version: Version, folders: list[str]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        rows = reader.option("basePath", version.path).load(folders)
+        literal = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", folder) for folder in folders]
+        rows = reader.option("basePath", version.path).load(literal)
         if "game_id" in self.partition_by:
             rows = rows.withColumn("game_id", F.expr(_ORIGINAL_GAME_ID))
-        if self.partition_by and "player_id" in self.schema.names:
-            rows = rows.where(F.col("player_id").isNotNull())
         return rows.select(*self.schema.names)
 
+    def _files_of(self, keys: DataFrame) -> list[str]:
+        version = self.current()
+        folders = self._existing_folders(version, self._as_stored(keys).collect())
+        return self._scan(version, folders).inputFiles() if folders else []
+
     def _partition_folders(self, version: Version, keys: DataFrame) -> list[str] | None:
-        """The existing folders that ``keys`` name, or None if they cannot be named."""
+        """The existing folders that ``keys`` name, or None if a join is the better way."""
         if tuple(keys.columns) != self.partition_by[: len(keys.columns)]:
             return None
-        wanted = keys.limit(MAX_NAMED_PARTITIONS + 1).collect()
-        plain = all(_NEEDS_NO_ESCAPING.fullmatch(str(value)) for key in wanted for value in key)
-        if len(wanted) > MAX_NAMED_PARTITIONS or not plain:
+        wanted = self._as_stored(keys).limit(MAX_NAMED_PARTITIONS + 1).collect()
+        if len(wanted) > MAX_NAMED_PARTITIONS:
             return None
-        names = {"/".join(f"{name}={key[name]}" for name in keys.columns) for key in wanted}
-        root = SharedPath(self.spark, version.path)
-        return [f"{version.path}/{name}" for name in sorted(names) if root.contains(name)]
+        return self._existing_folders(version, wanted)
+
+    def _existing_folders(self, version: Version, keys: Sequence[Row]) -> list[str]:
+        """The lookups run side by side, since each is a round trip on an object store."""
+        names, root = sorted(set(map(_folder_name, keys))), SharedPath(self.spark, version.path)
+
+        def existing(some: list[str]) -> list[str]:
+            return [f"{version.path}/{name}" for name in some if root.contains(name)]
+
+        n_jobs = len(names) // _LOOKUPS_PER_JOB + 1
+        jobs = [partial(existing, names[first::n_jobs]) for first in range(n_jobs)]
+        return list(chain(*run_together(self.spark, jobs)))
+
+
+def _folder_name(key: Row) -> str:
+    def escaped(value: object) -> str:
+        return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
+
+    return "/".join(f"{name}={escaped(value)}" for name, value in key.asDict().items())
 
 
 def publish_together(contents: Sequence[tuple[Table, DataFrame]]) -> None:
-    """Overwrite several tables. None of them changes unless all were written in full."""
+    """Overwrite several tables on one file system. After a stop, all are old or all are new."""
     spark = contents[0][0].spark
-    for version in run_together(spark, [partial(table.stage, rows) for table, rows in contents]):
+    commit_together(run_together(spark, [partial(table.stage, rows) for table, rows in contents]))
+
+
+def commit_together(versions: Sequence[Version]) -> None:
+    """Make staged versions current through one marker, that of the first.
+
+    The others then get markers of their own, so that the first can be cleared away one day.
+    """
+    for version in versions[1:]:
+        version.follow(versions[0])
+    for version in versions:
         version.commit()
 
 

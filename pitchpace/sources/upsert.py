@@ -7,11 +7,13 @@ are therefore saved beside the table first, and the next run finishes the swap f
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from pitchpace.filesystem import SharedPath, work_folder
+from pitchpace.operators.joins import broadcast_if_small
+from pitchpace.scratch import materialize
 from pitchpace.sources.table import Table
 
 _PENDING_FOLDER = "_pending"
@@ -31,12 +33,33 @@ def upsert(table: Table, keys: DataFrame, merge: Callable[[DataFrame], DataFrame
         swap_in(table, merge(stored))
 
 
-def swap_in(table: Table, rows: DataFrame) -> None:
+def upsert_rows(
+    table: Table, arrived: DataFrame, key: Sequence[str], latest: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keep one row per ``key``, as chosen by ``latest``, rewriting as little as possible.
+
+    Only a partition that already holds one of the arrived keys is rewritten. Rows for all others
+    are appended. A replay finds what it appended before, and so merges instead of repeating it.
+    """
+    finish_interrupted_swap(table)
+    partition = list(table.partition_by)
+    stored = table.read_matching(arrived.select(*partition).distinct())
+    if stored.inputFiles():
+        sent_again = stored.join(arrived, list(key), "left_semi")
+        hit = materialize(sent_again.select(*partition).distinct())
+        if not hit.isEmpty():
+            corrections = arrived.join(broadcast_if_small(hit), partition, "left_semi")
+            swap_in(table, latest(table.read_matching(hit).unionByName(corrections)))
+            arrived = arrived.join(broadcast_if_small(hit), partition, "left_anti")
+    table.write(latest(arrived), "append")
+
+
+def swap_in(table: Table, rows: DataFrame, also: DataFrame | None = None) -> None:
     """``Table.replace_partitions`` for rows that come from the table itself."""
     with work_folder(table.spark, f"{table.current().path}/{_PENDING_FOLDER}", "swap") as folder:
         copy = Table(table.spark, folder, table.schema)
         copy.write(rows)
-        table.replace_partitions(copy.read())
+        table.replace_partitions(copy.read(), also)
         _mark_finished(copy)
 
 

@@ -10,10 +10,9 @@ from pyspark.sql.types import StructType
 
 from pitchpace import schemas
 from pitchpace.config import MetricConfig
-from pitchpace.filesystem import SharedPath
-from pitchpace.sources.table import Table
+from pitchpace.sources.table import Table, Version
 
-_CONFIG_FILE = "metric_config.json"
+_CONFIG_FILE = "_metric_config.json"
 
 
 class Warehouse:
@@ -48,15 +47,17 @@ class Warehouse:
         self.gold_player_summary = table("gold_player_summary", schemas.GOLD_PLAYER_SUMMARY)
         self.absolute_run_counts = table("absolute_run_counts", schemas.ABSOLUTE_RUN_COUNT)
 
-    def save_config(self, config: MetricConfig) -> None:
-        SharedPath(self.spark, f"{self.root}/{_CONFIG_FILE}").write_text(json.dumps(asdict(config)))
+    @staticmethod
+    def attach_config(silver: Version, config: MetricConfig) -> None:
+        """Keep the parameters in a staged version of silver, so both become current at once."""
+        silver.file(_CONFIG_FILE).write_text(json.dumps(asdict(config)))
 
     def config(self) -> MetricConfig:
         """The parameters that silver was built with, which gold and every refresh must share."""
-        file = SharedPath(self.spark, f"{self.root}/{_CONFIG_FILE}")
-        if not file.exists():
+        silver = self.silver_tracking.current()
+        if silver is None:
             raise FileNotFoundError(f"no silver layer has been built at {self.root}")
-        return MetricConfig(**json.loads(file.read_text()))
+        return MetricConfig(**json.loads(silver.file(_CONFIG_FILE).read_text()))
 
     def written_tables(self) -> list[Table]:
         """The tables that exist, in the order of the layers."""

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
 Corrections can arrive days late and must still count, so no watermark could ever let Spark drop
-state. The jobs keep their state in partitioned tables instead, and each micro-batch rewrites only
-the partitions that it touches. Their results do not depend on order, batch boundaries or restarts.
+state. The jobs keep their state in partitioned tables instead, and a micro-batch appends its new
+frames and rewrites only the few minutes that a correction falls in. Their results do not depend on
+order, batch boundaries or restarts.
 """

@@ -13,7 +13,7 @@ from pitchpace.schemas import FEED_LINE, INT, LONG, STRING, record
 from pitchpace.scratch import materialize, spilled
 from pitchpace.sources import feed
 from pitchpace.sources.provider import FRAME_HEADER, POSITION
-from pitchpace.sources.upsert import upsert
+from pitchpace.sources.upsert import upsert, upsert_rows
 from pitchpace.streaming.job import SPAN_KEY, StreamJob, with_span
 
 _FRAME = record(
@@ -59,8 +59,7 @@ class FeedIngest(StreamJob):
 
     def _store_frames(self, parsed: DataFrame) -> None:
         arrived = with_span(feed.good_lines(parsed))
-        spans = arrived.select(*SPAN_KEY).distinct()
-        upsert(self.frames, spans, lambda old: feed.last_sent(old.unionByName(arrived)))
+        upsert_rows(self.frames, arrived, ["game_id", "frame_id"], feed.last_sent)
 
     def _set_aside(self, parsed: DataFrame, batch_id: int) -> None:
         bad = feed.rejected_lines(parsed).withColumn("batch_id", F.lit(batch_id))

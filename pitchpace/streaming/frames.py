@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchpace import schemas
-from pitchpace.operators.frames import current_rows, normalise_frames
-from pitchpace.sources.upsert import upsert
+from pitchpace.operators.frames import OBSERVATION_KEY, current_rows, normalise_frames
+from pitchpace.sources.upsert import upsert_rows
 from pitchpace.streaming.job import SPAN, SPAN_KEY, StreamJob, with_span
 
 
@@ -19,8 +19,7 @@ class FrameUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = with_span(normalise_frames(batch).select(*schemas.TRACKING.names))
-        spans = arrived.select(*SPAN_KEY).distinct()
-        upsert(self.frames, spans, lambda old: current_rows(old.unionByName(arrived)))
+        upsert_rows(self.frames, arrived, OBSERVATION_KEY, current_rows)
 
     def result(self) -> DataFrame:
         return self.frames.read_or_empty().drop(SPAN)

@@ -12,9 +12,9 @@ from pyspark.sql.types import StructType
 from pitchpace import schemas
 from pitchpace.sources.table import Table
 
-# Streamed tables are partitioned by game and span, a range of 131,072 frame ids. That is 87 minutes
-# or some 20 MB of Parquet, and it limits what one arriving frame can cause to be rewritten.
-SPAN_BITS = 17
+# Streamed tables are partitioned by game and span, a range of 4,096 frame ids or under three
+# minutes. It limits what a correction causes to be rewritten, and any frame to be measured again.
+SPAN_BITS = 12
 SPAN = "frame_span"
 SPAN_KEY = ("game_id", SPAN)
 

@@ -49,10 +49,10 @@ class SpeedMetric(StreamJob):
         store_frames = partial(self.upserts.apply, batch, batch_id)
         _, stale = run_together(self.spark, [store_frames, partial(_stale_spans, batch)])
         parts = self._parts_of(self._frames_for(stale))
-        self.parts.replace_partitions(self.parts.covering(parts, stale))
+        self.parts.replace_partitions(parts, also=stale)
         games = stale.select("game_id").distinct()
         rows = self.combine(self.parts.read_matching(games))
-        self.combined.replace_partitions(self.combined.covering(rows, games))
+        self.combined.replace_partitions(rows, also=games)
 
     def result(self) -> DataFrame:
         return self.combined.read_or_empty()

@@ -16,8 +16,8 @@ def stop_while_swapping_partitions() -> Iterator[None]:
     """Stop the block at the worst moment: old partitions are gone and new ones are not there."""
     replace_partitions = Table.replace_partitions
 
-    def lose_the_partitions(table: Table, rows: DataFrame) -> None:
-        replace_partitions(table, table.covering(rows.limit(0), rows.select(*table.partition_by)))
+    def lose_the_partitions(table: Table, rows: DataFrame, also: DataFrame | None = None) -> None:
+        replace_partitions(table, rows.limit(0), rows.select(*table.partition_by).distinct())
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):

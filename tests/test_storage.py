@@ -8,12 +8,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pitchpace import schemas, scratch
+from pitchpace import schemas, scratch, session
 from pitchpace.plans import staging
 from pitchpace.sources import exports
 from pitchpace.sources import table as table_module
-from pitchpace.sources.table import Table, audit_tables, publish_together
-from tests.builders import arrow_table, frame, table, tracking, values
+from pitchpace.sources.table import Table, Version, audit_tables, publish_together
+from tests.builders import arrow_table, frame, spark_settings, table, tracking, values
 
 AWKWARD_TEXT = [None, "", " a ", "a,b", 'q"q', '""', "l\nb", "c\r\nd", "\\", "\\N", "#é", "007"]
 
@@ -50,11 +50,13 @@ def test_overwrites_count_versions_and_appends_add_rows(spark, games):
 @pytest.mark.parametrize("file_format", ["parquet", "orc"])
 def test_game_ids_come_back_as_the_same_text(spark, tmp_path, file_format):
     games = Table(spark, str(tmp_path), schemas.APPEARANCE, ("game_id",), file_format)
-    ids = ["", " 7", "007", "1e3", "7", "_", "__HIVE_DEFAULT_PARTITION__", "a/b=c%20*"]
+    ids = ["", " 7", "007", "1e3", "7", "_", "__HIVE_DEFAULT_PARTITION__"]
+    ids += ["a b", "a/b=c%20*", "{é}"]
     games.write(appearances(spark, *[(game_id, "a") for game_id in ids]))
     assert values(games.read(), "game_id") == ids
-    for game_id in ("", "_", "007"):
+    for game_id in ids:
         assert values(games.read(game_id), "game_id") == [game_id]
+        assert len(games.read(game_id).inputFiles()) == 1
 
 
 def test_one_game_is_read_without_the_others(spark, games, monkeypatch):
@@ -77,15 +79,36 @@ def test_a_failed_publication_leaves_every_table_as_it_was(spark, games, tmp_pat
     assert (games.current().number, other.current().number) == (1, 1)
 
 
+@pytest.mark.parametrize(("markers_written", "shown"), [(0, "old"), (1, "new")])
+def test_a_stop_within_the_commit_shows_all_old_or_all_new(
+    spark, games, tmp_path, monkeypatch, markers_written, shown
+):
+    tables = [games, Table(spark, str(tmp_path / "other"), schemas.APPEARANCE)]
+    publish_together([(each, appearances(spark, ("1", "old"))) for each in tables])
+    commit, allowed = Version.commit, iter(range(markers_written))
+
+    def commit_or_stop(version):
+        if next(allowed, None) is None:
+            raise InterruptedError
+        commit(version)
+
+    monkeypatch.setattr(Version, "commit", commit_or_stop)
+    with pytest.raises(InterruptedError):
+        publish_together([(each, appearances(spark, ("1", "new"))) for each in tables])
+    assert [contents(each.read()) for each in tables] == [[("1", shown)]] * 2
+    assert values(audit_tables(tables), "table_version") == [markers_written] * 2
+
+
 def test_replacing_partitions_touches_no_others_and_can_empty_one(spark, games):
-    games.write(appearances(spark, ("1", "a"), ("2", "a"), ("2", "b"), ("3", "a")))
+    games.write(appearances(spark, ("1", "a"), ("2", "a"), ("2", "b"), ("3 %+/", "a")))
     untouched = games.read("1").inputFiles()
-    emptied = appearances(spark, ("3", None)).select("game_id")
+    emptied = appearances(spark, ("2", None), ("3 %+/", None), ("5", None)).select("game_id")
     incoming = appearances(spark, ("2", "c"), ("4", "d"))
     for _ in range(2):
-        games.replace_partitions(games.covering(incoming, emptied))
+        games.replace_partitions(incoming, also=emptied)
     assert contents(games.read()) == [("1", "a"), ("2", "c"), ("4", "d")]
     assert games.read("1").inputFiles() == untouched
+    assert sorted(pq.read_table(games.current().path)["player_id"].to_pylist()) == ["a", "c", "d"]
 
 
 def test_staged_files_are_cleared_only_after_a_successful_load(spark, warehouse):
@@ -111,7 +134,8 @@ def test_game_files_of_one_kind_are_read_as_one_table(warehouse, tmp_path):
     assert values(found, "game_id") == ["1", "2"]
 
 
-def test_exports_round_trip_awkward_text_and_fill_in_missing_labels(spark, tmp_path):
+@pytest.mark.parametrize("layout", ["single", "parts"])
+def test_exports_round_trip_awkward_text_and_fill_in_missing_labels(spark, tmp_path, layout):
     people = [{"player_id": f"{i:03}", "player_name": text} for i, text in enumerate(AWKWARD_TEXT)]
     runs = [row | {"stadium_name": row["player_name"], "distance_m": 0.1 + 0.2} for row in people]
     tables = {
@@ -119,7 +143,7 @@ def test_exports_round_trip_awkward_text_and_fill_in_missing_labels(spark, tmp_p
         exports.COMPARISON: table(spark, schemas.GOLD_COMPARISON, []),
         exports.RUNS: table(spark, schemas.GOLD_RUN, runs).drop("player_name"),
     }
-    exports.write_exports(tables, str(tmp_path))
+    exports.write_exports(tables, str(tmp_path), layout)
     loaded = exports.load_exports(spark, str(tmp_path))
     assert values(loaded.runs, "player_id", "player_name", "stadium_name", "distance_m") == [
         (f"{i:03}", text, text, 0.1 + 0.2) for i, text in enumerate(AWKWARD_TEXT)
@@ -130,16 +154,19 @@ def test_exports_round_trip_awkward_text_and_fill_in_missing_labels(spark, tmp_p
     assert loaded.absolute_run_counts.schema == schemas.ABSOLUTE_RUN_COUNT
 
 
-def test_an_export_is_one_ordered_file_until_it_outgrows_one(spark, tmp_path):
-    dates = [None, *[f"2024-06-{day:02}" for day in range(9, 0, -1)]]
-    rows = [{"game_id": str(i), "match_date": date} for i, date in enumerate(dates)]
-    matches = table(spark, exports.EXPORT_SCHEMAS[exports.MATCHES], rows).repartition(4)
-    for rows_per_file, n_files in [(4, 3), (10, 1)]:
-        exports.write_exports({exports.MATCHES: matches}, str(tmp_path), rows_per_file)
-        files = sorted(tmp_path.glob("match_metadata.csv/*.csv"))
-        records = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
-        assert len(files) == n_files
-        assert [record["match_date"] for record in records] == [*sorted(dates[1:]), ""]
+@pytest.mark.parametrize(
+    ("layout", "n_rows"), [("single", 0), ("single", 50), ("single", 2_000_001), ("parts", 50)]
+)
+def test_the_caller_and_not_the_row_count_chooses_the_layout(spark, tmp_path, layout, n_rows):
+    date = "if(id > 0, string(9999999 - id), NULL) AS match_date"
+    matches = spark.range(n_rows, numPartitions=4).selectExpr("string(id) AS game_id", date)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        exports.write_exports({exports.MATCHES: matches}, str(tmp_path), layout)
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("*.csv/*.csv"))]
+    assert (len(files) == 1) == (layout == "single")
+    assert {lines[0] for lines in files} == {"game_id,match_date"}
+    game_ids = [int(row[0]) for lines in files for row in csv.reader(lines[1:])]
+    assert game_ids == list(reversed(range(n_rows)))
 
 
 def test_an_export_does_not_overwrite_somebody_elses_file(spark, tmp_path):
@@ -156,11 +183,11 @@ def test_a_missing_required_export_is_named(spark, tmp_path):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.checkpoint.unset")
+    monkeypatch.setattr(session, "CHECKPOINT_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
-        scratch.shared_root(spark)
+        scratch.shared_root(session.prepared(spark))
 
 
 def test_caching_releases_only_what_it_cached(spark):

@@ -65,6 +65,29 @@ def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, tmp_path, m
     assert_same_rows(job.upserts.result(), current)
 
 
+def test_a_batch_writes_what_it_brings_and_a_correction_one_span(spark, tmp_path):
+    per_batch = 2500
+    rows = series("a", *[(25, 40), (-5, 200)] * 62)
+    late = rows[5000:5030]
+    corrected = [rows[9140] | {"ball_state": "dead", "ingested_at": LATER_LOAD}]
+    on_time = rows[:5000] + rows[5030:]
+    batches = [on_time[at : at + per_batch] for at in range(0, len(on_time), per_batch)]
+
+    def stored_files():
+        return set(tmp_path.glob("frames/v*/game_id=*/*/*.parquet"))
+
+    for number, batch in enumerate([*batches, late, corrected, late]):
+        before = stored_files()
+        job = AbsoluteRunStream(spark, str(tmp_path))
+        job.apply(tracking(spark, batch), number)
+        written = sum(pq.read_metadata(file).num_rows for file in stored_files() - before)
+        assert written == (len(batch) if number <= len(batches) else SPAN_EDGE)
+
+    expected = [run[4:6] for run in runs_of(speeds_of(rows + corrected), lambda _: 20)]
+    assert values(job.result(), "start_frame_id", "end_frame_id") == expected
+    assert len(expected) == 61 and job.upserts.result().count() == len(rows)
+
+
 def test_a_correction_to_the_last_frame_of_a_span_removes_the_run_after_it(spark, tmp_path):
     job = AbsoluteRunStream(spark, str(tmp_path))
     rows = series("a", (25, 25), start=SPAN_EDGE - 1)
