@@ -15,7 +15,6 @@ from pitchpace.plans import bronze, staging
 from pitchpace.queries.inputs import Inputs
 from pitchpace.scratch import materialize, saved
 from pitchpace.sources import documents, feed, landing
-from pitchpace.sources.provider import STANDARD_FEED, Provider
 from pitchpace.sources.table import WriteMode
 
 
@@ -28,14 +27,14 @@ def discover_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered tracking lines as one row per player or ball; bad lines are set aside."""
     inputs = Inputs(spark, data_dir)
-    parsed = saved(feed.parse_lines(inputs.table("feed_lines")))
+    parsed = saved(feed.parse_lines(inputs.lines("feed_lines")))
     inputs.new_warehouse().rejected_lines.write(feed.rejected_lines(parsed))
     return feed.position_rows(feed.last_sent(feed.good_lines(parsed)))
 
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered tracking lines that are not frames, with their file and line number."""
-    return feed.rejected_lines(feed.parse_lines(Inputs(spark, data_dir).table("feed_lines")))
+    return feed.rejected_lines(feed.parse_lines(Inputs(spark, data_dir).lines("feed_lines")))
 
 
 def read_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,12 +66,20 @@ def delivered_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landing folder into bronze, skipping and reporting the games that fail."""
-    return _ingested(Inputs(spark, data_dir), STANDARD_FEED)
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    delivery = landing.read_landing_folder(spark, inputs.landing_folder())
+    bronze.ingest(delivery, warehouse, inputs.directions)
+    return warehouse.bronze_tracking.read()
 
 
 def provider_tracking_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the provider's files into bronze, fitting each stadium to the standard pitch."""
-    return _ingested(Inputs(spark, data_dir), STANDARD_FEED.on_standard_pitch())
+    """Load a provider's shirt numbers and pitch fractions into bronze, as players and metres."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = inputs.new_warehouse()
+    matches, lineups = inputs.table("provider_matches"), inputs.table("provider_lineups")
+    bronze.import_shirt_feed(inputs.lines("provider_lines"), matches, lineups, warehouse)
+    return warehouse.bronze_tracking.read()
 
 
 def bronze_merge_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +108,3 @@ def staged_games_load(spark: SparkSession, data_dir: str) -> DataFrame:
         loads = [partial(load_twice, staged, mode) for mode in get_args(WriteMode)]
         overwritten, appended = run_together(spark, loads)
     return overwritten.unionByName(appended)
-
-
-def _ingested(inputs: Inputs, provider: Provider) -> DataFrame:
-    warehouse = inputs.new_warehouse()
-    delivery = landing.read_landing_folder(inputs.spark, inputs.landing_folder())
-    bronze.ingest(delivery, warehouse, inputs.directions, provider=provider)
-    return warehouse.bronze_tracking.read()

@@ -28,6 +28,9 @@ INPUT_SCHEMAS = {
     "feed_lines": schemas.FEED_LINE,
     "period_directions": schemas.PERIOD_DIRECTION,
     "report_filters": schemas.REPORT_SETTING,
+    "provider_matches": schemas.PROVIDER_MATCH,
+    "provider_lineups": schemas.PROVIDER_LINEUP,
+    "provider_lines": schemas.PROVIDER_LINE,
 }
 
 
@@ -44,6 +47,11 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def lines(self, name: str) -> DataFrame:
+        """A table of JSON lines, spread out if its files are too few to keep all cores parsing."""
+        rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
+        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, "line_no")
+
     def stream(self, name: str) -> DataFrame:
         # The braces make the path a pattern, which unlike a plain path may name a single file.
         return parquet_stream(self.spark, f"{self.folder}/{{{name}.parquet}}", INPUT_SCHEMAS[name])
@@ -67,7 +75,7 @@ class Inputs:
     @property
     def delivery(self) -> Delivery:
         """The files still to load, in their archived form."""
-        return Delivery(self.table("landing_files"), self.table("feed_lines"))
+        return Delivery(self.table("landing_files"), self.lines("feed_lines"))
 
     def landing_folder(self, with_tracking: bool = True) -> str:
         """Unpack the archived delivery into a new landing folder, and return its path.

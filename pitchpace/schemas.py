@@ -100,6 +100,16 @@ PERIOD = record(
 LANDING_FILE = record(file_path=STRING, modified_at=TIMESTAMP, file_text=STRING)
 FEED_LINE = record(file_path=STRING, line_no=LONG, line_text=STRING)
 PERIOD_DIRECTION = record(game_id=STRING, period_id=INT, home_attacks_right=BOOLEAN)
+PROVIDER_MATCH = record(
+    match_id=LONG,
+    home_team_id=LONG,
+    away_team_id=LONG,
+    pitch_length=DOUBLE,
+    pitch_width=DOUBLE,
+    home_left_periods=T.ArrayType(INT),
+)
+PROVIDER_LINEUP = record(match_id=LONG, side=STRING, shirt=INT, player_id=LONG)
+PROVIDER_LINE = record(match_id=LONG, line_no=LONG, line_text=STRING)
 INGEST_STATUS = record(
     game_id=STRING, status=STRING, good_lines=LONG, bad_lines=LONG, n_rows=LONG, error_text=STRING
 )

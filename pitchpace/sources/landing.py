@@ -23,14 +23,12 @@ METADATA_FOLDER = "metadata"
 ROSTER_FOLDER = "rosters"
 FOLDERS = (TRACKING_FOLDER, METADATA_FOLDER, ROSTER_FOLDER)
 
-# With more unreadable files than this, it is the transfer that failed and not single games.
-MAX_UNREADABLE_FILES = 100_000
+# Lines travel from the task that unpacks a file to those that parse them in runs of 64.
+_LINE_RUN_BITS = 6
 
 _TRACKING_PATH = rf"^{TRACKING_FOLDER}/([^/]+)\.jsonl\.bz2\z"
-# Spark skips names that start with a dot or an underscore, and cannot open names with a colon.
-_HIDDEN_FROM_SPARK = r"/[._]|:"
 _LISTED = schemas.record(file_path=schemas.STRING, modified_at=schemas.TIMESTAMP, size=schemas.LONG)
-_INSPECTED = schemas.record(_LISTED, file_text=schemas.STRING, is_damaged=schemas.BOOLEAN)
+_WITH_TEXT = schemas.record(_LISTED, file_text=schemas.STRING)
 
 
 @dataclass(frozen=True)
@@ -39,9 +37,9 @@ class Delivery:
 
     Attributes:
         files: One row per file, with ``file_path`` below the folder and, for JSON documents,
-            ``file_text``. An ``is_damaged`` column may mark tracking files that cannot be unpacked.
+            ``file_text``.
         lines: One row per line of a tracking file: ``file_path``, ``line_no`` and ``line_text``.
-            If there is a ``split_start`` column, ``line_no`` counts up only within each split.
+            A row without a text says that the file could not be unpacked to its end.
     """
 
     files: DataFrame
@@ -59,29 +57,22 @@ def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing, with the text of the documents and a check of the tracking files."""
-    inspect = partial(task_files.inspect_files, SharedPath(spark, folder).uri())
-    spread = _listing(spark, folder).repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return saved(spread.mapInArrow(inspect, _INSPECTED))
+    """The listing, with the text of the JSON documents."""
+    read = partial(task_files.read_documents, SharedPath(spark, folder).uri())
+    return saved(_dealt_out(_listing(spark, folder)).mapInArrow(read, _WITH_TEXT))
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> Delivery:
-    """Open a landing folder. Damaged tracking files are marked, and give no lines."""
-    root = SharedPath(spark, folder).uri()
-    files = read_landing_files(spark, folder)
-    is_hidden = F.col("file_path").rlike(_HIDDEN_FROM_SPARK)
-    is_tracking = tracked_game_id(F.col("file_path")).isNotNull()
-    unreadable = files.where(is_tracking & (F.col("is_damaged") | is_hidden))
-    skipped = unreadable.select("file_path", "is_damaged").limit(MAX_UNREADABLE_FILES + 1).collect()
-    if len(skipped) > MAX_UNREADABLE_FILES:
-        raise OSError(f"over {MAX_UNREADABLE_FILES} files in {folder} are damaged or oddly named")
+    """Open a landing folder.
 
-    lines = _scan_lines(spark, root, [row.file_path for row in skipped])
-    if not all(row.is_damaged for row in skipped):
-        hidden = unreadable.where("NOT is_damaged").select("file_path")
-        their_lines = hidden.mapInArrow(partial(task_files.read_lines, root), schemas.FEED_LINE)
-        lines = lines.unionByName(their_lines.withColumn("split_start", F.lit(0)))
-    return Delivery(files, lines)
+    Each tracking file is unpacked once, as a stream, so that damage anywhere in a file of any size
+    is pinned to that file. Its lines are then spread over all tasks for the costlier parsing.
+    """
+    files = read_landing_files(spark, folder)
+    tracking = files.where(tracked_game_id(F.col("file_path")).isNotNull()).select("file_path")
+    read = partial(task_files.read_lines, SharedPath(spark, folder).uri())
+    lines = _dealt_out(tracking).mapInArrow(read, schemas.FEED_LINE)
+    return Delivery(files, lines.repartition("file_path", F.shiftright("line_no", _LINE_RUN_BITS)))
 
 
 def discover_games(files: DataFrame) -> DataFrame:
@@ -121,19 +112,8 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
     return folders.mapInArrow(partial(task_files.list_files, root.uri()), _LISTED)
 
 
-def _scan_lines(spark: SparkSession, root: str, skipped_paths: list[str]) -> DataFrame:
-    """The lines of the tracking files. Spark splits large files, so no game is left to one task."""
-    # Spark reports paths with URL escapes, but with plus signs left as they are.
-    absolute = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    file_path = F.substr(absolute, F.lit(len(root) + 2))
-    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.jsonl.bz2")
-    return (
-        reader.text(f"{root}/{TRACKING_FOLDER}", lineSep="\n")
-        .where(~file_path.isin(skipped_paths))
-        .select(
-            file_path.alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
-        )
-    )
+def _dealt_out(files: DataFrame) -> DataFrame:
+    """A listing is small but stands for much work, so Spark must not size its tasks by bytes."""
+    spark = files.sparkSession
+    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(max(wanted, spark.sparkContext.defaultParallelism), "file_path")

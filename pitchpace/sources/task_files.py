@@ -8,7 +8,8 @@ They are sent to executors by value, so the package need not be installed there.
 from __future__ import annotations
 
 import bz2
-import io
+import codecs
+import os
 import posixpath
 import sys
 import uuid
@@ -24,54 +25,51 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterable[pa.RecordBatch]
 
-# A few times the size of a whole game.
-MAX_TEST_UNPACK_BYTES = 128 << 20
+_ROWS_PER_BATCH = 2000
+_BYTES_PER_READ = 1 << 20
 
-# A bzip2 stream starts with these letters. It ends with this 48-bit mark, a 32-bit checksum and up
-# to seven bits of padding.
-_BZIP2_START = b"BZh"
-_BZIP2_END_MARK = 0x177245385090
-_BZIP2_TAIL_BYTES = 11
+_LISTED = pa.schema(
+    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
+)
+_LINE = pa.schema({"file_path": pa.string(), "line_no": pa.int64(), "line_text": pa.string()})
 
-_LINES_PER_BATCH = 1000
+
+class _DamagedFile(Exception):
+    """The bytes are not whole bzip2 streams. Unlike a failed read, no retry can mend that."""
 
 
 def list_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For rows of ``folder``: the path below ``root``, time and size of every file in it."""
     files, base = open_folder(root)
-    for row in _rows(batches):
-        below = fs.FileSelector(f"{base}/{row['folder']}", recursive=True, allow_not_found=True)
-        found = [info for info in files.get_file_info(below) if info.is_file]
-        yield pa.record_batch(
-            {
-                "file_path": pa.array([info.path[len(base) + 1 :] for info in found], pa.string()),
-                "modified_at": pa.array([info.mtime for info in found], pa.timestamp("us", "UTC")),
-                "size": pa.array([info.size for info in found], pa.int64()),
-            }
-        )
-
-
-def inspect_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Add ``file_text`` for JSON documents, and ``is_damaged`` for broken bzip2 files."""
+    found = (info for row in _rows(batches) for info in _walk(files, f"{base}/{row['folder']}"))
+    return _batched(((f.path[len(base) + 1 :], f.mtime, f.size) for f in found), _LISTED)
+
+
+def read_documents(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add ``file_text`` for the JSON documents among rows of ``file_path``."""
     files, base = open_folder(root)
     for batch in batches:
         paths = [f"{base}/{path}" for path in batch["file_path"].to_pylist()]
         texts = [_text(files, path) if path.endswith(".json") else None for path in paths]
-        damaged = [path.endswith(".bz2") and not _is_whole_bzip2(files, path) for path in paths]
-        batch = batch.append_column("file_text", pa.array(texts, pa.string()))
-        yield batch.append_column("is_damaged", pa.array(damaged, pa.bool_()))
+        yield batch.append_column("file_text", pa.array(texts, pa.string()))
 
 
 def read_lines(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """For rows of ``file_path``: the numbered lines of each of these bzip2 files."""
+    """For rows of ``file_path``: the numbered lines of each of these bzip2 files, as a stream.
+
+    Where a file turns out to be damaged, its lines end with a row that has no number and no text.
+    """
     files, base = open_folder(root)
-    for row in _rows(batches):
-        with files.open_input_stream(f"{base}/{row['file_path']}", compression=None) as stream:
-            numbered = enumerate(bz2.open(stream, "rt", encoding="utf-8", errors="replace"), 1)
-            while lines := list(islice(numbered, _LINES_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(
-                    [row | {"line_no": n, "line_text": text.rstrip("\n")} for n, text in lines]
-                )
+
+    def lines(path: str) -> Iterator[tuple]:
+        with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
+            try:
+                for number, text in enumerate(_lines(_unpacked(stream)), 1):
+                    yield path, number, text.rstrip("\r")
+            except _DamagedFile:
+                yield path, None, None
+
+    return _batched((line for row in _rows(batches) for line in lines(row["file_path"])), _LINE)
 
 
 def compress_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -118,22 +116,43 @@ def _text(files: fs.FileSystem, path: str) -> str | None:
             return None
 
 
-def _is_whole_bzip2(files: fs.FileSystem, path: str) -> bool:
-    """Whether the file unpacks or, if too large for one task, starts and ends as it should."""
-    with files.open_input_file(path) as file:
-        if file.size() <= MAX_TEST_UNPACK_BYTES:
-            return _unpacks(file.read())
-        start = file.read(len(_BZIP2_START))
-        tail = int.from_bytes(file.read_at(_BZIP2_TAIL_BYTES, file.size() - _BZIP2_TAIL_BYTES))
-    marks = [(tail >> (32 + padding)) % (1 << 48) for padding in range(8)]
-    return start == _BZIP2_START and _BZIP2_END_MARK in marks
-
-
-def _unpacks(packed: bytes) -> bool:
-    try:
-        with bz2.open(io.BytesIO(packed)) as stream:
-            while stream.read(1 << 20):
-                pass
-    except (OSError, EOFError):
-        return not packed
-    return True
+def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+
+
+def _walk(files: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    if files.get_file_info(folder).type != fs.FileType.Directory:
+        return
+    if isinstance(files, fs.LocalFileSystem):
+        entries = (files.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        entries = files.get_file_info(fs.FileSelector(folder))
+    for info in entries:
+        yield from [info] if info.is_file else _walk(files, info.path)
+
+
+def _unpacked(stream: pa.NativeFile) -> Iterator[bytes]:
+    """Unlike ``bz2.open``, this does not take a damaged later stream for the end of the file."""
+    unpacker, packed = None, b""
+    while (unpacker and not unpacker.needs_input) or (
+        packed := packed or stream.read(_BYTES_PER_READ)
+    ):
+        unpacker = unpacker or bz2.BZ2Decompressor()
+        try:
+            content = unpacker.decompress(packed, _BYTES_PER_READ)
+        except OSError as error:
+            raise _DamagedFile from error
+        yield content
+        unpacker, packed = (None, unpacker.unused_data) if unpacker.eof else (unpacker, b"")
+    if unpacker:
+        raise _DamagedFile
+
+
+def _lines(parts: Iterable[bytes]) -> Iterator[str]:
+    unfinished = ""
+    for text in codecs.iterdecode(parts, "utf-8-sig", errors="replace"):
+        *finished, unfinished = (unfinished + text).split("\n")
+        yield from finished
+    if unfinished:
+        yield unfinished

@@ -112,15 +112,35 @@ def test_bad_lines_and_files_are_set_aside(ingested):
     assert values(ingested.rejected_files.read(), "file_path") == ["metadata/metadata.json"]
 
 
-def test_files_too_large_to_unpack_are_checked_by_their_ends(tmp_path, monkeypatch):
-    monkeypatch.setattr(task_files, "MAX_TEST_UNPACK_BYTES", 20)
-    whole = [packed(LINES * copies) for copies in range(1, 20)]
-    paths = [f"{i}.bz2" for i in range(len(whole) + 2)]
-    for path, content in zip(paths, [*whole, whole[0][:-1], b"?" + whole[0]], strict=True):
-        land(tmp_path, path, content)
-    listing = pa.record_batch({"file_path": paths})
-    (checked,) = task_files.inspect_files(f"file:{tmp_path}", [listing])
-    assert checked["is_damaged"].to_pylist() == [False] * len(whole) + [True, True]
+def test_damage_in_the_middle_of_a_long_file_costs_only_that_game(spark, warehouse, tmp_path):
+    rng = random.Random(2)
+    lines = [feed_line(i, [entry("a")], note=rng.randbytes(99).hex()) for i in range(3000)]
+    blocks, third = packed(lines), packed(lines[:1000])
+    middle = len(blocks) // 2
+    damaged = {
+        "flipped": blocks[:middle] + bytes([blocks[middle] ^ 1]) + blocks[middle + 1 :],
+        "halved": blocks[:middle],
+        "second stream": third + b"?" + third[1:] + third,
+    }
+    land_game(tmp_path, "whole", lines)
+    for game_id, content in damaged.items():
+        land_game(tmp_path, game_id, [])
+        land(tmp_path, f"tracking_data/{game_id}.jsonl.bz2", content)
+    bronze.ingest(read_landing_folder(spark, str(tmp_path)), warehouse)
+    assert values(warehouse.ingest_status.read(), "game_id", "status", "good_lines") == [
+        *[(game_id, "bad_tracking", 0) for game_id in damaged],
+        ("whole", "loaded", 3000),
+    ]
+    assert values(warehouse.bronze_tracking.read(), "game_id") == ["whole"] * 6000
+    assert warehouse.rejected_lines.read().isEmpty()
+
+
+def test_the_listing_comes_in_batches(tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "_ROWS_PER_BATCH", 2)
+    for name in ("a", "b", ".c", "deep/d", "deep/er/e"):
+        land(tmp_path, f"metadata/{name}", "")
+    folders = pa.record_batch({"folder": ["metadata", "missing"]})
+    assert list(map(len, task_files.list_files(f"file:{tmp_path}", [folders]))) == [2, 2, 1]
 
 
 def test_a_folder_without_tracking_is_refused(spark, tmp_path):
@@ -143,7 +163,15 @@ def test_appending_twice_neither_loses_nor_repeats_a_game(spark, warehouse, tmp_
     assert values(warehouse.bronze_players.read(), "game_id", "player_id") == expected
 
 
-def test_a_long_archived_game_round_trips_through_many_splits(spark, tmp_path):
+def test_a_game_sent_again_with_only_dead_balls_leaves_no_old_rows(spark, warehouse, tmp_path):
+    for state, squad in [("alive", "a"), ("dead", "b")]:
+        land_game(tmp_path / state, "g", [feed_line(1, [entry(squad)], ball_state=state)], squad)
+        bronze.ingest(read_landing_folder(spark, str(tmp_path / state)), warehouse, mode="append")
+        assert values(warehouse.bronze_players.read(), "player_id") == [squad]
+        assert warehouse.bronze_tracking.read().isEmpty() == (state == "dead")
+
+
+def test_a_long_archived_game_round_trips_and_is_parsed_by_many_tasks(spark, tmp_path):
     rng = random.Random(5)
     noise = [rng.randbytes(99).hex() for _ in range(6000)]
     texts = [feed_line(i % 3000, [entry("a", i)], note=note) for i, note in enumerate(noise)]
@@ -157,9 +185,9 @@ def test_a_long_archived_game_round_trips_through_many_splits(spark, tmp_path):
     assert unpack_delivery(*archive, str(folder)) == 1
     assert bz2.decompress((folder / path).read_bytes()).decode().splitlines() == texts
 
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         parsed = feed.parse_lines(read_landing_folder(spark, str(folder)).lines)
-        assert parsed.select("split_start").distinct().count() > 4
+        assert parsed.selectExpr("spark_partition_id()").distinct().count() > 4
         assert values(feed.rejected_lines(parsed), "line_no") == [4322]
         rows = feed.position_rows(feed.last_sent(feed.good_lines(parsed)))
         last_sent = sorted({*range(3000, 6000), 1321} - {4321})
@@ -211,3 +239,36 @@ def test_a_stadiums_corner_becomes_the_standard_corner(spark):
         ("g", 52.5, -34.0, 1.5),
         ("unknown", 50.0, -32.0, 1.5),
     ]
+
+
+def test_shirts_and_fractions_become_players_and_true_metres(spark, warehouse):
+    def line(period, home, **changes):
+        shirts = [{"shirt": shirt, "u": u, "v": 0.25} for shirt, u in home]
+        fields = {"frame": period, "period": period, "in_play": True, "possession": "away"}
+        return json.dumps(fields | {"home": shirts} | changes)
+
+    texts = {
+        1: [line(1, [(7, 0.0), (None, 0.0), (17, 0.75)]), line(2, [(7, 0.75), (9, "far")]), "{cut"],
+        2: [line(1, [(7, 1.0)]), line(2, [(7, 1.0)]), line(2, [(7, 1.0)], in_play=False)],
+    }
+    lines = [
+        {"match_id": match_id, "line_no": number, "line_text": text}
+        for match_id, each in texts.items()
+        for number, text in enumerate(each, 1)
+    ]
+    match = dict(zip(schemas.PROVIDER_MATCH.names, [1, 10, 20, 100.0, 64.0, [2, 2]], strict=True))
+    shirts = [{"match_id": 1, "side": "home", "shirt": n, "player_id": 70} for n in (7, 7, 17)]
+    bronze.import_shirt_feed(
+        table(spark, schemas.PROVIDER_LINE, lines),
+        table(spark, schemas.PROVIDER_MATCH, [match, match]),
+        table(spark, schemas.PROVIDER_LINEUP, shirts),
+        warehouse,
+    )
+    columns = ["game_id", "period_id", "player_id", "team_id", "ball_owning_team_id", "x", "y"]
+    assert values(warehouse.bronze_tracking.read(), *columns) == [
+        ("1", 1, "70", "10", "20", 25.0, 16.0),
+        ("1", 2, "1-home-9", "10", "20", None, -16.0),
+        ("1", 2, "70", "10", "20", -25.0, -16.0),
+        ("2", 1, "2-home-7", None, None, 52.5, 17.0),
+    ]
+    assert values(warehouse.rejected_lines.read(), "file_path", "line_no") == [("1", 3)]
