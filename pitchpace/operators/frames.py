@@ -12,14 +12,14 @@ from pitchpace import schemas
 from pitchpace.config import ALIVE, BALL
 from pitchpace.functions.numbers import finite_or_null
 from pitchpace.operators.blocks import BLOCK_FRAMES, BLOCK_KEY, with_block
-from pitchpace.operators.joins import join_dimension, join_onto_frames
-from pitchpace.scratch import materialize
+from pitchpace.operators.joins import join_dimension
 
 OBSERVATION_KEY = ["frame_id", "player_id", "game_id"]
 COORDINATES = ("x", "y", "z")
 
 # The most rows, repeated loads included, that one block may bring into a window.
 MAX_BLOCK_ROWS = 16 * BLOCK_FRAMES
+MAX_CROWDED_BLOCKS = 100_000
 
 
 def ball_in_play() -> Column:
@@ -62,23 +62,24 @@ def current_rows(frames: DataFrame) -> DataFrame:
 def thin_out_repeats(frames: DataFrame) -> DataFrame:
     """Make sure that no block is too crowded with repeated loads to be sorted in one task.
 
-    A count over the key columns settles that now, for a small fraction of the cost of a shuffle,
-    and normally ``frames`` is returned as it is. The rows of crowded blocks go through an
+    A count over the key columns finds such blocks when the query runs. Normally there are none, and
+    adaptive execution then drops the rest of this step. The rows of crowded blocks go through an
     aggregation, which merges repeats before they are shuffled. Rows of one load are copies of each
     other, so it can choose each column on its own, and Spark can drop those that nobody reads.
+
+    The list of blocks is broadcast, and therefore bounded. A block beyond the bound is less crowded
+    than all those on it, and its repeats are dropped in the sort like anybody else's.
     """
     blocked = with_block(frames)
     crowded = blocked.groupBy(*BLOCK_KEY).count().where(F.col("count") > MAX_BLOCK_ROWS)
-    if crowded.isEmpty():
-        return frames
-    crowded = materialize(crowded.drop("count"))
+    crowded = F.broadcast(crowded.orderBy(F.desc("count"), *BLOCK_KEY).limit(MAX_CROWDED_BLOCKS))
     values = [name for name in blocked.columns if name not in OBSERVATION_KEY]
     thinned = (
-        join_onto_frames(blocked, crowded, BLOCK_KEY, "left_semi")
+        blocked.join(crowded, BLOCK_KEY, "left_semi")
         .groupBy(*OBSERVATION_KEY)
         .agg(*[F.max_by(name, "ingested_at").alias(name) for name in values])
     )
-    others = join_onto_frames(blocked, crowded, BLOCK_KEY, "left_anti")
+    others = blocked.join(crowded, BLOCK_KEY, "left_anti")
     return others.unionByName(thinned).select(*frames.columns)
 
 

@@ -2,7 +2,8 @@
 
 A setting is a row of ``schemas.REPORT_SETTING``: a threshold, teams, position groups, a minimum
 number of games and perhaps one match. Reports take a table of settings and answer all of them in
-one job, keyed by ``filter_id``. Rows meet their settings through equi-joins.
+one job, keyed by ``filter_id``. Every row is tried against every setting. The settings are counted
+and broadcast for that, so runs and players stay where they are.
 """
 
 from __future__ import annotations
@@ -16,9 +17,7 @@ from pitchpace import schemas
 from pitchpace.config import SLIDER_DEFAULT
 from pitchpace.functions.labels import POSITION_GROUPS
 from pitchpace.operators.dimensions import with_position_group
-
-# Settings are saved by hand, so there are few. Only ``repeat_per_setting`` depends on that.
-MAX_SETTINGS = 10_000
+from pitchpace.operators.joins import broadcast_if_small
 
 
 def report_setting(
@@ -50,17 +49,12 @@ def qualifying_runs(runs: DataFrame, settings: DataFrame) -> DataFrame:
 
     ``is_selected`` tells whether the run also passes the setting's teams and position groups.
     """
-    # A run looks for settings under two keys: its own match, and null for those on all matches.
-    scopes = F.explode(F.array("game_id", F.lit(None)))
-    applies = F.col("run_scope").eqNullSafe(F.col("setting_scope"))
+    applies = F.col("only_game").isNull() | (F.col("only_game") == F.col("game_id"))
     reaches = F.col("pct_of_vmax") >= F.col("threshold_pct")
-    selected = _team_is_listed() & F.array_contains("positions", F.col("position_group"))
-    runs = with_position_group(runs)
-    return (
-        runs.withColumn("run_scope", scopes)
-        .join(settings.withColumnRenamed("game_id", "setting_scope"), applies & reaches)
-        .select("filter_id", *runs.columns, F.coalesce(selected, F.lit(False)).alias("is_selected"))
-    )
+    selected = F.coalesce(_is_listed(), F.lit(False)).alias("is_selected")
+    runs = with_position_group(_within_named_games(runs, settings))
+    scoped = broadcast_if_small(settings.withColumnRenamed("game_id", "only_game"))
+    return runs.join(scoped, applies & reaches).select("filter_id", *runs.columns, selected)
 
 
 def selected_runs(runs: DataFrame, settings: DataFrame) -> DataFrame:
@@ -75,19 +69,26 @@ def selected_players(players: DataFrame, settings: DataFrame, games_column: str)
 
 def repeat_per_setting(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """``rows`` under every ``filter_id``, for lists that are the same whatever the setting."""
-    ids = [row.filter_id for row in settings.select("filter_id").take(MAX_SETTINGS + 1)]
-    if len(ids) > MAX_SETTINGS:
-        raise ValueError(f"pass at most {MAX_SETTINGS} settings at a time")
-    return rows.withColumn("filter_id", F.explode(F.lit(ids).cast("array<bigint>")))
+    return rows.join(broadcast_if_small(settings.select("filter_id")))
+
+
+def _within_named_games(runs: DataFrame, settings: DataFrame) -> DataFrame:
+    """If every setting names a match, bound the scan by them. One setting then reads one game."""
+    game_id = F.col("game_id")
+    all_named, first, last = settings.agg(
+        F.bool_and(game_id.isNotNull()), F.min(game_id), F.max(game_id)
+    ).first()
+    return runs.where(game_id.between(first, last)) if all_named else runs
 
 
 def _selected(rows: DataFrame, settings: DataFrame, condition: Column) -> DataFrame:
-    group = F.explode(F.array_distinct("positions")).alias("position_group")
-    by_group = settings.select("filter_id", "threshold_pct", "teams", "min_games", group)
-    matched = with_position_group(rows).join(by_group, "position_group")
-    return matched.where(_team_is_listed() & condition).drop("teams", "min_games")
+    for_any_game = broadcast_if_small(settings.drop("game_id"))
+    matched = with_position_group(rows).join(for_any_game, _is_listed() & condition)
+    return matched.drop("teams", "positions", "min_games")
 
 
-def _team_is_listed() -> Column:
+def _is_listed() -> Column:
+    """Whether a row's team and position group are among the setting's."""
     team = F.col("team_short")
-    return team.isNotNull() & (F.col("teams").isNull() | F.array_contains("teams", team))
+    has_team = team.isNotNull() & (F.col("teams").isNull() | F.array_contains("teams", team))
+    return has_team & F.array_contains("positions", F.col("position_group"))

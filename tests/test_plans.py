@@ -6,16 +6,17 @@ import re
 
 import pytest
 
-from pitchpace import TOURNAMENT, Dashboard, StoredGold, Warehouse, schemas
+from pitchpace import TOURNAMENT, schemas
 from pitchpace.operators import joins
 from pitchpace.operators.dimensions import backfill_run_labels
 from pitchpace.operators.runs import absolute_runs, relative_runs
 from pitchpace.operators.speed import player_motion
 from pitchpace.plans.analysis import measure
 from pitchpace.queries.inputs import Inputs
+from pitchpace.reports import settings
 from pitchpace.sources import feed
 from pitchpace.sources.landing import discover_games, read_landing_files
-from tests.builders import land_game, spark_settings
+from tests.builders import land_game, spark_settings, table, values
 
 
 @pytest.fixture(scope="module")
@@ -27,13 +28,18 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def final_plan_of(rows):
+    assert rows.collect()
+    return plan_of(rows).split("\n+- == Initial Plan ==")[0]
+
+
 def shuffle_keys(plan):
     found = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
     return [re.sub(r"#\d+L?", "", keys) for keys in found]
 
 
 def test_frames_are_shuffled_once_on_the_way_to_runs(inputs):
-    plan = plan_of(absolute_runs(player_motion(inputs.frames)))
+    plan = final_plan_of(absolute_runs(player_motion(inputs.frames)))
     assert shuffle_keys(plan) == ["player_id, game_id", "player_id, game_id, frame_block"]
     assert "Python" not in plan
     scan = plan[plan.index("FileScan") :]
@@ -41,6 +47,17 @@ def test_frames_are_shuffled_once_on_the_way_to_runs(inputs):
     assert "team_id" not in scan
 
 
+def test_planning_speeds_starts_no_job(spark, inputs):
+    context = spark.sparkContext
+    context.setJobGroup("planning", "")
+    try:
+        player_motion(inputs.frames)
+        context.parallelize([1], 1).count()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("planning")) == 1
+
+
 def test_crowded_blocks_are_thinned_before_the_shuffle(inputs, monkeypatch):
     monkeypatch.setattr("pitchpace.operators.frames.MAX_BLOCK_ROWS", 10)
     plan = plan_of(player_motion(inputs.frames))
@@ -52,12 +69,11 @@ def test_top_speeds_too_large_to_broadcast_travel_to_the_frames(spark, inputs, m
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     with spark_settings(spark, no_broadcasts), measure(inputs.frames, TOURNAMENT) as measured:
-        runs = relative_runs(measured.tagged)
-        assert runs.collect()
-        final_plan = plan_of(runs).split("\n+- == Initial Plan ==")[0]
+        final_plan = final_plan_of(relative_runs(measured.tagged))
     down_to_cached_frames = final_plan[: final_plan.index("InMemoryTableScan")]
     assert shuffle_keys(down_to_cached_frames) == ["player_id, game_id"]
-    assert "Broadcast" not in final_plan
+    broadcast_joins = re.findall(r"BroadcastHashJoin .*\], (\w+), Build", final_plan)
+    assert set(broadcast_joins) <= {"LeftSemi", "LeftAnti"}, "only crowded blocks are broadcast"
 
 
 def test_gold_reads_only_the_fast_frames_of_stored_silver(spark, warehouse):
@@ -72,13 +88,19 @@ def test_filters_on_parsed_lines_do_not_parse_again(inputs):
     assert "Partial" in plan[plan.rindex("Exchange") :]
 
 
-def test_settings_meet_runs_and_players_through_equi_joins(spark, inputs, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path))
-    for table in (warehouse.gold_runs, warehouse.gold_comparison, warehouse.gold_player_summary):
-        table.write(schemas.empty_table(spark, table.schema))
-    dashboard = Dashboard(StoredGold(warehouse), inputs.table("report_filters"))
-    for report in (dashboard.kpis(), dashboard.zone_grid(), dashboard.speed_profile()):
-        assert not re.search("NestedLoop|Cartesian|SinglePartition", plan_of(report))
+def test_runs_meet_their_settings_without_a_shuffle(spark, inputs, warehouse):
+    runs = [{"game_id": game_id, "player_id": "a", "pct_of_vmax": 1.0} for game_id in "123"]
+    warehouse.gold_runs.write(table(spark, schemas.GOLD_RUN, runs))
+    stored = warehouse.gold_runs.read()
+    saved = spark.createDataFrame(inputs.table("report_filters").collect(), schemas.REPORT_SETTING)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for join in (settings.qualifying_runs, settings.selected_runs):
+            assert re.findall(r"\w*Exchange|Generate", plan_of(join(stored, saved))) == [
+                "BroadcastExchange"
+            ]
+    of_one_game = settings.qualifying_runs(stored, settings.report_setting(spark, game_id="2"))
+    assert re.search(r"PartitionFilters: \[[^\]]*game_id", plan_of(of_one_game))
+    assert values(of_one_game, "game_id") == ["2"]
 
 
 def test_a_busy_player_is_split_when_their_labels_are_too_many_to_broadcast(spark):
