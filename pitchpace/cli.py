@@ -7,19 +7,22 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from pathlib import Path
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchpace import schemas
-from pitchpace.config import TOURNAMENT, TopSpeedMethod
+from pitchpace.config import TOURNAMENT, MetricConfig, TopSpeedMethod
 from pitchpace.operators.ranking import RANK
-from pitchpace.plans.build import build_warehouse, update_warehouse
+from pitchpace.plans.build import build_from_game_files, build_warehouse, update_warehouse
 from pitchpace.plans.gold import StoredGold
 from pitchpace.queries.catalog import all_queries
 from pitchpace.reports.menu import REPORT_NAMES, report
 from pitchpace.session import get_spark
-from pitchpace.sources.table import audit_tables
+from pitchpace.sources.exports import Layout
+from pitchpace.sources.provider import Provider
+from pitchpace.sources.table import WriteMode, audit_tables
 from pitchpace.sources.warehouse import Warehouse
 
 _METRIC_OPTIONS = {
@@ -37,6 +40,8 @@ _CONTROL_OPTIONS = {
     "teams": {"nargs": "+", "help": "team codes instead of all"},
     "positions": {"nargs": "+", "help": "position groups, of GK, DEF, MID, FWD and UNK"},
     "min_games": {"type": int, "help": "games with a run that a player needs"},
+    "player_id": {"help": "one player instead of all"},
+    "n": {"type": int, "help": "length of a ranking"},
 }
 
 
@@ -61,13 +66,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    config = replace(TOURNAMENT, **_given(args, _METRIC_OPTIONS))
-    directions = _directions(spark, args)
-    return _outcome(build_warehouse(spark, args.landing, args.warehouse, config, directions))
+    options = _delivery_options(spark, args)
+    return _outcome(build_warehouse(spark, args.landing, args.warehouse, _config(args), **options))
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return _outcome(update_warehouse(spark, args.landing, args.warehouse, _directions(spark, args)))
+    options = _delivery_options(spark, args)
+    return _outcome(update_warehouse(spark, args.landing, args.warehouse, **options))
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    folders = args.staged, args.warehouse
+    build_from_game_files(spark, *folders, _config(args), args.mode, args.export_layout)
+    return _audit(spark, args)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,9 +97,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data_dir)
 
 
-def _directions(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    reader = spark.read.schema(schemas.PERIOD_DIRECTION)
-    return reader.parquet(args.directions) if args.directions else None
+def _config(args: argparse.Namespace) -> MetricConfig:
+    return replace(TOURNAMENT, **_given(args, _METRIC_OPTIONS))
+
+
+def _delivery_options(spark: SparkSession, args: argparse.Namespace) -> dict[str, object]:
+    options = {"only_alive": not args.keep_dead_ball, "export_layout": args.export_layout}
+    if args.directions:
+        options["directions"] = spark.read.schema(schemas.PERIOD_DIRECTION).parquet(args.directions)
+    if args.provider:
+        options["provider"] = Provider.from_json(Path(args.provider).read_text("utf-8"))
+    return options
 
 
 def _outcome(warehouse: Warehouse) -> DataFrame:
@@ -117,6 +136,18 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("landing", help="folder with tracking_data/, metadata/ and rosters/")
         command.add_argument("warehouse", help="folder of the stored tables and exports")
         command.add_argument("--directions", help="Parquet table of attacking directions")
+        command.add_argument("--provider", help="JSON file that describes the tracking lines")
+        command.add_argument("--keep-dead-ball", action="store_true", help="keep them in bronze")
+
+    load = commands.add_parser("load", help="Build from <game_id>_<kind>.parquet files.")
+    load.add_argument("staged", help="folder with tracking, and perhaps players and periods, files")
+    load.add_argument("warehouse")
+    load.add_argument("--mode", choices=get_args(WriteMode), default="overwrite")
+    _add_options(load, _METRIC_OPTIONS)
+    load.set_defaults(run=_load)
+
+    for command in (build, update, load):
+        command.add_argument("--export-layout", choices=get_args(Layout), default="single")
 
     audit = commands.add_parser("audit", help="Show the rows, version and age of each table.")
     audit.add_argument("warehouse")

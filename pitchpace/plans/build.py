@@ -1,4 +1,4 @@
-"""The two end-to-end jobs: building a warehouse from a landing folder, and updating one."""
+"""The end-to-end jobs: building a warehouse from landed or staged files, and updating one."""
 
 from __future__ import annotations
 
@@ -14,8 +14,11 @@ from pitchpace.plans.bronze import LOADED, ingest
 from pitchpace.plans.gold import StoredGold, export_gold, gold_from_silver, publish_gold
 from pitchpace.plans.refresh import refresh_games
 from pitchpace.plans.silver import build_silver
+from pitchpace.plans.staging import find_game_files, load_staged
+from pitchpace.sources.exports import Layout
 from pitchpace.sources.landing import read_landing_folder
 from pitchpace.sources.provider import STANDARD_FEED, Provider
+from pitchpace.sources.table import WriteMode
 from pitchpace.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -30,16 +33,23 @@ def build_warehouse(
     config: MetricConfig = TOURNAMENT,
     directions: DataFrame | None = None,
     provider: Provider = STANDARD_FEED,
+    only_alive: bool = True,
+    export_layout: Layout = "single",
 ) -> Warehouse:
     """Build bronze, silver, gold and the CSV exports from a landing folder alone.
 
     Each layer reads the stored one before it, and is noted in a progress file when it is complete.
     A build that stopped resumes after its last complete layer, provided that its files and
     parameters are still the same. Any other build starts from the beginning.
+
+    Without ``only_alive``, bronze also keeps dead-ball frames. The later layers never use them.
     """
     warehouse = Warehouse(spark, output_folder)
     delivery = read_landing_folder(spark, landing_folder)
 
+    def bronze_layer() -> None:
+        ingest(delivery, warehouse, directions, "overwrite", provider, only_alive)
+
     def silver_layer() -> None:
         # One ingestion stores each frame once, so there are no earlier loads to look for.
         build_silver(warehouse.bronze_tracking.read().drop("ingested_at"), warehouse, config)
@@ -49,13 +59,13 @@ def build_warehouse(
         publish_gold(gold_from_silver(warehouse, rosters, matches), warehouse)
 
     layers = {
-        "bronze": lambda: ingest(delivery, warehouse, directions, provider=provider),
+        "bronze": bronze_layer,
         "silver": silver_layer,
         "gold": gold_layer,
-        "exports": lambda: export_gold(StoredGold(warehouse), warehouse.exports_folder),
+        "exports": lambda: _export(warehouse, export_layout),
     }
     digests = [_digest(rows) for rows in (delivery.files, directions) if rows is not None]
-    build_id = hashlib.sha256(repr((digests, config, provider)).encode()).hexdigest()
+    build_id = hashlib.sha256(repr((digests, config, provider, only_alive)).encode()).hexdigest()
     progress = SharedPath(spark, f"{warehouse.root}/{PROGRESS_FILE}")
     noted = progress.read_text().split() if progress.exists() else []
     complete = noted[1:] if noted[:1] == [build_id] else []
@@ -78,6 +88,8 @@ def update_warehouse(
     output_folder: str,
     directions: DataFrame | None = None,
     provider: Provider = STANDARD_FEED,
+    only_alive: bool = True,
+    export_layout: Layout = "single",
 ) -> Warehouse:
     """Add a folder of new and re-sent games to a built warehouse, redoing only what they affect.
 
@@ -86,14 +98,40 @@ def update_warehouse(
     warehouse = Warehouse(spark, output_folder)
     if not warehouse.gold_runs.exists():
         raise FileNotFoundError(f"no warehouse has been built at {output_folder}")
-    ingest(read_landing_folder(spark, landing_folder), warehouse, directions, "append", provider)
+    delivery = read_landing_folder(spark, landing_folder)
+    ingest(delivery, warehouse, directions, "append", provider, only_alive)
     changed = warehouse.ingest_status.read().where(F.col("status") == LOADED)
     rosters, matches = warehouse.bronze_players.read(), warehouse.matches.read()
     refresh_games(warehouse, changed, rosters, matches)
-    export_gold(StoredGold(warehouse), warehouse.exports_folder)
+    _export(warehouse, export_layout)
     return warehouse
 
 
+def build_from_game_files(
+    spark: SparkSession,
+    staged_folder: str,
+    output_folder: str,
+    config: MetricConfig = TOURNAMENT,
+    mode: WriteMode = "overwrite",
+    export_layout: Layout = "single",
+) -> Warehouse:
+    """Load per-game Parquet files that another tool parsed, and build the later layers from bronze.
+
+    Match labels come from the warehouse's match table, if it has one.
+    """
+    warehouse = Warehouse(spark, output_folder)
+    load_staged(find_game_files(warehouse, staged_folder), warehouse, mode)
+    build_silver(warehouse.bronze_tracking.read(), warehouse, config)
+    rosters, matches = warehouse.bronze_players.read_or_empty(), warehouse.matches.read_or_empty()
+    publish_gold(gold_from_silver(warehouse, rosters, matches), warehouse)
+    _export(warehouse, export_layout)
+    return warehouse
+
+
+def _export(warehouse: Warehouse, layout: Layout) -> None:
+    export_gold(StoredGold(warehouse), warehouse.exports_folder, layout)
+
+
 def _digest(rows: DataFrame) -> int | None:
     """A number that changes with the set of rows, whatever their order."""
     return rows.distinct().agg(F.bit_xor(F.xxhash64(*rows.columns))).first()[0]

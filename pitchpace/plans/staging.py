@@ -56,6 +56,15 @@ def read_game_files(warehouse: Warehouse, folder: str, kind: str) -> DataFrame:
     return reader.parquet(folder, pathGlobFilter=f"*_{kind}.parquet")
 
 
+def find_game_files(warehouse: Warehouse, folder: str) -> Staged:
+    """Every kind of ``read_game_files`` that the folder has. Tracking files are required."""
+    kinds = {kind: read_game_files(warehouse, folder, kind) for kind in bronze_tables(warehouse)}
+    found = {kind: rows for kind, rows in kinds.items() if rows.inputFiles()}
+    if "tracking" not in found:
+        raise FileNotFoundError(f"{folder} has no <game_id>_tracking.parquet file")
+    return found
+
+
 def load_staged(staged: Staged, warehouse: Warehouse, mode: WriteMode = "overwrite") -> None:
     """Write staged rows to bronze as they are, stamping those that have no load time yet.
 

@@ -33,7 +33,7 @@ _UNFILTERED = {
 # Reports on the runs that pass the threshold and the match.
 _ON_QUALIFYING_RUNS = {
     "player_zone_grid": zones.player_zone_grid,
-    "player_top_zones": lambda runs: zones.player_top_zones(zones.player_zone_grid(runs)),
+    "player_top_zones": lambda runs, *n: zones.player_top_zones(zones.player_zone_grid(runs), *n),
     "match_zone_grid": zones.match_zone_grid,
     "match_team_comparison": matches.match_team_comparison,
     "match_position_breakdown": matches.match_position_breakdown,
@@ -65,22 +65,47 @@ _PER_SETTING = {
 
 REPORT_NAMES = (*_UNFILTERED, *_ON_QUALIFYING_RUNS, *_PER_SETTING)
 
+# Reports whose length can be chosen.
+_RANKINGS = {
+    "top_players",
+    "most_affected_players",
+    "fewest_absolute_runs",
+    "player_top_zones",
+    "match_top_performers",
+    "dynamic_top_players",
+    "top_teams_by_distance",
+}
+
 
 def report(
     name: str,
     gold: Gold,
     threshold_pct: float = SLIDER_DEFAULT,
     game_id: str | None = None,
+    player_id: str | None = None,
+    n: int | None = None,
     **selection: Any,
 ) -> DataFrame:
-    """One of ``REPORT_NAMES``. ``selection`` takes ``teams``, ``positions`` and ``min_games``."""
+    """One of ``REPORT_NAMES``. ``selection`` takes ``teams``, ``positions`` and ``min_games``.
+
+    ``player_id`` keeps one player's rows of a report on players. ``n`` is the length of a ranking.
+    """
+    if name not in REPORT_NAMES:
+        raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORT_NAMES)}")
+    if n is not None and (name not in _RANKINGS or n < 1):
+        raise ValueError(f"n must be 1 or more, and applies to {', '.join(sorted(_RANKINGS))}")
+    length = [] if n is None else [n]
     if name in _UNFILTERED:
         build, table_name = _UNFILTERED[name]
-        return build(getattr(gold, table_name))
-    if name in _ON_QUALIFYING_RUNS:
-        return _ON_QUALIFYING_RUNS[name](runs_reaching(gold.runs, threshold_pct, game_id))
-    if name in _PER_SETTING:
+        rows = build(getattr(gold, table_name), *length)
+    elif name in _ON_QUALIFYING_RUNS:
+        rows = _ON_QUALIFYING_RUNS[name](runs_reaching(gold.runs, threshold_pct, game_id), *length)
+    else:
         spark = gold.player_summary.sparkSession
         setting = report_setting(spark, threshold_pct, game_id=game_id, **selection)
-        return _PER_SETTING[name](Dashboard(gold, setting)).drop("filter_id")
-    raise ValueError(f"unknown report {name!r}; choose from {', '.join(REPORT_NAMES)}")
+        rows = _PER_SETTING[name](Dashboard(gold, setting), *length).drop("filter_id")
+    if player_id is None:
+        return rows
+    if "player_id" not in rows.columns:
+        raise ValueError(f"{name} has no rows for single players")
+    return rows.where(rows["player_id"] == player_id)

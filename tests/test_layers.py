@@ -1,16 +1,19 @@
 from __future__ import annotations
 
+import json
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitchpace import Dashboard, StoredGold, Warehouse, cli, load_exports, report, report_setting
-from pitchpace.plans import build
+from pitchpace.plans import build, refresh
 from pitchpace.plans.refresh import refresh_games
 from pitchpace.plans.silver import report_silver
 from pitchpace.queries.catalog import all_queries
 from pitchpace.reports.menu import REPORT_NAMES
-from tests.builders import feed_line, feed_of, land_game, series, values
+from pitchpace.schemas import POSITION_ROW, ROSTER
+from tests.builders import arrow_table, by_key, feed_line, feed_of, land_game, series, values
 from tests.compare import assert_same_rows
 from tests.faults import stop_while_swapping_partitions
 
@@ -33,6 +36,10 @@ DERIVED_TABLES = [
 ]
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def landing(folder, games):
     for game_id, lines in games.items():
         land_game(folder, game_id, lines, squad="abc")
@@ -45,9 +52,6 @@ def built(spark, tmp_path_factory):
     source = landing(tmp_path_factory.mktemp("landing"), OLD_GAMES)
     output = str(tmp_path_factory.mktemp("warehouse"))
 
-    def stop(*_):
-        raise InterruptedError
-
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(build, "publish_gold", stop)
         build.build_warehouse(spark, source, output)
@@ -80,18 +84,48 @@ def test_the_dashboard_reads_exports_and_stored_gold_alike(spark, built):
 
 @pytest.mark.parametrize(
     ("name", "controls", "n_rows"),
-    [("team_report", {}, 2), ("match_zone_grid", {"game_id": "2"}, 9), ("dashboard_kpis", {}, 1)],
+    [
+        ("team_report", {}, 2),
+        ("match_zone_grid", {"game_id": "2"}, 9),
+        ("dashboard_kpis", {}, 1),
+        ("player_zone_grid", {"player_id": "b"}, 30),
+        ("player_top_zones", {"player_id": "a", "n": 1}, 1),
+        ("top_players", {"n": 3}, 3),
+        ("dynamic_top_players", {"n": 2, "min_games": 1}, 2),
+    ],
 )
 def test_reports_are_found_by_name(built, name, controls, n_rows):
     assert report(name, StoredGold(built), **controls).count() == n_rows
     assert set(REPORT_NAMES) < all_queries().keys()
 
 
+@pytest.mark.parametrize("controls", [{"n": 3}, {"player_id": "a"}])
+def test_a_control_that_a_report_lacks_is_refused(built, controls):
+    with pytest.raises(ValueError):
+        report("team_report", StoredGold(built), **controls)
+
+
+def test_a_game_that_moves_no_top_speed_leaves_earlier_games_alone(spark, built, tmp_path):
+    updated = Warehouse(spark, str(shutil.copytree(built.root, tmp_path / "updated")))
+    by_game = [updated.silver_tracking, updated.gold_runs]
+    earlier_files = [set(table.read().inputFiles()) for table in by_game]
+    build.update_warehouse(spark, landing(tmp_path / "new", {"6": OLD_GAMES["1"]}), updated.root)
+    for table, files in zip(by_game, earlier_files, strict=True):
+        assert files < set(table.read().inputFiles())
+    assert by_key(updated.top_speeds.read(), "player_id")["a"].frame_count == 700
+    assert by_key(updated.gold_player_summary.read(), "player_id")["a"].total_runs == 3
+    assert by_key(updated.gold_comparison.read(), "player_id")["a"].n_games == 3
+
+
 def test_an_update_equals_a_full_rebuild_and_leaves_other_games_alone(spark, built, tmp_path):
     updated = Warehouse(spark, str(shutil.copytree(built.root, tmp_path / "updated")))
     by_game = [updated.silver_tracking, updated.gold_runs]
     untouched = [table.read("3").inputFiles() for table in by_game]
-    cli.main(["update", landing(tmp_path / "new", NEW_GAMES), updated.root])
+    update = ["update", landing(tmp_path / "new", NEW_GAMES), updated.root]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(refresh, "publish_together", stop)
+        cli.main(update)
+    cli.main(update)
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
     cli.main(["build", landing(tmp_path / "all", OLD_GAMES | NEW_GAMES), rebuilt.root])
 
@@ -107,7 +141,7 @@ def test_an_update_equals_a_full_rebuild_and_leaves_other_games_alone(spark, bui
     inputs = [t.read() for t in (updated.ingest_status, updated.bronze_players, updated.matches)]
     with stop_while_swapping_partitions():
         refresh_games(updated, *inputs)
-    assert updated.silver_tracking.read("2").isEmpty()
+    assert updated.silver_tracking.read("5").isEmpty()
     refresh_games(updated, *inputs)
     assert_up_to_date()
 
@@ -116,10 +150,42 @@ def test_the_command_line_audits_lists_reports_and_explains_errors(built, tmp_pa
     cli.main(["audit", built.root])
     cli.main(["list"])
     cli.main(["report", "dynamic_top_players", built.root, "--teams", "HOM", "--min-games", "2"])
+    cli.main(["report", "top_players", built.root, "--n", "4", "--player-id", "c"])
     printed = capsys.readouterr().out
+    assert "Player c" in printed
     assert "|gold_player_summary|4 " in printed
     assert "Player a (HOM)" in printed and "Player b" not in printed
     assert "frame_speed: Each player's speed" in printed
     with pytest.raises(SystemExit):
         cli.main(["build", str(tmp_path), str(tmp_path / "out")])
     assert "is not a landing folder" in capsys.readouterr().err
+
+
+def test_a_build_takes_a_provider_and_can_keep_dead_balls(spark, tmp_path):
+    description = {
+        "line_schema": "n long, state string, tags array<struct<id string, cx float, cy float>>",
+        "fields": dict.fromkeys(["ball", "ball_owning_team_id"], "null")
+        | {"frame_id": "n", "period_id": "1", "timestamp_ms": "n * 40", "ball_state": "state"}
+        | {"players": "transform(tags, t -> struct('home', t.id, t.cx, t.cy, 0))"},
+        "coordinates": {"metres_per_unit": 0.01},
+    }
+    (tmp_path / "provider.json").write_text(json.dumps(description))
+    tags = [{"id": "a", "cx": 5000, "cy": 100}]
+    states = enumerate(["alive", "dead"])
+    lines = [json.dumps({"n": n, "state": state, "tags": tags}) for n, state in states]
+    folders = landing(tmp_path / "landing", {"g": lines}), str(tmp_path / "out")
+    cli.main(["build", *folders, "--provider", str(tmp_path / "provider.json"), "--keep-dead-ball"])
+    warehouse = Warehouse(spark, folders[1])
+    stored = values(warehouse.bronze_tracking.read(), "ball_state", "x")
+    assert stored == [("alive", 50.0), ("dead", 50.0)]
+    assert values(warehouse.silver_tracking.read(), "ball_state") == ["alive"]
+
+
+def test_game_files_of_another_tool_load_from_the_command_line(spark, tmp_path):
+    frames = arrow_table(POSITION_ROW, series("a", (22, 300)))
+    players = arrow_table(ROSTER, [{"game_id": "g1", "player_id": "a", "player_name": "Player a"}])
+    pq.write_table(frames, tmp_path / "g1_tracking.parquet")
+    pq.write_table(players, tmp_path / "g1_players.parquet")
+    cli.main(["load", str(tmp_path), str(tmp_path / "out"), "--export-layout", "parts"])
+    summary = load_exports(spark, str(tmp_path / "out/exports")).player_summary
+    assert values(summary, "player_name", "total_runs") == [("Player a", 1)]
