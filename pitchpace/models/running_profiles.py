@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from pitchpace.models.features import standardise
 from pitchpace.models.kmeans import Centre, nearest_centre, squared_distances
 from pitchpace.scratch import cached, materialize
 
-logger = logging.getLogger(__name__)
-
 PROFILE_MEASURES = [
     "runs_per_game",
     "vmax_kmh",
@@ -35,7 +31,7 @@ def cluster_players(summary: DataFrame, n_clusters: int = 4) -> DataFrame:
 
     This is k-means on the standardised measures, from a k-means++ start whose random draws are
     hashes of the measures, so every run gives the same grouping. There are fewer clusters only if
-    there are fewer distinct players.
+    there are fewer distinct players. A grouping that does not settle is an error.
     """
     measured = summary.select("player_id", *PROFILE_MEASURES).dropna()
     measured = materialize(measured.withColumn("luck", F.xxhash64(*PROFILE_MEASURES)))
@@ -64,8 +60,7 @@ def _settle(points: DataFrame, n_clusters: int) -> tuple[list[Centre], list[Cent
             previous, centres = centres, means
         else:
             previous, centres = None, _add_centres(points, means, n_clusters)
-    logger.warning("the clusters had not settled after %d iterations", MAX_ITERATIONS)
-    return centres, _step(points, centres, None)[0]
+    raise RuntimeError(f"the clusters have not settled after {MAX_ITERATIONS} iterations")
 
 
 def _step(

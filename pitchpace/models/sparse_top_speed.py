@@ -3,7 +3,8 @@
 Well-tracked players are cut into glimpses as short as those of a substitute. A linear regression
 learns what a glimpse and the position group say about the player's real top speed, and is then
 applied to all there is of each briefly tracked player. Its error is measured on players that the
-fit never saw, next to the error of simply taking the fastest speed seen.
+fit never saw, next to those of two simple guesses: the mean top speed of the player's position
+group, which is the one to beat, and the fastest speed seen.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ class HeldOutError(NamedTuple):
     """Mean absolute errors in km/h; None if there were too few players to hold any out."""
 
     model_kmh: float | None
+    group_mean_kmh: float | None
     observed_peak_kmh: float | None
 
 
@@ -77,6 +79,7 @@ def estimate_top_speeds(
     )
     errors = {
         "held_out_error_kmh": F.lit(error.model_kmh).cast("double"),
+        "group_mean_error_kmh": F.lit(error.group_mean_kmh).cast("double"),
         "observed_peak_error_kmh": F.lit(error.observed_peak_kmh).cast("double"),
     }
     runs = _runs_under(estimates, speeds, config)
@@ -87,7 +90,8 @@ def estimate_top_speeds(
 def held_out_error(examples: DataFrame) -> HeldOutError:
     """Fit without one fold of players, and measure the error on that fold."""
     held_out = F.pmod(F.xxhash64("player_id"), F.lit(FOLDS)) == 0
-    guesses = [_fit(examples.where(~held_out)), F.col("observed_peak_kmh")]
+    training = examples.where(~held_out)
+    guesses = [_fit(training), _group_mean(training), F.col("observed_peak_kmh")]
     errors = [F.round(F.avg(F.abs(guess - F.col("vmax_kmh"))), 2) for guess in guesses]
     return HeldOutError(*examples.where(held_out).agg(*errors).first())
 
@@ -127,6 +131,14 @@ def _fit(examples: DataFrame) -> Column:
     return F.greatest(F.coalesce(predicted, F.lit(typical)), peak)
 
 
+def _group_mean(examples: DataFrame) -> Column:
+    """The mean top speed of a row's position group, or of all examples if the group has none."""
+    means = dict(examples.rollup("position_group").agg(F.avg("vmax_kmh")).collect())
+    overall = F.lit(means.pop(None, None)).cast("double")
+    of_groups = [F.when(F.col("position_group") == group, mean) for group, mean in means.items()]
+    return F.coalesce(*of_groups, overall)
+
+
 def _runs_under(estimates: DataFrame, speeds: DataFrame, config: MetricConfig) -> DataFrame:
     as_top_speeds = estimates.withColumns(
         {"vmax_kmh": F.col("estimated_vmax_kmh").cast("float"), "low_confidence": F.lit(False)}

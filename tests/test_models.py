@@ -46,6 +46,12 @@ def test_clusters_are_settled_and_do_not_depend_on_partitioning(spark):
     assert values(again, "player_id", "cluster_id") == values(clusters, "player_id", "cluster_id")
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr("pitchpace.models.running_profiles.MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_players(summary_of(spark, [[i + 0.1] * 5 for i in range(9)]))
+
+
 @pytest.mark.parametrize("n_distinct", [0, 1, 3])
 def test_few_distinct_players_get_a_cluster_each(spark, n_distinct):
     clusters = cluster_players(summary_of(spark, [[i + 0.1] * 5 for i in range(n_distinct)] * 3))
