@@ -11,6 +11,7 @@ from pitchpace.plans import analysis
 from pitchpace.queries.inputs import Inputs
 from pitchpace.scratch import materialize
 from pitchpace.sources import exports
+from pitchpace.studies import situations, workload
 from pitchpace.studies.definitions import run_overlap, threshold_sweep
 
 
@@ -69,3 +70,18 @@ def threshold_resegment_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     with analysis.measure(Inputs(spark, data_dir).frames, TOURNAMENT) as measured:
         stored = runs.relative_runs(measured.tagged, TOURNAMENT)
         return materialize(threshold_sweep(measured.speeds, measured.top_speeds, stored))
+
+
+def run_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run in its match situation: possession, direction, ball and nearest opponent."""
+    inputs = Inputs(spark, data_dir)
+    with inputs.gold() as gold:
+        found = gold.unlabelled_runs
+    return situations.run_context(found, inputs.frames, inputs.matches)
+
+
+def player_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's high-speed load per match and over 7 and 28 days, and their days of rest."""
+    with Inputs(spark, data_dir).gold() as gold:
+        loads = workload.player_workload(gold.silver, gold.unlabelled_runs, gold.matches)
+        return materialize(loads)

@@ -1 +1 @@
-"""Checks on the metric itself: how much its percentile, threshold and definition matter."""
+"""Analyses beyond the reports: checks on the metric itself, run situations and workload."""
