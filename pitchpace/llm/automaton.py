@@ -1,8 +1,8 @@
 """Regular expressions as one minimal deterministic automaton over bytes.
 
-Python's own parser reads the patterns. They may use ASCII literals and classes, groups, alternation,
-greedy repetition and the ``i`` flag. A negated class or a dot matches each byte of a non-ASCII
-character. Anchors, look-around, lazy repetition and back references are refused.
+Python's own parser reads the patterns. They may use ASCII literals and classes, groups,
+alternation, greedy repetition and the ``i`` flag. A negated class or a dot matches each byte of a
+non-ASCII character. Anchors, look-around, lazy repetition and back references are refused.
 """
 
 from __future__ import annotations

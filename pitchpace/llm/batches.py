@@ -66,7 +66,8 @@ def probe_shards(
             runs, held = map(itemgetter(1), runs), []
             for run in runs:
                 if run["is_probe"][0].as_py():
-                    yield from map(load(pa.Table.from_batches(held, run.schema)), chain([run], runs))
+                    step = load(pa.Table.from_batches(held, run.schema))
+                    yield from map(step, chain([run], runs))
                 else:
                     held.append(run)
 
@@ -92,7 +93,7 @@ def model_tokens(texts: pa.Array, with_start: bool = False) -> tuple[pa.Array, n
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string or binary array without a copy, and the offset of each value in them."""
+    """The bytes of a string or binary array without a copy, and the offset of each value."""
     values = values.cast(pa.large_binary())
     _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]

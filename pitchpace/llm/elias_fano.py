@@ -1,9 +1,9 @@
 """The Elias-Fano code for non-decreasing numbers, with random access by select.
 
 Each of n numbers up to u is split. Its low floor(log2(u / n)) bits are stored as they are, and its
-high part in unary: number i sets bit ``high + i`` of a vector. That takes under 3 + log2(u / n) bits
-a number, about a bit and a half over the least possible. To read number i, select finds the i-th
-set bit, starting from a 32-bit count of the set bits before each block of 512.
+high part in unary: number i sets bit ``high + i`` of a vector. That takes under 3 + log2(u / n)
+bits a number, about a bit and a half over the least possible. To read number i, select finds the
+i-th set bit, starting from a 32-bit count of the set bits before each block of 512.
 """
 
 from __future__ import annotations

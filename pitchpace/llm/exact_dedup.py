@@ -80,7 +80,7 @@ def split_by_repeats(
 
 
 def _bits_set_twice(hashes: DataFrame, counted_words: int, n_words: int) -> DataFrame:
-    """Count in a filter that grows with the rows, and fold its few repeated bits into ``n_words``."""
+    """Count in a filter that grows with the rows, and fold its repeated bits into ``n_words``."""
     hashed = F.col("hashed")
     cells = hashes.select(
         bloom.word_of(hashed, counted_words).alias("word"),

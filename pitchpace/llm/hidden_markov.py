@@ -45,7 +45,7 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Probabilities ``initial[state]``, ``transition[state, next]`` and ``emission[symbol, state]``."""
+    """``initial[state]``, ``transition[state, next]`` and ``emission[symbol, state]``."""
 
     initial: np.ndarray
     transition: np.ndarray

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchpace.llm.texts import let
+from pitchpace.functions.sql import let
 
 # Fields that a 304 reply must not update (RFC 9111, section 3.2): those that describe the stored
 # bytes, and those that concern a single connection.
@@ -67,24 +67,21 @@ def status_code(block: Column) -> Column:
 def merged_headers(stored: Column, fresh: Column) -> Column:
     """The stored block with every field that ``fresh`` may update replaced, or added at its end."""
     hop_by_hop = F.split(F.lower(F.coalesce(field(fresh, "connection"), F.lit(""))), r"\s*,\s*")
-
-    def permitted(barred: Column) -> Column:
-        return F.filter(_field_lines(fresh), lambda line: ~F.array_contains(barred, _name(line)))
+    updates = _fields_except(fresh, F.concat(F.lit(list(FIXED_FIELDS)), hop_by_hop))
+    status_line = F.regexp_extract(stored, r"^[^\r\n]*", 0)
 
     def merged(updates: Column) -> Column:
-        def unchanged(names: Column) -> Column:
-            return F.filter(_field_lines(stored), lambda line: ~F.array_contains(names, _name(line)))
-
-        status_line = F.regexp_extract(stored, r"^[^\r\n]*", 0)
-        return F.concat_ws("\r\n", status_line, let(F.transform(updates, _name), unchanged), updates)
+        unchanged = _fields_except(stored, F.transform(updates, _name))
+        return F.concat_ws("\r\n", status_line, unchanged, updates)
 
-    return let(let(F.concat(F.lit(list(FIXED_FIELDS)), hop_by_hop), permitted), merged)
+    return let(updates, merged)
 
 
-def _field_lines(block: Column) -> Column:
+def _fields_except(block: Column, names: Column) -> Column:
     """The fields after the first line, each with the folded lines that continue it."""
     pattern = r"\n([^\s:]+:[^\r\n]*(?:\r?\n[ \t][^\r\n]*)*+)"
-    return F.regexp_extract_all(F.coalesce(block, F.lit("")), F.lit(pattern), 1)
+    lines = F.regexp_extract_all(F.coalesce(block, F.lit("")), F.lit(pattern), 1)
+    return let(names, lambda out: F.filter(lines, lambda line: ~F.array_contains(out, _name(line))))
 
 
 def _name(line: Column) -> Column:

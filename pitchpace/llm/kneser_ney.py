@@ -25,7 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchpace.llm.texts import END, START, ascii_lower, let, whole_text, words_of
+from pitchpace.functions.sql import let
+from pitchpace.llm.texts import END, START, ascii_lower, whole_text, words_of
 from pitchpace.scratch import saved, spilled
 
 # For counts of one, two, and three or more, where the text is too little to estimate them.
@@ -36,7 +37,7 @@ Keep = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` has a row for each ``gram``, joined by spaces, with ``weight`` and ``occurrences``.
+    """``weights`` has each ``gram``, joined by spaces, with its ``weight`` and ``occurrences``.
 
     A text's log10 probability is ``unknown_log10`` for each word and the end mark, plus the weight
     of every run of ``order`` tokens or fewer in it, marks included.
@@ -48,7 +49,7 @@ class NgramModel:
 
 
 def train_ngram_model(trusted: DataFrame, order: int = 3) -> NgramModel:
-    """Estimate the model from the ``text`` of all rows. Without rows, every text has probability 1."""
+    """Learn from the ``text`` of all rows. Without rows, every text has probability 1."""
     if order < 1:
         raise ValueError("order must be at least 1")
     with ExitStack() as tables:
@@ -71,7 +72,7 @@ def train_ngram_model(trusted: DataFrame, order: int = 3) -> NgramModel:
 
 
 def discounts(n_with_count: Mapping[int, int]) -> tuple[float, ...]:
-    """The discounts for counts of one, two and more, from how many n-grams have counts one to four."""
+    """The discounts for counts of 1, 2 and more, from how many n-grams have counts 1 to 4."""
     n = [n_with_count.get(count, 0) for count in range(5)]
     if not all(n[1:]):
         return FALLBACK_DISCOUNTS
@@ -131,7 +132,7 @@ def _contexts(grams: DataFrame, length: int) -> DataFrame:
 def _interpolated(
     grams: DataFrame, length: int, contexts: DataFrame, lower: DataFrame
 ) -> DataFrame:
-    """Each n-gram's probability in two parts: its ``own``, and that ``inherited`` by backing off."""
+    """Each n-gram's probability as its ``own`` part and that ``inherited`` by backing off."""
     shorter = lower.select(F.col("gram").alias("suffix"), _probability().alias("shorter"))
     return (
         grams.join(contexts, F.substring_index("gram", " ", length - 1) == F.col("context"))

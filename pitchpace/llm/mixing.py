@@ -205,4 +205,5 @@ def _inclusion_probability(preference: Column) -> Column:
 
 def _pareto_rank() -> Column:
     draw, probability = F.col("draw"), _inclusion_probability(F.col("preference").cast("double"))
-    return F.try_divide(draw * F.greatest(1 - probability, F.lit(2.0**-53)), (1 - draw) * probability)
+    inclusion_odds = probability / F.greatest(1 - probability, F.lit(2.0**-53))
+    return F.try_divide(draw / (1 - draw), inclusion_odds)

@@ -1,10 +1,11 @@
 """Per-document perplexity by a sharded join between the documents' n-grams and a model's.
 
 N-grams are joined by 64-bit keys. Two bounded summaries of the model are broadcast: its most
-frequent n-grams, which would be the join's hot keys and are added up on the spot, and a Bloom filter,
-which holds back n-grams that the model lacks. All others travel to their shard of the model, packed
-as one row per document and shard, and come back as one sum. The summaries change the traffic and
-never the scores. Weights are added as whole numbers, so the order of the additions has no effect.
+frequent n-grams, which would be the join's hot keys and are added up on the spot, and a Bloom
+filter, which holds back n-grams that the model lacks. All others travel to their shard of the
+model, packed as one row per document and shard, and come back as one sum. The summaries change the
+traffic and never the scores. Weights are added as whole numbers, so the order of the additions has
+no effect.
 """
 
 from __future__ import annotations

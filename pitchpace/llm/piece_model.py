@@ -5,9 +5,9 @@ give every piece that ends there, and each relaxes the best score of that positi
 
 For a unigram model, that is the model's own rule. A BPE model is defined by merges, and its best
 sum of scores would give ids that no model trained on it has seen. But pieces are the result of the
-merges exactly if every two neighbours are the result of the merges on their own. So for BPE, a piece
-may relax a position only if it can follow the piece before it, and the same pass gives the same
-ids as merging.
+merges exactly if every two neighbours are the result of the merges on their own. So for BPE, a
+piece may relax a position only if it can follow the piece before it, and the same pass gives the
+same ids as merging.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ class Segmenter:
         self._may_follow = checked if follow_merges else lambda before, piece: True
 
     def pieces(self, text: str) -> list[str]:
-        """Every character of ``text`` must be a piece. On equal scores the longer last piece wins."""
+        """Every character of ``text`` must be a piece. On a tie the longer last piece wins."""
         best, last = [0.0] + [-math.inf] * len(text), [""] * (len(text) + 1)
         may_follow = self._may_follow
         for end, (piece, length, score) in self._automaton.iter(text):

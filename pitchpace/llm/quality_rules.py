@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from pitchpace.functions.sql import let
 from pitchpace.llm.text_measures import (
     Measure,
     n_capitals,
@@ -25,7 +26,7 @@ from pitchpace.llm.text_measures import (
     n_words,
     word_chars,
 )
-from pitchpace.llm.texts import doc_id, let, whole_text, words_of
+from pitchpace.llm.texts import doc_id, whole_text, words_of
 
 SAMPLE_DOCUMENTS = 2000
 
@@ -63,7 +64,7 @@ class Step:
 
 @dataclass(frozen=True)
 class Cascade:
-    """Rules in the order in which they are tried. A rule whose condition is null does not reject."""
+    """Rules in the order that they are tried. A rule whose condition is null does not reject."""
 
     steps: tuple[Step, ...]
 

@@ -103,7 +103,7 @@ def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def perplexity_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every text's perplexity under a trigram model of well-labelled texts, and whether it stays."""
+    """Every text's perplexity under a trigram model of trusted texts, and whether it stays."""
     docs = input_table(spark, sf_dir)
     model = train_ngram_model(trusted_documents(docs, input_table(spark, sf_dir, "labels")))
     return classify_by_perplexity(docs, model)

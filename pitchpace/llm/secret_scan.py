@@ -66,7 +66,8 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES)
     """Per row: ``doc_id`` and ``spans``, which is empty for a clean text.
 
     A span has the rule's ``kind``, the ``start`` and the exclusive ``end`` of the whole match, and
-    the ``secret_start`` after the lead, all in code points. They are ordered by start, then by rule.
+    the ``secret_start`` after the lead, all in code points. They are ordered by start, then by
+    rule.
     """
     scanner = docs.sparkSession.sparkContext.broadcast(Scanner(rules))
 

@@ -78,7 +78,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _grouped(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Every row's fingerprint, with the identity of its group's ``first`` and the ``group_size``."""
+    """Every row's fingerprint, with its group's ``first`` identity and ``group_size``."""
     marked = saved(_fingerprints(docs, settings.shingle_words))
     points = saved(
         marked.groupBy("fingerprint").agg(

@@ -11,7 +11,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pitchpace.llm.texts import WORD, let
+from pitchpace.functions.sql import let
+from pitchpace.llm.texts import WORD
 
 Measure = Callable[[Column, Column], Column]
 

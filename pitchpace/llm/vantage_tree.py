@@ -27,7 +27,7 @@ from pitchpace.llm.components import star_links
 SHARD_FINGERPRINTS = 2_000_000
 MIN_SHARDS = 16
 
-# The sample that reaches the Spark master process has about this many fingerprints at most.
+# The sample that is collected to cut the shards has about this many fingerprints at most.
 MAX_SAMPLE = 4_000_000
 
 _SAMPLE_PER_SHARD = 64
@@ -88,7 +88,7 @@ def close_pairs(
     shard_fingerprints: int = SHARD_FINGERPRINTS,
     spanning_only: bool = False,
 ) -> DataFrame:
-    """Every pair ``a`` < ``b`` of ``fingerprint`` values that differ in ``max_distance`` bits at most.
+    """Every pair ``a`` < ``b`` of ``fingerprint`` values within ``max_distance`` bits.
 
     The input is distinct, not null and stored. With ``spanning_only``, each task thins its pairs to
     a few links that connect the same fingerprints, so a dense cluster does not give all its pairs.

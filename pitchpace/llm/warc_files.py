@@ -75,7 +75,7 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
         record = {"warc_headers": head.decode(errors="replace").rstrip(), "payload": block}
         if block.startswith(b"HTTP/"):
             headers, *body = _BLANK_LINE.split(block, maxsplit=1)
-            record |= {"http_headers": headers.decode("latin-1").rstrip(), "payload": b"".join(body)}
+            record.update(http_headers=headers.decode("latin-1").rstrip(), payload=b"".join(body))
         yield record
 
 

@@ -20,7 +20,8 @@ CLASHING_NAMES = (
 
 def prose(seed: int, n_words: int = 80, letters: str = "abcdefgh") -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(2, 6))) for _ in range(n_words))
+    words = ("".join(chance.choices(letters, k=chance.randint(2, 6))) for _ in range(n_words))
+    return " ".join(words)
 
 
 ODD_ROWS = [

@@ -43,8 +43,9 @@ def expected_baseline(rows, is_held_out) -> Counter:
     counts = Counter(t for doc_id, each in tokens if not is_held_out(doc_id) for t in each)
     total = counts.total() + len(counts) + 1
     return bag(
-        (doc_id, is_held_out(doc_id), len(each), sum(t in counts for t in each), counts.total(), log)
+        (doc_id, is_held_out(doc_id), len(each), n_known, counts.total(), log)
         for doc_id, each in tokens
+        for n_known in [sum(t in counts for t in each)]
         for log in [round(math.fsum(math.log10((counts[t] + 1) / total) for t in each), 4)]
     )
 
@@ -73,7 +74,8 @@ def test_training_finds_hidden_states_however_the_rows_are_partitioned(spark):
     chance = np.random.default_rng(0)
     hidden = [np.cumsum(chance.random(400) < 0.05) % 2 for _ in range(30)]
     sequences = [2 * states + chance.integers(2, size=400) for states in hidden]
-    rows = spark.createDataFrame([(s.astype(SYMBOL).tobytes(),) for s in sequences], "symbols binary")
+    packed = [(sequence.astype(SYMBOL).tobytes(),) for sequence in sequences]
+    rows = spark.createDataFrame(packed, "symbols binary")
     settings = TrainingSettings(states=2, iterations=8, smoothing=0.001)
     one, many = (baum_welch(rows.repartition(n), np.full(4, 0.25), settings) for n in (1, 5))
     assert one.emission == pytest.approx(many.emission)

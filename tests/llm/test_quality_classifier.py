@@ -70,10 +70,12 @@ def test_query_cuts_each_language_at_its_quantile(spark, sample_dir, sample_rows
 
 
 def test_held_out_clean_texts_stay_and_most_junk_goes(spark, sample_dir):
-    docs, labels = (queries.input_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    docs = queries.input_table(spark, sample_dir)
+    labels = queries.input_table(spark, sample_dir, "labels")
     trained = train_ngram_model(trusted_documents(docs, labels.where("doc_id % 2 = 0")))
     held_out = classify_by_perplexity(docs, trained).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(held_out.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    by_label = held_out.selectExpr("quality", "int(kept)").groupBy("quality")
+    kept = dict(by_label.avg("kept").collect())
     assert kept[1] > 0.97 and kept[0] < 0.5
 
 

@@ -35,8 +35,8 @@ def test_query_measures_the_sample_and_agrees_with_its_labels(spark, sample_dir,
 
 
 def test_measures_on_texts_full_of_overlaps(spark):
-    chance = random.Random(0)
-    texts = ["".join(chance.choices(["a ", "b ", "A\t", "\n", "#\r\n"], k=n % 20)) for n in range(300)]
+    chance, parts = random.Random(0), ["a ", "b ", "A\t", "\n", "#\r\n"]
+    texts = ["".join(chance.choices(parts, k=n % 20)) for n in range(300)]
     judged = Cascade(()).judge(numbered(spark, texts), REPORT)
     assert bag(judged.drop("rejected_by", "kept")) == expected_measures(enumerate(texts))
 

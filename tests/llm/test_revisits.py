@@ -34,7 +34,8 @@ def revisit(name, url, second, *fields, status=304, warc=(PROFILE,)) -> tuple:
 
 
 def resolved(spark, records) -> dict:
-    return {r.record_id: r for r in resolve_revisits(spark.createDataFrame(records, SCHEMA)).collect()}
+    found = resolve_revisits(spark.createDataFrame(records, SCHEMA))
+    return {row.record_id: row for row in found.collect()}
 
 
 @pytest.fixture
@@ -105,7 +106,7 @@ def test_validators_decide_the_outcome(spark):
 
 
 def test_only_permitted_headers_are_merged(spark):
-    stored = ["Content-Length: 12", "Set-Cookie: a", "set-cookie: b", "Link: one,\r\n two", "Age: 1"]
+    stored = ["Content-Length: 12", "Set-Cookie: a", "set-cookie: b", "Link: x,\r\n y", "Age: 1"]
     fresh = ["content-length: 0", "SET-COOKIE: c", "Connection: close, Age", "Age: 9", "Vary: x"]
     records = [response("full", "http://h", 1, *stored), revisit("visit", "http://h/", 2, *fresh)]
     merged = ["HTTP/1.1 200 Fine", stored[0], *stored[3:], "SET-COOKIE: c", "Vary: x"]

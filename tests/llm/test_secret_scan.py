@@ -15,8 +15,13 @@ from pitchpace.llm.automaton import compile_patterns
 from pitchpace.llm.secret_scan import CORE_RULES, STANDARD_RULES, Scanner, SecretRule, scan_secrets
 from tests.llm.corpus import ODD_ROWS, bag, numbered
 
-ASSIGNED = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGNED, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
+KEYWORD = "(?ai)(?:password|passwd|secret|token|api_?key)"
+ASSIGNED = KEYWORD + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+PLAIN_RULES = [
+    ("assign", ASSIGNED, 6),
+    ("access", "(AKIA[A-Z0-9]+)", 20),
+    ("hex", "([0-9a-f]+)", 24),
+]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int, int]]:
@@ -72,7 +77,8 @@ def test_every_further_rule_finds_its_form():
 
 
 @pytest.mark.parametrize(
-    "pattern", ["(a|ab)(c|bcd)?", "a{2,3}b*", "(a*b)*c?", r"(?i:[^b\d])+.", "(a?b?){2}c+", r"[\Wb]d|"]
+    "pattern",
+    ["(a|ab)(c|bcd)?", "a{2,3}b*", "(a*b)*c?", r"(?i:[^b\d])+.", "(a?b?){2}c+", r"[\Wb]d|"],
 )
 def test_an_automaton_matches_like_the_regular_expression(pattern):
     automaton, chance = compile_patterns([pattern]), random.Random(0)

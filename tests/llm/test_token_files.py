@@ -83,7 +83,8 @@ def test_shards_are_plain_arrays_with_random_access(spark, tmp_path):
     assert any(file.stem.endswith("-00001") for file in files)
     once = library_ids([(0, prose(seed, 200)) for seed in range(72)], tokenizer_path(), 2)
     expected = [np.append(np.tile(np.frombuffer(ids, "<u4")[:-1], 300), 2) for _, ids in once]
-    assert (np.concatenate([np.fromfile(f, "<u2") for f in files]) == np.concatenate(expected)).all()
+    stored = np.concatenate([np.fromfile(file, "<u2") for file in files])
+    assert (stored == np.concatenate(expected)).all()
     last = Shard(f"file:{tmp_path}", files[-1].stem)
     assert (last[len(last) - 1] == expected[-1]).all()
     starts = dict(read_token_files(spark, str(tmp_path)).select("doc_id", "start").collect())
@@ -103,7 +104,7 @@ def test_encoding_by_word_equals_encoding_whole_texts():
 def test_a_full_memory_of_segments_changes_no_id():
     cuts = np.zeros((256, 256), bool)
     cuts[:, ord(" ")] = True
-    encoder = SegmentEncoder(cuts, lambda texts: [list(text.encode()) for text in texts], capacity=8)
+    encoder = SegmentEncoder(cuts, lambda texts: [[*text.encode()] for text in texts], capacity=8)
     for seed in (0, 1, 0):
         ids, offsets = encoder.encode(pa.array(["", prose(seed), ""]))
         assert bytes(ids.tolist()).decode() == prose(seed)
