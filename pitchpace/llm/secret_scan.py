@@ -65,9 +65,8 @@ STANDARD_RULES = (
 def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES) -> DataFrame:
     """Per row: ``doc_id`` and ``spans``, which is empty for a clean text.
 
-    A span has the rule's ``kind``, the ``start`` and the exclusive ``end`` of the whole match, and
-    the ``secret_start`` after the lead, all in code points. They are ordered by start, then by
-    rule.
+    A span has the rule's ``kind``, the ``start`` and the exclusive ``end`` of the secret, and the
+    ``lead_start`` of the whole match, all in code points. Spans are ordered by start, then by rule.
     """
     scanner = docs.sparkSession.sparkContext.broadcast(Scanner(rules))
 
@@ -75,7 +74,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES)
         spans = scanner.value.spans(chunk["text"])
         return pa.record_batch({"doc_id": chunk["doc_id"], "spans": spans})
 
-    span = "struct<kind string, start long, end long, secret_start long>"
+    span = "struct<kind string, start long, end long, lead_start long>"
     rows = docs.select(doc_id(), whole_text().alias("text"))
     return map_text_chunks(rows, step, f"doc_id long, spans array<{span}>")
 
@@ -97,21 +96,21 @@ class Scanner:
         data = np.insert(data, offsets[1:], SEPARATOR)
         offsets = offsets + np.arange(len(offsets))
         found = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 4)
-        start, rule, secret_start, end = found.T
+        start, rule, end, lead_start = found.T
 
         continuations = np.flatnonzero((data & 0xC0) == 0x80)
         text_start = offsets[np.searchsorted(offsets, start, "right") - 1]
-        in_bytes = np.array([text_start, start, end, secret_start])
+        in_bytes = np.array([text_start, start, end, lead_start])
         in_code_points = in_bytes - np.searchsorted(continuations, in_bytes)
         kinds = pa.array([rule.kind for rule in self._rules], pa.string()).take(rule)
         spans = pa.StructArray.from_arrays(
             [kinds, *(in_code_points[1:] - in_code_points[0])],
-            ["kind", "start", "end", "secret_start"],
+            ["kind", "start", "end", "lead_start"],
         )
         return pa.ListArray.from_arrays(np.searchsorted(start, offsets), spans)
 
     def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """The start, the rule's number, the start of the secret and the end of each, in bytes."""
+        """The secret's start, the rule's number, the end and the lead's start of each, in bytes."""
         states = self._starts.states(data[::-1])[::-1]
         starts = np.flatnonzero(self._starts.accepts.any(axis=1)[states])
         text = data.tobytes()
@@ -122,5 +121,5 @@ class Scanner:
                 end = self._wholes[number].longest_match(text, start)
                 secret_start = start + self._leads[number].longest_match(text[start:end], 0)
                 if end - secret_start >= rule.min_bytes:
-                    yield start, number, secret_start, end
+                    yield secret_start, number, end, start
                 at = np.searchsorted(candidates, end)
