@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from pathlib import Path
 
@@ -10,20 +11,32 @@ from pyspark.sql import SparkSession
 
 from pitchpace.filesystem import SharedPath
 from pitchpace.scratch import new_shared_folder
+from pitchpace.session import is_local
 
 _shipped_to: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send the package to the executors through the shared folder, once per application."""
-    context = spark.sparkContext
+    """Send the package to the executors through the shared folder, once per application.
+
+    The workers of a local session are simply told where it lies.
+    """
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
     if context.applicationId in _shipped_to:
         return
-    package, content = Path(__file__).parent, io.BytesIO()
+    if is_local(context.master):
+        paths = [str(package.parent), context.environment.get("PYTHONPATH")]
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, paths))
+    else:
+        target = SharedPath(spark, f"{new_shared_folder(spark, package.name)}.zip")
+        target.write_bytes(_zipped(package))
+        context.addPyFile(target.uri())
+    _shipped_to.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.write(module, module.relative_to(package.parent))
-    target = SharedPath(spark, f"{new_shared_folder(spark, package.name)}.zip")
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.uri())
-    _shipped_to.add(context.applicationId)
+    return content.getvalue()
