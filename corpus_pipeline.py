@@ -44,7 +44,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn every row of the mix into SentencePiece ids."""
-    prepared(spark)
     return encode_documents(docs, standard_piece_model())
 
 
