@@ -9,8 +9,8 @@ A folder holds shards whose names sort in ``doc_id`` order:
 - ``manifest`` is a Parquet table of the shards and their sizes. Spark commits it last, and readers
   go by it. A file gets its name only when it is complete, so lost and repeated tasks do no harm.
 
-An empty text is the end id alone. Null ids come first, and rows with equal ids are ordered by a hash
-of their texts. A document is never split between shards.
+An empty text is the end id alone. Null ids come first, and rows with equal ids are ordered by a
+hash of their texts. A document is never split between shards.
 """
 
 from __future__ import annotations
@@ -57,7 +57,8 @@ _MARK = b"EFT1"
 
 _DOCUMENTS_PER_LOOKUP = 1 << 14
 _TOKENS_PER_READ = 1 << 20
-_SEGMENTS_PER_CALL = 1 << 12
+
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 
 # The document ids, the token ids and the number of tokens per document, for some documents.
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
@@ -106,11 +107,29 @@ class DocumentTokenizer:
             cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
         return SegmentEncoder(cuts, self._encode_segments)
 
+    @cached_property
+    def _spellings(self) -> dict[str, str]:
+        """How each Latin letter reaches the library's model, if runs of them arrive as one word."""
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        if not (self.by_word and normalizer and splitter) or any(map(str.isalpha, added)):
+            return {}
+
+        def words(text: str) -> list[str]:
+            return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spellings = {letter: "".join(words(letter)) for letter in _LATIN_LETTERS}
+        return spellings if words(_LATIN_LETTERS) == ["".join(spellings.values())] else {}
+
     def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[start : start + _SEGMENTS_PER_CALL]
-            for encoding in self._library.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+        """A plain word goes straight to the model, past steps that cost four times as much."""
+        is_plain, spelled = frozenset(self._spellings).issuperset, str.maketrans(self._spellings)
+        tokenize = self._library.model.tokenize
+        for segment in segments:
+            if (word := segment.lstrip(string.whitespace)) and is_plain(word):
+                yield [token.id for token in tokenize(word.translate(spelled))]
+            else:
+                yield self._library.encode(segment, add_special_tokens=False).ids
 
 
 def write_token_files(
@@ -154,7 +173,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Shard:
-    """Random access to one shard in the folder with the URI ``root``. The index stays compressed."""
+    """Random access to one shard under the URI ``root``. The index stays compressed."""
 
     def __init__(self, root: str, name: str) -> None:
         self._files, folder = open_folder(root)
