@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchpace.llm.http_headers import canonical_url, field, merged_headers, status_code
-from pitchpace.operators.joins import broadcast_if_small, join_dimension
+from pitchpace.operators.joins import broadcast_if_small
 from pitchpace.scratch import saved
 
 # The end of the profile's URI in WARC 1.0 and 1.1.
@@ -23,6 +23,8 @@ NOT_MODIFIED_PROFILE = r"/revisit/server-not-modified>?$"
 
 RESOLVED = "resolved"
 
+_VALIDATORS = ("etag", "last-modified")
+
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified revisit among ``warc_headers``, ``http_headers`` and ``payload``.
@@ -36,9 +38,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     - 'unverified': one side has a validator, but there is nothing that both have.
 
     A null payload counts as empty, records without WARC headers are ignored, and a repeated revisit
-    is answered each time.
+    is answered each time. ``records`` is read again for the payloads.
     """
-    matched = _latest_earlier_response(saved(_captures(records)))
+    captures = saved(_captures(records))
+    matched = _latest_earlier_response(captures)
     original, is_resolved = F.col("original"), F.col("outcome") == RESOLVED
     headers = merged_headers(original["http_headers"], F.col("capture.http_headers"))
     revisits = saved(
@@ -54,13 +57,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         )
     )
     resolved = revisits.where(is_resolved)
-    payloads = (
-        records.select(_record_key(), F.col("payload").cast("binary"))
-        .join(broadcast_if_small(resolved.select("record_key")), "record_key", "left_semi")
-        .groupBy("record_key")
-        .agg(F.coalesce(F.max("payload"), F.lit(b"")).alias("payload"))
-    )
-    answered = join_dimension(resolved, payloads, ["record_key"], "inner")
+    answered = resolved.join(_payloads(records, captures, resolved), "record_key")
     everything = answered.unionByName(revisits.where(~is_resolved), allowMissingColumns=True)
     return everything.drop("record_key")
 
@@ -115,6 +112,19 @@ def _latest_earlier_response(captures: DataFrame) -> DataFrame:
     )
 
 
+def _payloads(records: DataFrame, captures: DataFrame, resolved: DataFrame) -> DataFrame:
+    """One payload for each wanted ``record_key``. Only those of repeated records are shuffled."""
+    key = "record_key"
+    payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b"")).alias("payload")
+    wanted = records.select(_record_key(), payload).join(
+        broadcast_if_small(resolved.select(key)), key, "left_semi"
+    )
+    copies = captures.where("is_response").groupBy(f"capture.{key}").count()
+    repeated = broadcast_if_small(saved(copies.where(F.col("count") > 1)))
+    merged = wanted.join(repeated, key, "left_semi").groupBy(key).agg(F.max("payload"))
+    return wanted.join(repeated, key, "left_anti").union(merged)
+
+
 def _outcome(revisit: Column, original: Column) -> Column:
     fresh, stored = revisit["http_headers"], original["http_headers"]
     is_malformed = F.col("url").isNull() | revisit["captured_at"].isNull()
@@ -125,7 +135,7 @@ def _outcome(revisit: Column, original: Column) -> Column:
         F.when(same_algorithm, revisit["digest"] == original["digest"]),
         revisit["refers_to"] == original["record_id"],
     )
-    validators = [field(side, name) for side in (fresh, stored) for name in ("etag", "last-modified")]
+    validators = [field(side, name) for side in (fresh, stored) for name in _VALIDATORS]
     return (
         F.when(is_malformed | (status_code(fresh) != 304), "malformed")
         .when(original.isNull(), "no_original")
