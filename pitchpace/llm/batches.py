@@ -28,15 +28,17 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(task, schema)
 
 
-def map_text_chunks(rows: DataFrame, step: Step, schema: str) -> DataFrame:
-    """Apply ``step`` to runs of whole rows that hold about ``CHUNK_BYTES`` of ``text``."""
-    return map_batches(rows, lambda batches: map(step, text_chunks(batches)), schema)
+def map_text_chunks(
+    rows: DataFrame, step: Step, schema: str, n_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Apply ``step`` to runs of whole rows that hold about ``n_bytes`` of ``text``."""
+    return map_batches(rows, lambda batches: map(step, text_chunks(batches, n_bytes)), schema)
 
 
-def text_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Batches, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
-        yield from (batch[run] for run in runs_within(sizes, CHUNK_BYTES))
+        yield from (batch[run] for run in runs_within(sizes, n_bytes))
 
 
 def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:

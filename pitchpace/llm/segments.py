@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +11,11 @@ import pyarrow.compute as pc
 
 from pitchpace.llm.batches import binary_array, raw_bytes
 
-# About 130 bytes each. Longer segments hardly recur, and would leave the memory unbounded.
-REMEMBERED_SEGMENTS = 650_000
-_LONGEST_REMEMBERED = 48
+# Room for nearly two million words with their ids.
+REMEMBERED_BYTES = 64 << 20
+
+# Every call scans what is remembered, so it should bring about this much text.
+TEXT_BYTES_PER_CALL = 5 << 20
 
 
 class SegmentEncoder:
@@ -28,12 +29,12 @@ class SegmentEncoder:
         self,
         cuts: np.ndarray,
         encode: Callable[[list[str]], Iterable[Sequence[int]]],
-        capacity: int = REMEMBERED_SEGMENTS,
+        capacity: int = REMEMBERED_BYTES,
     ) -> None:
         self._cuts = cuts.ravel()
         self._encode = encode
         self._capacity = capacity
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offset of each text's ids."""
@@ -43,20 +44,24 @@ class SegmentEncoder:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         segments = pc.dictionary_encode(binary_array(data, edges))
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._packed_ids(distinct), pa.large_binary())
-        ids, id_offsets = raw_bytes(packed.take(segments.indices))
+        ids, id_offsets = raw_bytes(self._packed_ids(segments.dictionary).take(segments.indices))
         return ids.view(np.int32), id_offsets[np.searchsorted(edges, offsets)] // 4
 
-    def _packed_ids(self, segments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._known.get, segments))
-        new = [at for at, ids in enumerate(packed) if ids is None]
-        if len(self._known) + len(new) > self._capacity:
+    def _packed_ids(self, segments: pa.Array) -> pa.Array:
+        """The known segments probe the wanted ones, whose hash table is by far the smaller."""
+        places = pc.index_in(self._known, value_set=segments).fill_null(-1).to_numpy()
+        hits, rows = np.flatnonzero(places >= 0), np.full(len(segments), -1)
+        rows[places[hits]] = hits
+        new = segments.filter(rows < 0)
+        rows[rows < 0] = len(self._known) + np.arange(len(new))
+
+        texts = [raw.decode("utf-8", "replace") for raw in new.to_numpy(zero_copy_only=False)]
+        new_ids = pa.array([array("i", ids).tobytes() for ids in self._encode(texts)], pa.binary())
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        packed = self._known_ids.take(rows)
+        while len(self._known) and self._known.nbytes + self._known_ids.nbytes > self._capacity:
             # Frequent segments turn up early, so the older entries are the ones worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity * 3 // 4))
-        encoded = self._encode([segments[at].decode(errors="replace") for at in new])
-        for at, ids in zip(new, encoded, strict=True):
-            packed[at] = array("i", ids).tobytes()
-            if len(segments[at]) <= _LONGEST_REMEMBERED:
-                self._known[segments[at]] = packed[at]
-        return packed
+            older = slice(len(self._known) * 3 // 4)
+            self._known, self._known_ids = self._known[older], self._known_ids[older]
+        return packed.cast(pa.large_binary())

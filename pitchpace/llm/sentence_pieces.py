@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pitchpace.llm.batches import Batches, map_batches, map_text_chunks, runs_within
 from pitchpace.llm.piece_model import PieceModel
+from pitchpace.llm.segments import TEXT_BYTES_PER_CALL
 from pitchpace.llm.texts import doc_id, whole_text
 
 _IDS_PER_CHUNK = 1 << 20
@@ -37,7 +38,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         )
 
     schema = "doc_id long, n_tokens long, ids array<int>, round_trip boolean"
-    return map_text_chunks(docs.select(doc_id(), whole_text().alias("text")), step, schema)
+    rows = docs.select(doc_id(), whole_text().alias("text"))
+    return map_text_chunks(rows, step, schema, TEXT_BYTES_PER_CALL)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

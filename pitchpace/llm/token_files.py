@@ -43,7 +43,7 @@ from pitchpace.llm.batches import (
     text_chunks,
 )
 from pitchpace.llm.elias_fano import EliasFano
-from pitchpace.llm.segments import SegmentEncoder
+from pitchpace.llm.segments import TEXT_BYTES_PER_CALL, SegmentEncoder
 from pitchpace.llm.texts import doc_id, whole_text
 from pitchpace.sources.task_files import open_folder
 
@@ -118,8 +118,9 @@ class DocumentTokenizer:
         def words(text: str) -> list[str]:
             return [word for word, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
 
-        spellings = {letter: "".join(words(letter)) for letter in _LATIN_LETTERS}
-        return spellings if words(_LATIN_LETTERS) == ["".join(spellings.values())] else {}
+        letters = "".join(letter for letter in _LATIN_LETTERS if len(words(letter * 2)) == 1)
+        spellings = {letter: "".join(words(letter)) for letter in letters}
+        return spellings if words(letters) == ["".join(spellings.values())] else {}
 
     def _encode_segments(self, segments: list[str]) -> Iterator[list[int]]:
         """A plain word goes straight to the model, past steps that cost four times as much."""
@@ -143,7 +144,7 @@ def write_token_files(
     root, shared = target.uri(), docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def task(batches: Batches) -> Batches:
-        chunks = map(shared.value.encode, text_chunks(batches))
+        chunks = map(shared.value.encode, text_chunks(batches, TEXT_BYTES_PER_CALL))
         for number, first in enumerate(chunks):
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}"
             yield _write_shard(root, name, chain([first], chunks), shard_tokens)

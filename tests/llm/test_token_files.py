@@ -93,10 +93,13 @@ def test_shards_are_plain_arrays_with_random_access(spark, tmp_path):
 
 def test_encoding_by_word_equals_encoding_whole_texts():
     parts = ["It", "'s", "'", "s", "Σ", "ΑΣ", "e", "́", ".", ",", "!", "1", " ", "\n", " "]
+    parts += ["É", "ß", "İ", "ǅ", "ª"]
     chance = np.random.default_rng(0)
     texts = ["".join(chance.choice([*parts, "<|endoftext|>"], 12)) for _ in range(3000)]
     chunk = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
-    _, ids, _ = DocumentTokenizer.from_file(tokenizer_path(), 2, by_word=True).encode(chunk)
+    tokenizer = DocumentTokenizer.from_file(tokenizer_path(), 2, by_word=True)
+    _, ids, _ = tokenizer.encode(chunk)
+    assert tokenizer._spellings["A"] == "a", "plain words should take the short way"
     expected = library_ids(list(enumerate(texts)), tokenizer_path(), 2)
     assert ids.astype("<u4").tobytes() == b"".join(ids for _, ids in expected)
 
