@@ -1,28 +1,34 @@
 """Connected components of a table of links, by alternating large-star and small-star steps.
 
-The number of steps grows with the logarithm of a component's size. A node's neighbours are never
-gathered: its smallest one is aggregated and joined back, and Spark can split that join.
+Before each step, every task reduces a bounded share of the links to stars, which spares most steps.
+Their number grows with the logarithm of a component's size. A node's neighbours are never gathered:
+its smallest one is aggregated and joined back, and Spark can split that join.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchpace.llm.batches import Batches, map_batches
 from pitchpace.operators.joins import join_dimension
 from pitchpace.scratch import saved
 
+LINKS_PER_TASK = 500_000
+
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links ``a``, ``b``: each ``node`` and its ``root``, the smallest node it can reach.
 
     Roots themselves and nodes without links have no row.
     """
-    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
-    edges = saved(links.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    edges = _contracted(links.select("a", "b"), links_per_task)
     while not _are_stars(edges):
-        edges = saved(_small_star(saved(_large_star(edges))))
+        edges = _contracted(_small_star(saved(_large_star(edges))), links_per_task)
     return edges
 
 
@@ -37,6 +43,22 @@ def star_links(links: np.ndarray) -> np.ndarray:
     return np.column_stack([nodes, nodes[roots]])[nodes != nodes[roots]]
 
 
+def _contracted(links: DataFrame, links_per_task: int) -> DataFrame:
+    stored = saved(links)
+    shares = stored.coalesce(stored.count() // links_per_task + 1)
+    return saved(map_batches(shares, partial(_task_stars, links_per_task), "node long, root long"))
+
+
+def _task_stars(links_per_task: int, batches: Batches) -> Batches:
+    batches = iter(batches)
+    for first in batches:
+        held = [first]
+        while sum(map(len, held)) < links_per_task and (more := next(batches, None)):
+            held.append(more)
+        stars = star_links(np.column_stack(pa.Table.from_batches(held).columns))
+        yield pa.record_batch({"node": stars[:, 0], "root": stars[:, 1]})
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest of itself and its neighbours."""
     smallest = edges.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("smallest"))
@@ -56,4 +78,4 @@ def _are_stars(edges: DataFrame) -> bool:
     """Whether no node that has a root is in a second edge."""
     ends = edges.select(F.posexplode(F.array("node", "root")).alias("is_root", "end"))
     roles = ends.groupBy("end").agg(F.count("*").alias("n"), F.min("is_root").alias("only_root"))
-    return roles.where((F.col("n") > 1) & (F.col("only_root") == 0)).isEmpty()
+    return roles.where((F.col("n") > 1) & (F.col("only_root") == 0)).count() == 0

@@ -10,6 +10,7 @@ from pitchpace.llm import queries
 from pitchpace.llm.components import component_roots, star_links
 from pitchpace.llm.simhash import drop_near_copies, find_near_copies
 from pitchpace.llm.vantage_tree import build_tree, close_pairs, reach
+from tests.builders import spark_settings
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, bag, numbered, prose
 
@@ -74,12 +75,16 @@ def test_triangle_bounds_prune_most_of_the_tree():
     assert sum(len(leaf.points) * len(at) for leaf, at in visits) < 0.04 * 200 * len(points)
 
 
-def test_components_of_a_long_chain_a_hub_and_loops(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_a_long_chain_a_hub_and_loops(spark, links_per_task):
     chain = random.Random(0).sample(range(1000), 60)
-    links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 2300)), (-1, -2), (-2, -1)]
+    spokes = [(5000, leaf) for leaf in range(2000, 2300)]
+    links = [*zip(chain, chain[1:]), *spokes, (-1, -2), (-2, -1)]
     expected = {node: root for node, root in brute_force.roots(links).items() if node != root}
-    table = spark.createDataFrame([*links, (9000, 9000)], "a long, b long")
-    assert bag(component_roots(table)) == bag(expected.items())
+    table = spark.createDataFrame([*links, (9000, 9000)], "a long, b long").repartition(8)
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = component_roots(table, links_per_task)
+    assert bag(found) == bag(expected.items())
     assert dict(star_links(np.array(links)).tolist()) == expected
 
 
