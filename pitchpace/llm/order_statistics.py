@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,36 +11,35 @@ from pyspark.sql import functions as F
 from pitchpace.operators.joins import broadcast_if_small
 from pitchpace.scratch import saved
 
-_BUCKETS_PER_DOUBLING = 4096
+# Each histogram cuts the bucket that the one before it chose into 256.
+_BUCKETS_PER_DOUBLING = (1 << 3, 1 << 11, 1 << 19)
 
 
 def value_at_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: Column) -> DataFrame:
     """``keys`` and ``cutoff``, the value at ``rank``, for every group that has so many rows.
 
     ``rank`` counts from 1 and is an expression of the keys and of ``n_values``, the group's size.
-    Keys are not null and values are positive. A histogram on a logarithmic scale finds the bucket
-    that holds the rank, and only that bucket's distinct values are sorted. ``rows`` is read twice.
+    Keys are not null and values are positive. Ever finer histograms on a logarithmic scale close in
+    on the rank, and only distinct values within about a millionth of it are sorted at the end. Each
+    step aggregates before it shuffles. ``rows`` is read four times, so it should be narrow and
+    stored.
     """
-    bucket = F.floor(F.log2(value) * _BUCKETS_PER_DOUBLING).alias("bucket")
-    rows = rows.select(*keys, bucket, value)
     group, below, count = Window.partitionBy(*keys), F.col("below"), F.col("count")
-    totals = {
-        "n_values": F.sum(count).over(group),
-        "below": F.sum(count).over(group.orderBy("bucket")) - count,
-    }
-    wanted = saved(
-        rows.groupBy(*keys, "bucket")
-        .count()
-        .withColumns(totals)
-        .where((rank > below) & (rank <= below + count))
-        .select(*keys, "bucket", (rank - below).alias("rank_in_bucket"))
-    )
-    return (
-        rows.join(broadcast_if_small(wanted), [*keys, "bucket"])
-        .groupBy(*keys, "rank_in_bucket", value)
-        .count()
-        .withColumn("reached", F.sum(count).over(group.orderBy(value)))
-        .where(F.col("reached") >= F.col("rank_in_bucket"))
-        .groupBy(*keys)
-        .agg(F.min(value).alias("cutoff"))
-    )
+    counted_below = F.sum(count).over(group.orderBy("bucket")) - count
+
+    def bucket_with_rank(histogram: DataFrame) -> DataFrame:
+        rest = F.col("wanted") - below
+        found = histogram.withColumn("below", counted_below).where(rest.between(1, count))
+        return found.select(*keys, "bucket", rest.alias("wanted"))
+
+    rows = rows.select(*keys, value)
+    scales = [*(F.floor(F.log2(value) * n) for n in _BUCKETS_PER_DOUBLING), F.col(value)]
+    coarsest = rows.groupBy(*keys, scales[0].alias("bucket")).count()
+    sized = coarsest.withColumn("n_values", F.sum(count).over(group))
+    chosen = bucket_with_rank(sized.withColumn("wanted", rank))
+    for coarser, finer in pairwise(scales):
+        near = rows.withColumn("bucket", coarser).join(
+            broadcast_if_small(saved(chosen)), [*keys, "bucket"]
+        )
+        chosen = bucket_with_rank(near.groupBy(*keys, "wanted", finer.alias("bucket")).count())
+    return chosen.select(*keys, F.col("bucket").alias("cutoff"))
