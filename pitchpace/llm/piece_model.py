@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import groupby, pairwise
 
 import ahocorasick
@@ -30,6 +30,7 @@ from pitchpace.llm.segments import SegmentEncoder
 SPACE = "\u2581"
 
 _REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_BYTES = 32 << 20
 
 
 class Segmenter:
@@ -165,7 +166,7 @@ class PieceModel:
             # A run of unknown characters is one piece, so cut only beside a known character.
             unsure = [byte >= 0x80 or chr(byte) not in self._alphabet for byte in range(256)]
             cuts[np.ix_(unsure, unsure)] = False
-        return SegmentEncoder(cuts, lambda segments: map(self._segment_ids, segments))
+        return SegmentEncoder(cuts, partial(map, self._segment_ids), _REMEMBERED_BYTES)
 
     def _segment_ids(self, segment: str) -> Iterator[int]:
         if self._alphabet.issuperset(segment):

@@ -14,7 +14,7 @@ from pitchpace.llm.batches import binary_array, raw_bytes
 # Room for nearly two million words with their ids.
 REMEMBERED_BYTES = 64 << 20
 
-# Every call scans what is remembered, so it should bring about this much text.
+# Every call scans what is remembered, so with that much room it should bring this much text.
 TEXT_BYTES_PER_CALL = 5 << 20
 
 
