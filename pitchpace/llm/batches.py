@@ -9,7 +9,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchpace.llm.texts import END, START
@@ -21,6 +21,20 @@ Step = Callable[[pa.RecordBatch], pa.RecordBatch]
 # Working arrays take some tens of bytes for each byte of a chunk.
 CHUNK_BYTES = 2 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Spark ends a batch with the row that passes the limit, so a little under two chunks gives two.
+_SMALL_BATCH_BYTES = 2 * CHUNK_BYTES - (128 << 10)
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python about 4 MB at a time, unless it names a size of its own.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, _SMALL_BATCH_BYTES)
+
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a task that uses this package."""
@@ -30,7 +44,14 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
 
 def map_text_chunks(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     """Apply ``step`` to runs of whole rows that hold about ``CHUNK_BYTES`` of ``text``."""
-    return map_batches(rows, lambda batches: map(step, text_chunks(batches)), schema)
+
+    def task(batches: Batches) -> Batches:
+        for chunk in text_chunks(batches):
+            yield step(chunk)
+            # Workers outlive their tasks, and Arrow would otherwise keep the pages it has freed.
+            pa.default_memory_pool().release_unused()
+
+    return map_batches(rows, task, schema)
 
 
 def text_chunks(batches: Batches, n_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

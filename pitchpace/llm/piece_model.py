@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from itertools import groupby, pairwise
 
 import ahocorasick
@@ -29,37 +29,57 @@ from pitchpace.llm.segments import SegmentEncoder
 # SentencePiece writes a space as this character.
 SPACE = "\u2581"
 
-_REMEMBERED_PAIRS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 19
 _REMEMBERED_BYTES = 32 << 20
 
 
 class Segmenter:
-    """The best sequence of pieces for a text, given each piece's score."""
+    """The best sequence of pieces for a text, given each piece's score.
 
-    def __init__(self, scores: dict[str, float], follow_merges: bool) -> None:
+    Whether one piece can follow another is remembered for ``capacity`` pairs at most.
+    """
+
+    def __init__(
+        self, scores: dict[str, float], follow_merges: bool, capacity: int = _REMEMBERED_PAIRS
+    ) -> None:
         self._scores = scores
+        self._follow_merges = follow_merges
+        self._capacity = self._room = capacity
+        self._verdicts: dict[str, dict[str, bool]] = {piece: {} for piece in scores}
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), score))
+            self._automaton.add_word(piece, (piece, len(piece), score, self._verdicts[piece]))
         self._automaton.make_automaton()
-        checked = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
-        self._may_follow = checked if follow_merges else lambda before, piece: True
 
     def pieces(self, text: str) -> list[str]:
         """Every character of ``text`` must be a piece. On a tie the longer last piece wins."""
         best, last = [0.0] + [-math.inf] * len(text), [""] * (len(text) + 1)
-        may_follow = self._may_follow
-        for end, (piece, length, score) in self._automaton.iter(text):
+        for end, (piece, length, score, verdicts) in self._automaton.iter(text):
             end += 1
             reached = best[end - length] + score
-            if reached > best[end] and may_follow(last[end - length], piece):
-                best[end], last[end] = reached, piece
+            if reached > best[end]:
+                before = last[end - length]
+                may_follow = verdicts.get(before)
+                if may_follow is None:
+                    may_follow = self._judge_pair(before, piece)
+                if may_follow:
+                    best[end], last[end] = reached, piece
         path, end = [], len(text)
         while last[end]:
             path.append(last[end])
             end -= len(last[end])
         return path[::-1]
 
+    def _judge_pair(self, before: str, piece: str) -> bool:
+        if self._room <= 0:
+            for verdicts in self._verdicts.values():
+                verdicts.clear()
+            self._room = self._capacity
+        self._room -= 1
+        may_follow = not self._follow_merges or self._survive_merging(before, piece)
+        self._verdicts[piece][before] = may_follow
+        return may_follow
+
     def _survive_merging(self, before: str, piece: str) -> bool:
         """Whether merging the characters of the two, best pair first, ends in just these pieces."""
         parts, score_of = list(before + piece), self._scores.get

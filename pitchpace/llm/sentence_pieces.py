@@ -10,7 +10,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpace.llm.batches import Batches, map_batches, map_text_chunks, runs_within
+from pitchpace.llm.batches import (
+    Batches,
+    map_batches,
+    map_text_chunks,
+    prefer_small_batches,
+    runs_within,
+)
 from pitchpace.llm.piece_model import PieceModel
 from pitchpace.llm.texts import doc_id, whole_text
 
@@ -22,7 +28,10 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     ``round_trip`` says whether decoding the ids gives the text back. It does not where the model's
     normalization changes the text, which includes any U+2581, the format's own sign for a space.
+
+    A session that sets no size for Arrow batches gets a small one; see ``prefer_small_batches``.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def step(chunk: pa.RecordBatch) -> pa.RecordBatch:
