@@ -33,7 +33,7 @@ def n_symbols(text: Column, words: Column) -> Column:
 
 
 def n_letterless_words(text: Column, words: Column) -> Column:
-    return F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}")))
+    return F.regexp_count(F.concat(F.lit(" "), text), F.lit(r"\s[^\s\p{L}]++(?!\S)"))
 
 
 def n_capitals(text: Column, words: Column) -> Column:
@@ -51,35 +51,62 @@ def n_dup_lines(text: Column, words: Column) -> Column:
 
 
 def n_repeat_words(text: Column, words: Column) -> Column:
-    """Words in a window of three that occurs twice or more, the first occurrence included."""
+    """Words in a window of three that occurs twice or more, the first occurrence included.
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *[words[start + shift] for shift in range(REPEAT_WINDOW)])
-
-    def count(windows: Column) -> Column:
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, _words_covered(_repeated_starts(windows))).otherwise(0)
-
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    Windows are first compared by hash. Only those that share one are spelled out and compared as
+    text, so the count is exact.
+    """
+    starts = _repeated_starts(words, _starts_sharing_a_hash(words))
+    return F.when(F.size(words) > REPEAT_WINDOW, _words_covered(starts)).otherwise(0)
 
 
 def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
-def _repeated_starts(windows: Column) -> Column:
-    """The positions of windows that have a twin. Sorting makes twins neighbours."""
-    placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+def _starts_sharing_a_hash(words: Column) -> Column:
+    """Each window is one long, its hash above its position, which sorts far faster than text."""
+
+    def packed(last_word: Column, start: Column) -> Column:
+        hashed = F.xxhash64(*_window(words, start)[:-1], last_word)
+        return F.shiftleft(hashed, 32).bitwiseOR(start)
+
+    return _starts_of_twins(
+        F.transform(F.slice(words, REPEAT_WINDOW, F.size(words)), packed),
+        alike=lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0,
+        start_of=lambda window: window.bitwiseAND(0xFFFFFFFF).cast("int"),
+    )
+
+
+def _repeated_starts(words: Column, starts: Column) -> Column:
+    """Those of ``starts`` whose window has the same words as that of another."""
+
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *_window(words, start)).alias("text"), start.alias("at"))
+
+    return _starts_of_twins(
+        F.transform(starts, spelled),
+        alike=lambda a, b: a["text"] == b["text"],
+        start_of=lambda window: window["at"],
+    )
+
+
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start], *(words[start + shift] for shift in range(1, REPEAT_WINDOW))]
+
+
+def _starts_of_twins(
+    windows: Column, alike: Callable[[Column, Column], Column], start_of: Callable[[Column], Column]
+) -> Column:
+    """Where the windows start that are ``alike`` with another. Sorting makes them neighbours."""
 
-    def with_twins(ordered: Column) -> Column:
-        def has_twin(window: Column, rank: Column) -> Column:
-            before, after = F.get(ordered, rank - 1), F.get(ordered, rank + 1)
-            return (before["text"] == window["text"]) | (after["text"] == window["text"])
+    def both_starts(a: Column, b: Column) -> Column:
+        return F.when(alike(a, b), F.array(start_of(a), start_of(b))).otherwise(F.array())
 
-        return F.filter(ordered, has_twin)["at"]
+    def of_neighbours(ordered: Column) -> Column:
+        return F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both_starts)
 
-    return let(F.sort_array(placed), with_twins)
+    return F.array_distinct(F.flatten(let(F.sort_array(windows), of_neighbours)))
 
 
 def _words_covered(starts: Column) -> Column:

@@ -7,8 +7,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word is a run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+# A word is a run of anything but ASCII white space, which is all that Spark's \S leaves out.
+WORD = r"\S+"
 
 # Language models lower-case A to Z, so no word can equal these marks of a text's start and end.
 START, END = "<S>", "</S>"

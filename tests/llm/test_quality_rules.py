@@ -41,6 +41,26 @@ def test_measures_on_texts_full_of_overlaps(spark):
     assert bag(judged.drop("rejected_by", "kept")) == expected_measures(enumerate(texts))
 
 
+def test_windows_that_share_only_a_hash_are_not_repeats(spark):
+    words = [f"w{number}" for number in range(200_000)]
+    window = [F.concat(F.lit("w"), F.col("id") + shift) for shift in range(3)]
+    hashes = spark.range(len(words) - 2).select(F.shiftleft(F.xxhash64(*window), 32))
+    assert hashes.distinct().count() < len(words) - 2
+    docs = numbered(spark, [" ".join(words + words[:4])])
+    assert Cascade(()).judge(docs, [measures.n_repeat_words]).first().n_repeat_words == 8
+
+
+def test_only_ascii_white_space_parts_words_with_and_without_letters(spark):
+    chance, parts = random.Random(1), "aé語𝒜1-🙂 \t\n\v\f\r\x1c\x85\xa0\u2028\u3000"
+    texts = ["".join(chance.choices(parts, k=n % 15)) for n in range(300)]
+    report = [measures.n_words, measures.n_letterless_words]
+    judged = Cascade(()).judge(numbered(spark, texts), report)
+    assert bag(judged.drop("rejected_by", "kept")) == bag(
+        (doc_id, len(words), sum(not any(map(str.isalpha, word)) for word in words))
+        for doc_id, words in enumerate(map(brute_force.words, texts))
+    )
+
+
 def test_odd_rows(odd_docs):
     cascade = plan_cascade(odd_docs)
     judged, kept = cascade.judge(odd_docs, REPORT), cascade.keep(odd_docs)
