@@ -70,6 +70,31 @@ def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def map_groups(
+    rows: DataFrame, key: str, step: Callable[[pa.Table], Batches], schema: str
+) -> DataFrame:
+    """Apply ``step`` to the rows of each ``key``, which must be few. It may yield any number."""
+
+    def task(batches: Batches) -> Batches:
+        for runs in runs_by_key(batches, key):
+            yield from step(pa.Table.from_batches(runs))
+
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), task, schema)
+
+
+def runs_by_key(batches: Batches, key: str) -> Iterator[Batches]:
+    """The rows of each key in turn, from batches that are sorted by it."""
+
+    def runs() -> Iterator[tuple[object, pa.RecordBatch]]:
+        for batch in batches:
+            keys = pc.run_end_encode(batch[key])
+            ends = pairwise([0, *keys.run_ends.to_pylist()])
+            for value, (start, stop) in zip(keys.values.to_pylist(), ends, strict=True):
+                yield value, batch[start:stop]
+
+    return (map(itemgetter(1), same) for _, same in groupby(runs(), key=itemgetter(0)))
+
+
 def probe_shards(
     stored: DataFrame, probes: DataFrame, load: Callable[[pa.Table], Step], schema: str
 ) -> DataFrame:
