@@ -1,4 +1,4 @@
-"""Ready-made corpus queries. Each takes a session and a folder with ``documents.parquet``.
+"""Ready-made corpus queries. Each takes a session and a folder of Parquet tables.
 
 Tokenizer files are looked for in the folder that the environment variable TOKENIZER_DIR names,
 unless one is given.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitchpace.llm import text_measures
 from pitchpace.llm.exact_dedup import find_exact_copies
+from pitchpace.llm.jaccard_join import JaccardJoin, JaccardSettings
 from pitchpace.llm.kneser_ney import train_ngram_model
 from pitchpace.llm.lm_scoring import score_documents
 from pitchpace.llm.mixing import MixSettings, plan_mix, repeating_weights
@@ -23,11 +24,15 @@ from pitchpace.llm.secret_scan import CORE_RULES, scan_secrets
 from pitchpace.llm.sentence_pieces import encode_documents
 from pitchpace.llm.simhash import find_near_copies
 from pitchpace.llm.token_files import DocumentTokenizer, read_token_files, write_token_files
+from pitchpace.llm.whitening import fit_whitening, is_finite, usual_length
 from pitchpace.scratch import new_shared_folder
 from pitchpace.session import prepared
 
 STANDARD_MIX = MixSettings(repeating_weights([3, 1, 2]), budget_share=1.5, max_copies=2)
 
+# Embeddings in fixed point: steps of 1/1024, counted from a zero point that keeps them positive.
+FIXED_POINT_SCALE, FIXED_POINT_ZERO = 1024, 100_000
+
 
 def input_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return prepared(spark).read.parquet(f"{folder}/{name}.parquet")
@@ -114,6 +119,55 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan_mix(input_table(spark, sf_dir), STANDARD_MIX).allocation()
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first eight whitened components of every finite vector of ``embeddings``, in fixed point.
+
+    ``deviation`` is the exact squared distance from the mean, times n squared, or null if that is
+    beyond a long. ``identity_error`` says how far the result's covariance is from the identity.
+    """
+
+    def fixed_point(entry: Column) -> Column:
+        return F.try_add(F.floor(entry.cast("double") * FIXED_POINT_SCALE), F.lit(FIXED_POINT_ZERO))
+
+    finite = input_table(spark, sf_dir, "embeddings").where(is_finite(F.col("embedding")))
+    dimension = usual_length(finite, "embedding")
+    vectors = finite.where(F.size("embedding") == dimension).select(
+        "vec_id", F.transform("embedding", fixed_point).alias("x")
+    )
+    model = fit_whitening(vectors, "x", n_components=8, dimension=dimension)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        model.apply(vectors, "x")
+        .select("vec_id", _scaled_deviation(vectors, model.n).alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(model.identity_error(vectors, "x")).alias("identity_error"),
+        )
+    )
+
+
+def jaccard_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group, where documents link if they share 85% of their 4-word shingles."""
+    settings = JaccardSettings(shingle_words=4, threshold=0.85)
+    return JaccardJoin(input_table(spark, sf_dir), settings).groups()
+
+
+def _scaled_deviation(vectors: DataFrame, n: int) -> Column:
+    """The sum of (n * x - S)^2 over the entries of ``x``, where S is their sum over all vectors."""
+    entries = vectors.select(F.posexplode("x").alias("place", "entry"))
+    totals = sorted(entries.groupBy("place").agg(F.try_sum("entry")).collect())
+    sums = F.lit([total for _, total in totals]).cast("array<long>")
+    offsets = F.zip_with("x", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(n)), s))
+    zero = F.lit(0).cast("long")
+    return F.aggregate(offsets, zero, lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+
+
 def _tokenizer_file(name: str, folder: str | None) -> str:
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
