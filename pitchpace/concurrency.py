@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,5 +16,6 @@ Result = TypeVar("Result")
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run the jobs at once for their results, in order. All end before an error is raised."""
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        targets = [inheritable_thread_target(spark)(job) for job in jobs]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

@@ -1,19 +1,38 @@
-"""The few file operations that Spark's readers and writers do not offer."""
+"""The few file operations that Spark's readers and writers do not offer.
+
+The library deletes only what it made itself in the same run, that is, in the same Python process.
+Such files and folders are known by the run's id in their names.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+RUN_ID = uuid.uuid4().hex[:12]
+
+_CONCAT_CAPABILITY = "fs.capability.paths.concat"
+
+
+def new_token() -> str:
+    """A unique part for a name, which marks it as made in this run."""
+    return RUN_ID + uuid.uuid4().hex[:12]
+
+
+def file_names(prefix: str) -> dict[str, str]:
+    """Options that have a Spark writer begin its file names with ``prefix`` instead of "part"."""
+    return {"mapreduce.output.basename": prefix}
+
 
 class SharedPath:
     """A path on any file system that the session can reach: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -22,6 +41,18 @@ class SharedPath:
         """The absolute path with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def plain_path(self) -> str:
+        """The absolute path without scheme and host."""
+        return self._fs.makeQualified(self._path).toUri().getPath()
+
+    def is_mounted(self) -> bool:
+        """Whether tasks reach it through the operating system, as a local or network disk."""
+        return self.uri().startswith("file:")
+
+    def is_own(self) -> bool:
+        """Whether this run made it."""
+        return RUN_ID in self._path.getName()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -34,6 +65,16 @@ class SharedPath:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def stream_child_names(self) -> Iterator[str]:
+        """``child_names`` through the file system's cursor, which holds one page at a time."""
+        cursor = self._fs.listStatusIterator(self._path)
+        while cursor.hasNext():
+            yield cursor.next().getPath().getName()
+
+    def size(self) -> int:
+        """The bytes of a file, or of all files below a folder; 0 if it does not exist."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def modified_at(self) -> datetime:
         millis = self._fs.getFileStatus(self._path).getModificationTime()
         return datetime.fromtimestamp(millis / 1000, UTC)
@@ -46,6 +87,24 @@ class SharedPath:
         if not self._fs.rename(source, target):
             raise OSError(f"could not rename {name} in {self.uri()}")
 
+    def can_concatenate(self) -> bool:
+        """Whether the file system can join files without copying them, as HDFS can."""
+        return not self.is_mounted() and self._fs.hasPathCapability(self._path, _CONCAT_CAPABILITY)
+
+    def concatenate_children(self, first: str, others: Sequence[str]) -> None:
+        """Have the file system move the contents of ``others`` to the end of ``first``."""
+        sources = self._gateway.new_array(self._new_path, len(others))
+        for place, name in enumerate(others):
+            sources[place] = self._new_path(self._path, name)
+        self._fs.concat(self._new_path(self._path, first), sources)
+
+    def remove_own(self) -> None:
+        """Delete a file or folder that this run made. Anything else is refused."""
+        if not self.is_own():
+            raise PermissionError(f"{self.uri()} was not made in this run")
+        if not self._fs.delete(self._path, True) and self.exists():
+            raise OSError(f"could not remove {self.uri()}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -70,8 +129,8 @@ def work_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
 
     After a failure it stays, for inspection or recovery. Nothing else under ``parent`` is touched.
     """
-    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    path = f"{parent}/{prefix}-{new_token()}"
     folder = SharedPath(spark, path)
     folder.make_folder()
     yield path
-    folder._fs.delete(folder._path, True)
+    folder.remove_own()

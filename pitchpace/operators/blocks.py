@@ -28,6 +28,11 @@ def offset_in_block(frame_id: Column) -> Column:
     return frame_id.bitwiseAND(BLOCK_FRAMES - 1)
 
 
+def is_in_own_block() -> Column:
+    """False for a row that was only lent to its block, as a neighbour of the frames at its edge."""
+    return F.col(BLOCK) == block_of(F.col("frame_id"))
+
+
 def with_block(frames: DataFrame) -> DataFrame:
     """Add the block column. An existing one is kept, and with it any partitioning by block."""
     if BLOCK in frames.columns:

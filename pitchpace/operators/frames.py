@@ -21,6 +21,11 @@ COORDINATES = ("x", "y", "z")
 MAX_BLOCK_ROWS = 16 * BLOCK_FRAMES
 MAX_CROWDED_BLOCKS = 100_000
 
+# A dozen loads of a whole match, which one task could still sort if they all fell into one block.
+MAX_UNGUARDED_GAME_ROWS = 1 << 24
+
+GAME_BOUND = "most_rows_per_game"
+
 
 def ball_in_play() -> Column:
     return F.col("ball_state") == ALIVE
@@ -59,17 +64,27 @@ def current_rows(frames: DataFrame) -> DataFrame:
     return drop_superseded(with_block(thin_out_repeats(frames))).select(*frames.columns)
 
 
+def with_game_bound(frames: DataFrame, most_rows: int) -> DataFrame:
+    """Note that no game has more rows, repeats included. That affects plans, and never results."""
+    return frames.withMetadata("ingested_at", {GAME_BOUND: most_rows})
+
+
 def thin_out_repeats(frames: DataFrame) -> DataFrame:
     """Make sure that no block is too crowded with repeated loads to be sorted in one task.
 
-    A count over the key columns finds such blocks when the query runs. Normally there are none, and
-    adaptive execution then drops the rest of this step. The rows of crowded blocks go through an
-    aggregation, which merges repeats before they are shuffled. Rows of one load are copies of each
-    other, so it can choose each column on its own, and Spark can drop those that nobody reads.
+    Stored frames come ``with_game_bound``, from the counts that their writer kept. If no game is
+    large, there is nothing to do, and the frames are scanned once.
+
+    Otherwise a count over the key columns finds such blocks when the query runs. Their rows go
+    through an aggregation, which merges repeats before they are shuffled. Rows of one load are
+    copies of each other, so it can choose each column on its own, and Spark can drop unread ones.
 
     The list of blocks is broadcast, and therefore bounded. A block beyond the bound is less crowded
     than all those on it, and its repeats are dropped in the sort like anybody else's.
     """
+    bound = frames.schema["ingested_at"].metadata.get(GAME_BOUND)
+    if bound is not None and bound <= MAX_UNGUARDED_GAME_ROWS:
+        return frames
     blocked = with_block(frames)
     crowded = blocked.groupBy(*BLOCK_KEY).count().where(F.col("count") > MAX_BLOCK_ROWS)
     crowded = F.broadcast(crowded.orderBy(F.desc("count"), *BLOCK_KEY).limit(MAX_CROWDED_BLOCKS))

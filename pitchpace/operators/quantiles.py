@@ -35,12 +35,39 @@ def speeds_at_ranks(
     Ranks count from 1 in ascending order and are expressions of ``frame_count``. Null speeds are
     ignored, and keys must not be null. ``speeds`` is read twice, so cache or store it.
     """
-    speed = F.col("speed_kmh")
-    speeds = speeds.where(speed.isNotNull())
-    buckets = materialize(_buckets_holding(speeds, keys, list(ranks.values())))
+    speeds, bucket = speeds.where(F.col("speed_kmh").isNotNull()), _bucket_of(F.col("speed_kmh"))
+    histogram = speeds.groupBy(*keys, bucket.alias("bucket")).count()
+    return speeds_in_buckets(speeds, bucket, buckets_holding(histogram, keys, ranks), keys, ranks)
+
+
+def buckets_holding(
+    histogram: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]
+) -> DataFrame:
+    """The first pass: of each group's ``count`` per ``bucket``, the buckets with a wanted rank.
 
+    Each comes with the group's ``frame_count`` and the number of ``slower`` speeds, materialized.
+    """
+    group = Window.partitionBy(*keys)
+    slower, count, wanted = F.col("slower"), F.col("count"), F.array(*ranks.values())
+    totals = {
+        "frame_count": F.sum("count").over(group),
+        "slower": F.sum("count").over(group.orderBy("bucket")) - count,
+    }
+    holds_a_rank = F.exists(wanted, lambda rank: (rank > slower) & (rank <= slower + count))
+    return materialize(histogram.withColumns(totals).where(holds_a_rank).drop("count"))
+
+
+def speeds_in_buckets(
+    speeds: DataFrame,
+    bucket: Column,
+    buckets: DataFrame,
+    keys: Sequence[str],
+    ranks: Mapping[str, Column],
+) -> DataFrame:
+    """The second pass. ``speeds`` need to include only those whose ``bucket`` is in ``buckets``."""
+    speed = F.col("speed_kmh")
     # Not an equality: that would become a join key, and have the frames shuffled on it.
-    in_bucket = _bucket_of(speed).between(F.col("bucket"), F.col("bucket"))
+    in_bucket = bucket.between(F.col("bucket"), F.col("bucket"))
     slowest_first = Window.partitionBy(*keys, "bucket").orderBy("speed_kmh")
     reached = [
         F.min(F.when(F.col("last_rank") >= rank, speed)).alias(name) for name, rank in ranks.items()
@@ -74,21 +101,3 @@ def _bucket_of(speed: Column) -> Column:
     """Buckets are 1 km/h wide, but halve towards zero, so none has over 2^23 distinct floats."""
     below_one = F.floor(F.log2(F.greatest(speed, F.lit(_SMALLEST_NORMAL_FLOAT / 2))))
     return F.when(speed >= 1, F.floor(speed)).otherwise(below_one)
-
-
-def _buckets_holding(speeds: DataFrame, keys: Sequence[str], ranks: list[Column]) -> DataFrame:
-    """The buckets that hold a wanted rank, each with the number of ``slower`` speeds."""
-    group = Window.partitionBy(*keys)
-    slower, count = F.col("slower"), F.col("count")
-    return (
-        speeds.groupBy(*keys, _bucket_of(F.col("speed_kmh")).alias("bucket"))
-        .count()
-        .withColumns(
-            {
-                "frame_count": F.sum("count").over(group),
-                "slower": F.sum("count").over(group.orderBy("bucket")) - count,
-            }
-        )
-        .where(F.exists(F.array(*ranks), lambda rank: (rank > slower) & (rank <= slower + count)))
-        .drop("count")
-    )

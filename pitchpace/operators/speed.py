@@ -14,6 +14,7 @@ from pitchpace.operators.blocks import (
     BLOCK_FRAMES,
     BLOCK_KEY,
     block_of,
+    is_in_own_block,
     offset_in_block,
     with_block,
 )
@@ -70,18 +71,20 @@ def with_speed(
         rows = drop_superseded(_lend_last_frames(thin_out_repeats(rows)))
     else:
         rows = _lend_last_frames(rows)
+    return speeds_within_blocks(rows.where("kept").drop("kept"), config).where(is_in_own_block())
 
+
+def speeds_within_blocks(blocked: DataFrame, config: MetricConfig = ANALYSIS) -> DataFrame:
+    """Set ``speed_kmh`` and ``follows_previous`` from the row before in the same block."""
     in_order = Window.partitionBy(*BLOCK_KEY).orderBy("frame_id")
     steps = {f"d{axis}": F.col(axis).cast("double") - F.lag(axis).over(in_order) for axis in "xy"}
     follows = (F.lag("frame_id").over(in_order) + 1).eqNullSafe(F.col("frame_id"))
     metres = F.sqrt(F.col("dx") * F.col("dx") + F.col("dy") * F.col("dy"))
     speed = capped(metres * config.frame_rate_hz * KMH_PER_METRE_PER_SECOND, config.speed_cap_kmh)
     return (
-        rows.where("kept")
-        .withColumns({**steps, "follows_previous": follows})
-        .where(F.col(BLOCK) == block_of(F.col("frame_id")))
+        blocked.withColumns({**steps, "follows_previous": follows})
         .withColumn("speed_kmh", F.when(F.col("follows_previous"), speed.cast("float")))
-        .drop("kept", *steps)
+        .drop(*steps)
     )
 
 

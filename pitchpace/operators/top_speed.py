@@ -10,13 +10,10 @@ from pitchpace.functions.numbers import round_half_away
 from pitchpace.operators.frames import is_player
 from pitchpace.operators.joins import join_onto_frames
 from pitchpace.operators.quantiles import nearest_rank, speeds_at_ranks
+from pitchpace.operators.speed_sketches import approximate_speeds
 from pitchpace.schemas import require_columns
 from pitchpace.scratch import materialize
 
-# The sketch misses the wanted rank by about one in this many speeds. That leaves room for the
-# error that merging sketches adds, within the promised one in 10,000.
-SKETCH_ACCURACY = 25_000
-
 
 def top_speeds(speeds: DataFrame, config: MetricConfig = ANALYSIS) -> DataFrame:
     """One row per player with a speed, or per player and game if ``config.vmax_per_game``.
@@ -25,16 +22,35 @@ def top_speeds(speeds: DataFrame, config: MetricConfig = ANALYSIS) -> DataFrame:
     tracked players stay, marked as low confidence. The exact methods read ``speeds`` twice, so
     cache or store it. The result is materialized, because every later step uses it.
     """
-    require_columns(speeds, *config.vmax_keys, "speed_kmh")
-    estimate = _ESTIMATORS[config.vmax_method]
+    keys = config.vmax_keys
+    require_columns(speeds, *keys, "speed_kmh")
     measured = speeds.where(is_player() & F.col("speed_kmh").isNotNull())
+    if config.vmax_method == "approximate":
+        return top_speeds_from(approximate_speeds(measured, keys, config.vmax_share), config)
+    return top_speeds_from(speeds_at_ranks(measured, keys, deciding_ranks(config)), config)
+
+
+def deciding_ranks(config: MetricConfig) -> dict[str, Column]:
+    """The ranks, among ``frame_count`` ascending speeds, that a top speed is made from."""
+    if config.vmax_method == "interpolated":
+        position = _position(config)
+        return {"speed_kmh": F.floor(position) + 1, "next_kmh": F.ceil(position) + 1}
+    return {"speed_kmh": nearest_rank(config.vmax_share, F.col("frame_count"))}
+
+
+def top_speeds_from(deciding: DataFrame, config: MetricConfig) -> DataFrame:
+    """The table of ``top_speeds``, given each player's speeds at the ``deciding_ranks``."""
+    vmax = F.col("speed_kmh")
+    if config.vmax_method == "interpolated":
+        position, below = _position(config), vmax.cast("double")
+        vmax = (below + (F.col("next_kmh") - below) * (position - F.floor(position))).cast("float")
     return materialize(
-        estimate(measured, config).select(
+        deciding.select(
             *config.vmax_keys,
-            "vmax_kmh",
+            vmax.alias("vmax_kmh"),
             "frame_count",
             (F.col("frame_count") < config.min_vmax_frames).alias("low_confidence"),
-            personal_threshold(F.col("vmax_kmh"), config).alias("speed_threshold_kmh"),
+            personal_threshold(vmax, config).alias("speed_threshold_kmh"),
         )
     )
 
@@ -79,25 +95,5 @@ def reaches_flat_threshold(config: MetricConfig = ANALYSIS) -> Column:
     return speed.isNotNull() & (speed >= config.absolute_threshold_kmh) & is_player()
 
 
-def _interpolated(speeds: DataFrame, config: MetricConfig) -> DataFrame:
-    position = (F.col("frame_count") - 1) * float(config.vmax_share)
-    ranks = {"below": F.floor(position) + 1, "above": F.ceil(position) + 1}
-    below, above = F.col("below").cast("double"), F.col("above").cast("double")
-    blended = below + (above - below) * (position - F.floor(position))
-    neighbours = speeds_at_ranks(speeds, config.vmax_keys, ranks)
-    return neighbours.withColumn("vmax_kmh", blended.cast("float"))
-
-
-def _observed(speeds: DataFrame, config: MetricConfig) -> DataFrame:
-    rank = nearest_rank(config.vmax_share, F.col("frame_count"))
-    return speeds_at_ranks(speeds, config.vmax_keys, {"vmax_kmh": rank})
-
-
-def _approximate(speeds: DataFrame, config: MetricConfig) -> DataFrame:
-    estimate = F.percentile_approx("speed_kmh", float(config.vmax_share), SKETCH_ACCURACY)
-    return speeds.groupBy(*config.vmax_keys).agg(
-        estimate.alias("vmax_kmh"), F.count("*").alias("frame_count")
-    )
-
-
-_ESTIMATORS = {"interpolated": _interpolated, "observed": _observed, "approximate": _approximate}
+def _position(config: MetricConfig) -> Column:
+    return (F.col("frame_count") - 1) * float(config.vmax_share)

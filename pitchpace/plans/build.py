@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,9 @@ from pitchpace.plans.gold import StoredGold, export_gold, gold_from_silver, publ
 from pitchpace.plans.refresh import refresh_games
 from pitchpace.plans.silver import build_silver
 from pitchpace.plans.staging import find_game_files, load_staged
+from pitchpace.scratch import scratch_scope
 from pitchpace.sources.exports import Layout
-from pitchpace.sources.landing import read_landing_folder
+from pitchpace.sources.landing import Delivery, read_landing_folder
 from pitchpace.sources.provider import STANDARD_FEED, Provider
 from pitchpace.sources.table import WriteMode
 from pitchpace.sources.warehouse import Warehouse
@@ -35,6 +38,7 @@ def build_warehouse(
     provider: Provider = STANDARD_FEED,
     only_alive: bool = True,
     export_layout: Layout = "single",
+    min_buckets: int = 1,
 ) -> Warehouse:
     """Build bronze, silver, gold and the CSV exports from a landing folder alone.
 
@@ -44,10 +48,9 @@ def build_warehouse(
 
     Without ``only_alive``, bronze also keeps dead-ball frames. The later layers never use them.
     """
-    warehouse = Warehouse(spark, output_folder)
-    delivery = read_landing_folder(spark, landing_folder)
+    warehouse = Warehouse(spark, output_folder, min_buckets=min_buckets)
 
-    def bronze_layer() -> None:
+    def bronze_layer(delivery: Delivery) -> None:
         ingest(delivery, warehouse, directions, "overwrite", provider, only_alive)
 
     def silver_layer() -> None:
@@ -58,27 +61,17 @@ def build_warehouse(
         rosters, matches = warehouse.bronze_players.read(), warehouse.matches.read()
         publish_gold(gold_from_silver(warehouse, rosters, matches), warehouse)
 
-    layers = {
-        "bronze": bronze_layer,
-        "silver": silver_layer,
-        "gold": gold_layer,
-        "exports": lambda: _export(warehouse, export_layout),
-    }
-    digests = [_digest(rows) for rows in (delivery.files, directions) if rows is not None]
-    build_id = hashlib.sha256(repr((digests, config, provider, only_alive)).encode()).hexdigest()
-    progress = SharedPath(spark, f"{warehouse.root}/{PROGRESS_FILE}")
-    noted = progress.read_text().split() if progress.exists() else []
-    complete = noted[1:] if noted[:1] == [build_id] else []
-
-    for name, build_layer in layers.items():
-        if name in complete:
-            logger.info("the %s layer is already stored", name)
-            continue
-        progress.write_text(" ".join([build_id, *complete]))
-        logger.info("building the %s layer", name)
-        build_layer()
-        complete.append(name)
-    progress.write_text("")
+    with scratch_scope(spark):
+        delivery = read_landing_folder(spark, landing_folder)
+        layers = {
+            "bronze": partial(bronze_layer, delivery),
+            "silver": silver_layer,
+            "gold": gold_layer,
+            "exports": partial(_export, warehouse, export_layout),
+        }
+        digests = [_digest(rows) for rows in (delivery.files, directions) if rows is not None]
+        inputs = repr((digests, config, provider, only_alive)).encode()
+        _resume(warehouse, hashlib.sha256(inputs).hexdigest(), layers)
     return warehouse
 
 
@@ -96,10 +89,11 @@ def update_warehouse(
     The parameters of the build stay in force. After a stop, run it again on the same folder.
     """
     warehouse = Warehouse(spark, output_folder)
-    if not warehouse.gold_runs.exists():
+    if not (warehouse.appearances.exists() and warehouse.gold_runs.exists()):
         raise FileNotFoundError(f"no warehouse has been built at {output_folder}")
-    delivery = read_landing_folder(spark, landing_folder)
-    ingest(delivery, warehouse, directions, "append", provider, only_alive)
+    with scratch_scope(spark):
+        delivery = read_landing_folder(spark, landing_folder)
+        ingest(delivery, warehouse, directions, "append", provider, only_alive)
     changed = warehouse.ingest_status.read().where(F.col("status") == LOADED)
     rosters, matches = warehouse.bronze_players.read(), warehouse.matches.read()
     refresh_games(warehouse, changed, rosters, matches)
@@ -121,13 +115,29 @@ def build_from_game_files(
     """
     warehouse = Warehouse(spark, output_folder)
     load_staged(find_game_files(warehouse, staged_folder), warehouse, mode)
-    build_silver(warehouse.bronze_tracking.read(), warehouse, config)
+    build_silver(warehouse.bronze_frames(), warehouse, config)
     rosters, matches = warehouse.bronze_players.read_or_empty(), warehouse.matches.read_or_empty()
     publish_gold(gold_from_silver(warehouse, rosters, matches), warehouse)
     _export(warehouse, export_layout)
     return warehouse
 
 
+def _resume(warehouse: Warehouse, build_id: str, layers: Mapping[str, Callable[[], None]]) -> None:
+    """Build the layers that the progress file does not note as complete for this build."""
+    progress = SharedPath(warehouse.spark, f"{warehouse.root}/{PROGRESS_FILE}")
+    noted = progress.read_text().split() if progress.exists() else []
+    complete = noted[1:] if noted[:1] == [build_id] else []
+    for name, build_layer in layers.items():
+        if name in complete:
+            logger.info("the %s layer is already stored", name)
+            continue
+        progress.write_text(" ".join([build_id, *complete]))
+        logger.info("building the %s layer", name)
+        build_layer()
+        complete.append(name)
+    progress.write_text("")
+
+
 def _export(warehouse: Warehouse, layout: Layout) -> None:
     export_gold(StoredGold(warehouse), warehouse.exports_folder, layout)
 

@@ -74,7 +74,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def provider_tracking_import(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a provider's shirt numbers and pitch fractions into bronze, as players and metres."""
+    """Load a provider's shirt numbers and pitch fractions into bronze, as players and metres.
+
+    Matches that cannot be loaded, bad lines and shirts without a player are reported beside it.
+    """
     inputs = Inputs(spark, data_dir)
     warehouse = inputs.new_warehouse()
     matches, lineups = inputs.table("provider_matches"), inputs.table("provider_lineups")

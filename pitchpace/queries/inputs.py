@@ -16,6 +16,7 @@ from pitchpace.reports.dashboard import Dashboard
 from pitchpace.scratch import new_shared_folder
 from pitchpace.session import prepared
 from pitchpace.sources.archive import unpack_delivery
+from pitchpace.sources.footers import bounded_by_footers
 from pitchpace.sources.landing import Delivery
 from pitchpace.sources.warehouse import Warehouse
 from pitchpace.streaming.job import parquet_stream
@@ -58,7 +59,8 @@ class Inputs:
 
     @property
     def frames(self) -> DataFrame:
-        return self.table("tracking_frames")
+        name = "tracking_frames"
+        return bounded_by_footers(self.table(name), f"{self.folder}/{name}.parquet")
 
     @property
     def rosters(self) -> DataFrame:

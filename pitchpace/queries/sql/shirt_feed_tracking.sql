@@ -1,15 +1,25 @@
 -- The live bronze rows of the provider that tracks shirts, without their load time.
-WITH frames AS (
-    SELECT match_id, TRY_CAST(line_text AS JSON) AS line,
+WITH lines AS (
+    SELECT match_id, line_no, TRY_CAST(line_text AS JSON) AS line,
            CASE WHEN json_type(line, '$.frame') LIKE '%INT'
                 THEN TRY_CAST(line ->> '$.frame' AS BIGINT) END AS frame_id,
            CASE WHEN json_type(line, '$.period') LIKE '%INT'
                 THEN TRY_CAST(line ->> '$.period' AS INTEGER) END AS period_id
     FROM provider_lines
-    WHERE frame_id IS NOT NULL AND period_id IS NOT NULL
+    WHERE trim(line_text, ' ') <> ''
+), loaded AS (
+    SELECT DISTINCT *
+    FROM provider_matches
+    WHERE isfinite(pitch_length) AND pitch_length > 0 AND isfinite(pitch_width) AND pitch_width > 0
+      AND match_id NOT IN (SELECT match_id FROM lines WHERE frame_id IS NULL OR period_id IS NULL)
+), frames AS (
+    SELECT *
+    FROM lines
+    JOIN loaded USING (match_id)
     QUALIFY row_number() OVER (PARTITION BY match_id, frame_id ORDER BY line_no DESC) = 1
 ), shirts AS (
-    SELECT *, TRY_CAST((entry -> '$.shirt')::VARCHAR AS INTEGER) AS shirt
+    SELECT *, CASE WHEN json_type(entry, '$.shirt') LIKE '%INT'
+                   THEN TRY_CAST(entry ->> '$.shirt' AS INTEGER) END AS shirt
     FROM (
         SELECT match_id, frame_id, side, unnest(entries) AS entry,
                generate_subscripts(entries, 1) AS place
@@ -20,11 +30,10 @@ WITH frames AS (
         )
     )
 ), placed AS (
-    SELECT match_id, frame_id, side, entry,
-           coalesce(player_id::VARCHAR, concat_ws('-', match_id, side, shirt)) AS wearer
+    SELECT match_id, frame_id, side, entry, player_id::VARCHAR AS wearer
     FROM shirts
-    LEFT JOIN (SELECT DISTINCT * FROM provider_lineups) USING (match_id, side, shirt)
-    WHERE shirt IS NOT NULL
+    JOIN (SELECT DISTINCT * FROM provider_lineups) USING (match_id, side, shirt)
+    WHERE player_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY match_id, frame_id, wearer ORDER BY side, place DESC) = 1
     UNION ALL
     SELECT match_id, frame_id, 'ball', line -> '$.ball', 'ball'
@@ -32,21 +41,18 @@ WITH frames AS (
     WHERE json_type(line, '$.ball') <> 'NULL'
 ), measured AS (
     SELECT *, if(list_contains(home_left_periods, period_id), -1, 1) AS facing,
-           if(pitch_length > 0, pitch_length, 105) AS length,
-           if(pitch_width > 0, pitch_width, 68) AS width,
-           TRY_CAST((entry -> '$.u')::VARCHAR AS FLOAT)::DOUBLE AS u,
-           TRY_CAST((entry -> '$.v')::VARCHAR AS FLOAT)::DOUBLE AS v,
+           TRY_CAST((entry -> '$.u')::VARCHAR AS DOUBLE) AS u,
+           TRY_CAST((entry -> '$.v')::VARCHAR AS DOUBLE) AS v,
            MAP {'home': home_team_id::VARCHAR, 'away': away_team_id::VARCHAR} AS teams
     FROM placed
     JOIN frames USING (match_id, frame_id)
-    LEFT JOIN (SELECT DISTINCT * FROM provider_matches) USING (match_id)
 )
 SELECT match_id::VARCHAR AS game_id, frame_id, wearer AS player_id, period_id,
        round(TRY_CAST((line -> '$.clock')::VARCHAR AS DOUBLE) * 1000)::BIGINT AS timestamp_ms,
        'alive' AS ball_state, teams[line ->> '$.possession'] AS ball_owning_team_id,
        if(side = 'ball', 'ball', teams[side]) AS team_id,
-       (facing * (u * length - length / 2))::FLOAT AS x,
-       (facing * (width / 2 - v * width))::FLOAT AS y,
-       if(side = 'ball', TRY_CAST((entry -> '$.h')::VARCHAR AS FLOAT), 0)::FLOAT AS z
+       (facing * ((u - 0.5) * pitch_length))::FLOAT AS x,
+       (facing * ((0.5 - v) * pitch_width))::FLOAT AS y,
+       if(side = 'ball', TRY_CAST((entry -> '$.h')::VARCHAR AS DOUBLE), NULL)::FLOAT AS z
 FROM measured
 WHERE (line -> '$.in_play')::VARCHAR = 'true'

@@ -114,6 +114,7 @@ INGEST_STATUS = record(
     game_id=STRING, status=STRING, good_lines=LONG, bad_lines=LONG, n_rows=LONG, error_text=STRING
 )
 REJECTED_FILE = record(file_path=STRING, error_text=STRING)
+UNLISTED_SHIRT = record(game_id=STRING, side=STRING, shirt=INT, n_entries=LONG)
 REPORT_SETTING = record(
     filter_id=LONG,
     threshold_pct=DOUBLE,
@@ -142,6 +143,13 @@ SILVER = record(
 )
 APPEARANCE = record(player_id=STRING, game_id=STRING)
 SPEED_SUMMARY = record(APPEARANCE, frames_by_bin=T.MapType(INT, LONG))
+REPAIRED_FRAME = record(
+    pick(POSITION_ROW, "game_id", "frame_id", "player_id", "period_id"),
+    x=DOUBLE,
+    y=DOUBLE,
+    status=STRING,
+    speed_kmh=FLOAT,
+)
 
 # The gold layer.
 

@@ -1,20 +1,23 @@
 """Keeping intermediate results, in ways that survive the loss of an executor.
 
 ``cached`` keeps the lineage, so lost blocks are recomputed. The others cut it, and therefore
-write to the shared folder that the cluster names in ``spark.checkpoint.dir``.
+write to the shared folder that the cluster names in ``spark.checkpoint.dir``. Tables that are
+``saved`` there live until the ``scratch_scope`` around them ends; outside of one, they stay.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchpace.filesystem import work_folder
+from pitchpace.filesystem import SharedPath, new_token, work_folder
 from pitchpace.session import CHECKPOINT_SETTING, shared_folder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach."""
@@ -28,7 +31,39 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_shared_folder(spark: SparkSession, prefix: str) -> str:
     """An unused path in the shared folder, for output that has to outlive the call."""
-    return f"{shared_root(spark)}/{prefix}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{prefix}-{new_token()}"
+
+
+def scratch_folder(spark: SparkSession, prefix: str) -> str:
+    """An unused path in the shared folder that goes with the present ``scratch_scope``."""
+    return f"{_scope.get() or shared_root(spark)}/{prefix}-{new_token()}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are ``saved`` within the block, once it has succeeded."""
+    with work_folder(spark, shared_root(spark), "scope") as folder:
+        before = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(before)
+
+
+def run_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn, each to the stored result of the one before.
+
+    Only the last result stays. The others, and what the steps saved, go as soon as they are spent.
+    """
+    spark, spent = rows.sparkSession, None
+    for step in steps:
+        folder = scratch_folder(spark, "step")
+        with scratch_scope(spark):
+            rows = _through_parquet(step(rows), folder)
+        if spent:
+            SharedPath(spark, spent).remove_own()
+        spent = folder
+    return rows
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,7 +78,7 @@ def saved(rows: DataFrame) -> DataFrame:
     A checkpoint keeps the planner's estimate. For rows that a Python function produced, that can be
     far too low, and Spark would then broadcast them however many they are.
     """
-    return _through_parquet(rows, new_shared_folder(rows.sparkSession, "saved"))
+    return _through_parquet(rows, scratch_folder(rows.sparkSession, "saved"))
 
 
 @contextmanager

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pitchpace import schemas
 from pitchpace.filesystem import SharedPath
-from pitchpace.scratch import saved
 from pitchpace.sources import task_files
+from pitchpace.sources.listing import dealt_out, list_files
 
 TRACKING_FOLDER = "tracking_data"
 METADATA_FOLDER = "metadata"
@@ -27,8 +27,6 @@ FOLDERS = (TRACKING_FOLDER, METADATA_FOLDER, ROSTER_FOLDER)
 _LINE_RUN_BITS = 6
 
 _TRACKING_PATH = rf"^{TRACKING_FOLDER}/([^/]+)\.jsonl\.bz2\z"
-_LISTED = schemas.record(file_path=schemas.STRING, modified_at=schemas.TIMESTAMP, size=schemas.LONG)
-_WITH_TEXT = schemas.record(_LISTED, file_text=schemas.STRING)
 
 
 @dataclass(frozen=True)
@@ -53,13 +51,12 @@ def tracked_game_id(file_path: Column) -> Column:
 
 def list_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per landed file, empty ones included: ``file_path``, ``modified_at`` and ``size``."""
-    return saved(_listing(spark, folder))
+    return _listing(spark, folder).drop("file_text")
 
 
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """The listing, with the text of the JSON documents."""
-    read = partial(task_files.read_documents, SharedPath(spark, folder).uri())
-    return saved(_dealt_out(_listing(spark, folder)).mapInArrow(read, _WITH_TEXT))
+    return _listing(spark, folder, text_suffix=".json")
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> Delivery:
@@ -71,7 +68,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> Delivery:
     files = read_landing_files(spark, folder)
     tracking = files.where(tracked_game_id(F.col("file_path")).isNotNull()).select("file_path")
     read = partial(task_files.read_lines, SharedPath(spark, folder).uri())
-    lines = _dealt_out(tracking).mapInArrow(read, schemas.FEED_LINE)
+    lines = dealt_out(tracking, "file_path").mapInArrow(read, schemas.FEED_LINE)
     return Delivery(files, lines.repartition("file_path", F.shiftright("line_no", _LINE_RUN_BITS)))
 
 
@@ -103,17 +100,7 @@ def discover_games(files: DataFrame) -> DataFrame:
     )
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    root = SharedPath(spark, folder)
-    if not root.contains(TRACKING_FOLDER):
+def _listing(spark: SparkSession, folder: str, text_suffix: str | None = None) -> DataFrame:
+    if not SharedPath(spark, folder).contains(TRACKING_FOLDER):
         raise FileNotFoundError(f"{folder} is not a landing folder: it has no {TRACKING_FOLDER}/")
-    one_per_task = spark.range(len(FOLDERS), numPartitions=len(FOLDERS))
-    folders = one_per_task.select(F.lit(list(FOLDERS))[F.col("id")].alias("folder"))
-    return folders.mapInArrow(partial(task_files.list_files, root.uri()), _LISTED)
-
-
-def _dealt_out(files: DataFrame) -> DataFrame:
-    """A listing is small but stands for much work, so Spark must not size its tasks by bytes."""
-    spark = files.sparkSession
-    wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(max(wanted, spark.sparkContext.defaultParallelism), "file_path")
+    return list_files(spark, folder, FOLDERS, text_suffix)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pitchpace.config import BALL
+from pitchpace.functions.numbers import finite_or_null
 from pitchpace.functions.sql import let
 from pitchpace.operators.frames import orient_frames
 from pitchpace.operators.joins import join_dimension
@@ -21,7 +22,7 @@ from pitchpace.sources.provider import Coordinates, Provider, to_pitch_metres
 
 _SIDES = ("home", "away")
 _SHIRTS = ArrayType(record(shirt=INT, u=DOUBLE, v=DOUBLE))
-_ENTRIES = "coalesce(transform({0}, p -> struct('{0}', '{0}-' || p.shirt, p.u, p.v, 0)), array())"
+_ENTRIES = "nvl(transform({0}, p -> struct('{0}', '{0}:' || p.shirt, p.u, p.v, null)), array())"
 
 SHIRT_FEED = Provider(
     record(
@@ -52,40 +53,66 @@ def parse_shirt_lines(lines: DataFrame) -> DataFrame:
     return feed.parse_game_lines(named, SHIRT_FEED)
 
 
-def shirt_positions(frames: DataFrame, matches: DataFrame, lineups: DataFrame) -> DataFrame:
-    """Parsed frames as the long table, in true metres and with the home team attacking +x.
+def describe_matches(matches: DataFrame, lineups: DataFrame) -> DataFrame:
+    """One row per game of ``matches``, with ``wearers``: a map from side and shirt to player."""
+    entry = F.struct(F.concat_ws(":", "side", "shirt"), F.col("player_id").cast("string"))
+    listed = lineups.where(F.col("side").isin(*_SIDES) & F.col("player_id").isNotNull())
+    wearers = F.map_from_entries(F.collect_set(entry)).alias("wearers")
+    games = matches.select(_game_id(), "*").dropDuplicates(["game_id"])
+    return games.join(listed.groupBy(_game_id()).agg(wearers), "game_id", "left")
 
-    A shirt that no line-up explains keeps its positions, as player ``<game_id>-<side>-<shirt>``. Of
-    a player's two shirts in one frame, the last counts. Without a row in ``matches``, teams are
-    null, the pitch has the standard size and no period is turned.
+
+def match_faults() -> list[tuple[Column, str, str]]:
+    """Why a game with its line counts and the columns of ``describe_matches`` cannot be loaded."""
+    sizes = [finite_or_null(F.col(name)) > 0 for name in ("pitch_length", "pitch_width")]
+    has_pitch = F.coalesce(sizes[0] & sizes[1], F.lit(False))
+    return [
+        (F.col("match_id").isNull(), "missing_metadata", "no row in the match table"),
+        (~has_pitch, "bad_metadata", "the pitch's length or width is not a positive number"),
+        (F.col("bad_lines") > 0, "bad_tracking", "the tracking has lines that are not frames"),
+        (F.col("good_lines") == 0, "empty_tracking", "the tracking has no frames"),
+    ]
+
+
+def shirt_positions(frames: DataFrame, games: DataFrame) -> DataFrame:
+    """The frames of described ``games`` as the long table, in metres, the home team attacking +x.
+
+    A shirt without a player gives no row. Of a player's entries in one frame the last counts, and
+    the away side comes after the home side.
     """
-    matches = matches.select(_game_id(), "*").dropDuplicates(["game_id"])
-    known = join_dimension(frames, matches.join(_wearers(lineups), "game_id", "full"), ["game_id"])
-    players = F.filter("positions", lambda entry: entry["player_id"] != BALL)
+    known = join_dimension(frames, games, ["game_id"], "inner")
     ball = F.filter("positions", lambda entry: entry["player_id"] == BALL)
     identified = {
-        "positions": F.concat(let(F.transform(players, _identified), feed.last_entries), ball),
+        "positions": F.concat(let(F.transform(_shirts(), _identified), feed.last_entries), ball),
         "ball_owning_team_id": _team_of(F.col("ball_owning_team_id")),
     }
     rows = feed.position_rows(known.withColumns(identified))
-    leftwards = matches.select(
+    leftwards = games.select(
         "game_id",
         F.explode("home_left_periods").alias("period_id"),
         F.lit(False).alias("home_attacks_right"),
     )
-    return orient_frames(to_pitch_metres(rows, matches, SHIRT_FEED.coordinates), leftwards)
+    return orient_frames(to_pitch_metres(rows, games, SHIRT_FEED.coordinates), leftwards)
+
+
+def unlisted_shirts(frames: DataFrame, games: DataFrame) -> DataFrame:
+    """Per game, ``side`` and ``shirt`` that no line-up explains, the ``n_entries`` lost."""
+    unlisted = F.filter(_shirts(), lambda entry: F.col("wearers")[entry["player_id"]].isNull())
+    shirt = F.substring_index("player_id", ":", -1).cast("int").alias("shirt")
+    return (
+        join_dimension(frames, games, ["game_id"], "inner")
+        .select("game_id", F.inline(unlisted))
+        .groupBy("game_id", F.col("team_id").alias("side"), shirt)
+        .agg(F.count("*").alias("n_entries"))
+    )
 
 
-def _wearers(lineups: DataFrame) -> DataFrame:
-    """Per game, a map from ``<side>-<shirt>`` to the player."""
-    entry = F.struct(F.concat_ws("-", "side", "shirt"), F.col("player_id").cast("string"))
-    listed = lineups.where(F.col("side").isin(*_SIDES))
-    return listed.groupBy(_game_id()).agg(F.map_from_entries(F.collect_set(entry)).alias("wearers"))
+def _shirts() -> Column:
+    return F.filter("positions", lambda entry: entry["player_id"] != BALL)
 
 
 def _identified(entry: Column) -> Column:
-    shirt = entry["player_id"]
-    player_id = F.coalesce(F.col("wearers")[shirt], F.concat_ws("-", "game_id", shirt))
+    player_id = F.col("wearers")[entry["player_id"]]
     return entry.withField("team_id", _team_of(entry["team_id"])).withField("player_id", player_id)
 
 

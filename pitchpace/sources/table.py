@@ -3,30 +3,29 @@
 An overwrite goes to a new folder, ``<table>/v<number>-<token>``, and a marker file then makes that
 folder current. A write that stops halfway therefore leaves the previous version readable, and a
 job may overwrite a table that it is reading. Appends and partition replacements change the current
-version in place. Old versions are never deleted here, and a table takes one writer at a time.
+version in place. No write deletes data: ``retention`` deals with what they supersede. A table takes
+one writer at a time.
 """
 
 from __future__ import annotations
 
-import posixpath
 import re
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial, reduce
 from itertools import chain
 from typing import Literal
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchpace.concurrency import run_together
-from pitchpace.filesystem import SharedPath
+from pitchpace.filesystem import SharedPath, file_names, new_token
 from pitchpace.operators.joins import join_dimension
 from pitchpace.schemas import conform, empty_table
+from pitchpace.sources.commits import Staged, Version, write_together
+from pitchpace.sources.replacements import Replacement, pending_replacements
 
 WriteMode = Literal["overwrite", "append"]
 
@@ -35,50 +34,11 @@ MAX_NAMED_PARTITIONS = 50_000
 
 _LOOKUPS_PER_JOB = 64
 
-_MARKER = "_COMMITTED"
-_LEADER = "_COMMITTED_WITH"
 _VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]+")
-
-# What Spark writes as %XX in the name of a partition's folder, and what it reads as a pattern.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _PATTERN_CHARACTERS = re.compile(r"[{}\[\]*?\\]")
 
-# Spark reads an empty partition value back as null, and likewise its own name for null, which
-# starts with an underscore. Such game ids are stored with one more underscore in front.
-_STORED_GAME_ID = "if(left(game_id, 1) IN ('', '_'), concat('_', game_id), game_id)"
-_ORIGINAL_GAME_ID = "if(startswith(game_id, '_'), substring(game_id, 2), game_id)"
-
-
-@dataclass(frozen=True)
-class Version:
-    """One written copy of a table. Readers ignore it until it is committed."""
-
-    spark: SparkSession
-    number: int
-    path: str
-
-    def commit(self) -> None:
-        self.file(_MARKER).write_text("")
-
-    def follow(self, leader: Version) -> None:
-        """Count as committed from the moment that ``leader`` is."""
-        self.file(_LEADER).write_text(posixpath.relpath(leader.path, self.path))
-
-    def is_committed(self) -> bool:
-        return self._deciding_marker().exists()
-
-    def written_at(self) -> datetime:
-        return self._deciding_marker().modified_at()
-
-    def file(self, name: str) -> SharedPath:
-        """A file beside the data. Readers skip it if its name starts with an underscore."""
-        return SharedPath(self.spark, f"{self.path}/{name}")
-
-    def _deciding_marker(self) -> SharedPath:
-        own, leader = self.file(_MARKER), self.file(_LEADER)
-        if own.exists() or not leader.exists():
-            return own
-        return self.file(f"{leader.read_text()}/{_MARKER}")
+# The class with which Spark's writers spell the folder of a partition.
+_FOLDER_SPELLING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
 
 
 @dataclass(frozen=True)
@@ -100,12 +60,15 @@ class Table:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
-    def current(self) -> Version | None:
-        """The latest committed version. Versions count from 0."""
+    def versions(self) -> list[Version]:
+        """Every version on storage, committed or not, the highest number first."""
         folders = map(_VERSION_FOLDER.fullmatch, SharedPath(self.spark, self.path).child_names())
         numbered = sorted(((int(found[1]), found[0]) for found in folders if found), reverse=True)
-        versions = (Version(self.spark, n, f"{self.path}/{folder}") for n, folder in numbered)
-        return next((version for version in versions if version.is_committed()), None)
+        return [Version(self.spark, f"{self.path}/{folder}", n) for n, folder in numbered]
+
+    def current(self) -> Version | None:
+        """The latest committed version."""
+        return next((version for version in self.versions() if version.is_committed()), None)
 
     def exists(self) -> bool:
         return self.current() is not None
@@ -117,7 +80,7 @@ class Table:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         if game_id is not None and "game_id" in self.partition_by:
             return self.read_matching(self.spark.range(1).select(F.lit(game_id).alias("game_id")))
-        rows = self._scan(version, [version.path])
+        rows = self._scan(version.path)
         return rows if game_id is None else rows.where(F.col("game_id") == game_id)
 
     def read_or_empty(self) -> DataFrame:
@@ -133,51 +96,60 @@ class Table:
         if folders is None:
             matching = join_dimension(self.read(), keys, keys.columns, "left_semi")
             return matching.select(*self.schema.names)
-        return self._scan(version, folders) if folders else empty_table(self.spark, self.schema)
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self._scan(version.path, folders)
 
     def write(self, rows: DataFrame, mode: WriteMode = "overwrite") -> None:
         """Replace the table by ``rows``, or add them to it."""
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
-        version = self.current() if mode == "append" else None
+        version = self.recover() if mode == "append" else None
         if version is None:
-            version = self.stage(rows)
+            self.stage(rows).commit()
         else:
-            self._writer(self.clustered(rows)).mode("append").save(version.path)
-        version.commit()
+            self._writer(self.clustered(rows), new_token()).mode("append").save(version.path)
+            version.note_change()
 
     def stage(self, rows: DataFrame, is_clustered: bool = False) -> Version:
         """Write ``rows`` as the next version without making it current.
 
         Rows that are already arranged as ``clustered`` does it need no further shuffle.
         """
-        current = self.current()
+        current, token = self.current(), new_token()
         number = 0 if current is None else current.number + 1
-        version = Version(self.spark, number, f"{self.path}/v{number:05d}-{uuid.uuid4().hex[:12]}")
-        self._writer(rows if is_clustered else self.clustered(rows)).save(version.path)
+        version = Version(self.spark, f"{self.path}/v{number:05d}-{token}", number)
+        self._writer(rows if is_clustered else self.clustered(rows), token).save(version.path)
         return version
 
-    def replacing(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """The current rows, with ``rows`` in place of those that match ``keys``, ready to write."""
-        kept = join_dimension(self.read_or_empty(), keys, keys.columns, "left_anti")
-        return kept.unionByName(conform(rows, self.schema))
-
     def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
         """Rewrite the partitions that ``rows`` fall in, and no others. Repeating it is harmless.
 
-        The partitions with the keys in ``also`` are replaced even if no row is left for them.
+        The partitions with the keys in ``also`` are replaced even if no row is left for them. If
+        ``rows`` come from the table itself, ``recover`` it before reading them.
         """
-        version = self.current()
+        write_together(self.spark, [partial(self.stage_partitions, rows, also)])
+
+    def stage_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> Staged:
+        """Prepare ``replace_partitions`` without changing the table."""
+        if not self.partition_by:
+            raise ValueError(f"{self.name} has no partitions to replace")
+        version = self.recover()
         if version is None:
-            self.stage(rows).commit()
-            return
-        old_files = set() if also is None else set(self._files_of(also))
-        writer = self._writer(self.clustered(rows)).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").save(version.path)
-        survivors = old_files and old_files.intersection(self._files_of(also))
-        emptied = {posixpath.dirname(unquote(file)) for file in survivors}
-        run_together(self.spark, [partial(self._write_empty, folder) for folder in emptied])
-        version.commit()
+            return self.stage(rows)
+        replacement = Replacement.of(version)
+        self._writer(self.clustered(rows), replacement.token).save(replacement.new_folder)
+        keys = self._scan(replacement.new_folder).select(*self.partition_by)
+        keys = keys if also is None else keys.unionByName(also)
+        replacement.name_partitions(self._folder_names(keys.distinct()))
+        return replacement
+
+    def recover(self) -> Version | None:
+        """Finish a committed replacement that a stop interrupted, and give the current version."""
+        version = self.current()
+        for replacement in pending_replacements(version) if version else []:
+            replacement.complete()
+        return version
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange ``rows`` into one file for a usual partition and several for a very large one."""
@@ -189,43 +161,40 @@ class Table:
             rows = rows.repartition(n_tasks, *self.partition_by, F.spark_partition_id())
         return rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = self._as_stored(conform(rows, self.schema))
-        return rows.write.format(self.file_format).partitionBy(*self.partition_by)
-
-    def _write_empty(self, partition_folder: str) -> None:
-        no_rows = empty_table(self.spark, self.schema).drop(*self.partition_by)
-        no_rows.write.format(self.file_format).mode("overwrite").save(partition_folder)
+    def _writer(self, rows: DataFrame, token: str) -> DataFrameWriter:
+        writer = self._as_stored(conform(rows, self.schema)).write.format(self.file_format)
+        return writer.options(**file_names(f"part-{token}")).partitionBy(*self.partition_by)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         by_game = "game_id" in self.partition_by
-        return rows.withColumn("game_id", F.expr(_STORED_GAME_ID)) if by_game else rows
+        return rows.withColumn("game_id", _stored_game_id(F.col("game_id"))) if by_game else rows
 
-    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
+    def _scan(self, base: str, folders: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        literal = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", folder) for folder in folders]
-        rows = reader.option("basePath", version.path).load(literal)
+        literal = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", folder) for folder in folders or [base]]
+        rows = reader.option("basePath", base).load(literal)
         if "game_id" in self.partition_by:
-            rows = rows.withColumn("game_id", F.expr(_ORIGINAL_GAME_ID))
+            rows = rows.withColumn("game_id", _original_game_id(F.col("game_id")))
         return rows.select(*self.schema.names)
 
-    def _files_of(self, keys: DataFrame) -> list[str]:
-        version = self.current()
-        folders = self._existing_folders(version, self._as_stored(keys).collect())
-        return self._scan(version, folders).inputFiles() if folders else []
+    def _folder_names(self, keys: DataFrame) -> DataFrame:
+        levels = [
+            _spelled("getPartitionPathString", F.lit(name), F.col(name).cast("string"))
+            for name in keys.columns
+        ]
+        return self._as_stored(keys).select(F.concat_ws("/", *levels).alias("folder"))
 
     def _partition_folders(self, version: Version, keys: DataFrame) -> list[str] | None:
-        """The existing folders that ``keys`` name, or None if a join is the better way."""
+        """The existing folders that ``keys`` name, or None if a join is the better way.
+
+        The lookups run side by side, since each is a round trip on an object store.
+        """
         if tuple(keys.columns) != self.partition_by[: len(keys.columns)]:
             return None
-        wanted = self._as_stored(keys).limit(MAX_NAMED_PARTITIONS + 1).collect()
+        wanted = self._folder_names(keys).limit(MAX_NAMED_PARTITIONS + 1).collect()
         if len(wanted) > MAX_NAMED_PARTITIONS:
             return None
-        return self._existing_folders(version, wanted)
-
-    def _existing_folders(self, version: Version, keys: Sequence[Row]) -> list[str]:
-        """The lookups run side by side, since each is a round trip on an object store."""
-        names, root = sorted(set(map(_folder_name, keys))), SharedPath(self.spark, version.path)
+        names, root = sorted({row.folder for row in wanted}), SharedPath(self.spark, version.path)
 
         def existing(some: list[str]) -> list[str]:
             return [f"{version.path}/{name}" for name in some if root.contains(name)]
@@ -235,28 +204,15 @@ class Table:
         return list(chain(*run_together(self.spark, jobs)))
 
 
-def _folder_name(key: Row) -> str:
-    def escaped(value: object) -> str:
-        return _ESCAPED_IN_FOLDERS.sub(lambda found: f"%{ord(found[0]):02X}", str(value))
-
-    return "/".join(f"{name}={escaped(value)}" for name, value in key.asDict().items())
+def game_of_file(file_path: Column) -> Column:
+    """The game whose partition a table's file lies in; null if it lies in none."""
+    folder = F.nullif(F.regexp_extract(file_path, "/game_id=([^/]+)/", 1), F.lit(""))
+    return F.when(folder.isNotNull(), _original_game_id(_spelled("unescapePathName", folder)))
 
 
 def publish_together(contents: Sequence[tuple[Table, DataFrame]]) -> None:
     """Overwrite several tables on one file system. After a stop, all are old or all are new."""
-    spark = contents[0][0].spark
-    commit_together(run_together(spark, [partial(table.stage, rows) for table, rows in contents]))
-
-
-def commit_together(versions: Sequence[Version]) -> None:
-    """Make staged versions current through one marker, that of the first.
-
-    The others then get markers of their own, so that the first can be cleared away one day.
-    """
-    for version in versions[1:]:
-        version.follow(versions[0])
-    for version in versions:
-        version.commit()
+    write_together(contents[0][0].spark, [partial(table.stage, rows) for table, rows in contents])
 
 
 def audit_tables(tables: Sequence[Table]) -> DataFrame:
@@ -272,3 +228,19 @@ def audit_tables(tables: Sequence[Table]) -> DataFrame:
         )
 
     return reduce(DataFrame.unionByName, map(audit, tables))
+
+
+def _spelled(method: str, *arguments: Column) -> Column:
+    return F.java_method(F.lit(_FOLDER_SPELLING), F.lit(method), *arguments)
+
+
+def _stored_game_id(game_id: Column) -> Column:
+    """Spark reads an empty partition value back as null, and likewise its own name for null, which
+    starts with an underscore. Such game ids are stored with one more underscore in front.
+    """
+    is_reserved = F.left(game_id, F.lit(1)).isin("", "_")
+    return F.when(is_reserved, F.concat(F.lit("_"), game_id)).otherwise(game_id)
+
+
+def _original_game_id(stored: Column) -> Column:
+    return F.when(stored.startswith("_"), F.substr(stored, F.lit(2))).otherwise(stored)

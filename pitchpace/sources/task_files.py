@@ -1,8 +1,9 @@
-"""File access from inside tasks, for the landing folder work that Spark's own sources cannot do.
+"""File access from inside tasks, for the work that Spark's own sources cannot do.
 
 Spark's listing leaves out empty and hidden files, its readers cannot name the one file that is
-damaged, and its writers cannot choose file names. The functions here are used with ``mapInArrow``.
-They are sent to executors by value, so the package need not be installed there.
+damaged or split a CSV file with quoted line breaks, and its writers cannot choose file names. The
+functions here are used with ``mapInArrow``, and may be repeated after a lost task. They are sent to
+executors by value, so the package need not be installed there.
 """
 
 from __future__ import annotations
@@ -11,14 +12,18 @@ import bz2
 import codecs
 import os
 import posixpath
+import shutil
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import fs
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import csv, fs
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,9 +33,19 @@ Batches = Iterable[pa.RecordBatch]
 _ROWS_PER_BATCH = 2000
 _BYTES_PER_READ = 1 << 20
 
-_LISTED = pa.schema(
-    {"file_path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "size": pa.int64()}
+ENTRY = pa.schema(
+    {
+        "file_path": pa.string(),
+        "modified_at": pa.timestamp("us", "UTC"),
+        "size": pa.int64(),
+        "file_text": pa.string(),
+        "is_folder": pa.bool_(),
+    }
 )
+ROW_GROUP = pa.schema(
+    {"file_path": pa.string(), "n_rows": pa.int64(), "lowest": pa.binary(), "highest": pa.binary()}
+)
+_NAME = pa.schema({"file_path": pa.string()})
 _LINE = pa.schema({"file_path": pa.string(), "line_no": pa.int64(), "line_text": pa.string()})
 
 
@@ -38,20 +53,27 @@ class _DamagedFile(Exception):
     """The bytes are not whole bzip2 streams. Unlike a failed read, no retry can mend that."""
 
 
-def list_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """For rows of ``folder``: the path below ``root``, time and size of every file in it."""
+def list_names(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For folders given as ``file_path`` below ``root``: the paths of their entries, in pages."""
     files, base = open_folder(root)
-    found = (info for row in _rows(batches) for info in _walk(files, f"{base}/{row['folder']}"))
-    return _batched(((f.path[len(base) + 1 :], f.mtime, f.size) for f in found), _LISTED)
+    folders = _paths(batches)
+    found = ((f"{each}/{name}",) for each in folders for name in _names(files, f"{base}/{each}"))
+    return _batched(found, _NAME)
 
 
-def read_documents(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Add ``file_text`` for the JSON documents among rows of ``file_path``."""
+def describe_entries(root: str, text_suffix: str | None, batches: Batches) -> Batches:
+    """An ``ENTRY`` for each ``file_path`` that still exists."""
     files, base = open_folder(root)
-    for batch in batches:
-        paths = [f"{base}/{path}" for path in batch["file_path"].to_pylist()]
-        texts = [_text(files, path) if path.endswith(".json") else None for path in paths]
-        yield batch.append_column("file_text", pa.array(texts, pa.string()))
+
+    def entries() -> Iterator[tuple]:
+        for path in _paths(batches):
+            info = files.get_file_info(f"{base}/{path}")
+            if info.is_file or info.type == fs.FileType.Directory:
+                is_wanted = info.is_file and text_suffix and path.endswith(text_suffix)
+                text = _text(files, info.path) if is_wanted else None
+                yield path, info.mtime, info.size, text, not info.is_file
+
+    return _batched(entries(), ENTRY)
 
 
 def read_lines(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -60,16 +82,56 @@ def read_lines(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     Where a file turns out to be damaged, its lines end with a row that has no number and no text.
     """
     files, base = open_folder(root)
-
-    def lines(path: str) -> Iterator[tuple]:
+    for path in _paths(batches):
         with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
             try:
-                for number, text in enumerate(_lines(_unpacked(stream)), 1):
-                    yield path, number, text.rstrip("\r")
+                first = 1
+                for lines in _line_arrays(_unpacked(stream)):
+                    paths, numbers = pa.repeat(path, len(lines)), first + np.arange(len(lines))
+                    yield pa.record_batch([paths, numbers, lines], schema=_LINE)
+                    first += len(lines)
             except _DamagedFile:
-                yield path, None, None
+                yield pa.record_batch([[path], [None], [None]], schema=_LINE)
 
-    return _batched((line for row in _rows(batches) for line in lines(row["file_path"])), _LINE)
+
+def read_row_groups(root: str, column: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For rows of ``file_path``: each Parquet ``ROW_GROUP``, from the footer alone.
+
+    The bounds are those of the text ``column``, and null where the footer does not have them.
+    """
+    files, base = open_folder(root)
+
+    def row_groups(path: str) -> Iterator[tuple]:
+        footer = pq.read_metadata(f"{base}/{path}", filesystem=files)
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            chunks = map(group.column, range(group.num_columns))
+            known = next((c.statistics for c in chunks if c.path_in_schema == column), None)
+            is_text = known and known.has_min_max and known.physical_type == "BYTE_ARRAY"
+            yield path, group.num_rows, *((known.min_raw, known.max_raw) if is_text else [None] * 2)
+
+    return _batched((group for path in _paths(batches) for group in row_groups(path)), ROW_GROUP)
+
+
+def read_csv_ranges(uri: str, columns: Sequence[str], batches: Batches) -> Batches:
+    """For rows of ``start`` and ``stop``: the whole CSV records in those bytes, as text."""
+    files, path = open_folder(uri)
+    parsing = csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False)
+    as_text = csv.ConvertOptions(
+        column_types=dict.fromkeys(columns, pa.string()),
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
+    )
+    with files.open_input_file(path) as file:
+        for row in _rows(batches):
+            # The line break before the range is read along. It ends the header that is put first.
+            content = file.read_at(row["stop"] - row["start"] + 1, row["start"] - 1)
+            if content[:1] + content[-1:] != b"\n\n" or content.count(b'"') % 2:
+                raise ValueError(f"{path} has changed since its record offsets were written")
+            content = ",".join(columns).encode() + content
+            whole = csv.ReadOptions(use_threads=False, block_size=len(content))
+            records = csv.read_csv(pa.BufferReader(content), whole, parsing, as_text)
+            yield from records.to_batches(_ROWS_PER_BATCH)
 
 
 def compress_chunks(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -96,6 +158,62 @@ def write_files(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"file_path": pa.array([path], pa.string())})
 
 
+def copy_to_offsets(root: str, target: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Copy each ``file_path`` to its ``start`` in ``target``, a mounted file that tasks share."""
+    _, base = open_folder(root)
+    with os.fdopen(os.open(f"{base}/{target}", os.O_WRONLY | os.O_CREAT, 0o666), "wb") as joined:
+        for batch in batches:
+            for row in batch.to_pylist():
+                joined.seek(row["start"])
+                with open(f"{base}/{row['file_path']}", "rb") as piece:
+                    shutil.copyfileobj(piece, joined, _BYTES_PER_READ)
+            yield batch
+
+
+def copy_in_order(root: str, target: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Write ``target`` from the bytes of each ``file_path`` in turn."""
+    files, base = open_folder(root)
+    with files.open_output_stream(f"{base}/{target}", compression=None) as joined:
+        for batch in batches:
+            for path in _paths([batch]):
+                with files.open_input_stream(f"{base}/{path}", compression=None) as piece:
+                    shutil.copyfileobj(piece, joined, _BYTES_PER_READ)
+            yield batch
+
+
+def swap_partitions(root: str, new: str, retired: str, token: str, batches: Batches) -> Batches:
+    """For rows of ``folder``: move its files to below ``retired``, and those below ``new`` in.
+
+    The new files have ``token`` in their names, so a second attempt leaves them where they are.
+    """
+    files, base = open_folder(root)
+
+    def move(source: str, target: str, are_new: bool) -> None:
+        names = [name for name in _names(files, source) if (token in name) == are_new]
+        if names:
+            files.create_dir(target)
+        for name in names:
+            files.move(f"{source}/{name}", f"{target}/{name}")
+
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            move(f"{base}/{folder}", f"{base}/{retired}/{folder}", are_new=False)
+            move(f"{base}/{new}/{folder}", f"{base}/{folder}", are_new=True)
+        yield batch
+
+
+def remove_files(root: str, run_id: str, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Delete each ``file_path`` whose name shows that this run wrote it, and add ``is_removed``."""
+    files, base = open_folder(root)
+    for batch in batches:
+        paths = [f"{base}/{path}" for path in _paths([batch])]
+        is_own = [run_id in posixpath.basename(path) for path in paths]
+        for path, own in zip(paths, is_own, strict=True):
+            if own and files.get_file_info(path).is_file:
+                files.delete_file(path)
+        yield batch.append_column("is_removed", pa.array(is_own, pa.bool_()))
+
+
 def open_folder(root: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path."""
     if root.startswith("file:"):
@@ -103,11 +221,25 @@ def open_folder(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
 
+def can_open(root: str) -> bool:
+    """Whether Arrow knows the file system of this folder, and is allowed to see it."""
+    try:
+        files, base = open_folder(root)
+        return files.get_file_info(base).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def _rows(batches: Batches) -> Iterator[dict]:
     for batch in batches:
         yield from batch.to_pylist()
 
 
+def _paths(batches: Batches) -> Iterator[str]:
+    for batch in batches:
+        yield from batch["file_path"].to_pylist()
+
+
 def _text(files: fs.FileSystem, path: str) -> str | None:
     with files.open_input_stream(path, compression=None) as stream:
         try:
@@ -121,15 +253,13 @@ def _batched(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
 
 
-def _walk(files: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
-    if files.get_file_info(folder).type != fs.FileType.Directory:
-        return
-    if isinstance(files, fs.LocalFileSystem):
-        entries = (files.get_file_info(entry.path) for entry in os.scandir(folder))
-    else:
-        entries = files.get_file_info(fs.FileSelector(folder))
-    for info in entries:
-        yield from [info] if info.is_file else _walk(files, info.path)
+def _names(files: fs.FileSystem, folder: str) -> Iterator[str]:
+    if not isinstance(files, fs.LocalFileSystem):
+        entries = files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+        yield from (entry.base_name for entry in entries)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            yield from (entry.name for entry in entries)
 
 
 def _unpacked(stream: pa.NativeFile) -> Iterator[bytes]:
@@ -149,10 +279,18 @@ def _unpacked(stream: pa.NativeFile) -> Iterator[bytes]:
         raise _DamagedFile
 
 
-def _lines(parts: Iterable[bytes]) -> Iterator[str]:
-    unfinished = ""
+def _line_arrays(parts: Iterable[bytes]) -> Iterator[pa.Array]:
+    """The lines that end in each part. Arrow cuts them out, so Python never touches a line."""
+    unfinished = []
     for text in codecs.iterdecode(parts, "utf-8-sig", errors="replace"):
-        *finished, unfinished = (unfinished + text).split("\n")
-        yield from finished
-    if unfinished:
-        yield unfinished
+        finished, line_break, rest = text.rpartition("\n")
+        if line_break:
+            yield _split_lines("".join([*unfinished, finished]))
+            unfinished = []
+        unfinished.append(rest)
+    if last := "".join(unfinished):
+        yield _split_lines(last)
+
+
+def _split_lines(text: str) -> pa.Array:
+    return pc.ascii_rtrim(pc.split_pattern(pa.array([text]), "\n").flatten(), "\r")

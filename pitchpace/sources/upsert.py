@@ -1,9 +1,4 @@
-"""Rewriting partitions from their own rows, in a way that survives a stop.
-
-Spark swaps new partitions in one by one, and a stop in the middle can lose one. That is harmless if
-a rerun can derive the rows again, but not if they came from the lost partition itself. Such rows
-are therefore saved beside the table first, and the next run finishes the swap from that copy.
-"""
+"""Rewriting partitions from their own rows, in a way that survives a stop and a replay."""
 
 from __future__ import annotations
 
@@ -11,26 +6,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from pitchpace.filesystem import SharedPath, work_folder
 from pitchpace.operators.joins import broadcast_if_small
 from pitchpace.scratch import materialize
 from pitchpace.sources.table import Table
 
-_PENDING_FOLDER = "_pending"
-_FINISHED_MARKER = "_FINISHED"
-
 
 def upsert(table: Table, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the partitions named by ``keys`` with ``merge`` of the rows that they hold.
 
     After a stop, ``merge`` may be handed its own earlier result, and must leave that unchanged.
     """
-    finish_interrupted_swap(table)
-    stored = table.read_matching(keys)
-    if stored.isEmpty():
-        table.replace_partitions(merge(stored))
-    else:
-        swap_in(table, merge(stored))
+    table.recover()
+    table.replace_partitions(merge(table.read_matching(keys)))
 
 
 def upsert_rows(
@@ -41,40 +28,13 @@ def upsert_rows(
     Only a partition that already holds one of the arrived keys is rewritten. Rows for all others
     are appended. A replay finds what it appended before, and so merges instead of repeating it.
     """
-    finish_interrupted_swap(table)
     partition = list(table.partition_by)
-    stored = table.read_matching(arrived.select(*partition).distinct())
-    if stored.inputFiles():
+    if table.recover():
+        stored = table.read_matching(arrived.select(*partition).distinct())
         sent_again = stored.join(arrived, list(key), "left_semi")
         hit = materialize(sent_again.select(*partition).distinct())
         if not hit.isEmpty():
             corrections = arrived.join(broadcast_if_small(hit), partition, "left_semi")
-            swap_in(table, latest(table.read_matching(hit).unionByName(corrections)))
+            table.replace_partitions(latest(table.read_matching(hit).unionByName(corrections)))
             arrived = arrived.join(broadcast_if_small(hit), partition, "left_anti")
     table.write(latest(arrived), "append")
-
-
-def swap_in(table: Table, rows: DataFrame, also: DataFrame | None = None) -> None:
-    """``Table.replace_partitions`` for rows that come from the table itself."""
-    with work_folder(table.spark, f"{table.current().path}/{_PENDING_FOLDER}", "swap") as folder:
-        copy = Table(table.spark, folder, table.schema)
-        copy.write(rows)
-        table.replace_partitions(copy.read(), also)
-        _mark_finished(copy)
-
-
-def finish_interrupted_swap(table: Table) -> None:
-    """Complete a ``swap_in`` that was stopped. Call this before reading rows to swap in again."""
-    version = table.current()
-    if version is None:
-        return
-    pending = SharedPath(table.spark, f"{version.path}/{_PENDING_FOLDER}")
-    for name in pending.child_names():
-        copy = Table(table.spark, f"{pending.uri()}/{name}", table.schema)
-        if not pending.contains(f"{name}/{_FINISHED_MARKER}") and copy.exists():
-            table.replace_partitions(copy.read())
-            _mark_finished(copy)
-
-
-def _mark_finished(copy: Table) -> None:
-    SharedPath(copy.spark, f"{copy.path}/{_FINISHED_MARKER}").write_text("")

@@ -5,20 +5,29 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitchpace import schemas
 from pitchpace.config import MetricConfig
-from pitchpace.sources.table import Table, Version
+from pitchpace.sources.buckets import BucketedTable
+from pitchpace.sources.commits import Version
+from pitchpace.sources.footers import bounded_by_footers
+from pitchpace.sources.table import Table
 
 _CONFIG_FILE = "_metric_config.json"
 
 
 class Warehouse:
-    """Names, schemas and partitioning of the stored tables. Creating one touches no file."""
+    """Names, schemas and partitioning of the stored tables. Creating one touches no file.
 
-    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet") -> None:
+    Frames and runs have one partition per game. The small tables per player or game lie in hash
+    buckets, of which they get at least ``min_buckets`` and more as they grow.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, file_format: str = "parquet", min_buckets: int = 1
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.exports_folder = f"{self.root}/exports"
@@ -26,26 +35,39 @@ class Warehouse:
         def table(name: str, schema: StructType, *partition_by: str, tiny: bool = False) -> Table:
             return Table(spark, f"{self.root}/{name}", schema, partition_by, file_format, tiny)
 
+        def bucketed(name: str, schema: StructType, key: str = "player_id") -> BucketedTable:
+            layout = {"file_format": file_format, "key": key, "min_buckets": min_buckets}
+            return BucketedTable(spark, f"{self.root}/{name}", schema, **layout)
+
         def stamped(schema: StructType) -> StructType:
             return schemas.record(schema, ingested_at=schemas.TIMESTAMP)
 
         self.bronze_tracking = table("bronze_tracking", schemas.TRACKING, "game_id")
-        self.bronze_players = table("bronze_players", stamped(schemas.ROSTER))
-        self.bronze_periods = table("bronze_periods", stamped(schemas.PERIOD))
-        self.matches = table("match_metadata", schemas.MATCH)
+        self.bronze_players = bucketed("bronze_players", stamped(schemas.ROSTER), "game_id")
+        self.bronze_periods = bucketed("bronze_periods", stamped(schemas.PERIOD), "game_id")
+        self.matches = bucketed("match_metadata", schemas.MATCH, "game_id")
         self.ingest_status = table("ingest_status", schemas.INGEST_STATUS)
         self.rejected_lines = table("rejected_lines", schemas.FEED_LINE)
         self.rejected_files = table("rejected_files", schemas.REJECTED_FILE)
+        self.unlisted_shirts = table("unlisted_shirts", schemas.UNLISTED_SHIRT)
 
-        self.top_speeds = table("silver_vmax", schemas.TOP_SPEED)
+        self.top_speeds = bucketed("silver_vmax", schemas.TOP_SPEED)
         self.silver_tracking = table("silver_tracking", schemas.SILVER, "game_id")
-        self.appearances = table("silver_appearances", schemas.APPEARANCE)
-        self.speed_summaries = table("silver_speed_summaries", schemas.SPEED_SUMMARY)
+        self.appearances = bucketed("silver_player_games", schemas.SPEED_SUMMARY)
+        self.speed_summaries = bucketed("silver_speed_summaries", schemas.SPEED_SUMMARY, "game_id")
+        self.repaired_tracking = table("repaired_tracking", schemas.REPAIRED_FRAME, "game_id")
 
         self.gold_runs = table("gold_runs", schemas.GOLD_RUN, "game_id", tiny=True)
-        self.gold_comparison = table("gold_comparison", schemas.GOLD_COMPARISON)
-        self.gold_player_summary = table("gold_player_summary", schemas.GOLD_PLAYER_SUMMARY)
-        self.absolute_run_counts = table("absolute_run_counts", schemas.ABSOLUTE_RUN_COUNT)
+        self.gold_comparison = bucketed("gold_comparison", schemas.GOLD_COMPARISON)
+        self.gold_player_summary = bucketed("gold_player_summary", schemas.GOLD_PLAYER_SUMMARY)
+        self.absolute_run_counts = bucketed("absolute_run_counts", schemas.ABSOLUTE_RUN_COUNT)
+
+    def bronze_frames(self) -> DataFrame:
+        """Bronze tracking for analysis, with the row counts that its writes have kept."""
+        table = self.bronze_tracking
+        frames = table.read()
+        is_parquet = table.file_format == "parquet"
+        return bounded_by_footers(frames, table.current().path) if is_parquet else frames
 
     @staticmethod
     def attach_config(silver: Version, config: MetricConfig) -> None:

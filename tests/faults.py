@@ -6,20 +6,44 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame
 
-from pitchpace.sources.table import Table
+from pitchpace import filesystem
+from pitchpace.sources.commits import Staged
+from pitchpace.sources.replacements import Replacement
 
 
 @contextmanager
 def stop_while_swapping_partitions() -> Iterator[None]:
     """Stop the block at the worst moment: old partitions are gone and new ones are not there."""
-    replace_partitions = Table.replace_partitions
+    move_files = Replacement._move_files
 
-    def lose_the_partitions(table: Table, rows: DataFrame, also: DataFrame | None = None) -> None:
-        replace_partitions(table, rows.limit(0), rows.select(*table.partition_by).distinct())
+    def lose_the_partitions(replacement: Replacement, new: str, retired: str) -> None:
+        move_files(replacement, "nothing", retired)
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "replace_partitions", lose_the_partitions)
+        patch.setattr(Replacement, "_move_files", lose_the_partitions)
+        yield
+
+
+@contextmanager
+def stop_after_markers(n_written: int) -> Iterator[None]:
+    """Stop the block within a commit, once that many markers are on storage."""
+    commit, allowed = Staged.commit, iter(range(n_written))
+
+    def commit_or_stop(staged: Staged) -> None:
+        if next(allowed, None) is None:
+            raise InterruptedError
+        commit(staged)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Staged, "commit", commit_or_stop)
+        yield
+
+
+@contextmanager
+def another_run() -> Iterator[None]:
+    """Let the block write as a different process would."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(filesystem, "RUN_ID", "0123456789ab")
         yield

@@ -4,14 +4,13 @@ import bz2
 import json
 import random
 
-import pyarrow as pa
 import pytest
 from pyspark.sql.types import ArrayType
 
 from pitchpace import schemas
 from pitchpace.plans import bronze
 from pitchpace.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
-from pitchpace.sources import feed, task_files
+from pitchpace.sources import feed
 from pitchpace.sources.archive import unpack_delivery
 from pitchpace.sources.landing import list_landing_folder, read_landing_folder
 from pitchpace.sources.provider import Coordinates, Provider, to_pitch_metres
@@ -135,14 +134,6 @@ def test_damage_in_the_middle_of_a_long_file_costs_only_that_game(spark, warehou
     assert warehouse.rejected_lines.read().isEmpty()
 
 
-def test_the_listing_comes_in_batches(tmp_path, monkeypatch):
-    monkeypatch.setattr(task_files, "_ROWS_PER_BATCH", 2)
-    for name in ("a", "b", ".c", "deep/d", "deep/er/e"):
-        land(tmp_path, f"metadata/{name}", "")
-    folders = pa.record_batch({"folder": ["metadata", "missing"]})
-    assert list(map(len, task_files.list_files(f"file:{tmp_path}", [folders]))) == [2, 2, 1]
-
-
 def test_a_folder_without_tracking_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="tracking_data"):
         list_landing_folder(spark, str(tmp_path))
@@ -241,34 +232,72 @@ def test_a_stadiums_corner_becomes_the_standard_corner(spark):
     ]
 
 
-def test_shirts_and_fractions_become_players_and_true_metres(spark, warehouse):
-    def line(period, home, **changes):
-        shirts = [{"shirt": shirt, "u": u, "v": 0.25} for shirt, u in home]
-        fields = {"frame": period, "period": period, "in_play": True, "possession": "away"}
-        return json.dumps(fields | {"home": shirts} | changes)
-
-    texts = {
-        1: [line(1, [(7, 0.0), (None, 0.0), (17, 0.75)]), line(2, [(7, 0.75), (9, "far")]), "{cut"],
-        2: [line(1, [(7, 1.0)]), line(2, [(7, 1.0)]), line(2, [(7, 1.0)], in_play=False)],
+def shirt_line(period, home, away=(), **changes):
+    sides = {
+        side: [{"shirt": shirt, "u": u, "v": 0.25} for shirt, u in entries]
+        for side, entries in {"away": away, "home": home}.items()
     }
+    fields = {"frame": period, "period": period, "in_play": True, "possession": "away"}
+    return json.dumps(fields | sides | changes)
+
+
+def import_shirts(spark, warehouse, texts, pitch_lengths):
     lines = [
         {"match_id": match_id, "line_no": number, "line_text": text}
         for match_id, each in texts.items()
         for number, text in enumerate(each, 1)
     ]
-    match = dict(zip(schemas.PROVIDER_MATCH.names, [1, 10, 20, 100.0, 64.0, [2, 2]], strict=True))
-    shirts = [{"match_id": 1, "side": "home", "shirt": n, "player_id": 70} for n in (7, 7, 17)]
+    matches = [
+        dict(zip(schemas.PROVIDER_MATCH.names, [match_id, 10, 20, length, 64.0, [2, 2]]))
+        for match_id, length in pitch_lengths.items()
+    ]
+    wearers = [("home", 7, 70), ("home", 17, 70), ("home", 8, None), ("away", 3, 70)]
+    shirts = [
+        dict(zip(schemas.PROVIDER_LINEUP.names, (match_id, *wearer), strict=True))
+        for match_id in texts
+        for wearer in wearers * 2
+    ]
     bronze.import_shirt_feed(
         table(spark, schemas.PROVIDER_LINE, lines),
-        table(spark, schemas.PROVIDER_MATCH, [match, match]),
+        table(spark, schemas.PROVIDER_MATCH, matches * 2),
         table(spark, schemas.PROVIDER_LINEUP, shirts),
         warehouse,
     )
-    columns = ["game_id", "period_id", "player_id", "team_id", "ball_owning_team_id", "x", "y"]
-    assert values(warehouse.bronze_tracking.read(), *columns) == [
-        ("1", 1, "70", "10", "20", 25.0, 16.0),
-        ("1", 2, "1-home-9", "10", "20", None, -16.0),
-        ("1", 2, "70", "10", "20", -25.0, -16.0),
-        ("2", 1, "2-home-7", None, None, 52.5, 17.0),
+
+
+def test_shirts_and_fractions_become_players_and_true_metres(spark, warehouse):
+    texts = [
+        shirt_line(1, [(7, 0.0), (None, 0.0), (17, 0.75), (9, 0.1)], clock=0.0425),
+        shirt_line(2, [(7, 0.75), (9, 0.5), (8, 0.5)], ball={"u": "far", "v": 0.75, "h": 2}),
+        shirt_line(3, [(7, 0.1)], away=[(3, 0.500001), (7, 0.2)], possession="contested"),
+        shirt_line(4, [(7, 1.0)]),
+        shirt_line(4, [(7, 1.0)], in_play=False),
+    ]
+    import_shirts(spark, warehouse, {1: texts}, {1: 100.0})
+    columns = ["period_id", "player_id", "team_id", "ball_owning_team_id", "timestamp_ms", *"xyz"]
+    assert values(warehouse.bronze_tracking.read("1"), *columns) == [
+        (1, "70", "10", "20", 43, 25.0, 16.0, None),
+        (2, "70", "10", "20", None, -25.0, -16.0, None),
+        (2, "ball", "ball", "20", None, None, 16.0, 2.0),
+        (3, "70", "20", None, None, pytest.approx(1e-4, rel=1e-6), 16.0, None),
+    ]
+    unlisted = values(warehouse.unlisted_shirts.read(), *schemas.UNLISTED_SHIRT.names)
+    assert unlisted == [("1", "away", 7, 1), ("1", "home", 8, 1), ("1", "home", 9, 2)]
+
+
+def test_a_shirt_feed_skips_and_reports_the_matches_that_cannot_load(spark, warehouse):
+    warehouse.bronze_tracking.write(tracking(spark, [frame("z", 1, 0.0, game_id=g) for g in "12"]))
+    good = shirt_line(1, [(7, 0.5)])
+    texts = {1: [good, " "], 2: [good, "{cut"], 3: [good], 4: [good], 5: [good], 6: [good], 7: [""]}
+    lengths = {1: 100.0, 2: 100.0, 4: 0.0, 5: None, 6: float("nan"), 7: 100.0, 8: 100.0}
+    import_shirts(spark, warehouse, texts, lengths)
+    stored = warehouse.bronze_tracking.read()
+    assert values(stored, "game_id", "player_id") == [("1", "70"), ("2", "z")]
+    assert values(warehouse.ingest_status.read(), "game_id", "status", "n_rows") == [
+        ("1", "loaded", 1),
+        ("2", "bad_tracking", 0),
+        ("3", "missing_metadata", 0),
+        *[(game_id, "bad_metadata", 0) for game_id in "456"],
+        ("7", "empty_tracking", 0),
     ]
-    assert values(warehouse.rejected_lines.read(), "file_path", "line_no") == [("1", 3)]
+    assert values(warehouse.rejected_lines.read(), "file_path", "line_no") == [("2", 2)]

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitchpace import TOURNAMENT, schemas
+from pitchpace.operators import frames as frame_operators
 from pitchpace.operators import joins
 from pitchpace.operators.dimensions import backfill_run_labels
+from pitchpace.operators.repair import blocks_with_margins, repair_blocks
 from pitchpace.operators.runs import absolute_runs, relative_runs
 from pitchpace.operators.speed import player_motion
 from pitchpace.plans.analysis import measure
 from pitchpace.queries.inputs import Inputs
 from pitchpace.reports import settings
-from pitchpace.sources import feed
+from pitchpace.scratch import cached
+from pitchpace.sources import feed, footers, task_files
 from pitchpace.sources.landing import discover_games, read_landing_files
-from tests.builders import land_game, spark_settings, table, values
+from tests.builders import arrow_table, frame, land_game, spark_settings, table, tracking, values
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +62,51 @@ def test_planning_speeds_starts_no_job(spark, inputs):
     assert len(context.statusTracker().getJobIdsForGroup("planning")) == 1
 
 
+def test_stored_frames_are_scanned_once(inputs, warehouse):
+    warehouse.bronze_tracking.write(inputs.frames)
+    for frames in (inputs.frames, warehouse.bronze_frames()):
+        plan = plan_of(absolute_runs(player_motion(frames)))
+        assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+@pytest.mark.parametrize("direct_files", [footers.MAX_DIRECT_FILES, 0])
+def test_footers_bound_the_rows_of_any_game(spark, warehouse, tmp_path, monkeypatch, direct_files):
+    monkeypatch.setattr(footers, "MAX_DIRECT_FILES", direct_files)
+
+    def rows_of(games):
+        return [frame("a", 1, 0.0, game_id=game_id) for game_id in games]
+
+    def bound(frames):
+        return frames.schema["ingested_at"].metadata.get(frame_operators.GAME_BOUND)
+
+    def bound_after_adding(name, games, **options):
+        folder = tmp_path / "some frames"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table(schemas.TRACKING, rows_of(games)), folder / name, 3, **options)
+        frames = spark.read.schema(schemas.TRACKING).parquet(str(folder))
+        return bound(footers.bounded_by_footers(frames, str(folder)))
+
+    assert bound_after_adding("empty.parquet", "") == 0
+    assert bound_after_adding("sorted.parquet", "aab" + "bbc" + "dde" + "f") == 6
+    assert bound_after_adding("late.parquet", "af") == 8
+    assert bound_after_adding("unknown.parquet", "z", write_statistics=False) == 9
+    for _ in range(2):
+        warehouse.bronze_tracking.write(tracking(spark, rows_of("aaabc")), "append")
+    assert bound(warehouse.bronze_frames()) == 6
+    monkeypatch.setattr(footers, "MAX_GAME_RANGES", 2)
+    assert bound(warehouse.bronze_frames()) is None
+    assert not task_files.can_open("viewfs://cluster/frames")
+
+
+def test_repairing_shuffles_no_frame_again(spark, inputs):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with spark_settings(spark, no_broadcasts), cached(blocks_with_margins(inputs.frames)) as blocks:
+        plan = final_plan_of(repair_blocks(blocks))
+    assert shuffle_keys(plan[: plan.index("InMemoryTableScan")]) == []
+
+
 def test_crowded_blocks_are_thinned_before_the_shuffle(inputs, monkeypatch):
+    monkeypatch.setattr("pitchpace.operators.frames.MAX_UNGUARDED_GAME_ROWS", 10)
     monkeypatch.setattr("pitchpace.operators.frames.MAX_BLOCK_ROWS", 10)
     plan = plan_of(player_motion(inputs.frames))
     assert re.search(r"Exchange hashpartitioning\(frame_id.*\n.*partial_max_by", plan)

@@ -49,12 +49,13 @@ def test_frame_rate_and_cap_are_parameters_and_the_ball_can_have_a_speed(spark):
     assert values(speeds, "speed_kmh") == [None, pytest.approx(18), 120]
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_speeds_equal_brute_force_on_messy_rows(spark, monkeypatch, crowded):
+@pytest.mark.parametrize(("crowded", "n_thinned"), [(False, 0), (True, 1000), (True, 2)])
+def test_speeds_equal_brute_force_on_messy_rows(spark, monkeypatch, crowded, n_thinned):
     rows = messy_rows(seed=1, around_frame=BLOCK_FRAMES)
     if crowded:
         rows += [rows[0]] * 2000
         monkeypatch.setattr("pitchpace.operators.frames.MAX_BLOCK_ROWS", 100)
+        monkeypatch.setattr("pitchpace.operators.frames.MAX_CROWDED_BLOCKS", n_thinned)
     found = player_speeds(tracking(spark, rows).repartition(5))
     expected = [(*key, row["speed_kmh"]) for key, row in speeds_of(rows).items()]
     assert values(found, "player_id", "game_id", "frame_id", "speed_kmh") == expected
