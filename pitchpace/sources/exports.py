@@ -12,15 +12,16 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Literal, get_args
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchpace import schemas
 from pitchpace.concurrency import run_together
 from pitchpace.filesystem import SharedPath
 from pitchpace.operators.dimensions import backfill_run_labels, with_position_group
+from pitchpace.sources.single_csv import read_split_csv, write_single_csv
 
-# One file suits a spreadsheet or the dashboard. Parts are written and read by many tasks at once.
+# One file suits a spreadsheet or the dashboard. Parts spare the step that joins them.
 Layout = Literal["single", "parts"]
 
 PLAYER_SUMMARY = "gold_player_summary"
@@ -89,12 +90,15 @@ def write_exports(exports: Mapping[str, DataFrame], folder: str, layout: Layout
         if not all(file.startswith(_SPARK_PREFIXES) for file in present):
             raise FileExistsError(f"{path} holds something other than an earlier export")
 
-    write = _write_single if layout == "single" else _write_parts
-    jobs = [
-        partial(write, rows, export_path(folder, name), _ROW_ORDER.get(name, ()))
-        for name, rows in exports.items()
-    ]
-    run_together(spark, jobs)
+    def write(name: str, rows: DataFrame) -> None:
+        order = [F.asc_nulls_last(column) for column in _ROW_ORDER.get(name, ())]
+        parts = rows.orderBy(*order) if order else rows.hint("rebalance")
+        if layout == "single":
+            write_single_csv(parts, export_path(folder, name), _WRITE_OPTIONS)
+        else:
+            parts.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(export_path(folder, name))
+
+    run_together(spark, [partial(write, *each) for each in exports.items()])
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -110,6 +114,8 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     header = spark.read.options(**_READ_OPTIONS).csv(path).columns
     types = {field.name: field.dataType for field in declared}
     schema = schemas.record(**{column: types.get(column, schemas.STRING) for column in header})
+    if (split := read_split_csv(spark, path, schema)) is not None:
+        return split
     reader = spark.read.options(**_READ_OPTIONS, mode="FAILFAST", enforceSchema="false")
     return reader.schema(schema).csv(path)
 
@@ -139,30 +145,6 @@ def describe_exports(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, descriptions)
 
 
-def _write_single(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    """All tasks format records; the one that writes the file only copies them."""
-    record = F.to_csv(F.struct(*rows.columns), _WRITE_OPTIONS)
-    records = rows.select(F.lit(True).alias("is_record"), *order, record.alias("line"))
-    header = rows.sparkSession.range(1).select(
-        F.lit(False).alias("is_record"), F.lit(",".join(rows.columns)).alias("line")
-    )
-    lines = records.unionByName(header, allowMissingColumns=True).repartition(1)
-    in_order = lines.sortWithinPartitions("is_record", *_ascending(order))
-    in_order.select("line").write.mode("overwrite").text(path)
-    folder = SharedPath(rows.sparkSession, path)
-    (written,) = (name for name in folder.child_names() if name.startswith("part-"))
-    folder.rename_child(written, f"{written.removesuffix('.txt')}.csv")
-
-
-def _write_parts(rows: DataFrame, path: str, order: Sequence[str]) -> None:
-    parts = rows.orderBy(*_ascending(order)) if order else rows.hint("rebalance")
-    parts.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(path)
-
-
-def _ascending(order: Sequence[str]) -> list[Column]:
-    return [F.asc_nulls_last(column) for column in order]
-
-
 def _read_all(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     readers = [partial(read_export, spark, folder, name) for name in EXPORT_SCHEMAS]
     return dict(zip(EXPORT_SCHEMAS, run_together(spark, readers), strict=True))

@@ -1,19 +1,26 @@
 from __future__ import annotations
 
 import csv
+import json
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from pitchpace import schemas, scratch, session
+from pitchpace.filesystem import SharedPath
 from pitchpace.plans import staging
 from pitchpace.sources import exports
 from pitchpace.sources import table as table_module
-from pitchpace.sources.table import Table, Version, audit_tables, publish_together
+from pitchpace.sources.commits import write_together
+from pitchpace.sources.replacements import Replacement
+from pitchpace.sources.table import Table, audit_tables, publish_together
 from tests.builders import arrow_table, frame, spark_settings, table, tracking, values
+from tests.compare import assert_same_rows
+from tests.faults import another_run, stop_after_markers, stop_while_swapping_partitions
+from tests.stored import appearances, contents, failing
 
 AWKWARD_TEXT = [None, "", " a ", "a,b", 'q"q', '""', "l\nb", "c\r\nd", "\\", "\\N", "#é", "007"]
 
@@ -23,18 +30,6 @@ def games(spark, tmp_path):
     return Table(spark, str(tmp_path / "games"), schemas.APPEARANCE, ("game_id",))
 
 
-def appearances(spark, *pairs):
-    return table(spark, schemas.APPEARANCE, ({"game_id": g, "player_id": p} for g, p in pairs))
-
-
-def contents(rows):
-    return values(rows, "game_id", "player_id")
-
-
-def failing(rows):
-    return rows.repartition(1).withColumn("player_id", F.raise_error("stopped").cast("string"))
-
-
 def test_overwrites_count_versions_and_appends_add_rows(spark, games):
     with pytest.raises(FileNotFoundError):
         games.read()
@@ -81,19 +76,11 @@ def test_a_failed_publication_leaves_every_table_as_it_was(spark, games, tmp_pat
 
 @pytest.mark.parametrize(("markers_written", "shown"), [(0, "old"), (1, "new")])
 def test_a_stop_within_the_commit_shows_all_old_or_all_new(
-    spark, games, tmp_path, monkeypatch, markers_written, shown
+    spark, games, tmp_path, markers_written, shown
 ):
     tables = [games, Table(spark, str(tmp_path / "other"), schemas.APPEARANCE)]
     publish_together([(each, appearances(spark, ("1", "old"))) for each in tables])
-    commit, allowed = Version.commit, iter(range(markers_written))
-
-    def commit_or_stop(version):
-        if next(allowed, None) is None:
-            raise InterruptedError
-        commit(version)
-
-    monkeypatch.setattr(Version, "commit", commit_or_stop)
-    with pytest.raises(InterruptedError):
+    with stop_after_markers(markers_written):
         publish_together([(each, appearances(spark, ("1", "new"))) for each in tables])
     assert [contents(each.read()) for each in tables] == [[("1", shown)]] * 2
     assert values(audit_tables(tables), "table_version") == [markers_written] * 2
@@ -111,6 +98,57 @@ def test_replacing_partitions_touches_no_others_and_can_empty_one(spark, games):
     assert sorted(pq.read_table(games.current().path)["player_id"].to_pylist()) == ["a", "c", "d"]
 
 
+def test_replacing_partitions_collects_neither_keys_nor_files(spark, games, monkeypatch):
+    rows = spark.range(60).selectExpr("string(id) AS game_id", "'a' AS player_id")
+    games.write(rows)
+    with monkeypatch.context() as patch:
+        for method in ("collect", "toLocalIterator", "toArrow", "toPandas", "inputFiles"):
+            patch.delattr(type(rows), method)
+        many_keys = spark.range(1, 5000).selectExpr("string(id) AS game_id")
+        games.replace_partitions(appearances(spark, ("1", "b")), also=many_keys)
+    assert contents(games.read()) == [("0", "a"), ("1", "b")]
+
+
+def test_a_replacement_that_fails_early_changes_nothing(spark, games):
+    games.write(appearances(spark, ("1", "old")))
+    with pytest.raises(PySparkException, match="stopped"):
+        games.replace_partitions(failing(games.read()))
+    games.recover()
+    assert contents(games.read()) == [("1", "old")]
+
+
+def test_the_next_writer_finishes_a_replacement_that_stopped_late(spark, games):
+    games.write(appearances(spark, ("1", "old"), ("2", "old")))
+    with another_run(), stop_while_swapping_partitions():
+        games.replace_partitions(games.read("1").union(games.read("1")), games.read()[["game_id"]])
+    assert games.read().isEmpty()
+    for player in ("appended", "later"):
+        games.write(appearances(spark, ("1", player)), "append")
+    assert values(games.read(), "player_id") == ["appended", "later", "old", "old"]
+
+
+def test_tasks_that_run_twice_swap_once(spark, games, monkeypatch):
+    move_files = Replacement._move_files
+    monkeypatch.setattr(Replacement, "_move_files", lambda *a: [move_files(*a), move_files(*a)])
+    games.write(appearances(spark, ("1", "old")))
+    games.replace_partitions(appearances(spark, ("1", "new")))
+    assert contents(games.read()) == [("1", "new")]
+
+
+@pytest.mark.parametrize(("markers_written", "shown"), [(0, "old"), (1, "new")])
+def test_replacements_in_several_tables_count_all_or_none(
+    spark, games, tmp_path, markers_written, shown
+):
+    tables = [games, Table(spark, str(tmp_path / "other"), schemas.APPEARANCE, ("game_id",))]
+    publish_together([(each, appearances(spark, ("1", "old"))) for each in tables])
+    new = appearances(spark, ("1", "new"))
+    with stop_after_markers(markers_written):
+        write_together(spark, [partial(each.stage_partitions, new) for each in tables])
+    for each in tables:
+        each.recover()
+        assert contents(each.read()) == [("1", shown)]
+
+
 def test_staged_files_are_cleared_only_after_a_successful_load(spark, warehouse):
     frames = tracking(spark, [frame("a", 1, 1.0), frame("a", 1, 1.0, game_id="g2")])
 
@@ -169,6 +207,51 @@ def test_the_caller_and_not_the_row_count_chooses_the_layout(spark, tmp_path, la
     assert game_ids == list(reversed(range(n_rows)))
 
 
+@pytest.fixture
+def awkward_runs(spark):
+    rows = [
+        {"player_id": f"{n:05}", "player_name": text, "stadium_name": text, "start_x": n / 7}
+        for n, text in enumerate(AWKWARD_TEXT * 500)
+    ]
+    return table(spark, schemas.GOLD_RUN, rows).repartition(4)
+
+
+def export_in_pieces(runs, folder):
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(runs.sparkSession, uncoalesced):
+        exports.write_exports({exports.RUNS: runs}, str(folder))
+    (file,) = (path for path in (folder / "gold_runs.csv").iterdir() if "part" in path.name)
+    return file
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_one_large_export_is_written_and_read_by_many_tasks(
+    spark, tmp_path, monkeypatch, awkward_runs, is_mounted
+):
+    monkeypatch.setattr(SharedPath, "is_mounted", lambda _: is_mounted)
+    export_in_pieces(awkward_runs.limit(9), tmp_path)
+    file = export_in_pieces(awkward_runs, tmp_path)
+    assert not list(file.parent.glob("*piece*"))
+    with file.open(newline="") as text:
+        header, *records = csv.reader(text)
+    assert (header, len(records)) == (schemas.GOLD_RUN.names, 6000)
+
+    loaded = exports.read_export(spark, str(tmp_path), exports.RUNS)
+    assert len(loaded.inputFiles()) == 8
+    assert_same_rows(loaded, awkward_runs)
+
+
+def test_offsets_are_not_trusted_for_a_file_that_was_edited(spark, tmp_path, awkward_runs):
+    file = export_in_pieces(awkward_runs, tmp_path)
+    content = file.read_bytes()
+    file.write_bytes(content + b"added" + b"," * (len(schemas.GOLD_RUN) - 1) + b"\n")
+    assert exports.read_export(spark, str(tmp_path), exports.RUNS).count() == 6001
+    first = json.loads((file.parent / "_record_offsets.json").read_text())["offsets"][0]
+    file.write_bytes(content[:first] + content[first + 1 :] + b"\n")
+    with pytest.raises(PySparkException, match="has changed"):
+        exports.read_export(spark, str(tmp_path), exports.RUNS)
+
+
 def test_an_export_does_not_overwrite_somebody_elses_file(spark, tmp_path):
     foreign = tmp_path / "gold_runs.csv"
     foreign.write_text("kept")
