@@ -9,6 +9,7 @@ from pitchpace.reports.menu import report
 from pitchpace.reports.settings import report_setting
 from pitchpace.session import get_spark, prepared
 from pitchpace.sources.exports import load_exports
+from pitchpace.sources.retention import clear_superseded
 from pitchpace.sources.warehouse import Warehouse
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "Warehouse",
     "analyse_runs",
     "build_warehouse",
+    "clear_superseded",
     "compare_definitions",
     "get_spark",
     "load_exports",

@@ -1,4 +1,4 @@
-"""The command line: build, update, audit or report on a warehouse, or run a ready-made query."""
+"""The command line: build, maintain or report on a warehouse, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from typing import get_args
 
@@ -17,12 +18,14 @@ from pitchpace.config import TOURNAMENT, MetricConfig, TopSpeedMethod
 from pitchpace.operators.ranking import RANK
 from pitchpace.plans.build import build_from_game_files, build_warehouse, update_warehouse
 from pitchpace.plans.gold import StoredGold
+from pitchpace.plans.silver import store_repaired_tracking
 from pitchpace.queries.catalog import all_queries
 from pitchpace.reports.menu import REPORT_NAMES, report
 from pitchpace.session import get_spark
 from pitchpace.sources.exports import Layout
 from pitchpace.sources.provider import Provider
-from pitchpace.sources.table import WriteMode, audit_tables
+from pitchpace.sources.retention import DEFAULT_RETENTION, expired_folders
+from pitchpace.sources.table import Table, WriteMode, audit_tables
 from pitchpace.sources.warehouse import Warehouse
 
 _METRIC_OPTIONS = {
@@ -66,7 +69,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = _delivery_options(spark, args)
+    options = _delivery_options(spark, args) | {"min_buckets": args.min_buckets}
     return _outcome(build_warehouse(spark, args.landing, args.warehouse, _config(args), **options))
 
 
@@ -82,10 +85,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tables = Warehouse(spark, args.warehouse).written_tables()
-    if not tables:
-        raise FileNotFoundError(f"no warehouse has been built at {args.warehouse}")
-    return audit_tables(tables)
+    return audit_tables(_written_tables(spark, args))
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    retention, tables = timedelta(days=args.retention_days), _written_tables(spark, args)
+    expired = [folder for table in tables for folder in expired_folders(table, retention)]
+    return spark.createDataFrame(expired, "table_name string, path string, superseded_at timestamp")
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = Warehouse(spark, args.warehouse)
+    store_repaired_tracking(warehouse.bronze_frames(), warehouse, warehouse.config())
+    return warehouse.repaired_tracking.read().groupBy("status").count().orderBy("status")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,6 +109,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data_dir)
 
 
+def _written_tables(spark: SparkSession, args: argparse.Namespace) -> list[Table]:
+    tables = Warehouse(spark, args.warehouse).written_tables()
+    if not tables:
+        raise FileNotFoundError(f"no warehouse has been built at {args.warehouse}")
+    return tables
+
+
 def _config(args: argparse.Namespace) -> MetricConfig:
     return replace(TOURNAMENT, **_given(args, _METRIC_OPTIONS))
 
@@ -127,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
 
     build = commands.add_parser("build", help="Build every layer and export from a landing folder.")
     _add_options(build, _METRIC_OPTIONS)
+    build.add_argument("--min-buckets", type=int, default=1, help="for tables by player or game")
     build.set_defaults(run=_build)
 
     update = commands.add_parser("update", help="Add new and re-sent games to a built warehouse.")
@@ -153,6 +173,15 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("warehouse")
     audit.set_defaults(run=_audit)
 
+    expired = commands.add_parser("expired", help="List superseded folders that can be deleted.")
+    expired.add_argument("warehouse")
+    expired.add_argument("--retention-days", type=float, default=DEFAULT_RETENTION.days)
+    expired.set_defaults(run=_expired)
+
+    repair = commands.add_parser("repair", help="Store the tracking without jumps and dropouts.")
+    repair.add_argument("warehouse")
+    repair.set_defaults(run=_repair)
+
     reports = commands.add_parser("report", help="Answer a report from the stored gold tables.")
     reports.add_argument("name", choices=REPORT_NAMES, metavar="name", help=", ".join(REPORT_NAMES))
     reports.add_argument("warehouse")
@@ -164,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.set_defaults(run=_query)
 
-    for command in (reports, query):
+    for command in (expired, reports, query):
         command.add_argument("--output", help="write the result to this new folder as Parquet")
 
     commands.add_parser("list", help="List the ready-made queries.")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitchpace import schemas
+from pitchpace.sources.retention import clear_superseded
 from pitchpace.sources.table import Table
 
 # Streamed tables are partitioned by game and span, a range of 4,096 frame ids or under three
@@ -18,6 +20,9 @@ SPAN_BITS = 12
 SPAN = "frame_span"
 SPAN_KEY = ("game_id", SPAN)
 
+# Every batch supersedes some files, so a stream keeps them for less long than a batch job would.
+RETENTION = timedelta(hours=1)
+
 
 def span_of(frame_id: Column) -> Column:
     return F.shiftright(frame_id, SPAN_BITS)
@@ -56,17 +61,33 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Resume the stream. Without an ``interval`` such as '1 minute', stop when caught up."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, retention: timedelta = RETENTION
+    ) -> StreamingQuery:
+        """Resume the stream. Without an ``interval`` such as '1 minute', stop when caught up.
+
+        Files that the stream writes and later supersedes are cleared after ``retention``.
+        """
+
+        def apply_and_clear(batch: DataFrame, batch_id: int) -> None:
+            self.apply(batch, batch_id)
+            clear_superseded(self.tables(), retention)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", f"{self.folder}/_checkpoint")
-        return writer.foreachBatch(self.apply).trigger(**trigger).start()
+        return writer.foreachBatch(apply_and_clear).trigger(**trigger).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, retention: timedelta = RETENTION) -> DataFrame:
         """Process everything that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, retention=retention).awaitTermination()
         return self.result()
 
+    def tables(self) -> list[Table]:
+        """The job's tables, with those of the jobs that it is built on."""
+        members = vars(self).values()
+        inner = [table for job in members if isinstance(job, StreamJob) for table in job.tables()]
+        return inner + [member for member in members if isinstance(member, Table)]
+
     def table(self, name: str, schema: StructType, *partition_by: str, tiny: bool = False) -> Table:
         """One of the job's tables. Partitioning by span adds that column."""
         if SPAN in partition_by:

@@ -5,6 +5,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pitchpace import Dashboard, StoredGold, Warehouse, cli, load_exports, report, report_setting
 from pitchpace.plans import build, refresh
@@ -13,9 +14,11 @@ from pitchpace.plans.silver import report_silver
 from pitchpace.queries.catalog import all_queries
 from pitchpace.reports.menu import REPORT_NAMES
 from pitchpace.schemas import POSITION_ROW, ROSTER
+from pitchpace.sources.table import Table
 from tests.builders import arrow_table, by_key, feed_line, feed_of, land_game, series, values
 from tests.compare import assert_same_rows
-from tests.faults import stop_while_swapping_partitions
+from tests.faults import stop_after_markers, stop_while_swapping_partitions
+from tests.stored import local_files
 
 OLD_GAMES = {
     "1": feed_of(series("a", (20, 150), (5, 150))),
@@ -25,15 +28,14 @@ OLD_GAMES = {
 }
 # Player a turns out to be much faster, and game 4 is sent again without its only player.
 NEW_GAMES = {"4": [feed_line(1)], "5": feed_of(series("a", (33, 50)), series("new", (21, 300)))}
-DERIVED_TABLES = [
+PER_PLAYER_TABLES = [
     "top_speeds",
-    "silver_tracking",
     "appearances",
-    "gold_runs",
     "gold_comparison",
     "gold_player_summary",
     "absolute_run_counts",
 ]
+DERIVED_TABLES = ["silver_tracking", "gold_runs", *PER_PLAYER_TABLES]
 
 
 def stop(*_):
@@ -46,6 +48,11 @@ def landing(folder, games):
     return str(folder)
 
 
+def comparable(rows):
+    maps = [name for name, kind in rows.dtypes if kind.startswith("map")]
+    return rows.withColumns({name: F.to_json(name) for name in maps})
+
+
 @pytest.fixture(scope="module")
 def built(spark, tmp_path_factory):
     """A warehouse whose first build stopped in the gold layer and was then started again."""
@@ -54,8 +61,8 @@ def built(spark, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(build, "publish_gold", stop)
-        build.build_warehouse(spark, source, output)
-    return build.build_warehouse(spark, source, output)
+        build.build_warehouse(spark, source, output, min_buckets=64)
+    return build.build_warehouse(spark, source, output, min_buckets=64)
 
 
 def test_a_restarted_build_resumes_after_its_last_stored_layer(built):
@@ -109,7 +116,23 @@ def test_a_game_that_moves_no_top_speed_leaves_earlier_games_alone(spark, built,
     updated = Warehouse(spark, str(shutil.copytree(built.root, tmp_path / "updated")))
     by_game = [updated.silver_tracking, updated.gold_runs]
     earlier_files = [set(table.read().inputFiles()) for table in by_game]
-    build.update_warehouse(spark, landing(tmp_path / "new", {"6": OLD_GAMES["1"]}), updated.root)
+    bucket_files = {name: local_files(getattr(updated, name).read()) for name in PER_PLAYER_TABLES}
+    opened, scan = set(), Table._scan
+
+    def noting_scan(table, *where):
+        rows = scan(table, *where)
+        if table.name == updated.silver_tracking.name:
+            opened.update(path.parent.name for path in local_files(rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_scan", noting_scan)
+        delivery = landing(tmp_path / "new", {"6": OLD_GAMES["1"]})
+        build.update_warehouse(spark, delivery, updated.root)
+    assert opened == {"game_id=1", "game_id=6"}, "player a is slower than that in game 2"
+    for name, files in bucket_files.items():
+        rewritten = files ^ local_files(getattr(updated, name).read())
+        assert len(files) >= 3 and len({path.parent for path in rewritten}) <= 1, name
     for table, files in zip(by_game, earlier_files, strict=True):
         assert files < set(table.read().inputFiles())
     assert by_key(updated.top_speeds.read(), "player_id")["a"].frame_count == 700
@@ -123,15 +146,18 @@ def test_an_update_equals_a_full_rebuild_and_leaves_other_games_alone(spark, bui
     untouched = [table.read("3").inputFiles() for table in by_game]
     update = ["update", landing(tmp_path / "new", NEW_GAMES), updated.root]
     with pytest.MonkeyPatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(refresh, "publish_together", stop)
+        patch.setattr(refresh, "write_together", stop)
         cli.main(update)
+    inputs = [t.read() for t in (updated.ingest_status, updated.bronze_players, updated.matches)]
+    with stop_after_markers(1):
+        refresh_games(updated, *inputs)
     cli.main(update)
     rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
     cli.main(["build", landing(tmp_path / "all", OLD_GAMES | NEW_GAMES), rebuilt.root])
 
     def assert_up_to_date():
         for name in DERIVED_TABLES:
-            assert_same_rows(getattr(updated, name).read(), getattr(rebuilt, name).read())
+            assert_same_rows(*[comparable(getattr(w, name).read()) for w in (updated, rebuilt)])
 
     assert_up_to_date()
     assert values(updated.gold_runs.read().where("player_id = 'a'"), "game_id") == ["5"]
@@ -161,6 +187,17 @@ def test_the_command_line_audits_lists_reports_and_explains_errors(built, tmp_pa
     assert "is not a landing folder" in capsys.readouterr().err
 
 
+def test_the_command_line_repairs_tracking_and_names_expired_folders(built, tmp_path, capsys):
+    root = str(shutil.copytree(built.root, tmp_path / "copy"))
+    cli.main(["repair", root])
+    cli.main(["repair", root])
+    cli.main(["expired", root])
+    printed = capsys.readouterr().out
+    assert "|observed|1305 " in printed and "repaired_tracking" not in printed
+    cli.main(["expired", root, "--retention-days", "0"])
+    assert f"{root}/repaired_tracking/v00000-" in capsys.readouterr().out
+
+
 def test_a_build_takes_a_provider_and_can_keep_dead_balls(spark, tmp_path):
     description = {
         "line_schema": "n long, state string, tags array<struct<id string, cx float, cy float>>",

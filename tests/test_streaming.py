@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -27,6 +28,7 @@ from tests.builders import (
 )
 from tests.compare import assert_same_rows
 from tests.faults import stop_while_swapping_partitions
+from tests.stored import local_files
 
 SPAN_EDGE = 1 << SPAN_BITS
 
@@ -134,6 +136,15 @@ def test_a_partition_lost_in_a_stop_is_restored_by_the_replay(spark, tmp_path):
     assert values(job.result(), "frame_id", "x") == [(1, 1.0), (2, 2.0)]
 
 
+def test_a_stream_clears_the_files_that_it_supersedes(spark, tmp_path):
+    for name, load in enumerate([{}, {"x": 2.0, "ingested_at": LATER_LOAD}]):
+        arrive(tmp_path / "in", name, schemas.TRACKING, [frame("a", 1, 1.0) | load])
+    stream = parquet_stream(spark, str(tmp_path / "in"), schemas.TRACKING, 1)
+    current = FrameUpsert(spark, str(tmp_path / "job")).catch_up(stream, retention=timedelta(0))
+    assert values(current, "x") == [2.0]
+    assert set((tmp_path / "job").rglob("*.parquet")) == local_files(current)
+
+
 def test_feed_lines_count_once_in_any_order_and_after_a_replay(spark, tmp_path):
     # The broken line is made up for the test.
     texts = [feed_line(i, [entry("a"), entry("b")]) for i in (1, 2, SPAN_EDGE)]
