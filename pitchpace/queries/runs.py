@@ -11,7 +11,7 @@ from pitchpace.plans import analysis
 from pitchpace.queries.inputs import Inputs
 from pitchpace.scratch import materialize
 from pitchpace.sources import exports
-from pitchpace.studies import situations, workload
+from pitchpace.studies import peak_demand, situations, workload
 from pitchpace.studies.definitions import run_overlap, threshold_sweep
 
 
@@ -80,6 +80,12 @@ def run_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return situations.run_context(found, inputs.frames, inputs.matches)
 
 
+def peak_demand_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's most demanding 10 seconds, minute and five minutes of every match."""
+    with analysis.measure(Inputs(spark, data_dir).frames, TOURNAMENT) as measured:
+        return materialize(peak_demand.peak_demand_windows(measured.tagged))
+
+
 def player_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's high-speed load per match and over 7 and 28 days, and their days of rest."""
     with Inputs(spark, data_dir).gold() as gold:

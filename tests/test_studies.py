@@ -1,8 +1,12 @@
 from __future__ import annotations
 
+import random
 from datetime import date
 
+import pytest
+
 from pitchpace import schemas
+from pitchpace.studies.peak_demand import peak_demand_windows
 from pitchpace.studies.situations import run_context
 from pitchpace.studies.workload import player_workload
 from tests.builders import LATER_LOAD, frame, table, tracking, values
@@ -57,3 +61,37 @@ def test_workload_adds_up_whole_days_and_leaves_undated_games_out(spark):
         ("4", 2.0, 0, 0.0, 0.0, date(2024, 2, 29), 0.0, 14.0, 21),
         *[(str(n), 2.0, 1, 2.0**n, 2700.0, None, None, None, None) for n in (5, 6, 7)],
     ]
+
+
+@pytest.mark.parametrize("first_frame", [-700, 2**63 - 1400])
+def test_peak_windows_equal_trying_every_start(spark, first_frame):
+    chance, series = random.Random(5), {}
+    for player, tracked, fast in [("a", 0.9, 0.3), ("b", 0.1, 0.5), ("slow", 0.5, 0)]:
+        series[player] = [
+            {"player_id": player, "game_id": "g", "frame_id": first_frame + n}
+            | {"period_id": 1 + n // 900, "low_confidence": player == "slow"}
+            | {"speed_kmh": chance.randrange(120) / 4, "is_high_speed": chance.random() < fast}
+            for n in range(1400)
+            if chance.random() < tracked
+        ]
+
+    def measured(rows, first, seconds):
+        ahead = [r for r in rows if 0 <= r["frame_id"] - first["frame_id"] < 25 * seconds]
+        window = [r for r in ahead if r["period_id"] == first["period_id"]]
+        fast = [r["speed_kmh"] for r in window if r["is_high_speed"]]
+        distance = sum(r["speed_kmh"] for r in window) / 90
+        start = first["period_id"], first["frame_id"]
+        return distance, *start, len(window), len(fast), sum(fast) / 90
+
+    expected = []
+    for player, rows in series.items():
+        for seconds in (1, 2):
+            windows = [measured(rows, first, seconds) for first in rows]
+            hardest = max(windows, key=lambda window: window[4])
+            expected.append((player, "g", seconds, player == "slow", max(windows)[0], *hardest[1:]))
+    unmeasured = [{"player_id": player, "game_id": "g", "frame_id": 0} for player in ("a", "never")]
+    silver = table(spark, schemas.SILVER, sum(series.values(), unmeasured))
+    found = peak_demand_windows(silver, window_seconds=[1, 2])
+    assert values(found, *found.columns) == expected
+    with pytest.raises(ValueError):
+        peak_demand_windows(silver, window_seconds=[0])
