@@ -21,6 +21,9 @@ Step = Callable[[pa.RecordBatch], pa.RecordBatch]
 # Working arrays take some tens of bytes for each byte of a chunk.
 CHUNK_BYTES = 2 << 20
 
+# Beyond this, tasks take several groups in turn.
+_MOST_TASKS = 200_000
+
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Spark ends a batch with the row that passes the limit, so a little under two chunks gives two.
@@ -71,15 +74,21 @@ def runs_within(sizes: np.ndarray, budget: int) -> Iterator[slice]:
 
 
 def map_groups(
-    rows: DataFrame, key: str, step: Callable[[pa.Table], Batches], schema: str
+    rows: DataFrame, key: str, step: Callable[[pa.Table], Batches], schema: str, n_tasks: int
 ) -> DataFrame:
     """Apply ``step`` to the rows of each ``key``, which must be few. It may yield any number."""
 
     def task(batches: Batches) -> Batches:
         for runs in runs_by_key(batches, key):
             yield from step(pa.Table.from_batches(runs))
+            pa.default_memory_pool().release_unused()
+
+    return map_batches(spread(rows, key, n_tasks).sortWithinPartitions(key), task, schema)
+
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key), task, schema)
+def spread(rows: DataFrame, key: str, n_tasks: int) -> DataFrame:
+    """Partition by ``key`` into a number of tasks that follows the data, not the session."""
+    return rows.repartition(min(n_tasks, _MOST_TASKS), key)
 
 
 def runs_by_key(batches: Batches, key: str) -> Iterator[Batches]:

@@ -78,7 +78,7 @@ class RepairedConversations(NamedTuple):
 def repair_conversations(
     rows: DataFrame, costs: RepairCosts = RepairCosts(), segment_bits: int = SEGMENT_BITS
 ) -> RepairedConversations:
-    """Repair every conversation. Segments span 2^``segment_bits`` turns, which changes no result."""
+    """Repair every conversation. No result depends on ``segment_bits``, a segment's span."""
     placed = _placed(rows, segment_bits)
     parse, decide = partial(_parse_segments, costs), partial(_decide, costs)
     parsed = map_batches(_segments(placed), parse, from_arrow_schema(_PARSED))

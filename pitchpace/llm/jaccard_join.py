@@ -93,7 +93,8 @@ class JaccardJoin:
         homes, others = (self._sharded(alone, anchor) for anchor in _ANCHORS)
         both = homes.unionByName(others.withColumn("shard", -1 - F.col("shard")))
         in_place = both.select("shard", *_SET, *_roles(stored=True, probe=True))
-        roots = component_roots(map_groups(in_place, "shard", connect, "a long, b long"))
+        nearby = map_groups(in_place, "shard", connect, "a long, b long", self._n_shards)
+        roots = component_roots(nearby)
 
         further = self._search(_in_groups(homes, roots), connect, "a long, b long")
         roots = component_roots(further.union(roots))
@@ -119,7 +120,8 @@ class JaccardJoin:
         for end in "ab":
             links = join_dimension(links, names.toDF(end, f"class_{end}"), [end], "inner")
         ends = F.array_sort(F.array("class_a", "class_b"))
-        return links.select(ends[0].alias("class_a"), ends[1].alias("class_b"), "n_shared", "n_union")
+        in_order = ends[0].alias("class_a"), ends[1].alias("class_b")
+        return links.select(*in_order, "n_shared", "n_union")
 
     def _sharded(self, sets: DataFrame, anchor: str) -> DataFrame:
         """Add a ``shard`` that keeps the sets of an anchor together, unless they are too many."""
@@ -152,7 +154,8 @@ class JaccardJoin:
             *_roles(stored=True, probe=False),
         )
         copy = F.col("part") * self._n_shards + F.col("shard")
-        return map_groups(stored.union(probes).withColumn("shard", copy), "shard", walk, schema)
+        both = stored.union(probes).withColumn("shard", copy)
+        return map_groups(both, "shard", walk, schema, self._n_shards)
 
     def _routes(self, homes: DataFrame) -> DataFrame:
         """The shards that each set has to visit.

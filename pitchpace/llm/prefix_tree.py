@@ -133,7 +133,8 @@ class PrefixTree:
 
     def _largest_partner(self, overlaps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The size up to which a set is similar, from overlap >= threshold * union."""
-        return overlaps * self._threshold.denominator // self._threshold.numerator + overlaps - sizes
+        largest_union = overlaps * self._threshold.denominator // self._threshold.numerator
+        return largest_union + overlaps - sizes
 
 
 class _ProbeTable:

@@ -75,7 +75,8 @@ class RepairParser:
         for start in range(0, len(symbols), CHART_WIDTH):
             if len(self._known) > _REMEMBERED_SPANS:
                 self._known.clear()
-            cells.append(_chart(symbols[start : start + CHART_WIDTH], self._leaves.get, self._known))
+            span = symbols[start : start + CHART_WIDTH]
+            cells.append(_chart(span, self._leaves.get, self._known))
         return self.join(cells)
 
     def join(self, cells: Sequence[Cell]) -> Cell:

@@ -34,7 +34,7 @@ _MOMENTS = "part long, n long, mean array<double>, scatter array<double>"
 
 
 class Moments(NamedTuple):
-    """The number and mean of some vectors, and the sum of the outer products of their deviations."""
+    """The number and mean of some vectors, and the summed outer products of their deviations."""
 
     n: int
     mean: np.ndarray
@@ -133,7 +133,7 @@ def moments(rows: DataFrame, column: str, dimension: int) -> Moments:
     while n_parts > fan_in:
         n_parts = math.ceil(n_parts / fan_in)
         fewer = parts.withColumn("part", F.col("part") % n_parts)
-        parts = map_groups(fewer, "part", _merged_parts, _MOMENTS)
+        parts = map_groups(fewer, "part", _merged_parts, _MOMENTS, n_parts)
     nothing = Moments(0, np.zeros(dimension), np.zeros((dimension, dimension)))
     return _merged(_from_rows(parts.toArrow())) or nothing
 

@@ -8,6 +8,7 @@ from itertools import pairwise
 
 from pitchpace.llm.repair_grammar import RepairCosts
 
+_SPEAKERS = ("user", "assistant")
 _LEGAL = re.compile("(s?(ua)+)?")
 _CAN_BECOME_LEGAL = re.compile("s?(ua)*u?")
 
@@ -35,13 +36,13 @@ def cheapest_repair(turns, costs=RepairCosts()):
         seen.add((at, initials[-1:]))
         if at == len(turns) and _LEGAL.fullmatch(initials):
             return cost, audit, list(output)
-        edits = [(costs.insert, "I", 0, [(role, "")]) for role in ("user", "assistant")]
+        edits = [(costs.insert, "I", 0, [(role, "")]) for role in _SPEAKERS]
         if at < len(turns):
             edits.append((costs.delete, "D", 1, []))
             if faults[at] in (None, "truncated"):
                 extra, text = costs.truncated * bool(faults[at]), turns[at][1]
                 edits.append((extra, "K", 1, [turns[at]]))
-                edits += [(extra + costs.rerole, "R", 1, [(r, text)]) for r in ("user", "assistant")]
+                edits += [(extra + costs.rerole, "R", 1, [(role, text)]) for role in _SPEAKERS]
         for more, letter, used, made in edits:
             longer = initials + "".join(role[:1] or "?" for role, _ in made)
             step = cost + more, audit + letter, at + used, longer, (*output, *made)

@@ -63,7 +63,8 @@ def families():
     """Chains of ever more edited texts, many of them close to the threshold, and boilerplate."""
     chance, texts, footer = random.Random(4), [], prose(99, 60).split()
     for family in range(25):
-        versions = [prose(family, chance.choice([2, 5, 12, 40, 90])).split() + footer * (family % 2)]
+        own = prose(family, chance.choice([2, 5, 12, 40, 90])).split()
+        versions = [own + footer * (family % 2)]
         for _ in range(14):
             versions.append(edited(chance.choice(versions), chance, chance.randint(0, 4)))
         texts += [" ".join(words) for words in versions]
