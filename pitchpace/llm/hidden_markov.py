@@ -1,46 +1,37 @@
-"""A hidden Markov model over symbol sequences, trained by Baum-Welch across partitions.
+"""The forward and backward recursions of a hidden Markov model, over many sequences at once.
 
-Every task runs the forward-backward recursion over its sequences and returns one table of expected
-counts. Spark sums those tables, and only the sum, which has the size of the model, is collected.
+Sequences advance together, one position a step. A long one is cut into windows, which advance side
+by side too: the product of each window's matrices gives the exact forward and backward vectors at
+its edges. So the window bounds memory and the number of steps, and changes no result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pitchpace.llm.batches import Batches, map_batches, raw_bytes, runs_within
+from pitchpace.llm.batches import offsets_of, runs_within
 
-# A sequence is stored as the bytes of its symbols.
-SYMBOL = np.dtype("<u2")
+WINDOW = 2048
 
 # The forward pass keeps one number per state for each of this many symbols.
-_SYMBOLS_PER_PASS = 1 << 18
+_SYMBOLS_PER_PASS = 1 << 19
 
-# States begin by lasting for some tens of symbols, so that they settle on kinds of text.
-_INITIAL_PERSISTENCE = 0.98
 
+class _Windows(NamedTuple):
+    """Windows, longest first, with the prediction that enters each and its last backward vector."""
 
-@dataclass(frozen=True)
-class TrainingSettings:
-    """``smoothing`` is the share of every state's emissions that follows the overall frequencies.
-
-    Training reads every symbol, but restarts the chain after each ``window`` symbols, which bounds
-    its memory. Likelihoods are always of whole sequences.
-    """
+    sequence: np.ndarray
+    start: np.ndarray
+    length: np.ndarray
+    entering: np.ndarray
+    leaving: np.ndarray
 
-    states: int = 8
-    iterations: int = 5
-    window: int = 256
-    smoothing: float = 0.05
-    seed: int = 0
+    def take(self, some: slice | np.ndarray) -> _Windows:
+        return _Windows(*(column[some] for column in self))
 
 
 @dataclass(frozen=True)
@@ -51,47 +42,89 @@ class HiddenMarkovModel:
     transition: np.ndarray
     emission: np.ndarray
 
-    def log10_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(
+        self, symbols: np.ndarray, offsets: np.ndarray, window: int = WINDOW
+    ) -> np.ndarray:
         """The exact probability of each sequence, summed over all paths of states."""
-        order = np.argsort(-np.diff(offsets), kind="stable")
-        totals, result = np.zeros(len(order)), np.empty(len(order))
-        for _, _, scale in self._forward(symbols, offsets):
+        windows, _ = self._cut(symbols, offsets, window)
+        totals = np.zeros(len(windows.start))
+        for *_, scale in self._forward(symbols, windows):
             totals[: len(scale)] += np.log10(scale)
-        result[order] = totals
-        return result
+        return np.bincount(windows.sequence, totals, len(offsets) - 1)
 
-    def expected_counts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def expected_counts(
+        self, symbols: np.ndarray, offsets: np.ndarray, window: int = WINDOW
+    ) -> np.ndarray:
         """The expected emissions, transitions and initial states, stacked in this order."""
         n_symbols, n_states = self.emission.shape
-        steps = list(self._forward(symbols, offsets))
-        pairs, ahead = np.zeros((n_states, n_states)), np.empty((0, n_states))
-        for observed, belief, scale in reversed(steps):
-            going_on = slice(len(ahead))
-            pairs += belief[going_on].T @ ahead
-            backward = ahead @ self.transition.T
-            belief[going_on] *= backward
-            ahead = self.emission.take(observed, axis=0) / scale[:, None]
-            ahead[going_on] *= backward
-        observed = np.concatenate([step[0] for step in steps]).astype(np.intp)
-        posteriors = np.concatenate([step[1] for step in steps])
-        emitted = [np.bincount(observed, of_state, n_symbols) for of_state in posteriors.T]
-        return np.vstack([np.column_stack(emitted), pairs * self.transition, steps[0][1].sum(0)])
+        windows, pairs = self._cut(symbols, offsets, window)
+        emitted, began = np.zeros((n_states, n_symbols)), np.zeros(n_states)
+        for some in map(windows.take, runs_within(windows.length, _SYMBOLS_PER_PASS)):
+            steps, backward = list(self._forward(symbols, some)), some.leaving.copy()
+            ahead = backward[:0]
+            for observed, belief, scale in reversed(steps):
+                pairs += belief[: len(ahead)].T @ ahead
+                np.matmul(ahead, self.transition.T, out=backward[: len(ahead)])
+                belief *= backward[: len(belief)]
+                ahead = self.emission.take(observed, axis=0)
+                ahead *= backward[: len(belief)]
+                ahead /= scale[:, None]
+            began += steps[0][1][some.start == offsets[some.sequence]].sum(axis=0)
+            observed = np.concatenate([step[0] for step in steps]).astype(np.intp)
+            for state, posterior in enumerate(np.concatenate([step[1] for step in steps]).T):
+                emitted[state] += np.bincount(observed, posterior, n_symbols)
+        return np.vstack([emitted.T, pairs * self.transition, began])
+
+    def _cut(
+        self, symbols: np.ndarray, offsets: np.ndarray, window: int
+    ) -> tuple[_Windows, np.ndarray]:
+        """The windows, and the expected transitions across the cuts, over their probabilities."""
+        n_states, n_windows = len(self.initial), -(-np.diff(offsets) // window)
+        sequence = np.repeat(np.arange(len(n_windows)), n_windows)
+        place = np.arange(len(sequence)) - offsets_of(n_windows)[sequence]
+        start = offsets[sequence] + window * place
+        length = np.minimum(offsets[sequence + 1] - start, window)
+        entering = np.tile(self.initial, (len(start), 1))
+        leaving, pairs = np.ones_like(entering), np.zeros((n_states, n_states))
+
+        longest_first = np.argsort(-length, kind="stable")
+        linked = longest_first[n_windows[sequence[longest_first]] > 1]
+        product = dict(zip(linked, self._products(symbols, start[linked], length[linked])))
+        later, at_cut = np.flatnonzero(place), {}
+        for each in later:
+            belief = entering[each - 1] @ product[each - 1]
+            at_cut[each] = belief / belief.sum()
+            entering[each] = at_cut[each] @ self.transition
+        for each in later[::-1]:
+            ahead = product[each] @ leaving[each]
+            ahead /= entering[each] @ ahead
+            leaving[each - 1] = self.transition @ ahead
+            pairs += np.outer(at_cut[each], ahead)
+        return _Windows(sequence, start, length, entering, leaving).take(longest_first), pairs
+
+    def _products(self, symbols: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Per window, up to a factor: the chance of its symbols and last state, given its first."""
+        n_states = len(self.initial)
+        products = np.tile(np.eye(n_states), (len(start), 1, 1))
+        for position, running in enumerate(_still_running(length)):
+            live = products[:running]
+            if position:
+                live[:] = (live.reshape(-1, n_states) @ self.transition).reshape(live.shape)
+            emission = self.emission.take(symbols.take(start[:running] + position), axis=0)
+            live *= (emission / live.sum(axis=(1, 2))[:, None])[:, None, :]
+        return products
 
     def _forward(
-        self, symbols: np.ndarray, offsets: np.ndarray
+        self, symbols: np.ndarray, windows: _Windows
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The scaled forward recursion, for all sequences at once and the longest first.
+        """The scaled forward recursion.
 
-        Each step gives the symbols of the sequences that are still running, their distributions
-        over states, and the factors that scaled those to one, whose product is the likelihood.
+        Each step gives the symbols of the windows that are still running, their distributions over
+        states, and the factors that scaled those to one, whose product is the likelihood.
         """
-        lengths = np.diff(offsets)
-        starts = offsets[np.argsort(-lengths, kind="stable")]
-        still_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        ones = np.ones(len(self.initial))
-        predicted = np.tile(self.initial, (len(lengths), 1))
-        for position, running in enumerate(still_running):
-            observed = symbols.take(starts[:running] + position)
+        ones, predicted = np.ones(len(self.initial)), windows.entering
+        for position, running in enumerate(_still_running(windows.length)):
+            observed = symbols.take(windows.start[:running] + position)
             belief = self.emission.take(observed, axis=0)
             belief *= predicted[:running]
             scale = belief @ ones
@@ -100,79 +133,6 @@ class HiddenMarkovModel:
             yield observed, belief, scale
 
 
-def baum_welch(
-    sequences: DataFrame, frequencies: np.ndarray, settings: TrainingSettings
-) -> HiddenMarkovModel:
-    """Train on the ``symbols`` of all rows, given the overall share of each symbol, all above zero.
-
-    ``sequences`` is read once per iteration. Without rows, every state emits those shares.
-    """
-    model = _initial_model(frequencies, settings)
-    for _ in range(settings.iterations):
-        counts = _total_counts(sequences, model, settings.window)
-        model = _reestimated(counts, frequencies, settings.smoothing)
-    return model
-
-
-def _initial_model(frequencies: np.ndarray, settings: TrainingSettings) -> HiddenMarkovModel:
-    states = settings.states
-    noise = np.random.default_rng(settings.seed).lognormal(0, 0.5, (len(frequencies), states))
-    transition = _INITIAL_PERSISTENCE * np.eye(states) + (1 - _INITIAL_PERSISTENCE) / states
-    emission = _shares(frequencies[:, None] * noise, axis=0)
-    return HiddenMarkovModel(np.full(states, 1 / states), transition, emission)
-
-
-def _reestimated(
-    counts: np.ndarray, frequencies: np.ndarray, smoothing: float
-) -> HiddenMarkovModel:
-    """One imagined observation per distribution keeps states that nothing reaches well defined."""
-    overall, prior = frequencies[:, None], 1 / counts.shape[1]
-    emitted, moved, began = counts[: len(overall)], counts[len(overall) : -1], counts[-1]
-    emission = (1 - smoothing) * _shares(emitted + overall, axis=0) + smoothing * overall
-    return HiddenMarkovModel(_shares(began + prior, 0), _shares(moved + prior, 1), emission)
-
-
-def _shares(counts: np.ndarray, axis: int) -> np.ndarray:
-    return counts / counts.sum(axis=axis, keepdims=True)
-
-
-def _total_counts(sequences: DataFrame, model: HiddenMarkovModel, window: int) -> np.ndarray:
-    shared = sequences.sparkSession.sparkContext.broadcast((model, window))
-    states = _state_columns(model)
-    schema = ", ".join(["line long", *(f"{state} double" for state in states)])
-    summed = (
-        map_batches(sequences.select("symbols"), partial(_task_counts, shared), schema)
-        .groupBy("line")
-        .agg(*[F.sum(state).alias(state) for state in states])
-        .toArrow()
-    )
-    shared.destroy()
-    counts = _no_counts(model)
-    counts[summed["line"].to_numpy()] = np.column_stack([summed[state] for state in states])
-    return counts
-
-
-def _task_counts(shared: Broadcast, batches: Batches) -> Batches:
-    model, window = shared.value
-    counts = _no_counts(model)
-    for batch in batches:
-        data, offsets = raw_bytes(batch["symbols"])
-        cuts = _window_offsets(offsets // SYMBOL.itemsize, window)
-        for run in runs_within(np.diff(cuts), _SYMBOLS_PER_PASS):
-            counts += model.expected_counts(data.view(SYMBOL), cuts[run.start : run.stop + 1])
-    lines = np.flatnonzero(counts.any(axis=1))
-    yield pa.record_batch([lines, *counts[lines].T], ["line", *_state_columns(model)])
-
-
-def _window_offsets(offsets: np.ndarray, window: int) -> np.ndarray:
-    starts = [np.arange(start, stop, window) for start, stop in zip(offsets, offsets[1:])]
-    return np.concatenate([*starts, offsets[-1:]])
-
-
-def _no_counts(model: HiddenMarkovModel) -> np.ndarray:
-    n_symbols, n_states = model.emission.shape
-    return np.zeros((n_symbols + n_states + 1, n_states))
-
-
-def _state_columns(model: HiddenMarkovModel) -> list[str]:
-    return [f"state_{state}" for state in range(len(model.initial))]
+def _still_running(lengths: np.ndarray) -> np.ndarray:
+    """For each position, how many of the windows reach it."""
+    return len(lengths) - np.cumsum(np.bincount(lengths))[:-1]

@@ -1,70 +1,94 @@
 """Scoring documents with a hidden Markov language model that is trained on the corpus itself.
 
-Tokens are a text's words, lower-cased from A to Z, and one end mark. All training tokens are
-counted. The most frequent ones are symbols of the model and are broadcast, which also keeps them,
-the hot keys, out of every join. All other words share one symbol. Its probability is divided among
-them, and one slot for unseen words, by their counts plus one, which a shuffled join looks up.
+Tokens are a text's words, lower-cased from A to Z, and one end mark. Every distinct word has its
+own emissions, so the model grows with the corpus and stays distributed, one row per shard of the
+vocabulary. In an iteration of Baum-Welch, the shards send each block of documents its words'
+parameters, the blocks run forward-backward over whole texts and send back expected counts, and the
+shards add those up. Only the transitions and a few totals are ever collected.
+
+A state emits a word as add-one smoothing would, but with the word's count multiplied by how much
+more of it falls to that state than of all words. So with one state, the score is the base score.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchpace.llm.batches import (
     Batches,
     binary_array,
     map_batches,
-    map_text_chunks,
-    model_tokens,
+    map_groups,
     offsets_of,
     raw_bytes,
-    text_chunks,
 )
-from pitchpace.llm.hidden_markov import SYMBOL, HiddenMarkovModel, TrainingSettings, baum_welch
+from pitchpace.llm.hidden_markov import WINDOW, HiddenMarkovModel
 from pitchpace.llm.texts import doc_id, whole_text
-from pitchpace.scratch import saved
+from pitchpace.llm.word_blocks import BLOCK_BYTES, WordBlocks, sequences_of, word_hashes
+from pitchpace.scratch import run_steps
 
-MAX_SYMBOL_WORDS = 65_535
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A task merges the counts of its chunks, and passes them on, when it holds this many.
-_COUNTS_PER_MERGE = 1 << 19
+# States begin by lasting for some tens of words, so that they settle on kinds of text.
+_INITIAL_PERSISTENCE = 0.98
+
+_SHARD = "shard long, words binary, blocks array<string>, places array<binary>, sums array<double>"
+_MESSAGE = "shard long, block string, words binary, moves binary"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+    "base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The frequent ``words`` with their ``counts``, and totals over all training tokens."""
+class TrainingSettings:
+    """``smoothing`` is the share of every state's emissions that follows the overall frequencies.
 
-    words: pa.Array
-    counts: np.ndarray
-    n_tokens: int
-    n_distinct: int
+    During training, the shares of a word's states travel as floats of ``share_bytes``, 2, 4 or 8.
+    With 2, scores differ from those of exact arithmetic in about the fifth digit. Scoring uses at
+    least 4. But for such rounding, ``window`` and ``block_bytes`` only bound memory.
+    """
+
+    states: int = 8
+    iterations: int = 5
+    smoothing: float = 0.05
+    seed: int = 0
+    share_bytes: int = 2
+    window: int = WINDOW
+    block_bytes: int = BLOCK_BYTES
 
     @property
-    def smoothed_total(self) -> int:
-        return self.n_tokens + self.n_distinct + 1
+    def word(self) -> np.dtype:
+        """A word's ``place`` in its shard, its ``count``, and each state's share of that count."""
+        shares = "shares", f"<f{self.share_bytes}", (self.states,)
+        return np.dtype([("place", "<u4"), ("count", "<i8"), shares])
 
     @property
-    def smoothed_rare(self) -> int:
-        return self.smoothed_total - int((self.counts + 1).sum())
+    def precise(self) -> TrainingSettings:
+        return replace(self, share_bytes=max(self.share_bytes, 4))
 
     @property
-    def frequencies(self) -> np.ndarray:
-        """The share of each symbol. The one for rare words comes last."""
-        return np.append(self.counts + 1, self.smoothed_rare) / self.smoothed_total
+    def first_transitions(self) -> np.ndarray:
+        return _INITIAL_PERSISTENCE * np.eye(self.states) + (1 - _INITIAL_PERSISTENCE) / self.states
+
+    def first_shares(self, words: pa.Array) -> np.ndarray:
+        """Random shares that depend on the word alone, not on where it is stored."""
+        factors = np.random.default_rng(self.seed).integers(0, 2**64, self.states, np.uint64)
+        return _shares(np.exp(np.outer(word_hashes(words), factors | 1) / 2.0**63))
 
 
 def score_documents(
-    docs: DataFrame,
-    held_out: Column | None = None,
-    settings: TrainingSettings = TrainingSettings(),
-    symbol_words: int = MAX_SYMBOL_WORDS,
+    docs: DataFrame, held_out: Column | None = None, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
     """Learn from the rows where ``held_out`` is not true, and score all rows.
 
@@ -73,116 +97,186 @@ def score_documents(
     text: under token frequencies with add-one smoothing, and under the hidden Markov model. An
     empty text is its end mark alone. Without training rows every token is unseen and scores zero.
     """
-    if not 0 <= symbol_words <= MAX_SYMBOL_WORDS:
-        raise ValueError(f"symbol_words must be between 0 and {MAX_SYMBOL_WORDS}")
-    is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
-    rows = docs.select(doc_id(), is_held_out.alias("held_out"), whole_text().alias("text"))
-    counts = saved(_token_counts(rows.where(~F.col("held_out"))))
-    vocabulary = _vocabulary(counts, symbol_words)
-    encoded = saved(_encoded(rows, vocabulary).withColumn("row", F.monotonically_increasing_id()))
-    model = baum_welch(encoded.where(~F.col("held_out")), vocabulary.frequencies, settings)
-
-    seen_rare = (
-        encoded.select("row", F.explode("rare_words").alias("word"))
-        .join(counts, "word")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_seen"), F.sum(F.log10(F.col("count") + 1)).alias("rare_logs"))
-    )
-    n_tokens, n_rare = F.col("n_tokens"), F.col("n_rare")
-    rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    base = F.col("frequent_logs") + rare_logs - n_tokens * math.log10(vocabulary.smoothed_total)
-    score = F.col("symbol_score") + rare_logs - n_rare * math.log10(vocabulary.smoothed_rare)
-    return (
-        _with_symbol_scores(encoded.drop("rare_words"), model)
-        .join(seen_rare, "row", "left")
-        .select(
-            "doc_id",
-            "held_out",
-            "n_tokens",
-            (n_tokens - n_rare + F.coalesce("n_seen", F.lit(0))).alias("n_known"),
-            F.lit(vocabulary.n_tokens).cast("long").alias("train_tokens"),
-            base.alias("base_score"),
-            score.alias("score"),
-        )
-    )
-
-
-def _token_counts(rows: DataFrame) -> DataFrame:
-    partial = map_batches(rows.select("text"), _count_in_task, "word string, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
-
 
-def _count_in_task(batches: Batches) -> Batches:
-    held = []
-    for chunk in text_chunks(batches):
-        counted = pc.value_counts(model_tokens(chunk["text"])[0])
-        held.append(pa.record_batch(counted.flatten(), ["word", "count"]))
-        if sum(map(len, held)) >= _COUNTS_PER_MERGE:
-            yield from _merged_counts(held)
-            held = []
-    if held:
-        yield from _merged_counts(held)
+    def scored(rows: DataFrame) -> DataFrame:
+        blocks = WordBlocks.sized_for(rows, settings.block_bytes)
+        iterations = [partial(_iterate, blocks, settings)] * settings.iterations
+        shards = run_steps(rows, [partial(_begin, blocks, settings), *iterations])
+        visit = _Visit.to(blocks, shards, settings.precise)
+        return visit.run(shards, visit.score, _SCORES)
 
-
-def _merged_counts(parts: list[pa.RecordBatch]) -> Batches:
-    by_word = pa.Table.from_batches(parts).group_by("word", use_threads=False)
-    return by_word.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"}).to_batches()
-
-
-def _vocabulary(counts: DataFrame, symbol_words: int) -> Vocabulary:
-    """Words of equal count get symbols together or not at all, and words seen once get none.
-
-    N tokens have fewer than the square root of 2 N different counts, which bounds the histogram.
-    """
-    histogram = counts.groupBy("count").agg(F.count("*").alias("n_words")).toArrow()
-    histogram = histogram.sort_by([("count", "descending")])
-    count, n_words = histogram["count"].to_numpy(), histogram["n_words"].to_numpy()
-    largest_rare = int(count[np.cumsum(n_words) > symbol_words].max(initial=1))
-    frequent = counts.where(F.col("count") > largest_rare).toArrow().sort_by("word")
-    return Vocabulary(
-        frequent["word"].combine_chunks(),
-        frequent["count"].to_numpy(),
-        int(count @ n_words),
-        int(n_words.sum()),
+    is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
+    with _shuffles_released(docs.sparkSession):
+        texts = docs.select(doc_id(), is_held_out.alias("held_out"), whole_text().alias("text"))
+        return run_steps(texts, [scored])
+
+
+def _begin(blocks: WordBlocks, settings: TrainingSettings, rows: DataFrame) -> DataFrame:
+    def first_shard(lists: pa.Table) -> Batches:
+        listed = lists["words"].combine_chunks()
+        coded = pc.dictionary_encode(listed.flatten())
+        places, offsets = coded.indices.to_numpy(), listed.offsets.to_numpy()
+        counts = np.bincount(places, pc.list_flatten(lists["counts"]).to_numpy())
+        shares, no_moves = settings.first_shares(coded.dictionary), np.zeros(0)
+        yield _shard_row(settings, lists, places, offsets, counts, shares, no_moves)
+
+    return map_groups(blocks.write(rows), "shard", first_shard, _SHARD, 2 * blocks.n_shards)
+
+
+def _iterate(blocks: WordBlocks, settings: TrainingSettings, shards: DataFrame) -> DataFrame:
+    def next_shard(messages: pa.Table) -> Batches:
+        words, offsets = _unpacked(messages["words"], settings.word)
+        places, seen = words["place"].astype(np.intp), words["count"].astype(np.float64)
+        expected = [np.bincount(places, seen * share) for share in words["shares"].T]
+        moves, _ = _unpacked(messages["moves"], np.dtype(np.float64))
+        counts, shares = np.bincount(places, seen), _shares(np.column_stack(expected))
+        yield _shard_row(settings, messages, places, offsets, counts, shares, moves)
+
+    visit = _Visit.to(blocks, shards, settings)
+    counted = visit.run(shards, visit.count, _MESSAGE)
+    return map_groups(counted, "shard", next_shard, _SHARD, 2 * blocks.n_shards)
+
+
+def _shard_row(
+    settings: TrainingSettings,
+    senders: pa.Table,
+    places: np.ndarray,
+    offsets: np.ndarray,
+    counts: np.ndarray,
+    shares: np.ndarray,
+    moves: np.ndarray,
+) -> pa.RecordBatch:
+    """A shard's words, the places of each block's words, and its part of the model's totals."""
+    words = _records(settings.precise.word, np.arange(len(counts)), counts, shares)
+    moved = moves.reshape(-1, (settings.states + 1) * settings.states).sum(axis=0)
+    sums = [counts.sum(), np.count_nonzero(counts), *(counts @ words["shares"]), *moved]
+    one_list = partial(pa.ListArray.from_arrays, [0, len(senders)])
+    return pa.record_batch(
+        {
+            "shard": [senders["shard"][0].as_py()],
+            "words": [words.tobytes()],
+            "blocks": one_list(senders["block"].combine_chunks()),
+            "places": one_list(binary_array(places.astype(np.uint32), offsets)),
+            "sums": [np.array(sums, np.float64)],
+        }
     )
 
 
-def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace each text by its symbols and its rare words, so that it is split only once more."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+@dataclass(frozen=True)
+class _Visit:
+    """One trip of the model to all blocks, with the part of it that is small enough to copy."""
 
-    def step(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        words, logs = shared.value.words, np.append(np.log10(shared.value.counts + 1), 0)
-        tokens, offsets = model_tokens(chunk["text"])
-        symbols = pc.index_in(tokens, value_set=words).fill_null(len(words)).to_numpy()
-        is_rare = symbols == len(words)
-        n_rare = np.add.reduceat(is_rare, offsets[:-1], dtype=np.int64)
-        return pa.record_batch(
+    blocks: WordBlocks
+    settings: TrainingSettings
+    n_tokens: int
+    n_distinct: int
+    state_shares: np.ndarray
+    transition: np.ndarray
+    initial: np.ndarray
+
+    @classmethod
+    def to(cls, blocks: WordBlocks, shards: DataFrame, settings: TrainingSettings) -> _Visit:
+        """One imagined observation per distribution keeps unused states well defined."""
+        n_states = settings.states
+        sums = np.zeros(2 + (n_states + 2) * n_states)
+        for at, total in shards.select(F.posexplode("sums")).groupBy("pos").sum("col").collect():
+            sums[at] = total
+        emitted, *moved, began = sums[2:].reshape(-1, n_states)
+        chain = _shares(moved + settings.first_transitions), _shares(began + 1 / n_states)
+        return cls(blocks, settings, int(sums[0]), int(sums[1]), emitted / max(sums[0], 1), *chain)
+
+    def run(self, shards: DataFrame, step: Callable[[pa.Table], Batches], schema: str) -> DataFrame:
+        """Apply ``step`` to each block's messages, in the order of their shards."""
+
+        def in_order(messages: pa.Table) -> Batches:
+            return step(messages.sort_by("shard"))
+
+        sent = map_batches(shards.drop("sums"), self._send, _MESSAGE)
+        return map_groups(sent, "block", in_order, schema, 2 * self.blocks.n_shards)
+
+    def count(self, messages: pa.Table) -> Batches:
+        """Answer each shard with expected counts. Those of the chain go with one of the answers."""
+        rows, words, offsets = self._received(messages)
+        training = sequences_of(rows.filter(pc.invert(rows["held_out"])))
+        counts = self._model(words).expected_counts(*training, self.settings.window)
+        emitted, moves = np.split(counts, [len(words)])
+        seen = np.bincount(training[0], minlength=len(words))
+        answers = _records(self.settings.word, words["place"], seen, _shares(emitted))
+        carrier = len(training[0]) % len(messages)
+        yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"],
-                "held_out": chunk["held_out"],
-                "n_tokens": np.diff(offsets),
-                "n_rare": n_rare,
-                "frequent_logs": np.add.reduceat(logs[symbols], offsets[:-1]),
-                "symbols": binary_array(symbols.astype(SYMBOL), offsets),
-                "rare_words": pa.ListArray.from_arrays(offsets_of(n_rare), tokens.filter(is_rare)),
+                **{name: messages[name].combine_chunks() for name in ("shard", "block")},
+                "words": binary_array(answers, offsets),
+                "moves": [moves.tobytes() if at == carrier else b"" for at in range(len(messages))],
             }
         )
 
-    schema = (
-        "doc_id long, held_out boolean, n_tokens long, n_rare long, frequent_logs double, "
-        "symbols binary, rare_words array<string>"
-    )
-    return map_text_chunks(rows, step, schema)
-
-
-def _with_symbol_scores(encoded: DataFrame, model: HiddenMarkovModel) -> DataFrame:
-    shared = encoded.sparkSession.sparkContext.broadcast(model)
-
-    def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        data, offsets = raw_bytes(batch["symbols"])
-        scores = shared.value.log10_likelihoods(data.view(SYMBOL), offsets // SYMBOL.itemsize)
-        return batch.drop_columns("symbols").append_column("symbol_score", pa.array(scores))
-
-    schema = f"{encoded.drop('symbols').schema.toDDL()}, symbol_score double"
-    return map_batches(encoded, lambda batches: map(step, batches), schema)
+    def score(self, messages: pa.Table) -> Batches:
+        rows, words, _ = self._received(messages)
+        symbols, offsets = sequences_of(rows)
+        base = np.log10(words["count"] + 1) - math.log10(self.n_tokens + self.n_distinct + 1)
+        scores = {
+            "doc_id": rows["doc_id"],
+            "held_out": rows["held_out"],
+            "n_tokens": np.diff(offsets),
+            "n_known": np.add.reduceat((words["count"] > 0)[symbols], offsets[:-1], dtype=np.int64),
+            "train_tokens": np.full(len(rows), self.n_tokens),
+            "base_score": np.add.reduceat(base[symbols], offsets[:-1]),
+            "score": self._model(words).log10_likelihoods(symbols, offsets, self.settings.window),
+        }
+        yield from pa.table(scores).to_batches()
+
+    def _send(self, batches: Batches) -> Batches:
+        for shard in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            words, _ = _unpacked(shard["words"], self.settings.precise.word)
+            places, offsets = _unpacked(shard["places"].flatten(), np.dtype(np.uint32))
+            yield pa.record_batch(
+                {
+                    "shard": pa.repeat(shard["shard"][0], len(offsets) - 1),
+                    "block": shard["blocks"].flatten(),
+                    "words": binary_array(words.astype(self.settings.word).take(places), offsets),
+                    "moves": pa.repeat(b"", len(offsets) - 1),
+                }
+            )
+
+    def _received(self, messages: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+        rows = self.blocks.read(messages["block"][0].as_py())
+        return rows, *_unpacked(messages["words"], self.settings.word)
+
+    def _model(self, words: np.ndarray) -> HiddenMarkovModel:
+        is_used, smoothing = self.state_shares > 0, self.settings.smoothing
+        lift = (1 - smoothing) / np.where(is_used, self.state_shares, np.inf)
+        emission = words["shares"] * lift
+        emission += np.where(is_used, smoothing, 1)
+        emission *= words["count"][:, None]
+        emission += 1
+        emission /= self.n_tokens + self.n_distinct + 1
+        return HiddenMarkovModel(self.initial, self.transition, emission)
+
+
+def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays(fields, kind, shape=len(fields[0])).view(kind, np.ndarray)
+
+
+def _unpacked(values: pa.Array | pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The items of binary values in one array, and the offset of each value's items."""
+    data, offsets = raw_bytes(pa.chunked_array(values).combine_chunks())
+    return data.view(kind), offsets // kind.itemsize
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    totals = counts.sum(axis=-1, keepdims=True)
+    return counts / np.where(totals > 0, totals, 1)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each job's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+        if before is not None:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

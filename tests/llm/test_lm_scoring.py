@@ -4,16 +4,18 @@ import itertools
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pitchpace.llm import queries
-from pitchpace.llm.hidden_markov import SYMBOL, HiddenMarkovModel, TrainingSettings, baum_welch
-from pitchpace.llm.lm_scoring import score_documents
+from pitchpace.llm.hidden_markov import WINDOW, HiddenMarkovModel
+from pitchpace.llm.lm_scoring import SHUFFLE_CLEANUP_SETTING, TrainingSettings, score_documents
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, bag, numbered
+from tests.llm.corpus import ODD_ROWS, bag, numbered, prose
 
 SEQUENCES = [[2, 0, 3], [1], [0, 1, 1, 2, 3], [3, 3, 0]]
 
@@ -26,7 +28,7 @@ def model() -> HiddenMarkovModel:
 
 
 def flat(sequences) -> tuple[np.ndarray, np.ndarray]:
-    return np.concatenate(sequences).astype(SYMBOL), np.cumsum([0, *map(len, sequences)])
+    return np.concatenate(sequences), np.cumsum([0, *map(len, sequences)])
 
 
 def path_probabilities(model, sequence) -> dict[tuple, float]:
@@ -54,12 +56,47 @@ def baseline(found) -> Counter:
     return bag((*row[:5], round(row.base_score, 4)) for row in found)
 
 
-def test_forward_recursion_sums_over_all_paths(model):
+def plain_scores(texts, training, settings) -> list[float]:
+    """Textbook Baum-Welch: one table for all words, and one step per token of each whole text."""
+    tokens = [[*brute_force.lower_words(text), "</S>"] for text in texts]
+    numbers = {word: at for at, word in enumerate(set(itertools.chain(*tokens)))}
+    sequences = [[numbers[word] for word in each] for each in tokens]
+    counts = np.bincount(np.concatenate(sequences[training]), minlength=len(numbers))[:, None]
+    emitted = counts * settings.first_shares(pa.array([word.encode() for word in numbers]))
+    moved, began = 0 * settings.first_transitions, np.zeros(settings.states)
+    for _ in range(settings.iterations + 1):
+        transition = (moved + settings.first_transitions) / (moved.sum(axis=1)[:, None] + 1)
+        initial = (began + 1 / settings.states) / (began.sum() + 1)
+        learned = (1 - settings.smoothing) * emitted / emitted.sum(axis=0) * counts.sum()
+        emission = learned + settings.smoothing * counts + 1
+        emission /= counts.sum() + np.count_nonzero(counts) + 1
+        emitted, moved, began, scores = 0 * emitted, 0 * moved, 0 * began, []
+        for number, sequence in enumerate(sequences):
+            beliefs, scales, backward = [], [], np.ones(settings.states)
+            for word in sequence:
+                joint = (beliefs[-1] @ transition if beliefs else initial) * emission[word]
+                scales.append(joint.sum())
+                beliefs.append(joint / joint.sum())
+            scores.append(np.log10(scales).sum())
+            if number in range(len(texts))[training]:
+                for at in range(len(sequence) - 1, 0, -1):
+                    emitted[sequence[at]] += beliefs[at] * backward
+                    ahead = emission[sequence[at]] * backward / scales[at]
+                    moved += np.outer(beliefs[at - 1], ahead) * transition
+                    backward = transition @ ahead
+                emitted[sequence[0]] += beliefs[0] * backward
+                began += beliefs[0] * backward
+    return scores
+
+
+@pytest.mark.parametrize("window", [1, 2, WINDOW])
+def test_forward_recursion_sums_over_all_paths(model, window):
     expected = [sum(path_probabilities(model, sequence).values()) for sequence in SEQUENCES]
-    assert model.log10_likelihoods(*flat(SEQUENCES)) == pytest.approx(np.log10(expected))
+    assert model.log10_likelihoods(*flat(SEQUENCES), window) == pytest.approx(np.log10(expected))
 
 
-def test_expected_counts_weigh_all_paths(model):
+@pytest.mark.parametrize("window", [1, 2, WINDOW])
+def test_expected_counts_weigh_all_paths(model, window):
     expected = np.zeros((4 + 3 + 1, 3))
     for sequence in SEQUENCES:
         paths = path_probabilities(model, sequence)
@@ -67,20 +104,40 @@ def test_expected_counts_weigh_all_paths(model):
             lines = [*sequence, *(4 + state for state in path[:-1]), 7]
             share = probability / sum(paths.values())
             np.add.at(expected, (lines, [*path, *path[1:], path[0]]), share)
-    assert model.expected_counts(*flat(SEQUENCES)) == pytest.approx(expected)
+    assert model.expected_counts(*flat(SEQUENCES), window) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(
+    ("changes", "tolerance"),
+    [({"share_bytes": 8, "window": 50, "block_bytes": 4000}, 1e-11), ({}, 1e-4)],
+)
+def test_scores_equal_plain_baum_welch_over_whole_texts_and_all_words(spark, changes, tolerance):
+    texts = [prose(n, 37 * n, "abcd" if n % 2 else "defgh") for n in range(16)]
+    texts.append(" ".join(texts[8:]))
+    settings = TrainingSettings(states=3, iterations=3, **changes)
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None)
+    found = score_documents(numbered(spark, texts), F.col("doc_id") < 4, settings)
+    expected = plain_scores(texts, slice(4, None), settings)
+    assert [row.score for row in sorted(found.collect())] == pytest.approx(expected, rel=tolerance)
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) == before
 
 
 def test_training_finds_hidden_states_however_the_rows_are_partitioned(spark):
     chance = np.random.default_rng(0)
     hidden = [np.cumsum(chance.random(400) < 0.05) % 2 for _ in range(30)]
     sequences = [2 * states + chance.integers(2, size=400) for states in hidden]
-    packed = [(sequence.astype(SYMBOL).tobytes(),) for sequence in sequences]
-    rows = spark.createDataFrame(packed, "symbols binary")
-    settings = TrainingSettings(states=2, iterations=8, smoothing=0.001)
-    one, many = (baum_welch(rows.repartition(n), np.full(4, 0.25), settings) for n in (1, 5))
-    assert one.emission == pytest.approx(many.emission)
-    assert np.diag(many.transition) == pytest.approx([0.95, 0.95], abs=0.01)
-    assert sorted(many.emission[:2].sum(axis=0)) == pytest.approx([0, 1], abs=0.01)
+    docs = numbered(spark, [" ".join(map(str, sequence)) for sequence in sequences])
+    settings = TrainingSettings(states=2, iterations=8, smoothing=0.001, share_bytes=8)
+    one, many = (
+        [row.score for row in sorted(score_documents(docs.repartition(n), None, each).collect())]
+        for n, each in [(1, settings), (5, replace(settings, block_bytes=8000))]
+    )
+    assert one == pytest.approx(many)
+    staying = np.array([[0.95, 0.05], [0.05, 0.95]])
+    source = HiddenMarkovModel(staying[0], staying, np.eye(2).repeat(2, axis=0) / 2)
+    with_end = math.log10((400 / 401) ** 400 / 401)
+    ideal = source.log10_likelihoods(*flat(sequences)) + with_end
+    assert sum(many) == pytest.approx(ideal.sum(), rel=0.005)
 
 
 def test_query_beats_word_frequencies_on_held_out_texts(spark, sample_dir, sample_rows):
@@ -92,13 +149,13 @@ def test_query_beats_word_frequencies_on_held_out_texts(spark, sample_dir, sampl
     assert gain / sum(row.n_tokens for row in held_out) > 0.1
 
 
-@pytest.mark.parametrize("symbol_words", [0, 70])
-def test_odd_rows_with_few_symbols(odd_docs, symbol_words):
-    settings = TrainingSettings(iterations=1)
-    found = score_documents(odd_docs, F.col("doc_id") > 8, settings, symbol_words).collect()
+@pytest.mark.parametrize("states", [1, 8])
+def test_odd_rows(odd_docs, states):
+    settings = TrainingSettings(states, iterations=1, block_bytes=50_000)
+    found = score_documents(odd_docs, F.col("doc_id") > 8, settings).collect()
     assert baseline(found) == expected_baseline(ODD_ROWS, lambda n: n is not None and n > 8)
     assert all(-math.inf < row.score < 0 for row in found)
-    if symbol_words == 0:
+    if states == 1:
         assert [row.score for row in found] == pytest.approx([row.base_score for row in found])
 
 
