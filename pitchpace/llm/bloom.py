@@ -40,12 +40,6 @@ def mask_of(hashed: Column) -> Column:
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), map(bit_at, bits_of(hashed)))
 
 
-def can_match(bits: Column) -> Column:
-    """Whether a word has a bit in every lane. Other words match no hash and need not be kept."""
-    lanes = [F.shiftright(bits, 16 * lane).bitwiseAND(0xFFFF) for lane in range(LANES)]
-    return F.least(*lanes) > 0
-
-
 def might_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Probe a filter that is held as an array. Both arrays are unsigned."""
     found = words.take(((hashes >> 4 * LANES) & (len(words) - 1)).view(np.int64))

@@ -3,7 +3,8 @@
 The first pass counts how often each bit of a Bloom filter is set, and keeps the bits that are set
 twice or more. The second probes every row against those bits. A row that misses one is certainly
 unique and passes straight through; only the others are shuffled and compared by SHA-256. So a false
-positive costs time and never changes the result.
+positive costs time and never changes the result. The filter grows with the rows. If it is too large
+for one broadcast, it is split into ranges of hashes, and rows meet only the range of their own.
 
 Texts are equal when they are identical, with null counting as empty. The largest ``doc_id`` stays,
 and a null id counts as the smallest.
@@ -11,18 +12,23 @@ and a null id counts as the smallest.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchpace.filesystem import work_folder
 from pitchpace.llm import bloom
 from pitchpace.llm.texts import doc_id, whole_row, whole_text
 from pitchpace.operators.joins import join_dimension
-from pitchpace.scratch import saved
+from pitchpace.scratch import saved, scratch_folder, shared_root
 
-# The bound on the broadcast filter. It is accurate up to four groups of copies per word; beyond
-# that it lets more and more unique rows into the shuffle.
+# The most words of the filter that are broadcast at a time.
 MAX_FILTER_WORDS = 1 << 22
 
+# A word is sixteen groups of four bits, one bit of a group for each lane. This has those of lane 0.
+_FIRST_LANE = 0x1111_1111_1111_1111
+
 
 def find_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
@@ -49,13 +55,14 @@ def drop_exact_copies(docs: DataFrame, max_filter_words: int = MAX_FILTER_WORDS)
     """One whole row of ``docs`` for each distinct text.
 
     Of rows that tie on the id, the one whose JSON form has the largest hash stays. Each task keeps
-    only its best row of a text before the shuffle, so a large group of copies stays small.
+    only its best row of a text before the shuffle, so a large group of copies stays small. The
+    filter uses a cheap hash, and only the suspects get a SHA-256.
     """
-    rows = docs.select(whole_row(), doc_id(), _digest())
+    rows = docs.select(whole_row(), doc_id(), "text", F.xxhash64(whole_text()).alias("digest"))
     unique, suspects = split_by_repeats(rows, docs.count(), max_filter_words)
     precedence = F.struct("doc_id", F.xxhash64(F.to_json("row"))).alias("precedence")
     best = F.max_by("row", "precedence").alias("row")
-    winners = suspects.select("digest", "row", precedence).groupBy("digest").agg(best)
+    winners = suspects.select(_digest(), "row", precedence).groupBy("digest").agg(best)
     return unique.select("row").union(winners.select("row")).select("row.*")
 
 
@@ -63,39 +70,78 @@ def split_by_repeats(
     rows: DataFrame, n_rows: int, max_filter_words: int = MAX_FILTER_WORDS
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``digest`` is certainly unique, and those whose digest may be repeated."""
-    if max_filter_words < 1 or max_filter_words.bit_count() != 1:
-        raise ValueError("max_filter_words must be a power of two")
-    hashed = F.xxhash64("digest")
-    counted_words = bloom.words_for(n_rows)
-    n_words = min(counted_words, max_filter_words)
-    repeated = saved(_bits_set_twice(rows.select(hashed.alias("hashed")), counted_words, n_words))
-
-    probe = {"word": bloom.word_of(hashed, n_words), "mask": bloom.mask_of(hashed)}
-    probed = rows.withColumns(probe).join(F.broadcast(repeated), "word", "left")
-    maybe_repeated = F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("mask")) == F.col("mask")
+    if max_filter_words < 1:
+        raise ValueError("max_filter_words must be positive")
+    n_words = bloom.words_for(n_rows)
+    repeated = saved(bits_set_twice(rows, n_words))
+    placed = rows.withColumn("word", bloom.word_of(_hash(), n_words))
+    if repeated.count() <= max_filter_words:
+        probed = _probed(placed, repeated)
+    else:
+        probed = _probed_range_by_range(placed, repeated, n_words, max_filter_words)
     return (
-        probed.where(~maybe_repeated).select(*rows.columns),
-        probed.where(maybe_repeated).select(*rows.columns),
+        probed.where("NOT maybe_repeated").select(*rows.columns),
+        probed.where("maybe_repeated").select(*rows.columns),
     )
 
 
-def _bits_set_twice(hashes: DataFrame, counted_words: int, n_words: int) -> DataFrame:
-    """Count in a filter that grows with the rows, and fold its repeated bits into ``n_words``."""
-    hashed = F.col("hashed")
-    cells = hashes.select(
-        bloom.word_of(hashed, counted_words).alias("word"),
-        F.explode(F.array(*bloom.bits_of(hashed))).alias("bit"),
-    )
-    return (
-        cells.groupBy("word", "bit")
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("word")
-        .agg(F.bit_or(bloom.bit_at(F.col("bit"))).alias("bits"))
-        .where(bloom.can_match(F.col("bits")))
-        .groupBy((F.col("word") % n_words).alias("word"))
-        .agg(F.bit_or("bits").alias("bits"))
-    )
+def bits_set_twice(rows: DataFrame, n_words: int) -> DataFrame:
+    """The first pass: each ``word`` that can match a repeated ``digest``, with its ``bits``.
+
+    A lane's sixteen counters are added up as one number, so a task sends one row per word that it
+    has met. A word with so many rows that a counter could overflow keeps all the bits they set.
+    """
+    counters = [F.try_sum(_counter(lane)) for lane in range(bloom.LANES)]
+    above_one = [_union([F.shiftright(each, n) for n in (1, 2, 3)]) for each in counters]
+    lanes = [each.bitwiseAND(_FIRST_LANE) for each in above_one]
+    twice = F.when(F.count("*") < 16, _interleaved(lanes))
+    by_word = rows.groupBy(bloom.word_of(_hash(), n_words).alias("word"))
+    words = by_word.agg(F.coalesce(twice, F.bit_or(_mask())).alias("bits"))
+    in_lane = [F.shiftright("bits", lane).bitwiseAND(_FIRST_LANE) for lane in range(bloom.LANES)]
+    return words.where(F.least(*in_lane) > 0)
+
+
+def _probed(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    has_all_bits = F.coalesce("bits", F.lit(0)).bitwiseAND(F.col("mask")) == F.col("mask")
+    joined = rows.withColumn("mask", _mask()).join(F.broadcast(repeated), "word", "left")
+    return joined.withColumn("maybe_repeated", has_all_bits).drop("word", "mask", "bits")
+
+
+def _probed_range_by_range(
+    rows: DataFrame, repeated: DataFrame, n_words: int, range_words: int
+) -> DataFrame:
+    """Each task files its rows by range. One job a range then probes them, without a shuffle."""
+    spark, hash_range = rows.sparkSession, F.floor(F.col("word") / range_words)
+    probed, ranged = scratch_folder(spark, "probed"), rows.withColumn("range", hash_range)
+    with work_folder(spark, shared_root(spark), "ranges") as folder:
+        ranged.write.partitionBy("range").parquet(f"{folder}/rows")
+        filed = spark.read.schema(ranged.schema).parquet(f"{folder}/rows")
+        for number in range(-(-n_words // range_words)):
+            some = filed.where(F.col("range") == number).drop("range")
+            judged = _probed(some, repeated.where(hash_range == number))
+            judged.write.mode("append").parquet(probed)
+    return spark.read.schema(judged.schema).parquet(probed)
+
+
+def _hash() -> Column:
+    return F.xxhash64("digest")
+
+
+def _counter(lane: int) -> Column:
+    """A one in the group of four bits that the hash picks for this lane."""
+    return bloom.bit_at(F.shiftright(_hash(), 4 * lane).bitwiseAND(15) * 4)
+
+
+def _mask() -> Column:
+    return _interleaved([_counter(lane) for lane in range(bloom.LANES)])
+
+
+def _interleaved(lanes: list[Column]) -> Column:
+    return _union([F.shiftleft(bits, lane) for lane, bits in enumerate(lanes)])
+
+
+def _union(masks: list[Column]) -> Column:
+    return reduce(lambda one, other: one.bitwiseOR(other), masks)
 
 
 def _digest() -> Column:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from pitchpace.llm import queries
+from pitchpace.llm import exact_dedup, queries
 from pitchpace.llm.exact_dedup import drop_exact_copies, find_exact_copies, split_by_repeats
 from tests.llm.corpus import ODD_ROWS, bag, executed_plan, numbered
 
@@ -28,12 +28,13 @@ def test_query_groups_the_sample_like_a_dictionary(spark, sample_dir, sample_row
 
 
 @pytest.mark.parametrize("max_filter_words", [1, 1 << 22])
-def test_odd_rows_and_a_saturated_filter_change_nothing(odd_docs, max_filter_words):
+def test_odd_rows_and_a_split_filter_change_nothing(odd_docs, max_filter_words):
     assert bag(find_exact_copies(odd_docs, max_filter_words)) == bag(expected_report(ODD_ROWS))
 
 
-def test_dropping_keeps_one_whole_row_per_text(odd_docs):
-    kept = drop_exact_copies(odd_docs)
+@pytest.mark.parametrize("max_filter_words", [2, 1 << 22])
+def test_dropping_keeps_one_whole_row_per_text(odd_docs, max_filter_words):
+    kept = drop_exact_copies(odd_docs, max_filter_words)
     assert kept.columns == odd_docs.columns
     assert bag(kept) <= bag(odd_docs)
     winners = {(row[1], row[4]) for row in expected_report(ODD_ROWS)}
@@ -53,6 +54,36 @@ def test_the_filter_misses_no_repeat_and_passes_nearly_all_unique_rows(spark):
     assert "Exchange hashpartitioning" not in executed_plan(unique)
 
 
+def test_unique_rows_still_pass_far_beyond_what_one_broadcast_holds(spark, monkeypatch):
+    sizes, probed = [], exact_dedup._probed
+
+    def measured(rows, words):
+        sizes.append(words.count())
+        plan = probed(rows, words)._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange hashpartitioning" not in plan and "Python" not in plan
+        return probed(rows, words)
+
+    monkeypatch.setattr(exact_dedup, "_probed", measured)
+    value = F.when(F.col("id") < 30_000, F.floor(F.col("id") / 2)).otherwise(F.col("id"))
+    rows = spark.range(60_000).withColumn("digest", value)
+    unique, suspects = split_by_repeats(rows, 60_000, max_filter_words=2048)
+    assert len(sizes) == 8 and max(sizes) <= 2048
+    assert unique.agg(F.min("id")).first()[0] >= 30_000
+    assert 30_000 <= suspects.count() == 60_000 - unique.count() < 30_200
+
+
+def test_the_first_pass_shuffles_no_more_rows_than_it_reads(spark):
+    first_pass = exact_dedup.bits_set_twice(spark.range(1000).toDF("digest"), 256)
+    plan = executed_plan(first_pass)
+    assert plan.count("Exchange") == 1 and "Generate" not in plan and "Expand" not in plan
+
+
+@pytest.mark.parametrize("copies", [2, 8, 15, 16, 32])
+def test_no_number_of_copies_overflows_the_counters_unnoticed(spark, copies):
+    rows = spark.range(500 * copies).select((F.col("id") % 500).alias("digest"))
+    assert split_by_repeats(rows, 500 * copies)[0].isEmpty()
+
+
 def test_no_python_runs_in_tasks(spark, sample_dir):
     plan = executed_plan(drop_exact_copies(queries.input_table(spark, sample_dir)))
     assert "Python" not in plan and "Arrow" not in plan
