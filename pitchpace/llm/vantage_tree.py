@@ -1,12 +1,15 @@
 """Exact Hamming-distance self-join of 64-bit fingerprints with vantage-point trees.
 
-One tree, built on a sample, cuts the space into shards. A fingerprint lives in one shard and visits
-the others that its search radius overlaps. Each shard builds a tree of its own and answers its
-visitors. Both levels skip a branch only when the triangle inequality rules it out, so the sample
-affects the balance of the work and never the pairs.
-
-For unrelated fingerprints and a radius of 2, a search follows both branches at about two nodes in
-five. The work per fingerprint therefore grows a little slower than the square root of their number.
+Trees built on a sample cut the space into shards. A fingerprint lives in one shard of a tree and
+visits the others that its search radius overlaps. Each shard builds a tree of its own and answers
+its visitors. Both levels skip a branch only when the triangle inequality rules it out, so the
+sample affects the balance of the work and never the pairs.
+
+A search of radius 2 follows both branches at about two nodes in five, so one deep tree over all
+shards would send each fingerprint to dozens of them. But if the bits are dealt into one more *band*
+than may differ, two close fingerprints agree on a whole band. Each band's values are therefore
+hashed to many shallow trees, and the copies of a fingerprint stay few however many shards there
+are. Only a value that many fingerprints share gets a deep tree.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +34,16 @@ MIN_SHARDS = 16
 MAX_SAMPLE = 4_000_000
 
 _SAMPLE_PER_SHARD = 64
+_SHARDS_PER_TREE = 2
 _LEAF_SIZE = 128
+_ROUTED = ["shard", "fingerprint"]
+
+# 2^64 divided by the golden ratio, an odd number that mixes bits well.
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class Leaf:
-    number: int
     points: np.ndarray
 
 
@@ -52,11 +59,11 @@ class Fork:
 
 def build_tree(points: np.ndarray, leaf_size: int) -> Fork | Leaf:
     """Halve the points by their distance from one of them until ``leaf_size`` or fewer are left."""
-    numbers, random = count(), np.random.default_rng(0)
+    random = np.random.default_rng(0)
 
     def grow(points: np.ndarray) -> Fork | Leaf:
         if len(points) <= leaf_size:
-            return Leaf(next(numbers), points)
+            return Leaf(points)
         vantage = points[random.integers(len(points))]
         distances = np.bitwise_count(points ^ vantage)
         within = np.cumsum(np.bincount(distances))[:-1]
@@ -82,6 +89,60 @@ def reach(tree: Fork | Leaf, queries: np.ndarray, within: int) -> Iterator[tuple
             waiting.append((node.outside, at[distances > node.radius - within]))
 
 
+class ShardRouter:
+    """The trees of all bands, as arrays over their nodes. A leaf's number is its shard."""
+
+    def __init__(self, sample: np.ndarray, n_shards: int, max_distance: int) -> None:
+        ends = pairwise(64 * band // (max_distance + 1) for band in range(max_distance + 2))
+        self._bands = np.array([(1 << stop) - (1 << start) for start, stop in ends], np.uint64)
+        self._n_trees = -(-n_shards // _SHARDS_PER_TREE)
+        points, roots = self._with_roots(sample)
+        sizes = np.bincount(roots, minlength=len(self._bands) * self._n_trees)
+        samples = np.split(points[np.argsort(roots)], np.cumsum(sizes)[:-1])
+
+        # Children are appended while the list is walked, the inside one just before the outside.
+        nodes, forks = [build_tree(each, max(1, len(sample) // n_shards)) for each in samples], []
+        for node in nodes:
+            is_fork = isinstance(node, Fork)
+            forks.append((node.vantage, node.radius, len(nodes)) if is_fork else (0, 0, 0))
+            nodes += [node.inside, node.outside] if is_fork else []
+        self._forks = np.array(forks, [("vantage", "u8"), ("radius", "i8"), ("inside", "i8")])
+
+    def route(self, points: np.ndarray, within: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each point once for every shard that may hold one ``within`` bits, and those shards.
+
+        A pair across shards is found in the later one, so nothing visits a shard before its own.
+        """
+        points, roots = self._with_roots(points)
+        homes = np.empty(len(points), np.int64)
+        at, shards = self._descend(points, roots, 0)
+        homes[at] = shards
+        at, shards = self._descend(points, roots, within)
+        is_sent = homes[at] <= shards
+        return points[at[is_sent]], shards[is_sent]
+
+    def _with_roots(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point once per band, with the tree that its value in that band is hashed to."""
+        values = points[:, None] & self._bands
+        hashes = (((values ^ (values >> 32)) * _MIXER) >> 32).view(np.int64)
+        roots = hashes % self._n_trees + self._n_trees * np.arange(len(self._bands))
+        return points.repeat(len(self._bands)), roots.ravel()
+
+    def _descend(self, points: np.ndarray, nodes: np.ndarray, within: int) -> np.ndarray:
+        """Two rows: positions among the points, and leaves that they reach from ``nodes``."""
+        at, found = np.arange(len(points)), [np.empty((2, 0), np.int64)]
+        while len(at):
+            is_leaf = self._forks["inside"][nodes] == 0
+            found.append([at[is_leaf], nodes[is_leaf]])
+            at, forks = at[~is_leaf], self._forks[nodes[~is_leaf]]
+            distances = np.bitwise_count(points[at] ^ forks["vantage"])
+            inward = distances <= forks["radius"] + within
+            outward = distances > forks["radius"] - within
+            at = np.concatenate([at[inward], at[outward]])
+            nodes = np.concatenate([forks["inside"][inward], forks["inside"][outward] + 1])
+        return np.hstack(found)
+
+
 def close_pairs(
     fingerprints: DataFrame,
     max_distance: int,
@@ -94,7 +155,7 @@ def close_pairs(
     a few links that connect the same fingerprints, so a dense cluster does not give all its pairs.
     """
     router = fingerprints.sparkSession.sparkContext.broadcast(
-        _shard_tree(fingerprints, shard_fingerprints)
+        _router(fingerprints, shard_fingerprints, max_distance)
     )
 
     def routed(within: int) -> DataFrame:
@@ -110,24 +171,18 @@ def close_pairs(
     return pairs if spanning_only else pairs.distinct()
 
 
-def _shard_tree(fingerprints: DataFrame, shard_fingerprints: int) -> Fork | Leaf:
+def _router(fingerprints: DataFrame, shard_fingerprints: int, max_distance: int) -> ShardRouter:
     total = max(fingerprints.count(), 1)
     n_shards = max(MIN_SHARDS, -(-total // shard_fingerprints))
     wanted = min(_SAMPLE_PER_SHARD * n_shards, MAX_SAMPLE, total / 4)
     sample = _unsigned(fingerprints.select("fingerprint").sample(wanted / total, seed=0).toArrow())
-    return build_tree(sample, max(1, len(sample) // n_shards))
+    return ShardRouter(sample, n_shards, max_distance)
 
 
-def _route(router: Fork | Leaf, within: int, batches: Batches) -> Batches:
-    """A pair across shards is found in the later one, so nothing visits a shard before its own."""
+def _route(router: ShardRouter, within: int, batches: Batches) -> Batches:
     for batch in batches:
-        points, homes = _unsigned(batch), np.empty(len(batch), np.int32)
-        for leaf, at in reach(router, points, 0):
-            homes[at] = leaf.number
-        for leaf, at in reach(router, points, within):
-            sent = points[at[homes[at] <= leaf.number]].view(np.int64)
-            shard = np.full(len(sent), leaf.number, np.int32)
-            yield pa.record_batch({"shard": shard, "fingerprint": sent})
+        points, shards = router.route(_unsigned(batch), within)
+        yield pa.record_batch([shards.astype(np.int32), points.view(np.int64)], _ROUTED)
 
 
 def _shard_search(max_distance: int, spanning_only: bool, residents: pa.Table) -> Step:

@@ -9,7 +9,7 @@ import pytest
 from pitchpace.llm import queries
 from pitchpace.llm.components import component_roots, star_links
 from pitchpace.llm.simhash import drop_near_copies, find_near_copies
-from pitchpace.llm.vantage_tree import build_tree, close_pairs, reach
+from pitchpace.llm.vantage_tree import ShardRouter, build_tree, close_pairs, reach
 from tests.builders import spark_settings
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, bag, numbered, prose
@@ -69,6 +69,33 @@ def test_pairs_across_many_shards_are_exact(spark, max_distance):
     assert brute_force.roots(links.collect()) == brute_force.roots(expected)
 
 
+@pytest.mark.parametrize("n_shards", [16, 512, 8192])
+def test_a_fingerprint_has_few_copies_however_many_shards_there_are(n_shards):
+    chance = np.random.default_rng(1)
+    sample, points = np.split(chance.integers(0, 2**64, 64 * n_shards + 5000, np.uint64), [-5000])
+    router = ShardRouter(sample, n_shards, max_distance=2)
+    assert len(router.route(points, 0)[0]) == 3 * len(points)
+    assert len(router.route(points, 2)[0]) < 4.5 * len(points)
+
+    def shards_by_point(within):
+        found = defaultdict(set)
+        for point, shard in zip(*router.route(np.array(walks).view(np.uint64), within)):
+            found[int(point.view(np.int64))].add(shard)
+        return found
+
+    walks = clustered_points(60)
+    homes, visited = shards_by_point(0), shards_by_point(2)
+    for a, b in brute_force.close_pairs(walks, 2):
+        assert visited[a] & homes[b] or visited[b] & homes[a]
+
+
+def test_fingerprints_that_agree_on_a_band_are_still_split_by_distance():
+    points = np.random.default_rng(2).integers(0, 2**64, 60_000, np.uint64)
+    points[::3] <<= 22
+    _, shards = ShardRouter(points[:6400], 100, max_distance=2).route(points, 0)
+    assert np.bincount(shards).max() < 2 * len(points) / 100
+
+
 def test_triangle_bounds_prune_most_of_the_tree():
     points = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
     visits = reach(build_tree(points, 32), points[:200], 2)
