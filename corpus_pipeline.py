@@ -7,6 +7,8 @@ rules; the operators' docstrings say how each treats other odd rows.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchpace.llm.exact_dedup import drop_exact_copies
@@ -15,7 +17,7 @@ from pitchpace.llm.quality_rules import plan_cascade
 from pitchpace.llm.queries import STANDARD_MIX, input_table, standard_piece_model
 from pitchpace.llm.sentence_pieces import encode_documents
 from pitchpace.llm.simhash import SimHashSettings, drop_near_copies
-from pitchpace.scratch import saved
+from pitchpace.scratch import run_steps
 from pitchpace.session import prepared
 
 
@@ -57,8 +59,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet``, storing each one's result in the shared folder."""
-    docs = input_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents.parquet``. Each result is stored, and only the last stays."""
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return run_steps(input_table(spark, sf_dir), steps)
