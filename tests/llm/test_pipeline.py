@@ -3,6 +3,7 @@ from __future__ import annotations
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
+from pitchpace import scratch
 from pitchpace.llm import queries
 from pitchpace.scratch import saved
 from tests.llm import brute_force
@@ -18,7 +19,7 @@ def stage_results(spark, docs, folder: str) -> list[list]:
     return results
 
 
-def test_every_stage_takes_effect(spark, sample_rows, tmp_path):
+def test_every_stage_takes_effect(spark, sample_rows, tmp_path, monkeypatch):
     near_copies = [(-1, prose(1, 5000)), (-2, f"{prose(1, 5000)} more")]
     docs, folder = documents(spark, sample_rows + near_copies), str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")
@@ -33,8 +34,10 @@ def test_every_stage_takes_effect(spark, sample_rows, tmp_path):
     library = SentencePieceProcessor(model_proto=queries.standard_piece_model().serialized)
     expected = bag((row.doc_id, *library.encode(row.text)) for row in mixed)
     assert bag((row.doc_id, *row.ids) for row in encoded) == expected
+    monkeypatch.setattr(scratch, "shared_root", lambda _: f"{folder}/shared")
     whole = corpus_pipeline.run(spark, folder).collect()
     assert bag((row.doc_id, *row.ids) for row in whole) == expected
+    assert len(list((tmp_path / "shared").iterdir())) == 1
 
 
 def test_odd_rows_pass_through_all_stages(spark, odd_docs, sample_dir):
