@@ -39,6 +39,9 @@ from pitchpace.scratch import saved
 _ANCHORS = {"lowest": F.array_min, "highest": F.array_max}
 _SET = ["node", "group", "n_shingles", "tokens"]
 
+# Few sets are cut into smaller shards, to keep the session's tasks busy, but not below this.
+_FEWEST_SHARD_TOKENS = 1 << 15
+
 
 @dataclass(frozen=True)
 class JaccardSettings:
@@ -63,7 +66,7 @@ class JaccardJoin:
     """The ordered sets of a corpus, stored in the shared folder, and the answers they give."""
 
     def __init__(self, docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> None:
-        self._share, self._shard_tokens = settings.share, settings.shard_tokens
+        self._share = settings.share
         self._rows = saved(
             ordered_sets(docs, settings.shingle_words, settings.share, settings.batch_bytes)
         )
@@ -80,7 +83,9 @@ class JaccardJoin:
             )
         )
         n_tokens = self._sets.agg(F.sum("length")).first()[0] or 0
-        self._n_shards = n_tokens // settings.shard_tokens + 1
+        per_task = n_tokens // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._shard_tokens = min(settings.shard_tokens, max(per_task, _FEWEST_SHARD_TOKENS))
+        self._n_shards = n_tokens // self._shard_tokens + 1
 
     def groups(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``group_size``.

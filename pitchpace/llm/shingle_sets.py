@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitchpace.llm.batches import offsets_of
+from pitchpace.llm.batches import offsets_of, spread
 from pitchpace.llm.texts import doc_id, whole_text
 from pitchpace.shipping import ship_package
 
@@ -69,10 +69,11 @@ def ordered_sets(
     steps = _Ordering(shingle_words, min_shared, n_ranges=n_batches // _BATCHES_PER_RANGE + 1)
 
     batch = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_batches))
-    batches = texts.withColumn("batch", batch).groupBy("batch")
+    batches = spread(texts.withColumn("batch", batch), "batch", n_batches).groupBy("batch")
     counts = batches.applyInArrow(lambda rows: steps.count(rows), from_arrow_schema(_COUNTS))
-    answers = counts.groupBy("range").applyInArrow(_add_up, from_arrow_schema(_ANSWERS))
-    return batches.cogroup(answers.groupBy("batch")).applyInArrow(
+    ranges = spread(counts, "range", n_batches).groupBy("range")
+    answers = ranges.applyInArrow(_add_up, from_arrow_schema(_ANSWERS))
+    return batches.cogroup(spread(answers, "batch", n_batches).groupBy("batch")).applyInArrow(
         lambda rows, answered: steps.order(rows, answered), from_arrow_schema(_SETS)
     )
 
@@ -90,7 +91,7 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Ordering:
-    """The two visits to a batch. Both list its slots in ascending order, so answers need no keys."""
+    """The two visits to a batch. Both sort its slots, so the answers need no keys."""
 
     shingle_words: int
     min_shared: Fraction
