@@ -32,26 +32,28 @@ FIXED_FIELDS = (
 _TRACKING_PARAMETER = r"^(utm_[a-z]+|gclid|fbclid)(=|$)"
 
 _ORIGIN = r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*"
+_ESCAPE = "%[0-9A-Fa-f]{2}"
 
 
 def canonical_url(url: Column) -> Column:
     """One spelling for URLs that name the same resource, or null for an empty one.
 
     Scheme and host are lower-cased, and query parameters sorted. Angle brackets, credentials, a
-    default port, the fragment and tracking parameters go. An empty path becomes a slash.
+    default port, the fragment and tracking parameters go. An empty path becomes a slash. Escapes
+    and dot segments are normalised as in RFC 3986, section 6.2.2.
     """
 
     def canonical(bare: Column) -> Column:
         origin = F.regexp_replace(F.lower(F.regexp_extract(bare, _ORIGIN, 0)), "//.*@", "//")
         origin = F.regexp_replace(origin, r"^(?:(http:.*):80|(https:.*):443)$", "$1$2")
         path = F.regexp_extract(bare, f"(?:{_ORIGIN})?([^?#]*)", 1)
-        path = F.when((path == "") & (origin != ""), "/").otherwise(path)
+        path = F.when((path == "") & (origin != ""), "/").otherwise(let(path, _without_dots))
         parameters = F.split(F.regexp_extract(bare, r"^[^?#]*\?([^#]*)", 1), "&")
         parameters = F.filter(parameters, lambda p: (p != "") & ~p.rlike(_TRACKING_PARAMETER))
         query = F.array_join(F.sort_array(parameters), "&")
         return F.regexp_substr(F.concat(origin, path, F.lit("?"), query), F.lit(r"(?s)^.*[^?]"))
 
-    return let(F.btrim(url, F.lit("<> \t")), canonical)
+    return let(let(F.btrim(url, F.lit("<> \t")), _with_plain_escapes), canonical)
 
 
 def field(block: Column, name: str) -> Column:
@@ -77,6 +79,33 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
     return let(updates, merged)
 
 
+def _with_plain_escapes(url: Column) -> Column:
+    """Unreserved characters are unescaped, and other escapes get capital digits."""
+
+    def normalised(part: Column) -> Column:
+        digits = F.upper(F.substring(part, 2, 2))
+        character = F.char(F.conv(digits, 16, 10).try_cast("int"))
+        escape = F.concat(F.lit("%"), digits)
+        spelled = F.when(character.rlike("[A-Za-z0-9._~-]"), character).otherwise(escape)
+        rest = F.substr(part, F.lit(4))
+        return F.when(part.rlike(f"^{_ESCAPE}"), F.concat(spelled, rest)).otherwise(part)
+
+    parts = F.transform(F.split(url, f"(?={_ESCAPE})"), normalised)
+    return F.when(url.contains("%"), F.array_join(parts, "")).otherwise(url)
+
+
+def _without_dots(path: Column) -> Column:
+    def follow(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        deeper = F.array_append(kept, segment)
+        return F.when(segment == "..", parent).when(segment == ".", kept).otherwise(deeper)
+
+    segments = F.split(F.substr(F.regexp_replace(path, r"/\.\.?\z", "$0/"), F.lit(2)), "/")
+    followed = F.aggregate(segments, F.array(F.lit("")).cast("array<string>"), follow)
+    has_dots = path.startswith("/") & path.contains("/.")
+    return F.when(has_dots, F.array_join(followed, "/")).otherwise(path)
+
+
 def _fields_except(block: Column, names: Column) -> Column:
     """The fields after the first line, each with the folded lines that continue it."""
     pattern = r"\n([^\s:]+:[^\r\n]*(?:\r?\n[ \t][^\r\n]*)*+)"

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchpace.functions.sql import let
 from pitchpace.llm.http_headers import canonical_url, field, merged_headers, status_code
 from pitchpace.operators.joins import broadcast_if_small
 from pitchpace.scratch import saved
@@ -29,8 +30,11 @@ _VALIDATORS = ("etag", "last-modified")
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row per not-modified revisit among ``warc_headers``, ``http_headers`` and ``payload``.
 
-    Returns ``record_id``, ``url``, ``captured_at``, ``original_id``, ``original_at``, ``outcome``
-    and, if that is 'resolved', ``http_headers`` and ``payload``. The other outcomes are:
+    Returns ``record_id``, ``url``, ``captured_at``, ``original_id``, ``original_at``, ``checked``,
+    ``outcome`` and, if that is 'resolved', ``http_headers`` and ``payload``. ``checked`` lists what
+    was compared, of 'etag', 'last-modified', 'payload-digest' and 'refers-to'. It is empty for a
+    revisit that resolves by URL and time alone, since neither side has a validator. The other
+    outcomes are:
 
     - 'malformed': the revisit has no URL or no valid date, or an HTTP status other than 304;
     - 'no_original': there is no earlier full response;
@@ -45,12 +49,15 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     original, is_resolved = F.col("original"), F.col("outcome") == RESOLVED
     headers = merged_headers(original["http_headers"], F.col("capture.http_headers"))
     revisits = saved(
-        matched.withColumn("outcome", _outcome(F.col("capture"), original)).select(
+        matched.withColumn("checks", _checks(F.col("capture"), original))
+        .withColumn("outcome", _outcome(F.col("capture"), original, F.col("checks")))
+        .select(
             "capture.record_id",
             "url",
             "capture.captured_at",
             original["record_id"].alias("original_id"),
             original["captured_at"].alias("original_at"),
+            F.map_keys("checks").alias("checked"),
             "outcome",
             F.when(is_resolved, headers).alias("http_headers"),
             F.when(is_resolved, original["record_key"]).alias("record_key"),
@@ -125,16 +132,10 @@ def _payloads(records: DataFrame, captures: DataFrame, resolved: DataFrame) -> D
     return wanted.join(repeated, key, "left_anti").union(merged)
 
 
-def _outcome(revisit: Column, original: Column) -> Column:
+def _outcome(revisit: Column, original: Column, checks: Column) -> Column:
     fresh, stored = revisit["http_headers"], original["http_headers"]
     is_malformed = F.col("url").isNull() | revisit["captured_at"].isNull()
-    same_algorithm = _algorithm(revisit["digest"]) == _algorithm(original["digest"])
-    # The least of the comparisons that can be made, so false if any fails and null if none can.
-    agrees = F.least(
-        _validators_agree(fresh, stored),
-        F.when(same_algorithm, revisit["digest"] == original["digest"]),
-        revisit["refers_to"] == original["record_id"],
-    )
+    agrees = F.array_min(F.map_values(checks))
     validators = [field(side, name) for side in (fresh, stored) for name in _VALIDATORS]
     return (
         F.when(is_malformed | (status_code(fresh) != 304), "malformed")
@@ -146,14 +147,28 @@ def _outcome(revisit: Column, original: Column) -> Column:
     )
 
 
-def _validators_agree(fresh: Column, stored: Column) -> Column:
-    """Entity tags decide if both have one, and else the modification dates (RFC 9111, 4.3.4).
+def _checks(revisit: Column, original: Column) -> Column:
+    """A map from each comparison that can be made to whether the two sides agree.
 
-    A strong tag needs the same strong tag, and a weak one is content with either kind.
+    Entity tags decide if both have one, and else the modification dates (RFC 9111, 4.3.4). A strong
+    tag needs the same strong tag, and a weak one is content with either kind.
     """
+    fresh, stored = revisit["http_headers"], original["http_headers"]
     new, old = field(fresh, "etag"), field(stored, "etag")
-    same_tag = (new == old) | (new == F.concat(F.lit("W/"), old))
-    return F.coalesce(same_tag, field(fresh, "last-modified") == field(stored, "last-modified"))
+    same_date = field(fresh, "last-modified") == field(stored, "last-modified")
+    same_algorithm = _algorithm(revisit["digest"]) == _algorithm(original["digest"])
+
+    def given_tags(same_tag: Column) -> Column:
+        checks = {
+            "etag": same_tag,
+            "last-modified": F.when(same_tag.isNull(), same_date),
+            "payload-digest": F.when(same_algorithm, revisit["digest"] == original["digest"]),
+            "refers-to": revisit["refers_to"] == original["record_id"],
+        }
+        named = F.map_from_arrays(F.lit(list(checks)), F.array(*checks.values()))
+        return F.map_filter(named, lambda _, agrees: agrees.isNotNull())
+
+    return let(new.isin(old, F.concat(F.lit("W/"), old)), given_tags)
 
 
 def _algorithm(digest: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import re
 import zlib
@@ -26,6 +25,12 @@ _ARROW_SCHEMA = pa.schema(
     }
 )
 
+# The first bytes of a gzip member (RFC 1952), and how zlib is told to expect one.
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
+_PACKED_BYTES = 1 << 14
+
+_VERSION = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _CONTENT_LENGTH = re.compile(rb"\nContent-Length:[ \t]*(\d+)", re.IGNORECASE)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 
@@ -34,8 +39,9 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the plain or gzipped files at ``path``, a folder or a pattern.
 
     The columns are ``path``, ``warc_headers``, ``http_headers`` (null unless the record holds an
-    HTTP reply), ``payload`` and ``error``. A file is streamed, one record at a time. If it is
-    damaged, its records up to the damage are followed by one row with only ``path`` and ``error``.
+    HTTP reply), ``payload`` and ``error``. A file is streamed, one record at a time. A damaged
+    stretch gives one row with only ``path`` and ``error``, and reading goes on at the next record,
+    or at the next gzip member. An empty folder gives no rows.
     """
     return map_batches(spark.read.format("binaryFile").load(path).select("path"), _read, _SCHEMA)
 
@@ -54,29 +60,80 @@ def _read(batches: Batches) -> Batches:
 
 def _file_records(path: str) -> Iterator[dict]:
     files, name = open_folder(path)
-    with files.open_input_stream(name, compression=None) as raw:
-        try:
-            yield from _records(gzip.open(raw) if name.endswith(".gz") else io.BufferedReader(raw))
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-            yield {"error": str(damage)}
-
-
-def _records(stream: BinaryIO) -> Iterator[dict]:
-    while head := stream.readline():
-        if not head.strip():
-            continue
-        if not head.startswith(b"WARC/"):
-            raise ValueError("a record does not start with a WARC version")
-        while (line := stream.readline()).strip():
-            head += line
-        if not (length := _CONTENT_LENGTH.search(head)):
-            raise ValueError("a record has no Content-Length")
-        block = _read_exactly(stream, int(length[1]))
-        record = {"warc_headers": head.decode(errors="replace").rstrip(), "payload": block}
-        if block.startswith(b"HTTP/"):
-            headers, *body = _BLANK_LINE.split(block, maxsplit=1)
-            record.update(http_headers=headers.decode("latin-1").rstrip(), payload=b"".join(body))
-        yield record
+    with files.open_input_file(name) as raw:
+        stream = io.BufferedReader(_GzipMembers(raw) if name.endswith(".gz") else raw, CHUNK_BYTES)
+        is_lost = False
+        while True:
+            try:
+                if (record := _next_record(stream)) is None:
+                    return
+            except ValueError as damage:
+                record = {"error": str(damage)}
+            if not (is_lost and "error" in record):
+                yield record
+            is_lost = "error" in record
+
+
+def _next_record(stream: BinaryIO) -> dict | None:
+    """None at the end of the file. Damage raises, but only after some of it has been passed."""
+    while (head := stream.readline(CHUNK_BYTES)).isspace():
+        pass
+    if not head:
+        return None
+    if not _VERSION.fullmatch(head):
+        raise ValueError("a record does not start with a WARC version")
+    while (line := stream.readline()).strip():
+        head += line
+    if not (length := _CONTENT_LENGTH.search(head)):
+        raise ValueError("a record has no Content-Length")
+    block = _read_exactly(stream, int(length[1]))
+    record = {"warc_headers": head.decode(errors="replace").rstrip(), "payload": block}
+    if block.startswith(b"HTTP/"):
+        headers, *body = _BLANK_LINE.split(block, maxsplit=1)
+        record.update(http_headers=headers.decode("latin-1").rstrip(), payload=b"".join(body))
+    return record
+
+
+class _GzipMembers(io.RawIOBase):
+    """The unpacked bytes of a gzip file. A damaged member raises once, and is then skipped."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size = file, file.size()
+        self._member_start, self._packed, self._member = 0, b"", None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        content = b""
+        while not content:
+            packed = self._packed or self._file.read(_PACKED_BYTES)
+            if self._member is None:
+                if not packed:
+                    break
+                self._member_start = self._file.tell() - len(packed)
+                self._member = zlib.decompressobj(_GZIP_WINDOW_BITS)
+            try:
+                content = self._member.decompress(packed, len(buffer))
+                if not (packed or content or self._member.eof):
+                    raise zlib.error("it is cut off")
+            except zlib.error as damage:
+                self._skip_member()
+                raise ValueError(f"a gzip member is damaged: {damage}") from damage
+            self._packed = self._member.unconsumed_tail
+            if self._member.eof:
+                self._packed, self._member = self._member.unused_data, None
+        buffer[: len(content)] = content
+        return len(content)
+
+    def _skip_member(self) -> None:
+        self._packed, self._member = b"", None
+        for start in range(self._member_start + 1, self._size, _PACKED_BYTES):
+            self._file.seek(start)
+            found = self._file.read(_PACKED_BYTES + len(_GZIP_MAGIC)).find(_GZIP_MAGIC)
+            if found >= 0:
+                self._file.seek(start + found)
+                return
 
 
 def _read_exactly(stream: BinaryIO, length: int) -> bytes:

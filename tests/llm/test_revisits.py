@@ -51,6 +51,10 @@ def test_canonical_urls(spark):
         "https://example.com:443/A?b=2&utm_source=x&a=1#top": "https://example.com/A?a=1&b=2",
         "https://example.com:80/?gclid=1": "https://example.com:80/",
         "http://example.com:8080/a/#x?y": "http://example.com:8080/a/",
+        "http://h/a/../b": "http://h/b",
+        "http://h/../a/./b//c/..": "http://h/a/b//",
+        "http://h/.well/a.b/%2E%2e/.": "http://h/.well/",
+        "http://%48/%7Eu%2f%c3%A9%zz%?%61=%26": "http://h/~u%2F%C3%A9%zz%?a=%26",
         "dns:example.com": "dns:example.com",
         " ": None,
         None: None,
@@ -102,6 +106,9 @@ def test_validators_decide_the_outcome(spark):
     found = resolved(spark, records)
     expected = {str(n): case[2] for n, case in enumerate(cases)} | claims
     assert {name: row.outcome for name, row in found.items()} == expected
+    checked = {"0": ["etag"], "4": ["last-modified"], "6": [], "7": []}
+    checked |= {"WARC-Refers-To: another": ["refers-to"]}
+    assert {name: found[name].checked for name in checked} == checked
     assert all((row.payload is None) == (row.outcome != "resolved") for row in found.values())
 
 
@@ -143,11 +150,32 @@ def test_odd_records(spark):
     assert resolved(spark, []) == {}
 
 
-def test_revisits_resolve_across_plain_gzipped_and_damaged_files(spark, tmp_path):
-    def packed(record: tuple) -> bytes:
-        block = f"{record[1]}\r\n\r\n".encode() + record[2]
-        return f"{record[0]}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+def packed(record: tuple) -> bytes:
+    block = f"{record[1]}\r\n\r\n".encode() + record[2]
+    return f"{record[0]}\r\nContent-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+def test_damage_costs_only_the_records_that_it_touches(spark, tmp_path):
+    assert read_warc(spark, str(tmp_path)).isEmpty()
+    bodies = [random.Random(n).randbytes(n * 3000) for n in range(20)] + [b"a" * 5_000_000]
+    plain = [packed(response("a", "http://h/", 1)[:2] + (body,)) for body in bodies]
+    members = list(map(gzip.compress, plain))
+    members[3] = members[3][:500] + b"?" + members[3][501:]
+    members[9] = members[9][:500]
+    members[15:15] = [b"\0junk\x1f\x8b\x08junk"]
+    plain[1:1] = [b"junk\nWARC/junk\nmore junk\n"]
+    plain[5:5] = [b"WARC/1.0\r\nWARC-Type: response\r\n\r\n"]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(plain))
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members) + members[1][:100])
+    found = read_warc(spark, str(tmp_path)).collect()
+    for suffix, lost, n_errors in [(".warc", (), 2), (".gz", (3, 9), 4)]:
+        rows = [row for row in found if row.path.endswith(suffix)]
+        kept = [body for n, body in enumerate(bodies) if n not in lost]
+        assert [row.payload for row in rows if not row.error] == kept
+        assert len(rows) == len(kept) + n_errors
 
+
+def test_revisits_resolve_across_plain_gzipped_and_damaged_files(spark, tmp_path):
     body = b"\x00\xff\r\n\r\nWARC/1.0\r\n"
     visits = [packed(revisit(name, "http://h/", 5)) for name in ("one", "two", "three")]
     (tmp_path / "first crawl.warc").write_bytes(packed(response("a", "http://h/", 1)[:2] + (body,)))
