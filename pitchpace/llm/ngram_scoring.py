@@ -43,6 +43,8 @@ _UNITS_PER_LOG10 = 1 << 28
 _HASH_SEED = 42
 _ROTATION = 21
 
+_REPLY = "document long, doc_id long, n_tokens long, units long"
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -82,7 +84,7 @@ def score_perplexity(
     """Per row: ``doc_id``, ``lang``, ``n_tokens`` with the end mark, ``log10_probability`` and
     ``perplexity``. An empty text is its end mark alone.
     """
-    identity = F.xxhash64(doc_id(), whole_text()).alias("document")
+    identity = _document_hash().alias("document")
     lang, n_bytes = F.col("lang").cast("string"), F.octet_length(whole_text()).alias("n_bytes")
     listed = saved(docs.select(identity, doc_id(), lang.alias("lang"), n_bytes))
     total_bytes = listed.agg(F.sum("n_bytes")).first()[0] or 0
@@ -100,22 +102,29 @@ def score_perplexity(
     copies = F.sequence(first_copy, F.lit(n_shards * n_copies - 1), F.lit(n_shards))
     stored = keyed.select(F.explode(copies).alias("shard"), "key", "units")
     requests = map_text_chunks(
-        docs.select(identity, whole_text().alias("text")),
+        docs.select(identity, doc_id(), whole_text().alias("text")),
         partial(_requests, summaries, model.order, n_shards, n_copies),
-        "shard int, document long, n_tokens long, units long, keys binary",
+        f"shard int, {_REPLY}, keys binary",
     )
-    replies = probe_shards(stored, requests, _answer, "document long, n_tokens long, units long")
+    replies = probe_shards(stored, requests, _answer, _REPLY)
 
     # Rows that repeat both id and text are added up together, and each told its length once.
     n_rows = F.count_if(F.col("n_tokens") > 0)
     n_tokens = (F.sum("n_tokens") / n_rows).cast("long")
     log10 = n_tokens * model.unknown_log10 + F.sum("units") / n_rows / _UNITS_PER_LOG10
-    scores = replies.groupBy("document").agg(
+    exactly = F.struct("doc_id", "document").alias("document")
+    scores = replies.groupBy(exactly).agg(
         n_tokens.alias("n_tokens"),
         log10.alias("log10_probability"),
         F.pow(10.0, -log10 / n_tokens).alias("perplexity"),
     )
-    return join_dimension(listed.drop("n_bytes"), scores, ["document"]).drop("document")
+    rows = listed.select(exactly, "doc_id", "lang")
+    return join_dimension(rows, scores, ["document"]).drop("document")
+
+
+def _document_hash() -> Column:
+    """Spreads documents over shards, and tells apart the texts of rows that share an id."""
+    return F.xxhash64(doc_id(), whole_text())
 
 
 def _key_of(gram: Column) -> Column:
@@ -178,6 +187,7 @@ def _requests(
         {
             "shard": (shard + n_shards * ((documents[sender] >> 32) % n_copies)).astype(np.int32),
             "document": documents[sender],
+            "doc_id": chunk["doc_id"].take(sender),
             "n_tokens": is_home * (np.diff(offsets)[sender] - 1),
             "units": is_home * hot_units[sender],
             "keys": binary_array(keys[by_cell], key_offsets),
@@ -199,6 +209,7 @@ def _answer(shard: pa.Table) -> Step:
         data, offsets = raw_bytes(requests["keys"])
         found, _ = weights.look_up(data.view(np.uint64))
         units = requests["units"].to_numpy() + np.diff(offsets_of(found)[offsets // 8])
-        return requests.select(["document", "n_tokens"]).append_column("units", pa.array(units))
+        senders = requests.select(["document", "doc_id", "n_tokens"])
+        return senders.append_column("units", pa.array(units))
 
     return reply

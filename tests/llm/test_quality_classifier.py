@@ -4,8 +4,9 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from pitchpace.llm import queries
+from pitchpace.llm import ngram_scoring, queries
 from pitchpace.llm.kneser_ney import FALLBACK_DISCOUNTS, train_ngram_model
 from pitchpace.llm.ngram_scoring import JoinSettings, score_perplexity
 from pitchpace.llm.quality_classifier import classify_by_perplexity, trusted_documents
@@ -63,6 +64,13 @@ def test_odd_rows_score_the_same_whatever_is_broadcast(odd_docs, model):
     )
 
 
+def test_documents_whose_hashes_collide_keep_their_own_scores(spark, model, monkeypatch):
+    monkeypatch.setattr(ngram_scoring, "_document_hash", lambda: F.lit(7).cast("long"))
+    found = score_perplexity(numbered(spark, TRUSTED), model).orderBy("doc_id").collect()
+    expected = list(map(brute_force.KneserNey(TRUSTED, 3).log10_probability, TRUSTED))
+    assert [row.log10_probability for row in found] == pytest.approx(expected, rel=1e-7)
+
+
 def test_query_cuts_each_language_at_its_quantile(spark, sample_dir, sample_rows):
     found = queries.perplexity_verdicts(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(row[0] for row in sample_rows)
