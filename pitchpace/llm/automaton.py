@@ -25,6 +25,9 @@ MAX_STATES = 50_000
 _TEXT_BYTES = frozenset(range(SEPARATOR))
 _LANE_BYTES = 256
 
+# Fewer lanes than this are walked faster one by one than together.
+_FEW_LANES = 64
+
 _CATEGORIES = {
     syntax.CATEGORY_DIGIT: rb"\d",
     syntax.CATEGORY_NOT_DIGIT: rb"\D",
@@ -56,11 +59,13 @@ class Automaton:
             found[position] = state = table.take((state << 8) | column)
         found = found.T.ravel()[: len(data)]
         unsure = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-        while len(unsure):
+        while len(unsure) >= _FEW_LANES:
             state = table.take((found[unsure - 1] << 8) | data[unsure])
             changed = unsure[state != found[unsure]]
             found[unsure] = state
             unsure = changed[changed + 1 < len(data)] + 1
+        for start in unsure:
+            self._walk_until_agreeing(data, found, int(start))
         return found
 
     def longest_match(self, text: bytes, start: int) -> int | None:
@@ -75,6 +80,14 @@ class Automaton:
                 break
         return end
 
+    def _walk_until_agreeing(self, data: np.ndarray, found: np.ndarray, start: int) -> None:
+        rows, text, states = self._as_lists[0], memoryview(data), memoryview(found)
+        for position in range(start, len(text)):
+            state = rows[states[position - 1]][text[position]]
+            if state == states[position]:
+                return
+            states[position] = state
+
     @cached_property
     def _as_lists(self) -> tuple[list[list[int]], list[bool], list[bool]]:
         stuck = (self.transitions == np.arange(len(self.transitions))[:, None]).all(axis=1)
@@ -102,7 +115,7 @@ def compile_patterns(
 
 
 class _Graph:
-    """A non-deterministic automaton. Each builder takes the node before and returns the one after."""
+    """A non-deterministic automaton. Each builder takes the node before and gives the next."""
 
     def __init__(self, backwards: bool) -> None:
         self.moves: list[list[tuple[frozenset[int], int]]] = []

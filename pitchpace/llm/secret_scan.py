@@ -9,6 +9,7 @@ Matches of one rule are leftmost, longest and do not overlap. Those of different
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pitchpace.llm.texts import doc_id, whole_text
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A match is ``lead`` followed by ``secret``, and the lead takes as much of it as it can.
+    """A match is ``lead``, ``secret`` and the plain text ``trail``. The lead takes all it can.
 
     A match whose secret has fewer than ``min_bytes`` is dropped, but still uses up its text.
     """
@@ -32,6 +33,7 @@ class SecretRule:
     secret: str
     lead: str = ""
     min_bytes: int = 1
+    trail: str = ""
 
 
 ASSIGNMENT = SecretRule(
@@ -54,7 +56,7 @@ STANDARD_RULES = (
     SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]+", min_bytes=24),
     SecretRule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", min_bytes=40),
     SecretRule("bearer", r"[\w.~+/=-]+", lead=r"(?i:authorization: *bearer +)", min_bytes=16),
-    SecretRule("url_password", r"[^\s:/@]+@", lead=r"://[^\s:/@]+:", min_bytes=4),
+    SecretRule("url_password", r"[^\s:/@]+", lead=r"://[^\s:/@]+:", min_bytes=3, trail="@"),
     SecretRule(
         "private_key",
         r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----",
@@ -84,7 +86,7 @@ class Scanner:
 
     def __init__(self, rules: Sequence[SecretRule]) -> None:
         self._rules = tuple(rules)
-        patterns = [f"(?:{rule.lead})(?:{rule.secret})" for rule in rules]
+        patterns = [f"(?:{rule.lead})(?:{rule.secret}){re.escape(rule.trail)}" for rule in rules]
         self._starts = compile_patterns(patterns, search=True, backwards=True)
         if self._starts.accepts[0].any():
             raise ValueError("a rule must not match the empty text")
@@ -120,6 +122,7 @@ class Scanner:
                 start = int(candidates[at])
                 end = self._wholes[number].longest_match(text, start)
                 secret_start = start + self._leads[number].longest_match(text[start:end], 0)
-                if end - secret_start >= rule.min_bytes:
-                    yield secret_start, number, end, start
+                secret_end = end - len(rule.trail)
+                if secret_end - secret_start >= rule.min_bytes:
+                    yield secret_start, number, secret_end, start
                 at = np.searchsorted(candidates, end)
