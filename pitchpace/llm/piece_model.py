@@ -7,28 +7,34 @@ For a unigram model, that is the model's own rule. A BPE model is defined by mer
 sum of scores would give ids that no model trained on it has seen. But pieces are the result of the
 merges exactly if every two neighbours are the result of the merges on their own. So for BPE, a
 piece may relax a position only if it can follow the piece before it, and the same pass gives the
-same ids as merging.
+same ids as merging. The pass also keeps the path that the scores alone choose, the *best path*.
 """
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
+from operator import invert
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from pitchpace.llm.batches import raw_bytes
+from pitchpace.llm.batches import offsets_of, raw_bytes
 from pitchpace.llm.segments import SegmentEncoder
 
 # SentencePiece writes a space as this character.
 SPACE = "\u2581"
 
+# In the format's protocol buffer: the fields that lead to the model's type, and two of its values.
+_TRAINER_SPEC, _MODEL_TYPE = 2, 3
+_UNIGRAM, _BPE = 1, 2
+
 _REMEMBERED_PAIRS = 1 << 19
 _REMEMBERED_BYTES = 32 << 20
 
@@ -51,24 +57,25 @@ class Segmenter:
             self._automaton.add_word(piece, (piece, len(piece), score, self._verdicts[piece]))
         self._automaton.make_automaton()
 
-    def pieces(self, text: str) -> list[str]:
-        """Every character of ``text`` must be a piece. On a tie the longer last piece wins."""
-        best, last = [0.0] + [-math.inf] * len(text), [""] * (len(text) + 1)
+    def paths(self, text: str) -> tuple[list[str], list[str]]:
+        """The model's own pieces, and the best path. For a unigram model they are the same.
+
+        Every character of ``text`` must be a piece. On a tie the longer last piece wins.
+        """
+        own, own_last = [0.0] + [-math.inf] * len(text), [""] * (len(text) + 1)
+        best, best_last = own.copy(), own_last.copy()
         for end, (piece, length, score, verdicts) in self._automaton.iter(text):
             end += 1
-            reached = best[end - length] + score
-            if reached > best[end]:
-                before = last[end - length]
+            if (reached := best[end - length] + score) > best[end]:
+                best[end], best_last[end] = reached, piece
+            if (reached := own[end - length] + score) > own[end]:
+                before = own_last[end - length]
                 may_follow = verdicts.get(before)
                 if may_follow is None:
                     may_follow = self._judge_pair(before, piece)
                 if may_follow:
-                    best[end], last[end] = reached, piece
-        path, end = [], len(text)
-        while last[end]:
-            path.append(last[end])
-            end -= len(last[end])
-        return path[::-1]
+                    own[end], own_last[end] = reached, piece
+        return _traced_back(own_last), _traced_back(best_last)
 
     def _judge_pair(self, before: str, piece: str) -> bool:
         if self._room <= 0:
@@ -94,9 +101,13 @@ class Segmenter:
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A serialized unigram or BPE model. The library reads its pieces and normalizes text."""
+    """A serialized unigram or BPE model. The library reads its pieces and normalizes text.
+
+    A model that ``keeps_best_path`` can ``encode_both`` ways, and remembers half as many words.
+    """
 
     serialized: bytes
+    keeps_best_path: bool = False
 
     @classmethod
     def from_file(cls, path: str) -> PieceModel:
@@ -106,6 +117,25 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Characters without a piece become byte pieces, or the unknown piece if there are none."""
+        return self.encode_both(texts)[0] if self.keeps_best_path else self._encoded(texts)
+
+    def encode_both(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+        """The model's own ids and those of the best path, from one pass."""
+        if not self.keeps_best_path:
+            raise ValueError("this model does not keep the best path")
+        mixed = self._encoded(texts)
+        ids, offsets = mixed.values.to_numpy(), mixed.offsets.to_numpy()
+        own_offsets = offsets_of(ids >= 0)[offsets].astype(np.int32)
+        own = pa.ListArray.from_arrays(own_offsets, ids[ids >= 0])
+        return own, pa.ListArray.from_arrays(offsets - own_offsets, ~ids[ids < 0])
+
+    def total_scores(self, ids: pa.ListArray) -> np.ndarray:
+        """The sum of the scores of each row's pieces."""
+        rows, scores = ids.value_parent_indices().to_numpy(), self._scores[ids.flatten().to_numpy()]
+        return np.bincount(rows, scores, len(ids)).astype(np.float64)
+
+    def _encoded(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of a best path that is kept lie among the others, with their bits inverted."""
         raw = texts.cast(pa.large_binary()).to_pylist()
         normalized = pa.array(map(self._library.normalize, raw), pa.large_binary(), size=len(raw))
         ids, offsets = self._segments.encode(normalized)
@@ -168,11 +198,18 @@ class PieceModel:
             surfaces[at] = bytes([byte])
         return pa.array(surfaces, pa.large_binary())
 
+    @cached_property
+    def _scores(self) -> np.ndarray:
+        return np.array(self._library.get_score(list(range(self._library.vocab_size()))))
+
     @cached_property
     def _segmenter(self) -> Segmenter:
-        """The scores of a BPE model are ranks, and those of a unigram model are logarithms."""
+        trainer = dict(_fields(self.serialized)).get(_TRAINER_SPEC, b"")
+        kind = dict(_fields(trainer)).get(_MODEL_TYPE, _UNIGRAM)
+        if kind not in (_UNIGRAM, _BPE):
+            raise ValueError("only unigram and BPE models are supported")
         scores = {piece: self._library.get_score(at) for piece, at in self._ids.items()}
-        return Segmenter(scores, follow_merges=all(map(float.is_integer, scores.values())))
+        return Segmenter(scores, follow_merges=kind == _BPE)
 
     @cached_property
     def _segments(self) -> SegmentEncoder:
@@ -188,21 +225,47 @@ class PieceModel:
             cuts[np.ix_(unsure, unsure)] = False
         return SegmentEncoder(cuts, partial(map, self._segment_ids), _REMEMBERED_BYTES)
 
-    def _segment_ids(self, segment: str) -> Iterator[int]:
-        if self._alphabet.issuperset(segment):
-            return map(self._ids.get, self._segmenter.pieces(segment))
-        return self._ids_with_unknown(segment)
+    def _segment_ids(self, segment: str) -> Iterable[int]:
+        if not self._alphabet.issuperset(segment):
+            return self._ids_with_unknown(segment)
+        own, best = self._segmenter.paths(segment)
+        return self._kept(map(self._ids.get, own), map(self._ids.get, best))
 
     def _ids_with_unknown(self, segment: str) -> Iterator[int]:
         for is_known, characters in groupby(segment, self._alphabet.__contains__):
             run = "".join(characters)
             if is_known:
                 yield from self._segment_ids(run)
-            elif self._byte_ids:
-                yield from (self._byte_ids[byte] for byte in run.encode())
             else:
-                yield self._library.unk_id()
+                in_bytes = self._byte_ids and [self._byte_ids[byte] for byte in run.encode()]
+                ids = in_bytes or [self._library.unk_id()]
+                yield from self._kept(ids, ids)
+
+    def _kept(self, own: Iterable[int], best: Iterable[int]) -> Iterable[int]:
+        return chain(own, map(invert, best)) if self.keeps_best_path else own
 
     def __reduce__(self) -> tuple:
         """Only the model travels to the executors, which build their own automaton."""
-        return PieceModel, (self.serialized,)
+        return PieceModel, (self.serialized, self.keeps_best_path)
+
+
+def _traced_back(last: list[str]) -> list[str]:
+    path, end = [], len(last) - 1
+    while last[end]:
+        path.append(last[end])
+        end -= len(last[end])
+    return path[::-1]
+
+
+def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
+    """The numbers and raw values of a protocol buffer's fields."""
+    stream = io.BytesIO(message)
+
+    def varint() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 0x80 else byte - 0x80 + (varint() << 7)
+
+    while stream.tell() < len(message):
+        number, wire_type = divmod(varint(), 8)
+        fixed_size = {1: 8, 5: 4}.get(wire_type)
+        yield number, stream.read(fixed_size or varint()) if wire_type else varint()

@@ -7,11 +7,13 @@ unless one is given.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchpace.llm import text_measures
+from pitchpace.llm.batches import prefer_small_batches
 from pitchpace.llm.exact_dedup import find_exact_copies
 from pitchpace.llm.jaccard_join import JaccardJoin, JaccardSettings
 from pitchpace.llm.kneser_ney import train_ngram_model
@@ -63,13 +65,16 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Where every text holds secrets, with counts and a digest of what the core rules find."""
+    """Where every text holds secrets, with counts and a digest of what the core rules find.
+
+    ``spans`` cover the secrets alone. ``match_spans`` also cover their leads, such as "token=".
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    def listed(spans: Column) -> Column:
-        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    def listed(spans: Column, start: str = "start") -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
         return F.array_join(each, ",")
 
     core = [rule.kind for rule in CORE_RULES]
@@ -78,6 +83,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in core],
         F.sha2(listed(of_kinds(*core)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        listed(F.col("spans"), "lead_start").alias("match_spans"),
     )
 
 
@@ -98,8 +104,13 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every text's SentencePiece ids, and whether they decode to it again."""
-    return encode_documents(input_table(spark, sf_dir), standard_piece_model(tokenizer_dir))
+    """Every text's SentencePiece ids, whether they decode to it again, and its best path.
+
+    A session that names no size for Arrow batches is given a small one.
+    """
+    prefer_small_batches(spark)
+    model = replace(standard_piece_model(tokenizer_dir), keeps_best_path=True)
+    return encode_documents(input_table(spark, sf_dir), model)
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

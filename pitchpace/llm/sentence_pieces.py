@@ -10,13 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchpace.llm.batches import (
-    Batches,
-    map_batches,
-    map_text_chunks,
-    prefer_small_batches,
-    runs_within,
-)
+from pitchpace.llm.batches import Batches, map_batches, map_text_chunks, runs_within
 from pitchpace.llm.piece_model import PieceModel
 from pitchpace.llm.texts import doc_id, whole_text
 
@@ -29,23 +23,30 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     ``round_trip`` says whether decoding the ids gives the text back. It does not where the model's
     normalization changes the text, which includes any U+2581, the format's own sign for a space.
 
-    A session that sets no size for Arrow batches gets a small one; see ``prefer_small_batches``.
+    A model that keeps the best path adds ``best_ids``, the pieces with the highest sum of scores,
+    and that sum as ``best_score``. ``batches.prefer_small_batches`` lowers the memory of tasks.
     """
-    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def step(chunk: pa.RecordBatch) -> pa.RecordBatch:
-        ids = shared.value.encode(chunk["text"])
+        pieces, texts, further = shared.value, chunk["text"], {}
+        if pieces.keeps_best_path:
+            ids, best = pieces.encode_both(texts)
+            further = {"best_ids": best, "best_score": pieces.total_scores(best)}
+        else:
+            ids = pieces.encode(texts)
         return pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": ids.value_lengths().cast(pa.int64()),
                 "ids": ids,
-                "round_trip": pc.equal(shared.value.decode(ids), chunk["text"]),
+                "round_trip": pc.equal(pieces.decode(ids), texts),
+                **further,
             }
         )
 
     schema = "doc_id long, n_tokens long, ids array<int>, round_trip boolean"
+    schema += ", best_ids array<int>, best_score double" if model.keeps_best_path else ""
     return map_text_chunks(docs.select(doc_id(), whole_text().alias("text")), step, schema)
 
 

@@ -45,7 +45,9 @@ def test_query_finds_what_plain_regular_expressions_find(spark, sample_dir, samp
         spans = plain_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES]
-        expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        matches = ",".join(f"{kind}:{start}:{end}" for kind, _, end, start in spans)
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, listed, matches))
     assert any(row[-1] for row in expected)
     assert bag(queries.secret_spans(spark, sample_dir)) == bag(expected)
 
@@ -72,7 +74,7 @@ def test_every_further_rule_finds_its_form():
         "private_key": f"-----BEGIN EC PRIVATE KEY-----\n{filler}\n-----END EC PRIVATE KEY-----",
     }
     found = scanned(Scanner(STANDARD_RULES), [f"é {sample} end" for sample in samples.values()])
-    expected = [[(kind, 2 + len(sample), 2)] for kind, sample in samples.items()]
+    expected = [[(kind, 2 + len(sample.rstrip("@")), 2)] for kind, sample in samples.items()]
     assert [[(span[0], *span[2:]) for span in spans] for spans in found] == expected
 
 
@@ -93,9 +95,10 @@ def test_minimisation_gives_equal_languages_the_same_smallest_table():
     assert (one.transitions == other.transitions).all() and (one.accepts == other.accepts).all()
 
 
-def test_lanes_agree_with_one_walk_even_if_states_never_resynchronise():
+@pytest.mark.parametrize("n_bytes", [3000, 40_000])
+def test_lanes_agree_with_one_walk_even_if_states_never_resynchronise(n_bytes):
     automaton = compile_patterns(["(b*ab*ab*a)*b*"])
-    data = np.random.default_rng(0).choice(np.frombuffer(b"ab", np.uint8), 3000)
+    data = np.random.default_rng(0).choice(np.frombuffer(b"ab", np.uint8), n_bytes)
     walked = [0]
     for byte in data:
         walked.append(automaton.transitions[walked[-1], byte])
