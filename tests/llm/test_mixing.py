@@ -68,6 +68,25 @@ def test_the_sample_has_a_fixed_size_and_follows_the_inclusion_probabilities(spa
     assert samples[0] != samples[1]
 
 
+def test_the_sample_is_the_front_of_the_pareto_order(spark):
+    sources, weights = ["web", "books", "web"], named_weights({"web": 13, "books": 2})
+    docs = documents(spark, [(n, f"word {n}", "en", sources[n % 3]) for n in range(300)])
+    settings = MixSettings(weights, preference=lambda row, _: row["doc_id"] % 5 / 4, seed=3)
+    hashes = dict(docs.select("doc_id", F.xxhash64(F.lit(3), "doc_id", "text")).collect())
+
+    expected = {}
+    for source, certain, fraction in [("web", 1, 0.3), ("books", 0, 0.4)]:
+        ranks = {}
+        for n in (n for n in hashes if sources[n % 3] == source):
+            draw = ((hashes[n] % 2**64 >> 12) + 0.5) / 2**52
+            inclusion = fraction + fraction * (1 - fraction) * (n % 5 / 4 - 0.5)
+            ranks[n] = (draw / (1 - draw)) / (inclusion / (1 - inclusion))
+        front = sorted(ranks, key=ranks.get)[: round(fraction * len(ranks))]
+        expected |= {n: certain + (n in front) for n in ranks}
+    found = plan_mix(docs, settings).allocation()
+    assert dict(found.select("doc_id", "copies").collect()) == expected
+
+
 def test_unweighted_sources_go_and_a_budget_beyond_the_caps_is_not_met(spark):
     docs = documents(spark, [(1, "a b", "en", "web"), (2, "c", "en", None), (3, "d", "en", "spam")])
     settings = MixSettings(named_weights({"web": 1, None: 0.1}), budget_share=9, max_copies=3)
