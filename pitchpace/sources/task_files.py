@@ -97,12 +97,16 @@ def read_lines(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
 def read_row_groups(root: str, column: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For rows of ``file_path``: each Parquet ``ROW_GROUP``, from the footer alone.
 
-    The bounds are those of the text ``column``, and null where the footer does not have them.
+    The bounds are those of the text ``column``, and null where the footer does not have them. A
+    file without a footer, such as one whose writer was stopped, has no rows that could be read.
     """
     files, base = open_folder(root)
 
     def row_groups(path: str) -> Iterator[tuple]:
-        footer = pq.read_metadata(f"{base}/{path}", filesystem=files)
+        try:
+            footer = pq.read_metadata(f"{base}/{path}", filesystem=files)
+        except pa.ArrowInvalid:
+            return
         for group in map(footer.row_group, range(footer.num_row_groups)):
             chunks = map(group.column, range(group.num_columns))
             known = next((c.statistics for c in chunks if c.path_in_schema == column), None)

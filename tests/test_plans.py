@@ -82,6 +82,7 @@ def test_footers_bound_the_rows_of_any_game(spark, warehouse, tmp_path, monkeypa
     def bound_after_adding(name, games, **options):
         folder = tmp_path / "some frames"
         folder.mkdir(exist_ok=True)
+        (folder / "not begun.parquet").touch()
         pq.write_table(arrow_table(schemas.TRACKING, rows_of(games)), folder / name, 3, **options)
         frames = spark.read.schema(schemas.TRACKING).parquet(str(folder))
         return bound(footers.bounded_by_footers(frames, str(folder)))
