@@ -24,6 +24,12 @@ def discover_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.discover_games(landing.list_landing_folder(spark, folder))
 
 
+def landing_file_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file in the landing folder with its part in a load, to find those that none reads."""
+    folder = Inputs(spark, data_dir).landing_folder(with_tracking=False)
+    return landing.classify_files(landing.list_landing_folder(spark, folder))
+
+
 def read_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered tracking lines as one row per player or ball; bad lines are set aside."""
     inputs = Inputs(spark, data_dir)

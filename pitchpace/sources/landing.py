@@ -26,6 +26,14 @@ FOLDERS = (TRACKING_FOLDER, METADATA_FOLDER, ROSTER_FOLDER)
 # Lines travel from the task that unpacks a file to those that parse them in runs of 64.
 _LINE_RUN_BITS = 6
 
+# Where the other files of a game may lie.
+_COMPANIONS = {
+    "metadata_path": f"{METADATA_FOLDER}/%s.json",
+    "plain_roster": f"{ROSTER_FOLDER}/%s.json",
+    "suffixed_roster": f"{ROSTER_FOLDER}/%s_rosters.json",
+}
+
+_DOCUMENT_PATH = rf"^({METADATA_FOLDER}|{ROSTER_FOLDER})/[^/]+\.json\z"
 _TRACKING_PATH = rf"^{TRACKING_FOLDER}/([^/]+)\.jsonl\.bz2\z"
 
 
@@ -82,12 +90,7 @@ def discover_games(files: DataFrame) -> DataFrame:
         tracked_game_id(F.col("file_path")).alias("game_id"),
         F.col("file_path").alias("tracking_path"),
     ).where(game_id.isNotNull())
-    companions = {
-        "metadata_path": f"{METADATA_FOLDER}/%s.json",
-        "plain_roster": f"{ROSTER_FOLDER}/%s.json",
-        "suffixed_roster": f"{ROSTER_FOLDER}/%s_rosters.json",
-    }
-    for name, pattern in companions.items():
+    for name, pattern in _COMPANIONS.items():
         listed = files.select(F.col("file_path").alias(name))
         games = games.join(listed, F.col(name) == F.format_string(pattern, game_id), "left")
     roster_path = F.coalesce("plain_roster", "suffixed_roster")
@@ -100,6 +103,28 @@ def discover_games(files: DataFrame) -> DataFrame:
     )
 
 
+def classify_files(files: DataFrame) -> DataFrame:
+    """Per landed file, its ``role`` in a load and the ``game_id`` that it belongs to, if any.
+
+    A game is read from its 'tracking', 'metadata' and 'roster' file. Its 'second_roster' is passed
+    over, an 'unpaired' document has no tracking file, and a 'stray' has none of the known names. A
+    file that fits two games is given to the one that reads it, or else to the smaller id.
+    """
+    second = F.format_string(_COMPANIONS["suffixed_roster"], "game_id")
+    paths = {role: F.col(f"{role}_path") for role in ("tracking", "metadata", "roster")}
+    roles = F.map_from_arrays(F.lit([*paths, "second_roster"]), F.array(*paths.values(), second))
+    claims = (
+        discover_games(files)
+        .select("game_id", F.explode(roles).alias("role", "file_path"))
+        .groupBy("file_path")
+        .agg(F.min(F.struct("role", "game_id")).alias("claim"))
+    )
+    unclaimed = F.when(F.col("file_path").rlike(_DOCUMENT_PATH), "unpaired").otherwise("stray")
+    return files.join(claims, "file_path", "left").select(
+        "file_path", F.coalesce("claim.role", unclaimed).alias("role"), "claim.game_id"
+    )
+
+
 def _listing(spark: SparkSession, folder: str, text_suffix: str | None = None) -> DataFrame:
     if not SharedPath(spark, folder).contains(TRACKING_FOLDER):
         raise FileNotFoundError(f"{folder} is not a landing folder: it has no {TRACKING_FOLDER}/")

@@ -12,7 +12,7 @@ from pitchpace.plans import bronze
 from pitchpace.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, record
 from pitchpace.sources import feed
 from pitchpace.sources.archive import unpack_delivery
-from pitchpace.sources.landing import list_landing_folder, read_landing_folder
+from pitchpace.sources.landing import classify_files, list_landing_folder, read_landing_folder
 from pitchpace.sources.provider import Coordinates, Provider, to_pitch_metres
 from pitchpace.sources.warehouse import Warehouse
 from tests.builders import (
@@ -134,6 +134,22 @@ def test_damage_in_the_middle_of_a_long_file_costs_only_that_game(spark, warehou
     assert warehouse.rejected_lines.read().isEmpty()
 
 
+def test_every_landed_file_gets_one_role(spark):
+    expected = [
+        ("metadata/a.json", "metadata", "a"),
+        ("metadata/a.json.bak", "stray", None),
+        ("metadata/lone.json", "unpaired", None),
+        ("rosters/a.json", "roster", "a"),
+        ("rosters/a_rosters.json", "second_roster", "a"),
+        ("rosters/b.json", "roster", "b"),
+        ("rosters/b_rosters.json", "roster", "b_rosters"),
+        *[(f"tracking_data/{g}.jsonl.bz2", "tracking", g) for g in ("a", "b", "b_rosters")],
+        ("tracking_data/old/a.jsonl.bz2", "stray", None),
+    ]
+    files = table(spark, schemas.LANDING_FILE, ({"file_path": row[0]} for row in expected))
+    assert values(classify_files(files), "file_path", "role", "game_id") == expected
+
+
 def test_a_folder_without_tracking_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="tracking_data"):
         list_landing_folder(spark, str(tmp_path))
