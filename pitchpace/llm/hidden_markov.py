@@ -3,12 +3,14 @@
 Sequences advance together, one position a step. A long one is cut into windows, which advance side
 by side too: the product of each window's matrices gives the exact forward and backward vectors at
 its edges. So the window bounds memory and the number of steps, and changes no result.
+
+Working arrays have the windows on their last axis, so that NumPy's innermost loops are long.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +19,8 @@ from pitchpace.llm.batches import offsets_of, runs_within
 
 WINDOW = 2048
 
-# The forward pass keeps one number per state for each of this many symbols.
-_SYMBOLS_PER_PASS = 1 << 19
+# The forward pass keeps two numbers per state for each of this many symbols.
+_SYMBOLS_PER_PASS = 1_000_000
 
 
 class _Windows(NamedTuple):
@@ -36,7 +38,10 @@ class _Windows(NamedTuple):
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """``initial[state]``, ``transition[state, next]`` and ``emission[symbol, state]``."""
+    """``initial[state]``, ``transition[state, next]`` and ``emission[symbol, state]``.
+
+    The recursions run in the precision of these arrays. Their results are added up in double.
+    """
 
     initial: np.ndarray
     transition: np.ndarray
@@ -48,8 +53,11 @@ class HiddenMarkovModel:
         """The exact probability of each sequence, summed over all paths of states."""
         windows, _ = self._cut(symbols, offsets, window)
         totals = np.zeros(len(windows.start))
-        for *_, scale in self._forward(symbols, windows):
-            totals[: len(scale)] += np.log10(scale)
+        predicted = windows.entering.T
+        for position, running in enumerate(_still_running(windows.length)):
+            belief = self._emissions(symbols.take(windows.start[:running] + position))
+            predicted, scale = self._forward(belief, predicted)
+            totals[:running] += np.log10(scale)
         return np.bincount(windows.sequence, totals, len(offsets) - 1)
 
     def expected_counts(
@@ -59,20 +67,32 @@ class HiddenMarkovModel:
         n_symbols, n_states = self.emission.shape
         windows, pairs = self._cut(symbols, offsets, window)
         emitted, began = np.zeros((n_states, n_symbols)), np.zeros(n_states)
+        room = min(max(_SYMBOLS_PER_PASS, window), len(symbols))
+        observed = np.empty(room, np.intp)
+        beliefs, evidence = np.empty((2, n_states, room), self.emission.dtype)
         for some in map(windows.take, runs_within(windows.length, _SYMBOLS_PER_PASS)):
-            steps, backward = list(self._forward(symbols, some)), some.leaving.copy()
-            ahead = backward[:0]
-            for observed, belief, scale in reversed(steps):
-                pairs += belief[: len(ahead)].T @ ahead
-                np.matmul(ahead, self.transition.T, out=backward[: len(ahead)])
-                belief *= backward[: len(belief)]
-                ahead = self.emission.take(observed, axis=0)
-                ahead *= backward[: len(belief)]
-                ahead /= scale[:, None]
-            began += steps[0][1][some.start == offsets[some.sequence]].sum(axis=0)
-            observed = np.concatenate([step[0] for step in steps]).astype(np.intp)
-            for state, posterior in enumerate(np.concatenate([step[1] for step in steps]).T):
-                emitted[state] += np.bincount(observed, posterior, n_symbols)
+            steps = [slice(*ends) for ends in pairwise(offsets_of(_still_running(some.length)))]
+            predicted = some.entering.T
+            for position, step in enumerate(steps):
+                observed[step] = symbols.take(some.start[: step.stop - step.start] + position)
+                belief = self._emissions(observed[step])
+                emissions = belief.copy()
+                predicted, scale = self._forward(belief, predicted)
+                beliefs[:, step] = belief
+                np.divide(emissions, scale, out=evidence[:, step])
+
+            backward = some.leaving.T.astype(beliefs.dtype, order="C")
+            ahead = backward[:, :0]
+            for step in reversed(steps):
+                belief, going_on = beliefs[:, step], slice(ahead.shape[1])
+                pairs += belief[:, going_on] @ ahead.T
+                np.matmul(self.transition, ahead, out=backward[:, going_on])
+                belief *= backward[:, : belief.shape[1]]
+                ahead = evidence[:, step] * backward[:, : belief.shape[1]]
+
+            began += beliefs[:, steps[0]] @ (some.start == offsets[some.sequence])
+            for counts, posteriors in zip(emitted, beliefs[:, : steps[-1].stop], strict=True):
+                np.add.at(counts, observed[: len(posteriors)], posteriors.astype(np.float64))
         return np.vstack([emitted.T, pairs * self.transition, began])
 
     def _cut(
@@ -104,33 +124,28 @@ class HiddenMarkovModel:
 
     def _products(self, symbols: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
         """Per window, up to a factor: the chance of its symbols and last state, given its first."""
-        n_states = len(self.initial)
-        products = np.tile(np.eye(n_states), (len(start), 1, 1))
+        products = np.eye(len(self.initial), dtype=self.emission.dtype)[:, :, None]
+        products = products.repeat(len(start), axis=2)
         for position, running in enumerate(_still_running(length)):
-            live = products[:running]
-            if position:
-                live[:] = (live.reshape(-1, n_states) @ self.transition).reshape(live.shape)
-            emission = self.emission.take(symbols.take(start[:running] + position), axis=0)
-            live *= (emission / live.sum(axis=(1, 2))[:, None])[:, None, :]
-        return products
-
-    def _forward(
-        self, symbols: np.ndarray, windows: _Windows
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The scaled forward recursion.
-
-        Each step gives the symbols of the windows that are still running, their distributions over
-        states, and the factors that scaled those to one, whose product is the likelihood.
+            live = products[:, :, :running]
+            emissions = self._emissions(symbols.take(start[:running] + position))
+            emissions /= live.sum(axis=(0, 1))
+            np.multiply(self.transition.T @ live if position else live, emissions, out=live)
+        return products.transpose(2, 0, 1)
+
+    def _emissions(self, observed: np.ndarray) -> np.ndarray:
+        return self.emission.take(observed, axis=0).T.copy()
+
+    def _forward(self, belief: np.ndarray, predicted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One step of the scaled forward recursion, which turns emissions into beliefs in place.
+
+        Gives the next prediction, and the factors that scaled the beliefs to one. The product of a
+        sequence's factors is its likelihood.
         """
-        ones, predicted = np.ones(len(self.initial)), windows.entering
-        for position, running in enumerate(_still_running(windows.length)):
-            observed = symbols.take(windows.start[:running] + position)
-            belief = self.emission.take(observed, axis=0)
-            belief *= predicted[:running]
-            scale = belief @ ones
-            belief /= scale[:, None]
-            predicted = belief @ self.transition
-            yield observed, belief, scale
+        belief *= predicted[:, : belief.shape[1]]
+        scale = belief.sum(axis=0)
+        belief /= scale
+        return self.transition.T @ belief, scale
 
 
 def _still_running(lengths: np.ndarray) -> np.ndarray:

@@ -54,9 +54,10 @@ _SCORES = (
 class TrainingSettings:
     """``smoothing`` is the share of every state's emissions that follows the overall frequencies.
 
-    During training, the shares of a word's states travel as floats of ``share_bytes``, 2, 4 or 8.
-    With 2, scores differ from those of exact arithmetic in about the fifth digit. Scoring uses at
-    least 4. But for such rounding, ``window`` and ``block_bytes`` only bound memory.
+    During training, the shares of a word's states travel as floats of ``share_bytes``, 2, 4 or 8,
+    and the recursions run in floats of that size but at least 4. With 2, scores differ from those
+    of exact training in about the fifth digit. Scoring runs in double precision. But for such
+    rounding, ``window`` and ``block_bytes`` only bound memory.
     """
 
     states: int = 8
@@ -198,7 +199,8 @@ class _Visit:
         """Answer each shard with expected counts. Those of the chain go with one of the answers."""
         rows, words, offsets = self._received(messages)
         training = sequences_of(rows.filter(pc.invert(rows["held_out"])))
-        counts = self._model(words).expected_counts(*training, self.settings.window)
+        model = self._model(words, f"f{self.settings.precise.share_bytes}")
+        counts = model.expected_counts(*training, self.settings.window)
         emitted, moves = np.split(counts, [len(words)])
         seen = np.bincount(training[0], minlength=len(words))
         answers = _records(self.settings.word, words["place"], seen, _shares(emitted))
@@ -243,7 +245,7 @@ class _Visit:
         rows = self.blocks.read(messages["block"][0].as_py())
         return rows, *_unpacked(messages["words"], self.settings.word)
 
-    def _model(self, words: np.ndarray) -> HiddenMarkovModel:
+    def _model(self, words: np.ndarray, floats: str = "f8") -> HiddenMarkovModel:
         is_used, smoothing = self.state_shares > 0, self.settings.smoothing
         lift = (1 - smoothing) / np.where(is_used, self.state_shares, np.inf)
         emission = words["shares"] * lift
@@ -251,7 +253,8 @@ class _Visit:
         emission *= words["count"][:, None]
         emission += 1
         emission /= self.n_tokens + self.n_distinct + 1
-        return HiddenMarkovModel(self.initial, self.transition, emission)
+        parts = self.initial, self.transition, emission
+        return HiddenMarkovModel(*(part.astype(floats, copy=False) for part in parts))
 
 
 def _records(kind: np.dtype, *fields: np.ndarray) -> np.ndarray:
