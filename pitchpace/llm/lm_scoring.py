@@ -24,14 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchpace.llm.batches import (
-    Batches,
-    binary_array,
-    map_batches,
-    map_groups,
-    offsets_of,
-    raw_bytes,
-)
+from pitchpace.llm.batches import Batches, binary_array, map_batches, map_groups, raw_bytes
 from pitchpace.llm.hidden_markov import WINDOW, HiddenMarkovModel
 from pitchpace.llm.texts import doc_id, whole_text
 from pitchpace.llm.word_blocks import BLOCK_BYTES, WordBlocks, sequences_of, word_hashes

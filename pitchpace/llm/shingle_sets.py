@@ -6,7 +6,8 @@ travels once per batch. The owners add the counts up and answer with the frequen
 
 Counting uses a short slot number in place of the hash. Shingles that share a slot look more
 frequent than they are, to every document alike. So the order is still the same everywhere, and a
-shingle whose slot was counted once is certainly in no other document.
+shingle whose slot was counted once is certainly in no other document. Copies of a text are spread
+over the batches by their ids; only rows that repeat both id and text stay together.
 """
 
 from __future__ import annotations
