@@ -67,6 +67,7 @@ class Replacement(Staged):
             self.version.file(f"{retired}/{FINISHED_MARKER}").write_text("")
         self.file(FINISHED_MARKER).write_text("")
         self.version.note_change()
+        self.spark.catalog.refreshByPath(self.version.path)
         folder = SharedPath(self.spark, self.path)
         if folder.is_own():
             folder.remove_own()

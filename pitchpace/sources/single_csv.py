@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from pitchpace.filesystem import SharedPath, file_names, new_token
 from pitchpace.schemas import STRING, record
 from pitchpace.scratch import saved
+from pitchpace.session import shared_folder
 from pitchpace.sources import task_files
 
 _OFFSETS_FILE = "_record_offsets.json"
@@ -50,7 +51,8 @@ def write_single_csv(pieces: DataFrame, path: str, options: Mapping[str, str]) -
 def read_split_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """The records of a file from ``write_single_csv``, parsed once, by one task a piece.
 
-    None if there is nothing to split, or the folder does not hold just the file that was noted.
+    None if there is nothing to split, if the folder does not hold just the file that was noted, or
+    if tasks cannot both open it and store what they parse.
     """
     noted = SharedPath(spark, f"{path}/{_OFFSETS_FILE}")
     if not noted.exists():
@@ -61,6 +63,8 @@ def read_split_csv(spark: SparkSession, path: str, schema: StructType) -> DataFr
     file = SharedPath(spark, f"{path}/{name}")
     if len(offsets) < 3 or visible != [name] or file.size() != offsets[-1]:
         return None
+    if shared_folder(spark) is None or not task_files.can_open(SharedPath(spark, path).uri()):
+        return None
     ranges = _one_per_task(spark, [{"start": a, "stop": b} for a, b in pairwise(offsets)])
     read = partial(task_files.read_csv_ranges, file.uri(), schema.names)
     texts = ranges.mapInArrow(read, record(**dict.fromkeys(schema.names, STRING)))

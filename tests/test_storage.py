@@ -109,6 +109,14 @@ def test_replacing_partitions_collects_neither_keys_nor_files(spark, games, monk
     assert contents(games.read()) == [("0", "a"), ("1", "b")]
 
 
+def test_a_cached_read_does_not_outlive_a_replacement(spark, games):
+    games.write(appearances(spark, ("1", "old")))
+    with scratch.cached(games.read()) as rows:
+        assert contents(rows) == [("1", "old")]
+        games.replace_partitions(appearances(spark, ("1", "new")))
+        assert contents(games.read()) == [("1", "new")]
+
+
 def test_a_replacement_that_fails_early_changes_nothing(spark, games):
     games.write(appearances(spark, ("1", "old")))
     with pytest.raises(PySparkException, match="stopped"):
@@ -241,6 +249,19 @@ def test_one_large_export_is_written_and_read_by_many_tasks(
     assert_same_rows(loaded, awkward_runs)
 
 
+def test_a_file_system_that_can_join_files_is_left_to(spark, tmp_path, monkeypatch, awkward_runs):
+    def concatenate(folder, first, others):
+        target, *sources = (Path(folder.plain_path(), name) for name in (first, *others))
+        target.write_bytes(b"".join(path.read_bytes() for path in (target, *sources)))
+        target.with_name(f".{first}.crc").unlink()
+
+    # A stand-in for HDFS, which has no checksum files.
+    monkeypatch.setattr(SharedPath, "can_concatenate", lambda _: True)
+    monkeypatch.setattr(SharedPath, "concatenate_children", concatenate)
+    export_in_pieces(awkward_runs, tmp_path)
+    assert_same_rows(exports.read_export(spark, str(tmp_path), exports.RUNS), awkward_runs)
+
+
 def test_offsets_are_not_trusted_for_a_file_that_was_edited(spark, tmp_path, awkward_runs):
     file = export_in_pieces(awkward_runs, tmp_path)
     content = file.read_bytes()
