@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from pitchpace.llm.batches import offsets_of, raw_bytes
+from pitchpace.llm.batches import raw_bytes
 from pitchpace.llm.segments import SegmentEncoder
 
 # SentencePiece writes a space as this character.
@@ -103,7 +103,7 @@ class Segmenter:
 class PieceModel:
     """A serialized unigram or BPE model. The library reads its pieces and normalizes text.
 
-    A model that ``keeps_best_path`` can ``encode_both`` ways, and remembers half as many words.
+    A model that ``keeps_best_path`` can ``encode_both`` ways, which takes twice the memory.
     """
 
     serialized: bytes
@@ -125,9 +125,10 @@ class PieceModel:
             raise ValueError("this model does not keep the best path")
         mixed = self._encoded(texts)
         ids, offsets = mixed.values.to_numpy(), mixed.offsets.to_numpy()
-        own_offsets = offsets_of(ids >= 0)[offsets].astype(np.int32)
-        own = pa.ListArray.from_arrays(own_offsets, ids[ids >= 0])
-        return own, pa.ListArray.from_arrays(offsets - own_offsets, ~ids[ids < 0])
+        places = np.flatnonzero(ids >= 0)
+        own_offsets = np.searchsorted(places, offsets).astype(np.int32)
+        own = pa.ListArray.from_arrays(own_offsets, ids.take(places))
+        return own, pa.ListArray.from_arrays(offsets - own_offsets, ~ids.compress(ids < 0))
 
     def total_scores(self, ids: pa.ListArray) -> np.ndarray:
         """The sum of the scores of each row's pieces."""
@@ -223,7 +224,8 @@ class PieceModel:
             # A run of unknown characters is one piece, so cut only beside a known character.
             unsure = [byte >= 0x80 or chr(byte) not in self._alphabet for byte in range(256)]
             cuts[np.ix_(unsure, unsure)] = False
-        return SegmentEncoder(cuts, partial(map, self._segment_ids), _REMEMBERED_BYTES)
+        capacity = _REMEMBERED_BYTES * (2 if self.keeps_best_path else 1)
+        return SegmentEncoder(cuts, partial(map, self._segment_ids), capacity)
 
     def _segment_ids(self, segment: str) -> Iterable[int]:
         if not self._alphabet.issuperset(segment):
