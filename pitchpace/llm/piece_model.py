@@ -52,6 +52,7 @@ class Segmenter:
         self._follow_merges = follow_merges
         self._capacity = self._room = capacity
         self._verdicts: dict[str, dict[str, bool]] = {piece: {} for piece in scores}
+        self._histories: dict[str, list[tuple[float, str, str]]] = {}
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (piece, len(piece), score, self._verdicts[piece]))
@@ -88,15 +89,37 @@ class Segmenter:
         return may_follow
 
     def _survive_merging(self, before: str, piece: str) -> bool:
-        """Whether merging the characters of the two, best pair first, ends in just these pieces."""
-        parts, score_of = list(before + piece), self._scores.get
-        while len(parts) > 1:
-            scores = [score_of(left + right, -math.inf) for left, right in pairwise(parts)]
-            if (top := max(scores)) == -math.inf:
-                break
+        """Whether merging the characters of the two, best pair first, ends in just these pieces.
+
+        Each merges as it would alone, unless the pair where they meet ever comes first.
+        """
+        right = self._histories.get(piece) or self._history(piece)
+        if not before or right[-1][1] != piece:
+            return right[-1][1] == piece
+        left, at_left, at_right = self._histories.get(before) or self._history(before), 0, 0
+        while True:
+            (left_score, _, last), (right_score, first, _) = left[at_left], right[at_right]
+            across = self._scores.get(last + first)
+            if across is not None and left_score < across >= right_score:
+                return False
+            if left_score < right_score:
+                at_right += 1
+            elif left_score == -math.inf:
+                return last == before
+            else:
+                at_left += 1
+
+    def _history(self, piece: str) -> list[tuple[float, str, str]]:
+        """The stages of merging a piece alone: the next merge's score, and the outermost parts."""
+        parts, history = list(piece), self._histories.setdefault(piece, [])
+        while True:
+            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
+            top = max(scores, default=-math.inf)
+            history.append((top, parts[0], parts[-1]))
+            if top == -math.inf:
+                return history
             at = scores.index(top)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([before, piece] if before else [piece])
 
 
 @dataclass(frozen=True)
