@@ -10,7 +10,8 @@ each source is stratified by size, and what rounding gains or loses in one strat
 next smaller one. The strata are never sorted: a histogram finds the rank at which to cut.
 
 A null source is a source of its own. A text without words gets only the certain copies. Rows that
-repeat both id and text share one random draw, and are taken together or not at all.
+repeat both id and text share one random draw and so one rank. Where the cut falls among them, just
+enough of them are taken to make up the fixed number.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchpace.llm.order_statistics import value_at_rank
+from pitchpace.llm.order_statistics import cut_at_rank, rank_with_repeats
 from pitchpace.llm.texts import WORD, doc_id, whole_row, whole_text
 from pitchpace.operators.joins import broadcast_if_small
 from pitchpace.operators.ranking import RANK, with_list_rank
@@ -32,6 +33,7 @@ Weights = Callable[[DataFrame], DataFrame]
 
 # Sizes within a stratum differ by less than a fifth.
 _STRATA_PER_DOUBLING = 4
+_STRATUM = ["source_key", "size_class"]
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
@@ -95,9 +97,16 @@ class Mix:
         return self._with_copies(self._rows).select(F.inline(repeated))
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        sampled = F.when(_pareto_rank() <= F.col("cutoff"), 1).otherwise(0)
-        joined = rows.join(broadcast_if_small(self._strata), ["source_key", "size_class"], "left")
-        return joined.withColumn("copies", F.floor("rate") + sampled)
+        joined = rows.join(broadcast_if_small(self._strata), _STRATUM, "left")
+        in_front = _pareto_rank() <= F.col("cutoff")
+        cuts_a_tie = F.col("n_within") < F.col("n_tied")
+        if self._strata.where(cuts_a_tie).isEmpty():
+            return _copied(joined, in_front)
+        is_tied = F.coalesce(cuts_a_tie & (_pareto_rank() == F.col("cutoff")), F.lit(False))
+        contents = F.xxhash64(F.struct(*rows.columns).cast("string"))
+        tied = rank_with_repeats(joined.where(is_tied), ["doc_id", contents], _STRATUM)
+        parted = _copied(tied, F.col(RANK) <= F.col("n_within")).drop(RANK)
+        return _copied(joined.where(~is_tied), in_front).unionByName(parted)
 
 
 def plan_mix(docs: DataFrame, settings: MixSettings) -> Mix:
@@ -106,19 +115,22 @@ def plan_mix(docs: DataFrame, settings: MixSettings) -> Mix:
         raise ValueError("budget_share must not be negative, and max_copies must be at least 1")
     rows = _measured(docs, settings)
     sizes = saved(rows.drop("row"))
-    keys = ["source_key", "size_class"]
     totals = saved(
-        sizes.groupBy("source", *keys).agg(
+        sizes.groupBy("source", *_STRATUM).agg(
             F.count("*").alias("n_documents"),
             F.sum("size").alias("n_words"),
             F.sum(F.col("size").cast("decimal(10)") * F.col("preference")).alias("preferred_words"),
         )
     )
     strata = saved(_with_sample_sizes(totals, _source_rates(totals, settings)))
-    ranked = sizes.join(broadcast_if_small(strata.where(F.col("sample_size") > 0)), keys)
+    ranked = sizes.join(broadcast_if_small(strata.where(F.col("sample_size") > 0)), _STRATUM)
     ranked = ranked.withColumn("rank", _pareto_rank())
-    cutoffs = value_at_rank(ranked, [*keys, "sample_size"], "rank", F.col("sample_size"))
-    return Mix(rows, sizes, saved(strata.join(cutoffs.drop("sample_size"), keys, "left")))
+    cutoffs = cut_at_rank(ranked, [*_STRATUM, "sample_size"], "rank", F.col("sample_size"))
+    return Mix(rows, sizes, saved(strata.join(cutoffs.drop("sample_size"), _STRATUM, "left")))
+
+
+def _copied(rows: DataFrame, is_sampled: Column) -> DataFrame:
+    return rows.withColumn("copies", F.floor("rate") + F.when(is_sampled, 1).otherwise(0))
 
 
 def _measured(docs: DataFrame, settings: MixSettings) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The exact k-th smallest value of every group, without sorting a group in one task."""
+"""Exact ranks and k-th smallest values within groups, without sorting a group in one task."""
 
 from __future__ import annotations
 
@@ -9,15 +9,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchpace.operators.joins import broadcast_if_small
+from pitchpace.operators.ranking import Order, with_list_rank
 from pitchpace.scratch import saved
 
 # Each histogram cuts the bucket that the one before it chose into 256.
 _BUCKETS_PER_DOUBLING = (1 << 3, 1 << 11, 1 << 19)
 
 
+def rank_with_repeats(rows: DataFrame, order: Order, by: Sequence[str]) -> DataFrame:
+    """``with_list_rank`` for an order with ties, which are spread over the tasks like other rows.
+
+    The numbers that tell tied rows apart are stored first, so a repeated task sees the same ones.
+    """
+    told_apart = saved(rows.withColumn("tie_number", F.monotonically_increasing_id()))
+    return with_list_rank(told_apart, [*order, "tie_number"], by).drop("tie_number")
+
+
 def value_at_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: Column) -> DataFrame:
+    """The ``keys`` and ``cutoff`` of ``cut_at_rank``."""
+    return cut_at_rank(rows, keys, value, rank).select(*keys, "cutoff")
+
+
+def cut_at_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: Column) -> DataFrame:
     """``keys`` and ``cutoff``, the value at ``rank``, for every group that has so many rows.
 
+    ``n_tied`` rows have that value, and ``n_within`` of them lie within the rank.
+
     ``rank`` counts from 1 and is an expression of the keys and of ``n_values``, the group's size.
     Keys are not null and values are positive. Ever finer histograms on a logarithmic scale close in
     on the rank, and only distinct values within about a millionth of it are sorted at the end. Each
@@ -30,7 +47,7 @@ def value_at_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: Column
     def bucket_with_rank(histogram: DataFrame) -> DataFrame:
         rest = F.col("wanted") - below
         found = histogram.withColumn("below", counted_below).where(rest.between(1, count))
-        return found.select(*keys, "bucket", rest.alias("wanted"))
+        return found.select(*keys, "bucket", rest.alias("wanted"), count.alias("n_tied"))
 
     rows = rows.select(*keys, value)
     scales = [*(F.floor(F.log2(value) * n) for n in _BUCKETS_PER_DOUBLING), F.col(value)]
@@ -42,4 +59,4 @@ def value_at_rank(rows: DataFrame, keys: Sequence[str], value: str, rank: Column
             broadcast_if_small(saved(chosen)), [*keys, "bucket"]
         )
         chosen = bucket_with_rank(near.groupBy(*keys, "wanted", finer.alias("bucket")).count())
-    return chosen.select(*keys, F.col("bucket").alias("cutoff"))
+    return chosen.withColumnsRenamed({"bucket": "cutoff", "wanted": "n_within"})

@@ -87,6 +87,18 @@ def test_the_sample_is_the_front_of_the_pareto_order(spark):
     assert dict(found.select("doc_id", "copies").collect()) == expected
 
 
+def test_repeated_rows_leave_the_sample_size_fixed(spark):
+    rows = [(1, "one two three four", "en" if n % 4 else "de") for n in range(100)]
+    rows += [(n // 30 + 2, "five six seven eight", "en", "books") for n in range(100)]
+    docs, settings = documents(spark, rows), MixSettings(named_weights({}, default=1), 1.55)
+    mix = plan_mix(docs, settings)
+    taken = mix.allocation().groupBy(F.col("doc_id") == 1).agg(F.sum("taken"))
+    assert dict(taken.collect()) == {True: 620, False: 620}
+    mixed = bag(mix.documents())
+    assert mixed.total() == 310
+    assert bag(plan_mix(docs.repartition(5), settings).documents()) == mixed
+
+
 def test_unweighted_sources_go_and_a_budget_beyond_the_caps_is_not_met(spark):
     docs = documents(spark, [(1, "a b", "en", "web"), (2, "c", "en", None), (3, "d", "en", "spam")])
     settings = MixSettings(named_weights({"web": 1, None: 0.1}), budget_share=9, max_copies=3)
