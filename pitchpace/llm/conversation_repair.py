@@ -10,7 +10,8 @@ A null role or text counts as empty, and texts of any length are kept whole. Row
 so a repeated row is a duplicate. An empty table gives empty results.
 
 Conversations are cut into segments of turn numbers, which are sorted, parsed and edited apart. Only
-one cell per segment, and no text, comes together in a task. Rows of one turn share a segment.
+one cell per segment, and no text, comes together in a task. A segment that is crowded, because many
+rows share a turn number or have none, is cut into parts by a distributed sort.
 """
 
 from __future__ import annotations
@@ -32,11 +33,19 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchpace.llm import repair_grammar as grammar
 from pitchpace.llm.batches import Batches, map_batches
+from pitchpace.llm.order_statistics import rank_with_repeats
 from pitchpace.llm.repair_grammar import RepairCosts, RepairParser
 from pitchpace.llm.texts import whole_text
+from pitchpace.operators.joins import broadcast_if_small
+from pitchpace.operators.ranking import RANK
+from pitchpace.scratch import saved
 
 SEGMENT_BITS = 10
 
+# A segment is crowded if it has more than this many rows for each turn number that it spans.
+_CROWDED_ROWS = 4
+
+_ORDER = ("turn", "role", "text")
 _ROWS_PER_BATCH = 1000
 _FAULTS = (grammar.BLANK, grammar.DUPLICATE, grammar.TRUNCATED, "illegal")
 _FIGURES = ("gaps", *_FAULTS, "cost")
@@ -44,11 +53,11 @@ _FIGURES = ("gaps", *_FAULTS, "cost")
 # The edit of one turn, with the insertions before it and, for the last turn, those after it.
 _STEP = re.compile("I*[DKR](?:I+$)?")
 
-_PARSED = pa.schema({"conv_id": pa.int64(), "segment": pa.int64(), "summary": pa.string()})
+_KEY = dict.fromkeys(["conv_id", "segment", "part"], pa.int64())
+_PARSED = pa.schema({**_KEY, "summary": pa.string()})
 _DECIDED = pa.schema(
     {
-        "conv_id": pa.int64(),
-        "segment": pa.int64(),
+        **_KEY,
         "steps": pa.list_(pa.string()),
         "n_before": pa.int64(),
         "first_user": pa.int64(),
@@ -82,7 +91,7 @@ def repair_conversations(
     placed = _placed(rows, segment_bits)
     parse, decide = partial(_parse_segments, costs), partial(_decide, costs)
     parsed = map_batches(_segments(placed), parse, from_arrow_schema(_PARSED))
-    in_order = parsed.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    in_order = parsed.repartition("conv_id").sortWithinPartitions(*_KEY)
     decided = map_batches(in_order, decide, from_arrow_schema(_DECIDED))
     report = decided.where(F.col("audit").isNotNull()).select("conv_id", *_FIGURES, "audit")
     return RepairedConversations(report, _edited(placed, decided))
@@ -99,14 +108,25 @@ def _placed(rows: DataFrame, segment_bits: int) -> DataFrame:
     """Each row with the ``key`` of its segment, in which nulls equal each other, and its place."""
     turn = F.col("turn").cast("long")
     segment = F.shiftright(turn, segment_bits).alias("segment")
+    part = F.lit(0).cast("long").alias("part")
     turns = rows.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id"), segment).alias("key"),
+        F.struct(F.col("conv_id").cast("long").alias("conv_id"), segment, part).alias("key"),
         turn.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         whole_text().alias("text"),
     )
-    in_order = Window.partitionBy("key").orderBy("turn", "role", "text")
-    return turns.withColumn("place", F.row_number().over(in_order) - 1)
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*_ORDER)) - 1
+    crowded = turns.groupBy("key").count().where(F.col("count") > _CROWDED_ROWS * 2.0**segment_bits)
+    if crowded.isEmpty():
+        return turns.withColumn("place", place)
+
+    crowded, earlier = broadcast_if_small(saved(crowded)), F.col(RANK) - 1
+    parts = rank_with_repeats(turns.join(crowded, "key", "left_semi"), _ORDER, ["key"]).select(
+        F.col("key").withField("part", F.shiftright(earlier, segment_bits)).alias("key"),
+        *_ORDER,
+        (earlier % (1 << segment_bits)).cast("int").alias("place"),
+    )
+    return turns.join(crowded, "key", "left_anti").withColumn("place", place).unionByName(parts)
 
 
 def _segments(placed: DataFrame) -> DataFrame:
@@ -142,9 +162,7 @@ def _segments(placed: DataFrame) -> DataFrame:
 
 
 def _edited(placed: DataFrame, decided: DataFrame) -> DataFrame:
-    plans = decided.select(
-        F.struct("conv_id", "segment").alias("key"), "steps", "n_before", "first_user"
-    )
+    plans = decided.select(F.struct(*_KEY).alias("key"), "steps", "n_before", "first_user")
     outputs = F.replace(F.col("steps")[F.col("place")], F.lit(grammar.DELETE))
     so_far = F.sum(F.length("outputs")).over(Window.partitionBy("key").orderBy("place"))
     position = F.col("first_output") + F.col("offset")
@@ -214,7 +232,8 @@ def _faults(parts: list[dict]) -> dict[str, int | None]:
     faults["illegal"] += _n_illegal((a["ends"][1], b["ends"][0]) for a, b in pairwise(parts))
     numbered = [part for part in parts if part["n_numbers"]]
     span = numbered[-1]["highest"] - numbered[0]["lowest"] + 1 if numbered else 0
-    gaps = span - sum(part["n_numbers"] for part in numbered)
+    counted_again = sum(a["highest"] == b["lowest"] for a, b in pairwise(numbered))
+    gaps = span - sum(part["n_numbers"] for part in numbered) + counted_again
     return faults | {"gaps": gaps if gaps < 2**63 else None}
 
 

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from pitchpace.llm import conversation_repair
 from pitchpace.llm.conversation_repair import repair_conversations, transcript_digests
 from pitchpace.llm.repair_grammar import RepairCosts, RepairParser, best_repair, symbol
 from tests.llm.corpus import bag, with_clashing_columns
@@ -86,6 +87,22 @@ def test_reports_and_turns_equal_the_search_at_any_segment_size(spark, segment_b
     chance = random.Random(segment_bits)
     lengths = [700, *(chance.randint(1, 15) for _ in range(150))]
     rows = ODD_TURNS + [row for i, n in enumerate(lengths) for row in random_rows(chance, i, n)]
+    assert_equals_the_search(spark, rows, costs, segment_bits)
+
+
+def test_rows_that_crowd_one_turn_number_are_cut_into_parts(spark):
+    chance = random.Random(5)
+    crowds = [(1, [None]), (None, [None, 3]), (2, [0, 1, 1, 1, 5, 40])]
+    rows = ODD_TURNS + [(3, 0, "user", "Again.")] * 100
+    for conv_id, numbers in crowds:
+        drawn = random_rows(chance, conv_id, 150)
+        rows += [(conv_id, chance.choice(numbers), role, text) for _, _, role, text in drawn]
+    placed = conversation_repair._placed(spark.createDataFrame(rows, SCHEMA), segment_bits=3)
+    assert max(bag(placed.select("key")).values()) <= 32
+    assert_equals_the_search(spark, rows, RepairCosts(), segment_bits=3)
+
+
+def assert_equals_the_search(spark, rows, costs, segment_bits):
     by_conversation = defaultdict(list)
     for conv_id, *row in rows:
         by_conversation[conv_id].append(row)
