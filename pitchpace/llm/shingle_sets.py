@@ -7,7 +7,8 @@ travels once per batch. The owners add the counts up and answer with the frequen
 Counting uses a short slot number in place of the hash. Shingles that share a slot look more
 frequent than they are, to every document alike. So the order is still the same everywhere, and a
 shingle whose slot was counted once is certainly in no other document. Copies of a text are spread
-over the batches by their ids; only rows that repeat both id and text stay together.
+over the batches by their ids. Rows that repeat both id and text cannot be, so where they would
+crowd a batch, they travel as one row with their number.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchpace.llm.batches import offsets_of, spread
 from pitchpace.llm.texts import doc_id, whole_text
+from pitchpace.operators.joins import broadcast_if_small
+from pitchpace.scratch import saved
 from pitchpace.shipping import ship_package
 
 BATCH_BYTES = 8 << 20
@@ -37,6 +40,9 @@ HASH_MASK = (1 << HASH_BITS) - 1
 _BATCHES_PER_RANGE = 2
 _SLOT_BITS = 28
 
+_LARGEST_COUNT = 2**32 - 1
+_REPEATS_PER_RUN = 10_000
+
 # 2^64 divided by the golden ratio, an odd number that mixes bits well.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,6 +56,7 @@ _SETS = pa.schema(
         "n_shingles": pa.int64(),
         "digest": pa.binary(),
         "tokens": pa.list_(pa.int64()),
+        "n_rows": pa.int64(),
     }
 )
 
@@ -65,7 +72,13 @@ def ordered_sets(
     """
     ship_package(docs.sparkSession)
     texts = docs.select(doc_id(), whole_text().cast("binary").alias("text"))
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
+    load = F.sum(F.octet_length("text") + 64)
+    crowds = (F.count("*") > 1) & (load > batch_bytes)
+    per_id = texts.groupBy("doc_id").agg(load.alias("load"), crowds.alias("crowds"))
+    n_bytes, is_crowded = per_id.agg(F.zeroifnull(F.sum("load")), F.bool_or("crowds")).first()
+    texts = texts.withColumn("n_rows", F.lit(1).cast("long"))
+    if is_crowded:
+        texts = _repeats_merged(texts, per_id.where("crowds"))
     n_batches = n_bytes // batch_bytes + 1
     steps = _Ordering(shingle_words, min_shared, n_ranges=n_batches // _BATCHES_PER_RANGE + 1)
 
@@ -74,9 +87,10 @@ def ordered_sets(
     counts = batches.applyInArrow(lambda rows: steps.count(rows), from_arrow_schema(_COUNTS))
     ranges = spread(counts, "range", n_batches).groupBy("range")
     answers = ranges.applyInArrow(_add_up, from_arrow_schema(_ANSWERS))
-    return batches.cogroup(spread(answers, "batch", n_batches).groupBy("batch")).applyInArrow(
+    sets = batches.cogroup(spread(answers, "batch", n_batches).groupBy("batch")).applyInArrow(
         lambda rows, answered: steps.order(rows, answered), from_arrow_schema(_SETS)
     )
+    return (_repeats_restored(saved(sets)) if is_crowded else sets).drop("n_rows")
 
 
 def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
@@ -90,6 +104,23 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     return np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
 
 
+def _repeats_merged(texts: DataFrame, crowded: DataFrame) -> DataFrame:
+    ids = broadcast_if_small(saved(crowded.select(F.col("doc_id").alias("crowded_id"))))
+    is_listed = F.col("doc_id").eqNullSafe(F.col("crowded_id"))
+    merged = texts.join(ids, is_listed, "left_semi").groupBy("doc_id", "text").count()
+    return texts.join(ids, is_listed, "left_anti").union(saved(merged))
+
+
+def _repeats_restored(sets: DataFrame) -> DataFrame:
+    """Add the second and later rows, without tokens. Many tasks each make a run of them."""
+    firsts = F.explode(F.sequence(F.lit(2), "n_rows", F.lit(_REPEATS_PER_RUN))).alias("first")
+    runs = sets.where(F.col("n_rows") > 1).drop("tokens").select("*", firsts)
+    last = F.least(F.col("first") + (_REPEATS_PER_RUN - 1), "n_rows")
+    numbers = F.explode(F.sequence("first", last))
+    repeats = runs.repartition("doc_id", "first").withColumn("first", numbers).drop("first")
+    return sets.unionByName(repeats, allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class _Ordering:
     """The two visits to a batch. Both sort its slots, so the answers need no keys."""
@@ -99,7 +130,10 @@ class _Ordering:
     n_ranges: int
 
     def count(self, rows: pa.Table) -> pa.Table:
-        slots, counts = np.unique(self._slots(self._sets(rows)), return_counts=True)
+        sets, repeats = self._sets(rows), rows["n_rows"].to_numpy() - 1
+        slots, counts = np.unique(self._slots(sets), return_counts=True)
+        for row in np.flatnonzero(repeats):
+            np.add.at(counts, np.searchsorted(slots, self._slots([sets[row]])), repeats[row])
         ranges, starts = np.unique(slots >> _SLOT_BITS, return_index=True)
         parts = [slice(*ends) for ends in pairwise([*starts, len(slots)])]
         in_range = slots & ((1 << _SLOT_BITS) - 1)
@@ -107,7 +141,7 @@ class _Ordering:
             ranges,
             pa.repeat(rows["batch"][0], len(parts)),
             [_packed(np.diff(in_range[part], prepend=0)) for part in parts],
-            [_packed(counts[part]) for part in parts],
+            [_packed(np.minimum(counts[part], _LARGEST_COUNT)) for part in parts],
         ]
         return pa.table(columns, schema=_COUNTS)
 
@@ -126,7 +160,7 @@ class _Ordering:
                     seen.add(digests[row])
                     leading = magnitudes[start + shared].astype(np.int64) << HASH_BITS
                     tokens[row] = np.sort(leading | sets[row][shared])
-        return pa.table([rows["doc_id"], sizes, digests, tokens], schema=_SETS)
+        return pa.table([rows["doc_id"], sizes, digests, tokens, rows["n_rows"]], schema=_SETS)
 
     def _sets(self, rows: pa.Table) -> list[np.ndarray]:
         return [shingle_hashes(text.as_py(), self.shingle_words) for text in rows["text"]]

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pitchpace.llm import jaccard_join, prefix_tree, queries
+from pitchpace.llm import jaccard_join, prefix_tree, queries, shingle_sets
 from pitchpace.llm.jaccard_join import JaccardJoin, JaccardSettings
 from pitchpace.llm.prefix_tree import PrefixTree, Sets
 from pitchpace.operators import joins
@@ -161,6 +161,23 @@ def test_a_crowd_of_near_copies_is_split_and_not_compared_pair_by_pair(spark, mo
     assert sum(exact_search) < 3000
 
 
+def test_rows_that_repeat_id_and_text_do_not_crowd_a_batch(spark, monkeypatch):
+    rows = [(None, prose(1))] * 200 + [(7, prose(2))] * 150 + [(8, None)] * 100
+    rows += [(7, prose(3)), (9, f"{prose(1)} more"), *[(n, prose(n)) for n in range(10, 30)]]
+    loads, spread = [], shingle_sets.spread
+
+    def measured(some, key, n_tasks):
+        if "text" in some.columns:
+            loads.extend(row["count"] for row in some.groupBy(key).count().collect())
+        return spread(some, key, n_tasks)
+
+    monkeypatch.setattr(shingle_sets, "spread", measured)
+    monkeypatch.setattr(shingle_sets, "_REPEATS_PER_RUN", 33)
+    found = JaccardJoin(documents(spark, rows), JaccardSettings(batch_bytes=6000)).groups()
+    assert bag(found) == expected_groups(rows, 5, Fraction(4, 5))
+    assert sum(loads) == len(set(rows))
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert bag(JaccardJoin(odd_docs).groups()) == expected_groups(ODD_ROWS, 5, Fraction(4, 5))
     empty = JaccardJoin(no_docs)
