@@ -30,6 +30,11 @@ def landing_file_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.classify_files(landing.list_landing_folder(spark, folder))
 
 
+def tracking_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verify every landed tracking file's checksums and count its lines, without loading it."""
+    return landing.check_tracking_files(spark, Inputs(spark, data_dir).landing_folder())
+
+
 def read_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered tracking lines as one row per player or ball; bad lines are set aside."""
     inputs = Inputs(spark, data_dir)

@@ -8,15 +8,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchpace import schemas
 from pitchpace.filesystem import SharedPath
-from pitchpace.sources import task_files
-from pitchpace.sources.listing import dealt_out, list_files
+from pitchpace.sources.listing import list_files
+from pitchpace.sources.packed_lines import check_packed_files, read_packed_lines
 
 TRACKING_FOLDER = "tracking_data"
 METADATA_FOLDER = "metadata"
@@ -70,16 +68,19 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_landing_folder(spark: SparkSession, folder: str) -> Delivery:
     """Open a landing folder.
 
-    Each tracking file is unpacked once, as a stream, so that damage anywhere in a file of any size
-    is pinned to that file. Its lines are then spread over all tasks for the costlier parsing.
+    Damage anywhere in a tracking file of any size is pinned to that file. The lines are spread over
+    all tasks for parsing, which costs more than unpacking.
     """
     files = read_landing_files(spark, folder)
-    tracking = files.where(tracked_game_id(F.col("file_path")).isNotNull()).select("file_path")
-    read = partial(task_files.read_lines, SharedPath(spark, folder).uri())
-    lines = dealt_out(tracking, "file_path").mapInArrow(read, schemas.FEED_LINE)
+    lines = read_packed_lines(folder, _tracking_files(files))
     return Delivery(files, lines.repartition("file_path", F.shiftright("line_no", _LINE_RUN_BITS)))
 
 
+def check_tracking_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tracking file, before any load: ``file_path``, ``is_intact`` and then its ``n_lines``."""
+    return check_packed_files(folder, _tracking_files(list_landing_folder(spark, folder)))
+
+
 def discover_games(files: DataFrame) -> DataFrame:
     """One row per tracking file, paired by name with its metadata and roster file.
 
@@ -125,6 +126,10 @@ def classify_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _tracking_files(files: DataFrame) -> DataFrame:
+    return files.where(tracked_game_id(F.col("file_path")).isNotNull()).select("file_path", "size")
+
+
 def _listing(spark: SparkSession, folder: str, text_suffix: str | None = None) -> DataFrame:
     if not SharedPath(spark, folder).contains(TRACKING_FOLDER):
         raise FileNotFoundError(f"{folder} is not a landing folder: it has no {TRACKING_FOLDER}/")

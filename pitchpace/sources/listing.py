@@ -60,12 +60,12 @@ def list_files(
         names = names_in(dealt_out(subfolders, "file_path"))
 
 
-def dealt_out(entries: DataFrame, key: str) -> DataFrame:
+def dealt_out(entries: DataFrame, *keys: str) -> DataFrame:
     """A listing is small but stands for much work, so Spark must not size its tasks by bytes."""
     spark = entries.sparkSession
     wanted = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return entries.repartition(min(max(wanted, cores), _MOST_TASKS_PER_CORE * cores), key)
+    return entries.repartition(min(max(wanted, cores), _MOST_TASKS_PER_CORE * cores), *keys)
 
 
 def _paged_names(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:

@@ -85,15 +85,19 @@ def read_lines(root: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     for path in _paths(batches):
         with files.open_input_stream(f"{base}/{path}", compression=None) as stream:
             try:
-                first = 1
-                for lines in _line_arrays(_unpacked(stream)):
-                    paths, numbers = pa.repeat(path, len(lines)), first + np.arange(len(lines))
-                    yield pa.record_batch([paths, numbers, lines], schema=_LINE)
-                    first += len(lines)
+                yield from numbered_lines(path, _unpacked(stream))
             except _DamagedFile:
                 yield pa.record_batch([[path], [None], [None]], schema=_LINE)
 
 
+def numbered_lines(path: str, parts: Iterable[bytes], first: int = 1) -> Iterator[pa.RecordBatch]:
+    """The lines in consecutive ``parts`` of a file's text, numbered from ``first``."""
+    for lines in _line_arrays(parts):
+        paths, numbers = pa.repeat(path, len(lines)), first + np.arange(len(lines))
+        yield pa.record_batch([paths, numbers, lines], schema=_LINE)
+        first += len(lines)
+
+
 def read_row_groups(root: str, column: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For rows of ``file_path``: each Parquet ``ROW_GROUP``, from the footer alone.
 
@@ -119,7 +123,7 @@ def read_row_groups(root: str, column: str, batches: Batches) -> Iterator[pa.Rec
 def read_csv_ranges(uri: str, columns: Sequence[str], batches: Batches) -> Batches:
     """For rows of ``start`` and ``stop``: the whole CSV records in those bytes, as text."""
     files, path = open_folder(uri)
-    parsing = csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=False)
+    parsing = csv.ParseOptions(newlines_in_values=True, ignore_empty_lines=len(columns) > 1)
     as_text = csv.ConvertOptions(
         column_types=dict.fromkeys(columns, pa.string()),
         null_values=[""],
@@ -130,7 +134,8 @@ def read_csv_ranges(uri: str, columns: Sequence[str], batches: Batches) -> Batch
         for row in _rows(batches):
             # The line break before the range is read along. It ends the header that is put first.
             content = file.read_at(row["stop"] - row["start"] + 1, row["start"] - 1)
-            if content[:1] + content[-1:] != b"\n\n" or content.count(b'"') % 2:
+            is_ended = content.endswith(b"\n") or row["stop"] == file.size()
+            if not (content.startswith(b"\n") and is_ended) or content.count(b'"') % 2:
                 raise ValueError(f"{path} has changed since its record offsets were written")
             content = ",".join(columns).encode() + content
             whole = csv.ReadOptions(use_threads=False, block_size=len(content))
