@@ -2,12 +2,14 @@
 
 Tasks sort, format and write pieces side by side, and these are then joined without being parsed.
 Where each piece began is noted beside the file. A reader cannot tell a quoted line break from the
-end of a record without reading all that came before, but it can start at those offsets.
+end of a record without reading all that came before, but it can start at those offsets. For a
+large file that was edited or written by another tool, one more pass finds such offsets.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Mapping
 from functools import partial
 from itertools import accumulate, pairwise
@@ -22,6 +24,7 @@ from pitchpace.schemas import STRING, record
 from pitchpace.scratch import saved
 from pitchpace.session import shared_folder
 from pitchpace.sources import task_files
+from pitchpace.sources.csv_ranges import record_ranges
 
 _OFFSETS_FILE = "_record_offsets.json"
 
@@ -49,28 +52,38 @@ def write_single_csv(pieces: DataFrame, path: str, options: Mapping[str, str]) -
 
 
 def read_split_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """The records of a file from ``write_single_csv``, parsed once, by one task a piece.
+    """The records of a CSV file, or of the only one in a folder, parsed once by many tasks.
 
-    None if there is nothing to split, if the folder does not hold just the file that was noted, or
-    if tasks cannot both open it and store what they parse.
+    None if there is nothing to split, if the file cannot be split safely, or if tasks cannot both
+    open it and store what they parse.
     """
-    noted = SharedPath(spark, f"{path}/{_OFFSETS_FILE}")
-    if not noted.exists():
-        return None
-    described = json.loads(noted.read_text())
-    name, offsets = described["file"], described["offsets"]
     visible = [each for each in SharedPath(spark, path).child_names() if each[0] not in "._"]
-    file = SharedPath(spark, f"{path}/{name}")
-    if len(offsets) < 3 or visible != [name] or file.size() != offsets[-1]:
+    if len(visible) != 1 or not visible[0].endswith(".csv") or shared_folder(spark) is None:
+        return None
+    (name,) = visible
+    folder = path if SharedPath(spark, path).contains(name) else posixpath.dirname(path)
+    if not task_files.can_open(SharedPath(spark, folder).uri()):
         return None
-    if shared_folder(spark) is None or not task_files.can_open(SharedPath(spark, path).uri()):
+    file = SharedPath(spark, f"{folder}/{name}")
+    if len(offsets := _noted_offsets(spark, folder, name)) > 2:
+        ranges = _one_per_task(spark, [{"start": a, "stop": b} for a, b in pairwise(offsets)])
+    elif (ranges := record_ranges(spark, file)) is None:
         return None
-    ranges = _one_per_task(spark, [{"start": a, "stop": b} for a, b in pairwise(offsets)])
     read = partial(task_files.read_csv_ranges, file.uri(), schema.names)
     texts = ranges.mapInArrow(read, record(**dict.fromkeys(schema.names, STRING)))
     return saved(texts.select(*[texts[at].cast(field.dataType) for at, field in enumerate(schema)]))
 
 
+def _noted_offsets(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """None are trusted if they were noted for another file, or for one of another size."""
+    noted = SharedPath(spark, f"{folder}/{_OFFSETS_FILE}")
+    if not noted.exists():
+        return []
+    described, size = json.loads(noted.read_text()), SharedPath(spark, f"{folder}/{name}").size()
+    offsets = described["offsets"]
+    return offsets if (described["file"], offsets[-1]) == (name, size) else []
+
+
 def _joined(spark: SparkSession, path: str, sizes: Mapping[str, int], target: str) -> str:
     """Join the pieces in the best way that the file system offers, and name the result.
 
