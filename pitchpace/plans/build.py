@@ -14,10 +14,12 @@ from pitchpace.config import TOURNAMENT, MetricConfig
 from pitchpace.filesystem import SharedPath
 from pitchpace.plans.bronze import LOADED, ingest
 from pitchpace.plans.gold import StoredGold, export_gold, gold_from_silver, publish_gold
+from pitchpace.plans.labels import refresh_labels
 from pitchpace.plans.refresh import refresh_games
 from pitchpace.plans.silver import build_silver
 from pitchpace.plans.staging import find_game_files, load_staged
-from pitchpace.scratch import scratch_scope
+from pitchpace.scratch import materialize, scratch_scope
+from pitchpace.sources.documents import match_table, parse_metadata
 from pitchpace.sources.exports import Layout
 from pitchpace.sources.landing import Delivery, read_landing_folder
 from pitchpace.sources.provider import STANDARD_FEED, Provider
@@ -86,7 +88,8 @@ def update_warehouse(
 ) -> Warehouse:
     """Add a folder of new and re-sent games to a built warehouse, redoing only what they affect.
 
-    The parameters of the build stay in force. After a stop, run it again on the same folder.
+    The result equals a rebuild, labels included, and metadata may also come without its game. The
+    parameters of the build stay in force. After a stop, run it again on the same folder.
     """
     warehouse = Warehouse(spark, output_folder)
     if not (warehouse.appearances.exists() and warehouse.gold_runs.exists()):
@@ -94,9 +97,12 @@ def update_warehouse(
     with scratch_scope(spark):
         delivery = read_landing_folder(spark, landing_folder)
         ingest(delivery, warehouse, directions, "append", provider, only_alive)
+        described = materialize(match_table(parse_metadata(delivery.files)).select("game_id"))
     changed = warehouse.ingest_status.read().where(F.col("status") == LOADED)
     rosters, matches = warehouse.bronze_players.read(), warehouse.matches.read()
     refresh_games(warehouse, changed, rosters, matches)
+    relabelled = refresh_labels(warehouse, rosters, matches, described)
+    logger.info("%d labels of other players and games have changed", relabelled.count())
     _export(warehouse, export_layout)
     return warehouse
 
