@@ -162,7 +162,9 @@ def _segments(placed: DataFrame) -> DataFrame:
 
 
 def _edited(placed: DataFrame, decided: DataFrame) -> DataFrame:
-    plans = decided.select(F.struct(*_KEY).alias("key"), "steps", "n_before", "first_user")
+    # A key that differs even in nullability would be cast, and the texts shuffled again.
+    key = F.struct("conv_id", "segment", F.coalesce("part", F.lit(0)).alias("part"))
+    plans = decided.select(key.alias("key"), "steps", "n_before", "first_user")
     outputs = F.replace(F.col("steps")[F.col("place")], F.lit(grammar.DELETE))
     so_far = F.sum(F.length("outputs")).over(Window.partitionBy("key").orderBy("place"))
     position = F.col("first_output") + F.col("offset")
