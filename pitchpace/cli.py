@@ -16,12 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pitchpace import schemas
 from pitchpace.config import TOURNAMENT, MetricConfig, TopSpeedMethod
 from pitchpace.operators.ranking import RANK
-from pitchpace.plans.build import build_from_game_files, build_warehouse, update_warehouse
+from pitchpace.plans.build import (
+    build_from_game_files,
+    build_warehouse,
+    sync_warehouse,
+    update_warehouse,
+)
 from pitchpace.plans.gold import StoredGold
 from pitchpace.plans.silver import store_repaired_tracking
 from pitchpace.queries.catalog import all_queries
 from pitchpace.reports.menu import REPORT_NAMES, report
 from pitchpace.session import get_spark
+from pitchpace.sources.compaction import compact_tables
 from pitchpace.sources.exports import Layout
 from pitchpace.sources.provider import Provider
 from pitchpace.sources.retention import DEFAULT_RETENTION, expired_folders
@@ -78,6 +84,13 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _outcome(update_warehouse(spark, args.landing, args.warehouse, **options))
 
 
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    options = _delivery_options(spark, args)
+    if sync_warehouse(spark, args.landing, args.warehouse, **options):
+        return _outcome(Warehouse(spark, args.warehouse))
+    return schemas.empty_table(spark, schemas.record(status=schemas.STRING, count=schemas.LONG))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     folders = args.staged, args.warehouse
     build_from_game_files(spark, *folders, _config(args), args.mode, args.export_layout)
@@ -88,6 +101,12 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audit_tables(_written_tables(spark, args))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    done = compact_tables(_written_tables(spark, args), args.min_files)
+    columns = "table_name string, n_partitions long, n_files long, n_bytes long"
+    return spark.createDataFrame(done, columns)
+
+
 def _expired(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     retention, tables = timedelta(days=args.retention_days), _written_tables(spark, args)
     expired = [folder for table in tables for folder in expired_folders(table, retention)]
@@ -152,7 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     update = commands.add_parser("update", help="Add new and re-sent games to a built warehouse.")
     update.set_defaults(run=_update)
 
-    for command in (build, update):
+    sync = commands.add_parser("sync", help="Load what has landed since the build or last sync.")
+    sync.set_defaults(run=_sync)
+
+    for command in (build, update, sync):
         command.add_argument("landing", help="folder with tracking_data/, metadata/ and rosters/")
         command.add_argument("warehouse", help="folder of the stored tables and exports")
         command.add_argument("--directions", help="Parquet table of attacking directions")
@@ -166,13 +188,18 @@ def _parser() -> argparse.ArgumentParser:
     _add_options(load, _METRIC_OPTIONS)
     load.set_defaults(run=_load)
 
-    for command in (build, update, load):
+    for command in (build, update, sync, load):
         command.add_argument("--export-layout", choices=get_args(Layout), default="single")
 
     audit = commands.add_parser("audit", help="Show the rows, version and age of each table.")
     audit.add_argument("warehouse")
     audit.set_defaults(run=_audit)
 
+    compact = commands.add_parser("compact", help="Merge the small files that appends have left.")
+    compact.add_argument("warehouse")
+    compact.add_argument("--min-files", type=int, default=2, help="in a partition, to rewrite it")
+    compact.set_defaults(run=_compact)
+
     expired = commands.add_parser("expired", help="List superseded folders that can be deleted.")
     expired.add_argument("warehouse")
     expired.add_argument("--retention-days", type=float, default=DEFAULT_RETENTION.days)

@@ -18,7 +18,8 @@ from pitchpace.plans.labels import refresh_labels
 from pitchpace.plans.refresh import refresh_games
 from pitchpace.plans.silver import build_silver
 from pitchpace.plans.staging import find_game_files, load_staged
-from pitchpace.scratch import materialize, scratch_scope
+from pitchpace.scratch import saved, scratch_scope
+from pitchpace.sources.arrivals import find_arrivals, ledger_entries
 from pitchpace.sources.documents import match_table, parse_metadata
 from pitchpace.sources.exports import Layout
 from pitchpace.sources.landing import Delivery, read_landing_folder
@@ -70,6 +71,7 @@ def build_warehouse(
             "silver": silver_layer,
             "gold": gold_layer,
             "exports": partial(_export, warehouse, export_layout),
+            "ledger": partial(warehouse.landed_files.write, ledger_entries(delivery.files)),
         }
         digests = [_digest(rows) for rows in (delivery.files, directions) if rows is not None]
         inputs = repr((digests, config, provider, only_alive)).encode()
@@ -91,22 +93,43 @@ def update_warehouse(
     The result equals a rebuild, labels included, and metadata may also come without its game. The
     parameters of the build stay in force. After a stop, run it again on the same folder.
     """
-    warehouse = Warehouse(spark, output_folder)
-    if not (warehouse.appearances.exists() and warehouse.gold_runs.exists()):
-        raise FileNotFoundError(f"no warehouse has been built at {output_folder}")
+    warehouse = _built_warehouse(spark, output_folder)
     with scratch_scope(spark):
         delivery = read_landing_folder(spark, landing_folder)
         ingest(delivery, warehouse, directions, "append", provider, only_alive)
-        described = materialize(match_table(parse_metadata(delivery.files)).select("game_id"))
-    changed = warehouse.ingest_status.read().where(F.col("status") == LOADED)
-    rosters, matches = warehouse.bronze_players.read(), warehouse.matches.read()
-    refresh_games(warehouse, changed, rosters, matches)
-    relabelled = refresh_labels(warehouse, rosters, matches, described)
-    logger.info("%d labels of other players and games have changed", relabelled.count())
-    _export(warehouse, export_layout)
+        _follow_bronze(warehouse, delivery, export_layout)
     return warehouse
 
 
+def sync_warehouse(
+    spark: SparkSession,
+    landing_folder: str,
+    output_folder: str,
+    directions: DataFrame | None = None,
+    provider: Provider = STANDARD_FEED,
+    only_alive: bool = True,
+    export_layout: Layout = "single",
+) -> bool:
+    """Update a warehouse with what has landed since its build or last sync, and say if any had.
+
+    This is the job to schedule on a landing folder that keeps growing. It opens only the games
+    with a new or changed file, and writes nothing if there is none. Files enter the ledger last,
+    so after a stop the next sync takes them again. Without a ledger, every file counts as new.
+    """
+    warehouse = _built_warehouse(spark, output_folder)
+    ledger = warehouse.landed_files
+    ledger.recover()
+    with scratch_scope(spark):
+        arrivals = find_arrivals(spark, landing_folder, ledger.read_or_empty())
+        if arrivals is None:
+            logger.info("nothing has landed in %s", landing_folder)
+            return False
+        ingest(arrivals.delivery, warehouse, directions, "append", provider, only_alive)
+        _follow_bronze(warehouse, arrivals.delivery, export_layout)
+        ledger.replace_keys(arrivals.entries, arrivals.entries)
+    return True
+
+
 def build_from_game_files(
     spark: SparkSession,
     staged_folder: str,
@@ -128,6 +151,24 @@ def build_from_game_files(
     return warehouse
 
 
+def _built_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    warehouse = Warehouse(spark, folder)
+    if not (warehouse.appearances.exists() and warehouse.gold_runs.exists()):
+        raise FileNotFoundError(f"no warehouse has been built at {folder}")
+    return warehouse
+
+
+def _follow_bronze(warehouse: Warehouse, delivery: Delivery, export_layout: Layout) -> None:
+    """Bring silver, gold and the exports up to date with a delivery that was just ingested."""
+    described = saved(match_table(parse_metadata(delivery.files)).select("game_id"))
+    changed = warehouse.ingest_status.read().where(F.col("status") == LOADED)
+    rosters, matches = warehouse.bronze_players.read(), warehouse.matches.read()
+    refresh_games(warehouse, changed, rosters, matches)
+    relabelled = refresh_labels(warehouse, rosters, matches, described)
+    logger.info("%d labels of other players and games have changed", relabelled.count())
+    _export(warehouse, export_layout)
+
+
 def _resume(warehouse: Warehouse, build_id: str, layers: Mapping[str, Callable[[], None]]) -> None:
     """Build the layers that the progress file does not note as complete for this build."""
     progress = SharedPath(warehouse.spark, f"{warehouse.root}/{PROGRESS_FILE}")

@@ -14,7 +14,8 @@ from pitchpace.operators.frames import live_player_frames
 from pitchpace.plans import bronze, staging
 from pitchpace.queries.inputs import Inputs
 from pitchpace.scratch import materialize, saved
-from pitchpace.sources import documents, feed, landing
+from pitchpace.sources import arrivals, documents, feed, landing
+from pitchpace.sources.compaction import compact_tables, partition_files
 from pitchpace.sources.table import WriteMode
 
 
@@ -30,6 +31,12 @@ def landing_file_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.classify_files(landing.list_landing_folder(spark, folder))
 
 
+def landing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed games still wait for a load, as new, re-sent or incomplete, and since when."""
+    inputs = Inputs(spark, data_dir)
+    return arrivals.backlog(inputs.table("landing_files"), inputs.table("tracking_frames"))
+
+
 def tracking_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify every landed tracking file's checksums and count its lines, without loading it."""
     return landing.check_tracking_files(spark, Inputs(spark, data_dir).landing_folder())
@@ -107,6 +114,23 @@ def bronze_merge_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*schemas.POSITION_ROW.names, "merge_action")
 
 
+def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the delivery to bronze, merge its small files, and show what each game then holds."""
+    inputs = Inputs(spark, data_dir)
+    table = inputs.new_warehouse().bronze_tracking
+    table.write(inputs.table("tracking_frames"))
+    with bronze.check_delivery(inputs.delivery) as checked:
+        table.write(checked.tracking(inputs.directions), "append")
+    before = partition_files(table).select("game_id", F.col("n_files").alias("files_before"))
+    compact_tables([table])
+    files = before.join(partition_files(table), "game_id").select(
+        "game_id", (F.col("files_before") - F.col("n_files")).alias("files_saved")
+    )
+    ends = F.min("frame_id").alias("first_frame_id"), F.max("frame_id").alias("last_frame_id")
+    games = table.read().groupBy("game_id").agg(F.count("*").alias("n_rows"), *ends)
+    return games.join(files, "game_id")
+
+
 def staged_games_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows stored per game after loading the same staged files twice, in each write mode."""
     inputs = Inputs(spark, data_dir)

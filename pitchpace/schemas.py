@@ -98,6 +98,7 @@ PERIOD = record(
     tracked_frames=LONG,
 )
 LANDING_FILE = record(file_path=STRING, modified_at=TIMESTAMP, file_text=STRING)
+LEDGER_ENTRY = record(file_path=STRING, modified_at=TIMESTAMP, size=LONG, described_game=STRING)
 FEED_LINE = record(file_path=STRING, line_no=LONG, line_text=STRING)
 PERIOD_DIRECTION = record(game_id=STRING, period_id=INT, home_attacks_right=BOOLEAN)
 PROVIDER_MATCH = record(

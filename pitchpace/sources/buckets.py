@@ -51,14 +51,14 @@ class BucketedTable(Table):
         n_buckets = self.n_buckets()
         if not n_buckets or self.key not in keys.columns:
             return super().read_matching(keys)
-        nearby = self._partitioned.read_matching(self._buckets_of(keys, n_buckets))
+        nearby = self.partitioned.read_matching(self._buckets_of(keys, n_buckets))
         return join_dimension(nearby, keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def write(self, rows: DataFrame, mode: WriteMode = "overwrite") -> None:
         if mode != "append" or not self.exists():
             super().write(rows, mode)
         elif n_buckets := self.n_buckets():
-            self._partitioned.write(rows.withColumn(BUCKET, self._bucket(n_buckets)), mode)
+            self.partitioned.write(rows.withColumn(BUCKET, self._bucket(n_buckets)), mode)
         else:
             super().write(self.read().unionByName(conform(rows, self.schema)))
 
@@ -92,12 +92,12 @@ class BucketedTable(Table):
         if not n_buckets or self._wanted_buckets(version, n_buckets) > n_buckets:
             return self.stage(replaced(self.read_or_empty()))
         touched = self._buckets_of(keys, n_buckets)
-        contents = replaced(self._partitioned.read_matching(touched))
+        contents = replaced(self.partitioned.read_matching(touched))
         bucketed = contents.withColumn(BUCKET, self._bucket(n_buckets))
-        return self._partitioned.stage_partitions(bucketed, touched)
+        return self.partitioned.stage_partitions(bucketed, touched)
 
     @property
-    def _partitioned(self) -> Table:
+    def partitioned(self) -> Table:
         """The same files, with the bucket as a visible partition column."""
         schema = record(self.schema, **{BUCKET: INT})
         return Table(self.spark, self.path, schema, (BUCKET,), self.file_format)
@@ -110,7 +110,7 @@ class BucketedTable(Table):
         return keys.select(self._bucket(n_buckets).alias(BUCKET)).distinct()
 
     def _stage_in(self, rows: DataFrame, n_buckets: int) -> Version:
-        version = self._partitioned.stage(rows.withColumn(BUCKET, self._bucket(n_buckets)))
+        version = self.partitioned.stage(rows.withColumn(BUCKET, self._bucket(n_buckets)))
         version.file(_COUNT_FILE).write_text(str(n_buckets))
         return version
 

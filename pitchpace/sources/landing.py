@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchpace.filesystem import SharedPath
-from pitchpace.sources.listing import list_files
+from pitchpace.sources.listing import list_files, look_up
 from pitchpace.sources.packed_lines import check_packed_files, read_packed_lines
 
 TRACKING_FOLDER = "tracking_data"
@@ -65,13 +65,22 @@ def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return _listing(spark, folder, text_suffix=".json")
 
 
+def read_named_files(folder: str, names: DataFrame) -> DataFrame:
+    """``read_landing_files`` for some rows of ``file_path``, without listing any folder."""
+    return look_up(folder, names, text_suffix=".json").where("NOT is_folder").drop("is_folder")
+
+
 def read_landing_folder(spark: SparkSession, folder: str) -> Delivery:
-    """Open a landing folder.
+    """Open a whole landing folder."""
+    return open_delivery(folder, read_landing_files(spark, folder))
+
+
+def open_delivery(folder: str, files: DataFrame) -> Delivery:
+    """Open some ``files`` of a landing folder, given as rows of ``read_landing_files``.
 
     Damage anywhere in a tracking file of any size is pinned to that file. The lines are spread over
     all tasks for parsing, which costs more than unpacking.
     """
-    files = read_landing_files(spark, folder)
     lines = read_packed_lines(folder, _tracking_files(files))
     return Delivery(files, lines.repartition("file_path", F.shiftright("line_no", _LINE_RUN_BITS)))
 

@@ -24,21 +24,26 @@ from pitchpace.sources import task_files
 NAMES_PER_PAGE = 20_000
 
 _MOST_TASKS_PER_CORE = 4
+_HIDDEN_NAME = r"/[._][^/]*\z"
 _ENTRY = from_arrow_schema(task_files.ENTRY)
 
 
 def list_files(
-    spark: SparkSession, root: str, folders: Sequence[str], text_suffix: str | None = None
+    spark: SparkSession,
+    root: str,
+    folders: Sequence[str],
+    text_suffix: str | None = None,
+    hidden: bool = True,
 ) -> DataFrame:
     """One row per file below the ``folders`` of ``root``, of which some may be missing.
 
     The columns are ``file_path`` from the root, ``modified_at``, ``size`` and ``file_text``. That
     is null unless the name ends in ``text_suffix`` and the file is UTF-8. The listing is stored, so
-    it stays the same while files come and go.
+    it stays the same while files come and go. Without ``hidden``, names that begin with a dot or an
+    underscore are neither looked up nor entered.
     """
     path = SharedPath(spark, root)
     read_names = partial(task_files.list_names, path.uri())
-    look_up = partial(task_files.describe_entries, path.uri(), text_suffix)
 
     def names_in(some_folders: DataFrame) -> DataFrame:
         return some_folders.mapInArrow(read_names, "file_path string")
@@ -53,13 +58,21 @@ def list_files(
 
     waves = []
     while True:
-        waves.append(saved(dealt_out(names, "file_path").mapInArrow(look_up, _ENTRY)))
+        wanted = names if hidden else names.where(~F.col("file_path").rlike(_HIDDEN_NAME))
+        waves.append(look_up(root, wanted, text_suffix))
         subfolders = waves[-1].where("is_folder").select("file_path")
         if not subfolders.count():
             return reduce(DataFrame.union, waves).where("NOT is_folder").drop("is_folder")
         names = names_in(dealt_out(subfolders, "file_path"))
 
 
+def look_up(root: str, names: DataFrame, text_suffix: str | None = None) -> DataFrame:
+    """The stored columns of ``list_files``, and ``is_folder``, for each existing ``file_path``."""
+    uri = SharedPath(names.sparkSession, root).uri()
+    describe = partial(task_files.describe_entries, uri, text_suffix)
+    return saved(dealt_out(names, "file_path").mapInArrow(describe, _ENTRY))
+
+
 def dealt_out(entries: DataFrame, *keys: str) -> DataFrame:
     """A listing is small but stands for much work, so Spark must not size its tasks by bytes."""
     spark = entries.sparkSession

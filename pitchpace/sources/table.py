@@ -39,6 +39,7 @@ _PATTERN_CHARACTERS = re.compile(r"[{}\[\]*?\\]")
 
 # The class with which Spark's writers spell the folder of a partition.
 _FOLDER_SPELLING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -60,6 +61,21 @@ class Table:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def partitioned(self) -> Table:
+        """The same files, with every level of folders as a visible partition column."""
+        return self
+
+    def partition_of(self, file_path: Column) -> list[Column]:
+        """The values of the partition columns for the rows in one of the table's files."""
+
+        def value(name: str) -> Column:
+            stored = _folder_value(file_path, name)
+            text = _original_game_id(stored) if name == "game_id" else stored
+            return text.cast(self.schema[name].dataType).alias(name)
+
+        return [value(name) for name in self.partition_by]
+
     def versions(self) -> list[Version]:
         """Every version on storage, committed or not, the highest number first."""
         folders = map(_VERSION_FOLDER.fullmatch, SharedPath(self.spark, self.path).child_names())
@@ -206,8 +222,7 @@ class Table:
 
 def game_of_file(file_path: Column) -> Column:
     """The game whose partition a table's file lies in; null if it lies in none."""
-    folder = F.nullif(F.regexp_extract(file_path, "/game_id=([^/]+)/", 1), F.lit(""))
-    return F.when(folder.isNotNull(), _original_game_id(_spelled("unescapePathName", folder)))
+    return _original_game_id(_folder_value(file_path, "game_id"))
 
 
 def publish_together(contents: Sequence[tuple[Table, DataFrame]]) -> None:
@@ -230,6 +245,11 @@ def audit_tables(tables: Sequence[Table]) -> DataFrame:
     return reduce(DataFrame.unionByName, map(audit, tables))
 
 
+def _folder_value(file_path: Column, name: str) -> Column:
+    folder = F.regexp_extract(file_path, f"/{name}=([^/]+)/", 1)
+    return F.when(~folder.isin("", _NULL_FOLDER), _spelled("unescapePathName", folder))
+
+
 def _spelled(method: str, *arguments: Column) -> Column:
     return F.java_method(F.lit(_FOLDER_SPELLING), F.lit(method), *arguments)
 

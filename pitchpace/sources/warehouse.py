@@ -50,6 +50,7 @@ class Warehouse:
         self.rejected_lines = table("rejected_lines", schemas.FEED_LINE)
         self.rejected_files = table("rejected_files", schemas.REJECTED_FILE)
         self.unlisted_shirts = table("unlisted_shirts", schemas.UNLISTED_SHIRT)
+        self.landed_files = bucketed("landed_files", schemas.LEDGER_ENTRY, "file_path")
 
         self.top_speeds = bucketed("silver_vmax", schemas.TOP_SPEED)
         self.silver_tracking = table("silver_tracking", schemas.SILVER, "game_id")

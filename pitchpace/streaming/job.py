@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitchpace import schemas
+from pitchpace.sources.compaction import compact_tables
 from pitchpace.sources.retention import clear_superseded
 from pitchpace.sources.table import Table
 
@@ -23,6 +24,9 @@ SPAN_KEY = ("game_id", SPAN)
 # Every batch supersedes some files, so a stream keeps them for less long than a batch job would.
 RETENTION = timedelta(hours=1)
 
+# Every batch also appends small files. Merging them lists the tables, so it is done seldom.
+BATCHES_PER_COMPACTION = 100
+
 
 def span_of(frame_id: Column) -> Column:
     return F.shiftright(frame_id, SPAN_BITS)
@@ -62,15 +66,25 @@ class StreamJob(ABC):
         """The job's main table as it is stored now."""
 
     def start(
-        self, stream: DataFrame, interval: str | None = None, retention: timedelta = RETENTION
+        self,
+        stream: DataFrame,
+        interval: str | None = None,
+        retention: timedelta = RETENTION,
+        compact_every: int | None = BATCHES_PER_COMPACTION,
     ) -> StreamingQuery:
         """Resume the stream. Without an ``interval`` such as '1 minute', stop when caught up.
 
-        Files that the stream writes and later supersedes are cleared after ``retention``.
+        Files that the stream writes and later supersedes are cleared after ``retention``. Small
+        files are merged once in ``compact_every`` batches, or never if that is None.
         """
 
         def apply_and_clear(batch: DataFrame, batch_id: int) -> None:
+            # A stop may have interrupted the compaction of a table that this batch only reads.
+            for table in self.tables():
+                table.recover()
             self.apply(batch, batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                compact_tables(self.tables())
             clear_superseded(self.tables(), retention)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
