@@ -20,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchpace.llm.batches import Batches, map_batches, map_groups
@@ -30,6 +30,7 @@ from pitchpace.shipping import ship_package
 # No task, and no caller, is handed more than this many bytes of scatter matrices, or else two.
 MERGE_BYTES = 32 << 20
 
+_MODEL = "component long, n long, variance double, vector array<double>"
 _MOMENTS = "part long, n long, mean array<double>, scatter array<double>"
 
 
@@ -77,16 +78,35 @@ class Whitening:
         """Add or replace the column ``to``: the vector's centred, scaled projections."""
         ship_package(rows.sparkSession)
         spread = np.sqrt(np.where(self.variances > 0, self.variances, np.inf))
-        mean, projection = self.mean, self.components / spread
+        return rows.withColumn(to, _affine(F.col(column), self.mean, self.components / spread, 0))
 
-        @F.arrow_udf("array<double>")
-        def whiten(vectors: pa.Array) -> pa.Array:
-            usable, matrix = _usable(vectors, len(mean))
-            ends = np.concatenate([[0], np.cumsum(usable)]) * projection.shape[1]
-            whitened = ((matrix - mean) @ projection).ravel()
-            return pa.ListArray.from_arrays(ends.astype(np.int32), whitened, mask=pa.array(~usable))
+    def restore(self, rows: DataFrame, column: str = "whitened", to: str = "restored") -> DataFrame:
+        """Undo ``apply``. What lay outside the kept components comes back as the mean."""
+        ship_package(rows.sparkSession)
+        scaled = (self.components * np.sqrt(self.variances)).T
+        return rows.withColumn(to, _affine(F.col(column), 0, scaled, self.mean))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, so that later batches are whitened alike.
+
+        It is Parquet with a row per component. Row 0 has the mean and the total variance.
+        """
+        variances = [self.total_variance, *self.variances]
+        rows = {
+            "component": np.arange(len(variances)),
+            "n": np.full(len(variances), self.n),
+            "variance": variances,
+            "vector": pa.array([self.mean, *self.components.T.copy()], pa.list_(pa.float64())),
+        }
+        spark.createDataFrame(pa.table(rows), _MODEL).write.parquet(path)
 
-        return rows.withColumn(to, whiten(F.col(column)))
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The model that ``save`` wrote, digit for digit."""
+        rows = spark.read.schema(_MODEL).parquet(path).toArrow().sort_by("component")
+        vectors = np.array([vector.values.to_numpy() for vector in rows["vector"]])
+        variances = rows["variance"].to_numpy()
+        return cls(rows["n"][0].as_py(), vectors[0], vectors[1:].T, variances[1:], variances[0])
 
     def identity_error(self, rows: DataFrame, column: str = "embedding") -> float:
         """Whiten ``rows``, and measure the largest entry of their covariance minus the identity."""
@@ -138,6 +158,21 @@ def moments(rows: DataFrame, column: str, dimension: int) -> Moments:
     return _merged(_from_rows(parts.toArrow())) or nothing
 
 
+def _affine(
+    vector: Column, origin: np.ndarray | float, linear: np.ndarray, shift: np.ndarray | float
+) -> Column:
+    """``(vector - origin) @ linear + shift``, or null for a vector that is not usable."""
+
+    @F.arrow_udf("array<double>")
+    def transform(vectors: pa.Array) -> pa.Array:
+        usable, matrix = _usable(vectors, len(linear))
+        ends = np.concatenate([[0], np.cumsum(usable)]) * linear.shape[1]
+        entries = ((matrix - origin) @ linear + shift).ravel()
+        return pa.ListArray.from_arrays(ends.astype(np.int32), entries, mask=pa.array(~usable))
+
+    return transform(vector)
+
+
 def _usable(vectors: pa.Array, dimension: int) -> tuple[np.ndarray, np.ndarray]:
     """Which vectors are usable, and those as the rows of a matrix."""
     usable = vectors.value_lengths().fill_null(-1).to_numpy() == dimension

@@ -112,3 +112,21 @@ def test_the_query_on_one_usable_vector(spark, tmp_path):
 def test_a_deviation_beyond_a_long_is_null(spark, tmp_path):
     found = run_query(spark, tmp_path, [[1e12], [-1e12]]).orderBy("vec_id")
     assert [(row.deviation, row.whitened) for row in found.collect()] == [(None, 1), (None, -1)]
+
+
+@pytest.mark.parametrize("n_components", [4, 2])
+def test_restoring_loses_just_the_variance_of_the_dropped_components(spark, n_components):
+    data = np.random.default_rng(3).normal(size=(50, 4)) * [9, 4, 2, 1] + 100
+    rows = vectors(spark, [*data.tolist(), None])
+    model = fit_whitening(rows, n_components=n_components)
+    *found, unusable = model.restore(model.apply(rows)).orderBy("vec_id").collect()
+    lost = ((np.array([row.restored for row in found]) - data) ** 2).sum(axis=1).mean()
+    assert lost == pytest.approx(model.total_variance - model.variances.sum(), abs=1e-9)
+    assert unusable.restored is None
+
+
+@pytest.mark.parametrize("values", [[], [[1.0, 2.5, 0.1], [0.3, -1.0, 7.0], [4.0, 0.0, 0.2]]])
+def test_a_saved_model_comes_back_digit_for_digit(spark, tmp_path, values):
+    model = fit_whitening(vectors(spark, values), n_components=2)
+    model.save(spark, f"{tmp_path}/model")
+    np.testing.assert_equal(vars(whitening.Whitening.load(spark, f"{tmp_path}/model")), vars(model))
