@@ -16,7 +16,7 @@ by its smallest id, which is null only if all of its ids are.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -37,7 +37,7 @@ from pitchpace.scratch import saved
 
 # Similar sets mostly agree on their smallest hash, and likewise on their largest.
 _ANCHORS = {"lowest": F.array_min, "highest": F.array_max}
-_SET = ["node", "group", "n_shingles", "tokens"]
+_SET = ("node", "group", "n_shingles", "tokens")
 
 # Few sets are cut into smaller shards, to keep the session's tasks busy, but not below this.
 _FEWEST_SHARD_TOKENS = 1 << 15
@@ -128,6 +128,27 @@ class JaccardJoin:
         in_order = ends[0].alias("class_a"), ends[1].alias("class_b")
         return links.select(*in_order, "n_shared", "n_union")
 
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles``, ``class_id`` and its ``n_links`` to other rows.
+
+        No pair is listed. Each set visits every shard that may hold a partner, and brings back one
+        number: the rows of the similar sets there, which a leaf adds up for all its probes at once.
+        """
+        totals = F.min("doc_id").alias("class_id"), F.count("*").alias("n_rows")
+        classes = saved(self._linkable_rows().groupBy("digest").agg(*totals))
+        weighted = self._sets.join(classes, "digest").withColumn("group", F.col("node"))
+        homes, count = self._sharded(weighted, "lowest"), partial(_count_partners, self._share)
+        found = self._search(homes, count, "node long, n long", [*_SET, "n_rows"], both_ways=True)
+        partners = found.groupBy("node").agg(F.sum("n").alias("n_partners"))
+        named = self._sets.select("digest", "node").join(partners, "node")
+        n_links = F.col("n_rows") - 1 + F.zeroifnull("n_partners")
+        per_class = classes.join(named, "digest", "left").withColumn("n_links", n_links)
+        linkable = self._linkable_rows(per_class)
+        alone = self._rows.where(F.col("digest").isNull())
+        return linkable.select("doc_id", "n_shingles", "class_id", "n_links").union(
+            alone.select("doc_id", "n_shingles", F.col("doc_id").alias("class_id"), F.lit(0))
+        )
+
     def _sharded(self, sets: DataFrame, anchor: str) -> DataFrame:
         """Add a ``shard`` that keeps the sets of an anchor together, unless they are too many."""
         crowded = self._crowded(sets.groupBy(anchor).agg(F.sum("length").alias("load")))
@@ -136,38 +157,44 @@ class JaccardJoin:
         return sets.join(crowded, anchor, "left").withColumn("shard", shard).drop("n_parts")
 
     def _search(
-        self, homes: DataFrame, walk: Callable[[pa.Table], Batches], schema: str
+        self,
+        homes: DataFrame,
+        walk: Callable[[pa.Table], Batches],
+        schema: str,
+        columns: Sequence[str] = _SET,
+        both_ways: bool = False,
     ) -> DataFrame:
         """Bring sets of different groups together if they may link, and ``walk`` each shard.
 
         A shard with many visitors is copied, and each copy takes a part of them.
         """
-        routes = saved(self._routes(homes))
+        routes = saved(self._routes(homes, both_ways))
         loads = routes.groupBy("shard").agg(F.sum("length").alias("load"))
         visited = broadcast_if_small(saved(loads.select("shard", self._n_parts())))
-        travelling = broadcast_if_small(routes).join(homes.select(*_SET), "node")
+        travelling = broadcast_if_small(routes).join(homes.select(*columns), "node")
         probes = travelling.join(visited, "shard").select(
             "shard",
             F.pmod(F.xxhash64("node"), "n_parts").alias("part"),
-            *_SET,
+            *columns,
             *_roles(stored=False, probe=True),
         )
         stored = homes.join(visited, "shard").select(
             "shard",
             F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
-            *_SET,
+            *columns,
             *_roles(stored=True, probe=False),
         )
         copy = F.col("part") * self._n_shards + F.col("shard")
         both = stored.union(probes).withColumn("shard", copy)
         return map_groups(both, "shard", walk, schema, self._n_shards)
 
-    def _routes(self, homes: DataFrame) -> DataFrame:
+    def _routes(self, homes: DataFrame, both_ways: bool) -> DataFrame:
         """The shards that each set has to visit.
 
         Two similar sets share a token among their first few. If it is the first that they share,
         what follows it in one limits the size of the other: that limit is its ``reach``. Only one
-        of the two has to travel, so the largest group that holds a token stays at home.
+        of the two has to travel, so the largest group that holds a token stays at home, unless each
+        link is wanted ``both_ways``.
         """
         top, bottom = self._share.numerator, self._share.denominator
         size = F.col("n_shingles")
@@ -197,9 +224,9 @@ class JaccardJoin:
         holders = hopeful.groupBy("token", "shard").agg(
             *limits, F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group")
         )
-        leaving = hopeful.where(F.col("group") != F.col("staying")).drop("shard")
+        leaving = hopeful if both_ways else hopeful.where(F.col("group") != F.col("staying"))
         return (
-            join_dimension(leaving, holders, ["token"], "inner")
+            join_dimension(leaving.drop("shard"), holders, ["token"], "inner")
             .where(may_link & ~F.col("group").eqNullSafe(F.col("only_group")))
             .select("node", "length", "shard")
             .distinct()
@@ -255,6 +282,14 @@ def _list_pairs(share: Fraction, shard: pa.Table) -> Batches:
         yield pa.record_batch(pairs).filter(pairs["a"] != pairs["b"])
 
 
+def _count_partners(share: Fraction, shard: pa.Table) -> Batches:
+    (stored, stored_nodes), (probes, probe_nodes) = _sides(shard)
+    weights = shard["n_rows"].filter(shard["is_stored"]).to_numpy()
+    selves = pc.index_in(probe_nodes, pa.array(stored_nodes)).fill_null(-1).to_numpy()
+    totals = PrefixTree(stored, share).partner_weights(probes, weights, selves)
+    yield pa.record_batch({"node": probe_nodes, "n": totals}).filter(totals > 0)
+
+
 def _sides(shard: pa.Table) -> list[tuple[Sets, np.ndarray]]:
     """The stored sets and the probes, each with their groups."""
     sides = []

@@ -76,6 +76,21 @@ class PrefixTree:
                 similar = arrival.n_similar > place
                 yield arrival.probes[similar], stored, arrival.overlaps[similar]
 
+    def partner_weights(self, probes: Sets, weights: np.ndarray, selves: np.ndarray) -> np.ndarray:
+        """Per probe, the summed ``weights`` of the similar stored sets, without listing the pairs.
+
+        ``selves`` has each probe's own place among the stored sets, which is left out, or -1.
+        """
+        totals, absent = np.zeros(len(selves), np.int64), len(weights)
+        places = np.full(len(weights) + 1, absent)
+        for some, _, n_similar, stored in self.arrivals(probes):
+            totals[some] += np.cumsum(weights[stored])[n_similar - 1]
+            places[stored] = np.arange(len(stored))
+            met_itself = some[places[selves[some]] < n_similar]
+            totals[met_itself] -= weights[selves[met_itself]]
+            places[stored] = absent
+        return totals
+
     def connect(
         self, probes: Sets, probe_groups: np.ndarray, stored_groups: np.ndarray
     ) -> Iterator[np.ndarray]:

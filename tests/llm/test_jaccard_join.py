@@ -95,6 +95,9 @@ def test_the_tree_finds_exactly_the_similar_sets(drawn, share, table_cells):
             if i < j
         ]
         links = [(first, j) for first, *others in tree.connect(sets, nodes, nodes) for j in others]
+        weights = tree.partner_weights(sets, 2**nodes, nodes)
+    partners = [[a + b - i for a, b in expected if i in (a, b)] for i in nodes]
+    assert weights.tolist() == [sum(2**j for j in others) for others in partners]
     assert sorted(found) == [(i, j, len(whole[i] & whole[j])) for i, j in expected]
     assert components(len(whole), links) == components(len(whole), expected)
     assert len(links) < max(len(whole), 1)
@@ -198,3 +201,19 @@ def test_the_query_equals_brute_force(spark, sample_dir, sample_rows):
 def test_impossible_settings_are_rejected(wrong):
     with pytest.raises(ValueError):
         JaccardSettings(**wrong)
+
+
+def test_link_counts_equal_brute_force_across_small_shards(spark, families):
+    crowd = [(1000 + n, f"{prose(7, 80)} ending{n % 40}") for n in range(60)]
+    rows = [*families, *crowd, crowd[0], (None, crowd[1][1]), (2000, None), (2001, " ")]
+    sets = [shingles(text, 3) for _, text in rows]
+    n_links = Counter(end for pair in similar_pairs(sets, Fraction(4, 5)) for end in pair)
+    join = JaccardJoin(documents(spark, rows), JaccardSettings(3, 0.8, 2000, 50_000))
+    found = join.link_counts().collect()
+    expected = Counter((row[0], n_links[place]) for place, row in enumerate(rows))
+    assert Counter((row.doc_id, row.n_links) for row in found) == expected
+    assert Counter(row[:3] for row in found) == Counter(row[:3] for row in join.classes().collect())
+
+
+def test_an_empty_table_has_no_link_counts(spark):
+    assert JaccardJoin(documents(spark, [])).link_counts().collect() == []
