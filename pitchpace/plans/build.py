@@ -18,6 +18,7 @@ from pitchpace.plans.labels import refresh_labels
 from pitchpace.plans.refresh import refresh_games
 from pitchpace.plans.silver import build_silver
 from pitchpace.plans.staging import find_game_files, load_staged
+from pitchpace.schemas import empty_table
 from pitchpace.scratch import saved, scratch_scope
 from pitchpace.sources.arrivals import find_arrivals, ledger_entries
 from pitchpace.sources.documents import match_table, parse_metadata
@@ -140,10 +141,14 @@ def build_from_game_files(
 ) -> Warehouse:
     """Load per-game Parquet files that another tool parsed, and build the later layers from bronze.
 
-    Match labels come from the warehouse's match table, if it has one.
+    Match labels come from the warehouse's match table, if it has one. Overwriting also empties the
+    ledger of landed files, since their games are then no longer loaded.
     """
     warehouse = Warehouse(spark, output_folder)
-    load_staged(find_game_files(warehouse, staged_folder), warehouse, mode)
+    staged, ledger = find_game_files(warehouse, staged_folder), warehouse.landed_files
+    if mode == "overwrite" and ledger.exists():
+        ledger.write(empty_table(spark, ledger.schema))
+    load_staged(staged, warehouse, mode)
     build_silver(warehouse.bronze_frames(), warehouse, config)
     rosters, matches = warehouse.bronze_players.read_or_empty(), warehouse.matches.read_or_empty()
     publish_gold(gold_from_silver(warehouse, rosters, matches), warehouse)

@@ -7,11 +7,13 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchpace.concurrency import run_together
 from pitchpace.filesystem import work_folder
+from pitchpace.schemas import empty_table
 from pitchpace.scratch import shared_root
 from pitchpace.sources.table import Table, WriteMode, publish_together
 from pitchpace.sources.warehouse import Warehouse
@@ -51,9 +53,17 @@ def staged_games(spark: SparkSession, **kinds: DataFrame) -> Iterator[Staged]:
 
 
 def read_game_files(warehouse: Warehouse, folder: str, kind: str) -> DataFrame:
-    """All files ``<game_id>_<kind>.parquet`` that another tool left in a folder, as one table."""
-    reader = warehouse.spark.read.schema(bronze_tables(warehouse)[kind].schema)
-    return reader.parquet(folder, pathGlobFilter=f"*_{kind}.parquet")
+    """All files ``<game_id>_<kind>.parquet`` that another tool left in a folder, as one table.
+
+    Subfolders are not entered, so the warehouse itself may lie in one.
+    """
+    spark, schema = warehouse.spark, bronze_tables(warehouse)[kind].schema
+    try:
+        return spark.read.schema(schema).parquet(f"{folder}/*_{kind}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty_table(spark, schema)
 
 
 def find_game_files(warehouse: Warehouse, folder: str) -> Staged:

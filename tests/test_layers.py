@@ -223,6 +223,9 @@ def test_game_files_of_another_tool_load_from_the_command_line(spark, tmp_path):
     players = arrow_table(ROSTER, [{"game_id": "g1", "player_id": "a", "player_name": "Player a"}])
     pq.write_table(frames, tmp_path / "g1_tracking.parquet")
     pq.write_table(players, tmp_path / "g1_players.parquet")
+    ledger = Warehouse(spark, str(tmp_path / "out")).landed_files
+    ledger.write(spark.createDataFrame([("metadata/1.json", None, 2, "1")], ledger.schema))
     cli.main(["load", str(tmp_path), str(tmp_path / "out"), "--export-layout", "parts"])
+    assert ledger.read().isEmpty()
     summary = load_exports(spark, str(tmp_path / "out/exports")).player_summary
     assert values(summary, "player_name", "total_runs") == [("Player a", 1)]
