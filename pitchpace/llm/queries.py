@@ -22,7 +22,7 @@ from pitchpace.llm.mixing import MixSettings, plan_mix, repeating_weights
 from pitchpace.llm.piece_model import PieceModel
 from pitchpace.llm.quality_classifier import classify_by_perplexity, trusted_documents
 from pitchpace.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, plan_cascade
-from pitchpace.llm.secret_scan import CORE_RULES, scan_secrets
+from pitchpace.llm.secret_scan import CORE_RULES, scan_secrets, whole_matches
 from pitchpace.llm.sentence_pieces import encode_documents
 from pitchpace.llm.simhash import find_near_copies
 from pitchpace.llm.token_files import DocumentTokenizer, read_token_files, write_token_files
@@ -67,11 +67,13 @@ def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where every text holds secrets, with counts and a digest of what the core rules find.
 
-    ``spans`` cover the secrets alone. ``match_spans`` also cover their leads, such as "token=".
+    ``spans`` and the digest cover whole matches, with leads such as "token=". ``value_spans`` cover
+    the secrets alone, and ``match_spans`` gives the whole match of each of those, in their order.
     """
+    matches = whole_matches(F.col("spans"))
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+        return F.filter(matches, lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column, start: str = "start") -> Column:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s[start], s["end"]))
@@ -82,8 +84,9 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in core],
         F.sha2(listed(of_kinds(*core)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        listed(matches).alias("spans"),
         listed(F.col("spans"), "lead_start").alias("match_spans"),
+        listed(F.col("spans")).alias("value_spans"),
     )
 
 

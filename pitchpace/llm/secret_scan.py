@@ -15,7 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from pitchpace.llm.automaton import SEPARATOR, compile_patterns
 from pitchpace.llm.batches import map_text_chunks, raw_bytes
@@ -81,6 +82,21 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = STANDARD_RULES)
     return map_text_chunks(rows, step, f"doc_id long, spans array<{span}>")
 
 
+def whole_matches(spans: Column, rules: Sequence[SecretRule] = STANDARD_RULES) -> Column:
+    """The ``spans`` of a scan widened to their leads, again ordered by start and then by rule."""
+    kinds = F.lit([rule.kind for rule in rules])
+
+    def widened(span: Column) -> Column:
+        return F.struct(
+            span["lead_start"].alias("start"),
+            F.array_position(kinds, span["kind"]).alias("rule"),
+            span["kind"].alias("kind"),
+            span["end"].alias("end"),
+        )
+
+    return F.sort_array(F.transform(spans, widened))
+
+
 class Scanner:
     """The compiled rules."""
 

@@ -46,12 +46,21 @@ def test_query_finds_what_plain_regular_expressions_find(spark, sample_dir, samp
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end, _ in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in PLAIN_RULES]
         matches = ",".join(f"{kind}:{start}:{end}" for kind, _, end, start in spans)
-        digest = hashlib.sha256(listed.encode()).hexdigest()
-        expected.append((doc_id, *counts, digest, listed, matches))
+        in_order = sorted(spans, key=lambda span: span[3])
+        whole = ",".join(f"{kind}:{start}:{end}" for kind, _, end, start in in_order)
+        digest = hashlib.sha256(whole.encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, whole, matches, listed))
     assert any(row[-1] for row in expected)
     assert bag(queries.secret_spans(spark, sample_dir)) == bag(expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    numbered(spark, ["é Token = '" + "ab" * 12]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secret_spans(spark, str(tmp_path)).first()
+    assert (found.spans, found.value_spans) == ("assign:2:35,hex:11:35", "assign:11:35,hex:11:35")
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_overlaps_short_matches_and_wide_characters():
     parts = ["token", "PassWD", "api_key", "apikey", "ſecret", "AKIA", "ABCDEFGH", "0123456789ab"]
     parts += [*"==::\"'  é😀\n-z"]
