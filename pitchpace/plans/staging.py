@@ -78,14 +78,15 @@ def find_game_files(warehouse: Warehouse, folder: str) -> Staged:
 def load_staged(staged: Staged, warehouse: Warehouse, mode: WriteMode = "overwrite") -> None:
     """Write staged rows to bronze as they are, stamping those that have no load time yet.
 
-    Appending the same files again stores their rows again; silver counts such copies once.
+    Appending the same files again stores their rows again; silver counts such copies once. Each
+    file holds one game, so the frames reach their partitions without a shuffle.
     """
     now = F.lit(datetime.now(UTC))
     targets = bronze_tables(warehouse)
 
     def load(kind: str, rows: DataFrame) -> None:
         stamp = F.coalesce("ingested_at", now) if "ingested_at" in rows.columns else now
-        targets[kind].write(rows.withColumn("ingested_at", stamp), mode)
+        targets[kind].write(rows.withColumn("ingested_at", stamp), mode, is_clustered=True)
 
     run_together(warehouse.spark, [partial(load, kind, rows) for kind, rows in staged.items()])
 

@@ -51,7 +51,8 @@ class Inputs:
     def lines(self, name: str) -> DataFrame:
         """A table of JSON lines, spread out if its files are too few to keep all cores parsing."""
         rows, cores = self.table(name), self.spark.sparkContext.defaultParallelism
-        return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, "line_no")
+        is_spread = rows.rdd.getNumPartitions() > cores or len(rows.inputFiles()) >= cores
+        return rows if is_spread else rows.repartition(cores, "line_no")
 
     def stream(self, name: str) -> DataFrame:
         # The braces make the path a pattern, which unlike a plain path may name a single file.

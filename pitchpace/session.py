@@ -26,6 +26,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Executors may still be starting when a session's cores are counted.
+_LEAST_LISTING_TASKS = 32
+
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
@@ -50,6 +53,24 @@ def prepared(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def suit_many_files(spark: SparkSession) -> None:
+    """Fit the session's tasks to tables of many small, dense files, unless it names its own sizes.
+
+    Spark's defaults start a task for every folder that is listed, which costs far more than the
+    listing. They also hand a task 128 MB of Parquet: over ten million frames, too many to sort in
+    memory. The cost of a file shrinks in step, so that a task still takes as many small ones.
+    """
+    listing_tasks = max(_LEAST_LISTING_TASKS, 2 * spark.sparkContext.defaultParallelism)
+    preferred = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.files.openCostInBytes": "512k",
+    }
+    for name, value in preferred.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str | None:
     """The folder that the session names for intermediate results, if any."""
     return spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

@@ -39,6 +39,7 @@ class BucketedTable(Table):
     def __post_init__(self) -> None:
         if self.min_buckets < 1:
             raise ValueError("a table needs at least one bucket")
+        super().__post_init__()
 
     def n_buckets(self) -> int:
         """The number of buckets; 0 if there is no table, or it was not written in buckets."""
@@ -54,7 +55,9 @@ class BucketedTable(Table):
         nearby = self.partitioned.read_matching(self._buckets_of(keys, n_buckets))
         return join_dimension(nearby, keys, keys.columns, "left_semi").select(*self.schema.names)
 
-    def write(self, rows: DataFrame, mode: WriteMode = "overwrite") -> None:
+    def write(
+        self, rows: DataFrame, mode: WriteMode = "overwrite", is_clustered: bool = False
+    ) -> None:
         if mode != "append" or not self.exists():
             super().write(rows, mode)
         elif n_buckets := self.n_buckets():

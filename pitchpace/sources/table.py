@@ -24,6 +24,7 @@ from pitchpace.concurrency import run_together
 from pitchpace.filesystem import SharedPath, file_names, new_token
 from pitchpace.operators.joins import join_dimension
 from pitchpace.schemas import conform, empty_table
+from pitchpace.session import suit_many_files
 from pitchpace.sources.commits import Staged, Version, write_together
 from pitchpace.sources.replacements import Replacement, pending_replacements
 
@@ -41,6 +42,14 @@ _PATTERN_CHARACTERS = re.compile(r"[{}\[\]*?\\]")
 _FOLDER_SPELLING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# On a mounted disk, Hadoop puts a checksum file beside each data file, which doubles their number.
+# Parquet keeps a checksum in every page, so readers verify those instead.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+_VERIFIED_PAGES = {"parquet.page.verify-checksum.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -57,6 +66,9 @@ class Table:
     file_format: str = "parquet"
     tiny_partitions: bool = False
 
+    def __post_init__(self) -> None:
+        suit_many_files(self.spark)
+
     @property
     def name(self) -> str:
         return self.path.rsplit("/", 1)[-1]
@@ -116,45 +128,51 @@ class Table:
             return empty_table(self.spark, self.schema)
         return self._scan(version.path, folders)
 
-    def write(self, rows: DataFrame, mode: WriteMode = "overwrite") -> None:
-        """Replace the table by ``rows``, or add them to it."""
+    def write(
+        self, rows: DataFrame, mode: WriteMode = "overwrite", is_clustered: bool = False
+    ) -> None:
+        """Replace the table by ``rows``, or add them to it. See ``stage`` for the clustering."""
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be 'overwrite' or 'append', not {mode!r}")
         version = self.recover() if mode == "append" else None
         if version is None:
-            self.stage(rows).commit()
+            self.stage(rows, is_clustered).commit()
         else:
-            self._writer(self.clustered(rows), new_token()).mode("append").save(version.path)
+            self._writer(rows, new_token(), is_clustered).mode("append").save(version.path)
             version.note_change()
 
     def stage(self, rows: DataFrame, is_clustered: bool = False) -> Version:
         """Write ``rows`` as the next version without making it current.
 
-        Rows that are already arranged as ``clustered`` does it need no further shuffle.
+        With ``is_clustered``, the rows of a partition already lie together and are not shuffled.
         """
         current, token = self.current(), new_token()
         number = 0 if current is None else current.number + 1
         version = Version(self.spark, f"{self.path}/v{number:05d}-{token}", number)
-        self._writer(rows if is_clustered else self.clustered(rows), token).save(version.path)
+        self._writer(rows, token, is_clustered).save(version.path)
         return version
 
-    def replace_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, also: DataFrame | None = None, is_clustered: bool = False
+    ) -> None:
         """Rewrite the partitions that ``rows`` fall in, and no others. Repeating it is harmless.
 
         The partitions with the keys in ``also`` are replaced even if no row is left for them. If
         ``rows`` come from the table itself, ``recover`` it before reading them.
         """
-        write_together(self.spark, [partial(self.stage_partitions, rows, also)])
+        write_together(self.spark, [partial(self.stage_partitions, rows, also, is_clustered)])
 
-    def stage_partitions(self, rows: DataFrame, also: DataFrame | None = None) -> Staged:
+    def stage_partitions(
+        self, rows: DataFrame, also: DataFrame | None = None, is_clustered: bool = False
+    ) -> Staged:
         """Prepare ``replace_partitions`` without changing the table."""
         if not self.partition_by:
             raise ValueError(f"{self.name} has no partitions to replace")
         version = self.recover()
         if version is None:
-            return self.stage(rows)
+            return self.stage(rows, is_clustered)
         replacement = Replacement.of(version)
-        self._writer(self.clustered(rows), replacement.token).save(replacement.new_folder)
+        self._writer(rows, replacement.token, is_clustered).save(replacement.new_folder)
         keys = self._scan(replacement.new_folder).select(*self.partition_by)
         keys = keys if also is None else keys.unionByName(also)
         replacement.name_partitions(self._folder_names(keys.distinct()))
@@ -177,8 +195,11 @@ class Table:
             rows = rows.repartition(n_tasks, *self.partition_by, F.spark_partition_id())
         return rows
 
-    def _writer(self, rows: DataFrame, token: str) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, token: str, is_clustered: bool) -> DataFrameWriter:
+        rows = rows if is_clustered else self.clustered(rows)
         writer = self._as_stored(conform(rows, self.schema)).write.format(self.file_format)
+        if self.file_format == "parquet":
+            writer = writer.options(**_NO_CHECKSUM_FILES)
         return writer.options(**file_names(f"part-{token}")).partitionBy(*self.partition_by)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
@@ -188,7 +209,7 @@ class Table:
     def _scan(self, base: str, folders: Sequence[str] = ()) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         literal = [_PATTERN_CHARACTERS.sub(r"\\\g<0>", folder) for folder in folders or [base]]
-        rows = reader.option("basePath", base).load(literal)
+        rows = reader.options(basePath=base, **_VERIFIED_PAGES).load(literal)
         if "game_id" in self.partition_by:
             rows = rows.withColumn("game_id", _original_game_id(F.col("game_id")))
         return rows.select(*self.schema.names)
