@@ -11,7 +11,7 @@ from pyspark.sql.types import DayTimeIntervalType
 from pitchpace import schemas
 from pitchpace.config import ALIVE, BALL
 from pitchpace.functions.numbers import finite_or_null
-from pitchpace.operators.blocks import BLOCK_FRAMES, BLOCK_KEY, with_block
+from pitchpace.operators.blocks import BLOCK_FRAMES, BLOCK_KEY, tasks_for, with_block
 from pitchpace.operators.joins import join_dimension
 
 OBSERVATION_KEY = ["frame_id", "player_id", "game_id"]
@@ -25,6 +25,7 @@ MAX_CROWDED_BLOCKS = 100_000
 MAX_UNGUARDED_GAME_ROWS = 1 << 24
 
 GAME_BOUND = "most_rows_per_game"
+TOTAL_BOUND = "most_rows"
 
 
 def ball_in_play() -> Column:
@@ -64,9 +65,12 @@ def current_rows(frames: DataFrame) -> DataFrame:
     return drop_superseded(with_block(thin_out_repeats(frames))).select(*frames.columns)
 
 
-def with_game_bound(frames: DataFrame, most_rows: int) -> DataFrame:
-    """Note that no game has more rows, repeats included. That affects plans, and never results."""
-    return frames.withMetadata("ingested_at", {GAME_BOUND: most_rows})
+def with_game_bound(frames: DataFrame, most_rows: int, n_rows: int) -> DataFrame:
+    """Note that no game has over ``most_rows`` and all have at most ``n_rows``, repeats included.
+
+    That affects plans, and never results.
+    """
+    return frames.withMetadata("ingested_at", {GAME_BOUND: most_rows, TOTAL_BOUND: n_rows})
 
 
 def thin_out_repeats(frames: DataFrame) -> DataFrame:
@@ -99,7 +103,18 @@ def thin_out_repeats(frames: DataFrame) -> DataFrame:
 
 
 def drop_superseded(blocked: DataFrame) -> DataFrame:
-    """Keep each frame's latest load, leaving the rows partitioned by block and in frame order."""
+    """Keep each frame's latest load, leaving the rows partitioned by block and in frame order.
+
+    If the frames are known to be many, the number of tasks follows their rows.
+    """
+    spark = blocked.sparkSession
+    n_tasks = tasks_for(spark, blocked.schema["ingested_at"].metadata.get(TOTAL_BOUND, 0))
+    if n_tasks > spark.sparkContext.defaultParallelism:
+        blocked = blocked.repartition(n_tasks, *BLOCK_KEY)
+    return _latest_loads(blocked)
+
+
+def _latest_loads(blocked: DataFrame) -> DataFrame:
     oldest_first = Window.partitionBy(*BLOCK_KEY).orderBy("frame_id", "ingested_at")
     superseded = F.lead("frame_id").over(oldest_first).eqNullSafe(F.col("frame_id"))
     return blocked.withColumn("superseded", superseded).where("NOT superseded").drop("superseded")

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchpace.filesystem import SharedPath
 from pitchpace.operators.frames import with_game_bound
+from pitchpace.session import suit_many_files
 from pitchpace.sources import task_files
 from pitchpace.sources.listing import dealt_out
 
@@ -42,11 +43,12 @@ def row_groups(files: DataFrame, root: str) -> DataFrame:
 
 
 def bounded_by_footers(frames: DataFrame, path: str) -> DataFrame:
-    """Tell later steps how large a game of ``frames``, the Parquet table at ``path``, can be.
+    """Tell later steps how large ``frames``, the Parquet table at ``path``, and its games can be.
 
     On a file system that only Spark can open, the frames are returned as they are.
     """
     spark = frames.sparkSession
+    suit_many_files(spark)
     parent = posixpath.dirname(SharedPath(spark, path).uri())
     if not task_files.can_open(parent):
         return frames
@@ -65,7 +67,8 @@ def bounded_by_footers(frames: DataFrame, path: str) -> DataFrame:
         groups = _by_game_range(row_groups(files, parent)).limit(MAX_GAME_RANGES + 1).toArrow()
     if len(groups) > MAX_GAME_RANGES:
         return frames
-    return with_game_bound(frames, _most_rows_per_game(groups))
+    n_rows = int(groups["n_rows"].to_numpy().sum())
+    return with_game_bound(frames, _most_rows_per_game(groups), n_rows)
 
 
 def _by_game_range(groups: DataFrame) -> DataFrame:

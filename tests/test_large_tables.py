@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitchpace import schemas
+from pitchpace.operators.frames import current_rows
+from pitchpace.operators.quality import game_coverage
 from pitchpace.plans import staging
 from pitchpace.sources.table import Table
 from tests.builders import series, tracking, values
@@ -33,6 +35,12 @@ def reshuffled(monkeypatch):
     return names
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Have the sample games fill three tasks."""
+    monkeypatch.setattr("pitchpace.operators.blocks.ROWS_PER_TASK", 450)
+
+
 def test_staged_frames_are_loaded_without_a_shuffle(spark, frames, warehouse, reshuffled):
     with staging.staged_games(spark, tracking=frames) as staged:
         for mode in ("overwrite", "append"):
@@ -62,3 +70,11 @@ def test_a_game_is_one_file_in_which_damage_is_noticed(frames, warehouse):
     file.write_bytes(content)
     with pytest.raises(Exception, match="CRC checksum"):
         warehouse.bronze_tracking.read("g0").collect()
+
+
+def test_the_tasks_that_sort_frames_multiply_with_the_rows(frames, warehouse, monkeypatch):
+    monkeypatch.setattr("pitchpace.operators.blocks.ROWS_PER_TASK", 16)
+    warehouse.bronze_tracking.write(frames.union(frames))
+    stored = warehouse.bronze_frames()
+    assert current_rows(stored).rdd.getNumPartitions() == 2400 // 16
+    assert values(game_coverage(stored), "n_frames", "n_players") == [(200, 4)] * 6
