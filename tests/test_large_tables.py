@@ -6,10 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from pitchpace import schemas
+from pitchpace.operators.blocks import BLOCK_FRAMES
 from pitchpace.operators.frames import current_rows
 from pitchpace.operators.quality import game_coverage
 from pitchpace.plans import staging
+from pitchpace.plans.silver import build_silver
 from pitchpace.sources.table import Table
+from tests.brute_force import messy_rows, speeds_of
 from tests.builders import series, tracking, values
 from tests.stored import local_files
 
@@ -78,3 +81,17 @@ def test_the_tasks_that_sort_frames_multiply_with_the_rows(frames, warehouse, mo
     stored = warehouse.bronze_frames()
     assert current_rows(stored).rdd.getNumPartitions() == 2400 // 16
     assert values(game_coverage(stored), "n_frames", "n_players") == [(200, 4)] * 6
+
+
+def test_silver_is_written_from_the_shuffle_into_blocks(frames, warehouse, reshuffled, small_tasks):
+    build_silver(frames.repartition(5), warehouse)
+    assert "silver_tracking" not in reshuffled
+    assert len(warehouse.silver_tracking.read().inputFiles()) <= len(GAMES) + 2
+
+
+def test_games_that_are_cut_between_tasks_keep_every_speed(spark, warehouse, small_tasks):
+    rows = messy_rows(seed=1, around_frame=BLOCK_FRAMES)
+    build_silver(tracking(spark, rows), warehouse)
+    silver = warehouse.silver_tracking.read()
+    expected = [(*key, row["speed_kmh"]) for key, row in speeds_of(rows).items()]
+    assert values(silver, "player_id", "game_id", "frame_id", "speed_kmh") == expected
