@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pitchpace import schemas
 from pitchpace.concurrency import run_together
 from pitchpace.operators.frames import live_player_frames
+from pitchpace.operators.joins import broadcast_if_small
 from pitchpace.plans import bronze, staging
 from pitchpace.queries.inputs import Inputs
 from pitchpace.scratch import materialize, saved
@@ -107,11 +108,11 @@ def bronze_merge_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered games into a bronze table of the games already loaded."""
     inputs = Inputs(spark, data_dir)
     table = inputs.new_warehouse().bronze_tracking
-    table.write(live_player_frames(inputs.frames, drop_ball=False))
+    table.write(live_player_frames(inputs.frames, drop_ball=False, by_game=True), is_clustered=True)
     with bronze.check_delivery(inputs.delivery) as checked:
-        actions = bronze.merge_games(table, checked.tracking(inputs.directions))
-    merged = table.read().join(actions, "game_id", "left").fillna("kept", "merge_action")
-    return merged.select(*schemas.POSITION_ROW.names, "merge_action")
+        actions = bronze.merge_games(table, checked.tracking(inputs.directions), is_clustered=True)
+    merged = table.read().join(broadcast_if_small(actions), "game_id", "left")
+    return merged.fillna("kept", "merge_action").select(*schemas.POSITION_ROW.names, "merge_action")
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

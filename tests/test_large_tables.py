@@ -11,9 +11,11 @@ from pitchpace.operators.frames import current_rows
 from pitchpace.operators.quality import game_coverage
 from pitchpace.plans import staging
 from pitchpace.plans.silver import build_silver
+from pitchpace.queries import ingestion
+from pitchpace.sources import feed
 from pitchpace.sources.table import Table
 from tests.brute_force import messy_rows, speeds_of
-from tests.builders import series, tracking, values
+from tests.builders import entry, feed_line, series, spark_settings, table, tracking, values
 from tests.stored import local_files
 
 GAMES = [f"g{number}" for number in range(6)]
@@ -30,9 +32,9 @@ def reshuffled(monkeypatch):
     """The names of the tables whose rows were shuffled just to be written."""
     names, clustered = [], Table.clustered
 
-    def noting(table, *arguments):
-        names.append(table.name)
-        return clustered(table, *arguments)
+    def noting(target, *arguments):
+        names.append(target.name)
+        return clustered(target, *arguments)
 
     monkeypatch.setattr(Table, "clustered", noting)
     return names
@@ -44,6 +46,11 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("pitchpace.operators.blocks.ROWS_PER_TASK", 450)
 
 
+@pytest.fixture
+def smallest_dir(data_root):
+    return str(data_root / "sf0.001")
+
+
 def test_staged_frames_are_loaded_without_a_shuffle(spark, frames, warehouse, reshuffled):
     with staging.staged_games(spark, tracking=frames) as staged:
         for mode in ("overwrite", "append"):
@@ -95,3 +102,25 @@ def test_games_that_are_cut_between_tasks_keep_every_speed(spark, warehouse, sma
     silver = warehouse.silver_tracking.read()
     expected = [(*key, row["speed_kmh"]) for key, row in speeds_of(rows).items()]
     assert values(silver, "player_id", "game_id", "frame_id", "speed_kmh") == expected
+
+
+def test_a_merge_shuffles_no_stored_row_again(spark, smallest_dir, reshuffled):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = ingestion.bronze_merge_games(spark, smallest_dir)
+        assert "hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert "bronze_tracking" not in reshuffled
+
+
+@pytest.mark.parametrize("largest_unguarded", [feed.MAX_UNGUARDED_GAME_ROWS, 0])
+def test_frames_in_ranges_are_those_sent_last(spark, monkeypatch, small_tasks, largest_unguarded):
+    monkeypatch.setattr(feed, "MAX_UNGUARDED_GAME_ROWS", largest_unguarded)
+    texts = [feed_line(number % 70, [entry("a")]) for number in range(100)]
+    lines = [
+        {"file_path": f"tracking_data/{game}.jsonl.bz2", "line_no": number, "line_text": text}
+        for game in GAMES
+        for number, text in enumerate(texts)
+    ]
+    parsed = feed.parse_lines(table(spark, schemas.FEED_LINE, lines))
+    latest = feed.last_sent_by_game(feed.good_lines(parsed))
+    assert latest.rdd.getNumPartitions() == 3
+    assert values(latest, "game_id", "line_no") == [(g, n) for g in GAMES for n in range(30, 100)]
