@@ -27,6 +27,8 @@ def upsert_rows(
 
     Only a partition that already holds one of the arrived keys is rewritten. Rows for all others
     are appended. A replay finds what it appended before, and so merges instead of repeating it.
+
+    ``latest`` should leave the rows of a partition together, since they are written as they lie.
     """
     partition = list(table.partition_by)
     if table.recover():
@@ -35,6 +37,7 @@ def upsert_rows(
         hit = materialize(sent_again.select(*partition).distinct())
         if not hit.isEmpty():
             corrections = arrived.join(broadcast_if_small(hit), partition, "left_semi")
-            table.replace_partitions(latest(table.read_matching(hit).unionByName(corrections)))
+            merged = latest(table.read_matching(hit).unionByName(corrections))
+            table.replace_partitions(merged, is_clustered=True)
             arrived = arrived.join(broadcast_if_small(hit), partition, "left_anti")
-    table.write(latest(arrived), "append")
+    table.write(latest(arrived), "append", is_clustered=True)

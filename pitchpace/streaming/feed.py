@@ -59,7 +59,7 @@ class FeedIngest(StreamJob):
 
     def _store_frames(self, parsed: DataFrame) -> None:
         arrived = with_span(feed.good_lines(parsed))
-        upsert_rows(self.frames, arrived, ["game_id", "frame_id"], feed.last_sent)
+        upsert_rows(self.frames, arrived, ["game_id", "frame_id"], feed.last_sent_by_game)
 
     def _set_aside(self, parsed: DataFrame, batch_id: int) -> None:
         bad = feed.rejected_lines(parsed).withColumn("batch_id", F.lit(batch_id))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchpace import schemas
@@ -19,7 +21,7 @@ class FrameUpsert(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = with_span(normalise_frames(batch).select(*schemas.TRACKING.names))
-        upsert_rows(self.frames, arrived, OBSERVATION_KEY, current_rows)
+        upsert_rows(self.frames, arrived, OBSERVATION_KEY, partial(current_rows, by_game=True))
 
     def result(self) -> DataFrame:
         return self.frames.read_or_empty().drop(SPAN)

@@ -14,6 +14,7 @@ from pitchpace.plans.silver import build_silver
 from pitchpace.queries import ingestion
 from pitchpace.sources import feed
 from pitchpace.sources.table import Table
+from pitchpace.streaming.frames import FrameUpsert
 from tests.brute_force import messy_rows, speeds_of
 from tests.builders import entry, feed_line, series, spark_settings, table, tracking, values
 from tests.stored import local_files
@@ -124,3 +125,11 @@ def test_frames_in_ranges_are_those_sent_last(spark, monkeypatch, small_tasks, l
     latest = feed.last_sent_by_game(feed.good_lines(parsed))
     assert latest.rdd.getNumPartitions() == 3
     assert values(latest, "game_id", "line_no") == [(g, n) for g in GAMES for n in range(30, 100)]
+
+
+def test_streamed_frames_are_shuffled_once(spark, frames, tmp_path, reshuffled, small_tasks):
+    job = FrameUpsert(spark, str(tmp_path))
+    for batch_id in range(2):
+        job.apply(frames, batch_id)
+    assert reshuffled == []
+    assert values(job.result(), *frames.columns) == values(frames, *frames.columns)
