@@ -24,6 +24,13 @@ def join_dimension(
     return rows.join(dimension.hint("rebalance"), list(on), how)
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """A semi or anti ``join_dimension`` on all columns of ``keys``, in which null matches null."""
+    wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
+    same = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in keys.columns]
+    return rows.join(wanted.hint("rebalance"), same, how)
+
+
 def is_small(lookup: DataFrame) -> bool:
     """Count ``lookup`` to see whether it may be broadcast."""
     return lookup.count() <= MAX_BROADCAST_ROWS

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchpace.filesystem import SharedPath
-from pitchpace.operators.joins import join_dimension
+from pitchpace.operators.joins import filter_by_keys
 from pitchpace.schemas import INT, conform, record
 from pitchpace.sources.commits import Staged, Version, write_together
 from pitchpace.sources.table import Table, WriteMode
@@ -47,13 +47,18 @@ class BucketedTable(Table):
         noted = version and version.file(_COUNT_FILE)
         return int(noted.read_text()) if noted and noted.exists() else 0
 
+    def read(self, game_id: str | None = None) -> DataFrame:
+        if game_id is None or self.key != "game_id" or not self.exists():
+            return super().read(game_id)
+        return self.read_matching(self.spark.range(1).select(F.lit(game_id).alias("game_id")))
+
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that match one of the distinct ``keys``, from their buckets alone."""
         n_buckets = self.n_buckets()
         if not n_buckets or self.key not in keys.columns:
             return super().read_matching(keys)
         nearby = self.partitioned.read_matching(self._buckets_of(keys, n_buckets))
-        return join_dimension(nearby, keys, keys.columns, "left_semi").select(*self.schema.names)
+        return filter_by_keys(nearby, keys).select(*self.schema.names)
 
     def write(
         self, rows: DataFrame, mode: WriteMode = "overwrite", is_clustered: bool = False
@@ -89,7 +94,7 @@ class BucketedTable(Table):
         version, n_buckets = self.recover(), self.n_buckets()
 
         def replaced(stored: DataFrame) -> DataFrame:
-            kept = join_dimension(stored, keys.select(self.key), [self.key], "left_anti")
+            kept = filter_by_keys(stored, keys.select(self.key), "left_anti")
             return kept.select(*self.schema.names).unionByName(conform(rows, self.schema))
 
         if not n_buckets or self._wanted_buckets(version, n_buckets) > n_buckets:

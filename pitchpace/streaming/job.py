@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from pitchpace import schemas
+from pitchpace.sources.buckets import BucketedTable
 from pitchpace.sources.compaction import compact_tables
 from pitchpace.sources.retention import clear_superseded
 from pitchpace.sources.table import Table
@@ -21,6 +22,9 @@ SPAN_BITS = 12
 SPAN = "frame_span"
 SPAN_KEY = ("game_id", SPAN)
 
+# Tables with a few rows per game start with this many buckets, and get more as they grow.
+MIN_GAME_BUCKETS = 16
+
 # Every batch supersedes some files, so a stream keeps them for less long than a batch job would.
 RETENTION = timedelta(hours=1)
 
@@ -108,3 +112,8 @@ class StreamJob(ABC):
             schema = schemas.record(schema, **{SPAN: schemas.LONG})
         path = f"{self.folder}/{name}"
         return Table(self.spark, path, schema.toNullable(), partition_by, tiny_partitions=tiny)
+
+    def game_table(self, name: str, schema: StructType) -> BucketedTable:
+        """A table with so few rows per game that a file for each would cost more than its rows."""
+        layout = {"key": "game_id", "min_buckets": MIN_GAME_BUCKETS}
+        return BucketedTable(self.spark, f"{self.folder}/{name}", schema.toNullable(), **layout)

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pitchpace import schemas
 from pitchpace.concurrency import run_together
 from pitchpace.config import KMH_PER_METRE_PER_SECOND, TOURNAMENT, MetricConfig
+from pitchpace.operators.frames import normalise_frames
+from pitchpace.operators.joins import filter_by_keys
 from pitchpace.operators.runs import absolute_frames, stitch_runs, summarise_blocks
 from pitchpace.operators.speed import player_speeds
 from pitchpace.operators.top_speed import tag_relative_frames
 from pitchpace.scratch import materialize
 from pitchpace.streaming.frames import FrameUpsert
-from pitchpace.streaming.job import SPAN, SPAN_KEY, StreamJob, is_last_of_span, span_of
+from pitchpace.streaming.job import SPAN, SPAN_KEY, StreamJob, is_last_of_span, span_of, with_span
 
 MILLISECONDS_PER_MINUTE = 60_000
 
@@ -24,9 +26,10 @@ MILLISECONDS_PER_MINUTE = 60_000
 class SpeedMetric(StreamJob):
     """A per-game table that follows from speeds, kept up to date in three steps.
 
-    Each batch is upserted into the current frames. The spans whose speeds it can have changed are
-    reduced to small *parts* again. The parts of the touched games are then combined. The last two
-    steps only read the table before them, so a replay simply repeats them.
+    The spans whose speeds a batch can change are reduced to small *parts* again, from the batch and
+    the frames stored so far, so that no frame is read back just after it was written. The parts of
+    the touched games are then combined, while the batch is upserted into the current frames. A row
+    that is both stored and in the batch counts once, so a replay simply repeats the steps.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, config: MetricConfig) -> None:
@@ -34,8 +37,8 @@ class SpeedMetric(StreamJob):
         self.config = config
         self.upserts = FrameUpsert(spark, folder)
         no_parts = self._parts_of(schemas.empty_table(spark, self.upserts.frames.schema))
-        self.parts = self.table(f"{name}_parts", no_parts.drop(SPAN).schema, *SPAN_KEY, tiny=True)
-        self.combined = self.table(name, self.combine(no_parts).schema, "game_id", tiny=True)
+        self.parts = self.game_table(f"{name}_parts", no_parts.schema)
+        self.combined = self.game_table(name, self.combine(no_parts).schema)
 
     @abstractmethod
     def reduce(self, speeds: DataFrame) -> DataFrame:
@@ -46,13 +49,19 @@ class SpeedMetric(StreamJob):
         """Turn all the parts of some games into those games' rows of the result."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        store_frames = partial(self.upserts.apply, batch, batch_id)
-        _, stale = run_together(self.spark, [store_frames, partial(_stale_spans, batch)])
-        parts = self._parts_of(self._frames_for(stale))
-        self.parts.replace_partitions(parts, also=stale)
+        for table in self.tables():
+            table.recover()
+        stale = _stale_spans(batch)
         games = stale.select("game_id").distinct()
-        rows = self.combine(self.parts.read_matching(games))
-        self.combined.replace_partitions(rows, also=games)
+        arrived = normalise_frames(batch).select(*schemas.TRACKING.names)
+        revised = self._parts_of(self._frames_for(stale).drop(SPAN).unionByName(arrived))
+        kept = filter_by_keys(self.parts.read_matching(games), stale, "left_anti")
+        self.parts.replace_keys(kept.unionByName(revised), games)
+
+        def store_combined() -> None:
+            self.combined.replace_keys(self.combine(self.parts.read_matching(games)), games)
+
+        run_together(self.spark, [partial(self.upserts.apply, batch, batch_id), store_combined])
 
     def result(self) -> DataFrame:
         return self.combined.read_or_empty()
@@ -65,7 +74,7 @@ class SpeedMetric(StreamJob):
         return frames.read_matching(spans).unionByName(lead_in)
 
     def _parts_of(self, frames: DataFrame) -> DataFrame:
-        speeds = player_speeds(frames.drop("ingested_at"), self.config)
+        speeds = with_span(player_speeds(frames, self.config, by_game=True))
         return self.reduce(speeds.where(F.col("speed_kmh").isNotNull()))
 
 

@@ -15,6 +15,8 @@ from pitchpace.queries import ingestion
 from pitchpace.sources import feed
 from pitchpace.sources.table import Table
 from pitchpace.streaming.frames import FrameUpsert
+from pitchpace.streaming.job import MIN_GAME_BUCKETS
+from pitchpace.streaming.metrics import AbsoluteRunStream
 from tests.brute_force import messy_rows, speeds_of
 from tests.builders import entry, feed_line, series, spark_settings, table, tracking, values
 from tests.stored import local_files
@@ -133,3 +135,14 @@ def test_streamed_frames_are_shuffled_once(spark, frames, tmp_path, reshuffled,
         job.apply(frames, batch_id)
     assert reshuffled == []
     assert values(job.result(), *frames.columns) == values(frames, *frames.columns)
+
+
+def test_the_runs_of_many_streamed_games_share_few_files(spark, tmp_path):
+    games = [None, "", "_", *[f"g{number:02}" for number in range(30)]]
+    job = AbsoluteRunStream(spark, str(tmp_path))
+    for batch_id, start in enumerate((0, 31)):
+        rows = [series("a", (25, 70), game_id=game)[start : start + 31] for game in games]
+        job.apply(tracking(spark, *rows), batch_id)
+    assert values(job.result(), "game_id", "end_frame_id") == [(game, 61) for game in games]
+    for stored in (job.parts, job.combined):
+        assert len(stored.read().inputFiles()) <= MIN_GAME_BUCKETS
