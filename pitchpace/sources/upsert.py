@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 
 from pitchpace.operators.joins import broadcast_if_small
 from pitchpace.scratch import materialize
+from pitchpace.sources.buckets import BucketedTable
 from pitchpace.sources.table import Table
 
 
-def upsert(table: Table, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Replace the partitions named by ``keys`` with ``merge`` of the rows that they hold.
+def upsert(table: BucketedTable, keys: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the stored rows of ``keys`` with ``merge`` of those rows.
 
     After a stop, ``merge`` may be handed its own earlier result, and must leave that unchanged.
     """
     table.recover()
-    table.replace_partitions(merge(table.read_matching(keys)))
+    table.replace_keys(merge(table.read_matching(keys)), keys)
 
 
 def upsert_rows(

@@ -41,7 +41,7 @@ class FeedIngest(StreamJob):
         super().__init__(spark, folder)
         self.frames = self.table("frames", _FRAME, *SPAN_KEY)
         self.rejected = self.table("rejected_lines", record(FEED_LINE, batch_id=LONG), "batch_id")
-        self.progress = self.table("progress", _PROGRESS, "game_id", tiny=True)
+        self.progress = self.game_table("progress", _PROGRESS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with spilled(feed.parse_lines(batch)) as parsed:

@@ -106,12 +106,12 @@ class StreamJob(ABC):
         inner = [table for job in members if isinstance(job, StreamJob) for table in job.tables()]
         return inner + [member for member in members if isinstance(member, Table)]
 
-    def table(self, name: str, schema: StructType, *partition_by: str, tiny: bool = False) -> Table:
+    def table(self, name: str, schema: StructType, *partition_by: str) -> Table:
         """One of the job's tables. Partitioning by span adds that column."""
         if SPAN in partition_by:
             schema = schemas.record(schema, **{SPAN: schemas.LONG})
         path = f"{self.folder}/{name}"
-        return Table(self.spark, path, schema.toNullable(), partition_by, tiny_partitions=tiny)
+        return Table(self.spark, path, schema.toNullable(), partition_by)
 
     def game_table(self, name: str, schema: StructType) -> BucketedTable:
         """A table with so few rows per game that a file for each would cost more than its rows."""

@@ -14,6 +14,7 @@ from pitchpace.plans.silver import build_silver
 from pitchpace.queries import ingestion
 from pitchpace.sources import feed
 from pitchpace.sources.table import Table
+from pitchpace.streaming.feed import FeedIngest
 from pitchpace.streaming.frames import FrameUpsert
 from pitchpace.streaming.job import MIN_GAME_BUCKETS
 from pitchpace.streaming.metrics import AbsoluteRunStream
@@ -146,3 +147,12 @@ def test_the_runs_of_many_streamed_games_share_few_files(spark, tmp_path):
     assert values(job.result(), "game_id", "end_frame_id") == [(game, 61) for game in games]
     for stored in (job.parts, job.combined):
         assert len(stored.read().inputFiles()) <= MIN_GAME_BUCKETS
+
+
+def test_the_progress_of_many_games_shares_few_files(spark, tmp_path):
+    line = {"line_no": 1, "line_text": feed_line(1, [entry("a")])}
+    lines = [line | {"file_path": f"tracking_data/{game}.jsonl.bz2"} for game in range(30)]
+    job = FeedIngest(spark, str(tmp_path))
+    job.apply(table(spark, schemas.FEED_LINE, lines), 0)
+    assert values(job.result(), "good_lines", "n_rows") == [(1, 2)] * 30
+    assert len(job.result().inputFiles()) <= MIN_GAME_BUCKETS
