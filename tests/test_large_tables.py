@@ -156,3 +156,8 @@ def test_the_progress_of_many_games_shares_few_files(spark, tmp_path):
     job.apply(table(spark, schemas.FEED_LINE, lines), 0)
     assert values(job.result(), "good_lines", "n_rows") == [(1, 2)] * 30
     assert len(job.result().inputFiles()) <= MIN_GAME_BUCKETS
+
+
+def test_ingested_positions_are_never_shuffled(spark, smallest_dir, reshuffled):
+    assert not ingestion.bronze_ingest(spark, smallest_dir).isEmpty()
+    assert "bronze_tracking" not in reshuffled
