@@ -11,7 +11,7 @@ from pitchpace.operators.frames import current_rows
 from pitchpace.operators.quality import game_coverage
 from pitchpace.plans import staging
 from pitchpace.plans.silver import build_silver
-from pitchpace.queries import ingestion
+from pitchpace.queries import ingestion, layers
 from pitchpace.sources import feed
 from pitchpace.sources.table import Table
 from pitchpace.streaming.feed import FeedIngest
@@ -161,3 +161,9 @@ def test_the_progress_of_many_games_shares_few_files(spark, tmp_path):
 def test_ingested_positions_are_never_shuffled(spark, smallest_dir, reshuffled):
     assert not ingestion.bronze_ingest(spark, smallest_dir).isEmpty()
     assert "bronze_tracking" not in reshuffled
+
+
+def test_merging_and_rebuilding_shuffle_nothing_just_to_write_it(spark, smallest_dir, reshuffled):
+    stored = layers.superseded_data_retained(spark, smallest_dir)
+    assert not stored.where("rows_on_storage > current_rows").isEmpty()
+    assert not {"bronze_tracking", "silver_tracking"} & set(reshuffled)
