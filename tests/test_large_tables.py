@@ -167,3 +167,8 @@ def test_merging_and_rebuilding_shuffle_nothing_just_to_write_it(spark, smallest
     stored = layers.superseded_data_retained(spark, smallest_dir)
     assert not stored.where("rows_on_storage > current_rows").isEmpty()
     assert not {"bronze_tracking", "silver_tracking"} & set(reshuffled)
+
+
+def test_a_refresh_judges_stored_frames_where_they_lie(spark, smallest_dir, reshuffled):
+    assert not layers.gold_incremental_refresh(spark, smallest_dir).isEmpty()
+    assert not {"bronze_tracking", "silver_tracking"} & set(reshuffled)
