@@ -9,6 +9,7 @@ from pitchpace import schemas
 from pitchpace.operators.blocks import BLOCK_FRAMES
 from pitchpace.operators.frames import current_rows
 from pitchpace.operators.quality import game_coverage
+from pitchpace.operators.repair import blocks_with_margins, repair_blocks
 from pitchpace.plans import staging
 from pitchpace.plans.silver import build_silver
 from pitchpace.queries import ingestion, layers
@@ -172,3 +173,13 @@ def test_merging_and_rebuilding_shuffle_nothing_just_to_write_it(spark, smallest
 def test_a_refresh_judges_stored_frames_where_they_lie(spark, smallest_dir, reshuffled):
     assert not layers.gold_incremental_refresh(spark, smallest_dir).isEmpty()
     assert not {"bronze_tracking", "silver_tracking"} & set(reshuffled)
+
+
+def test_the_next_anchor_is_found_without_a_sliding_aggregate(frames):
+    plan = repair_blocks(blocks_with_margins(frames))._jdf.queryExecution().optimizedPlan()
+    assert "lead(anchor" in plan.toString() and "first(anchor" not in plan.toString()
+
+
+def test_a_write_can_have_more_shares_than_the_session_names(spark, frames, warehouse):
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert warehouse.bronze_tracking.clustered(frames, 21).rdd.getNumPartitions() == 21
