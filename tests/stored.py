@@ -26,3 +26,12 @@ def failing(rows: DataFrame) -> DataFrame:
 
 def local_files(rows: DataFrame) -> set[Path]:
     return {Path(unquote(urlsplit(uri).path)) for uri in rows.inputFiles()}
+
+
+def records_shuffled(rows: DataFrame) -> int:
+    """The records in the last shuffle of ``rows``."""
+    rows.collect()
+    node = rows._jdf.queryExecution().executedPlan().executedPlan()
+    while node.nodeName() != "Exchange":
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return node.metrics().apply("shuffleRecordsWritten").value()
