@@ -1,4 +1,4 @@
-"""A stored table: Spark's own file writers, with one folder per overwrite.
+"""A stored table: files in Spark's own layout, with one folder per overwrite.
 
 An overwrite goes to a new folder, ``<table>/v<number>-<token>``, and a marker file then makes that
 folder current. A write that stops halfway therefore leaves the previous version readable, and a
@@ -10,7 +10,8 @@ one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
@@ -24,8 +25,9 @@ from pitchpace.concurrency import run_together
 from pitchpace.filesystem import SharedPath, file_names, new_token
 from pitchpace.operators.joins import join_dimension
 from pitchpace.schemas import conform, empty_table
-from pitchpace.session import suit_many_files
+from pitchpace.session import short_arrow_rows, suit_many_files
 from pitchpace.sources.commits import Staged, Version, write_together
+from pitchpace.sources.partition_writer import NULL_FOLDER, write_partitions
 from pitchpace.sources.replacements import Replacement, pending_replacements
 
 WriteMode = Literal["overwrite", "append"]
@@ -40,7 +42,6 @@ _PATTERN_CHARACTERS = re.compile(r"[{}\[\]*?\\]")
 
 # The class with which Spark's writers spell the folder of a partition.
 _FOLDER_SPELLING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # On a mounted disk, Hadoop puts a checksum file beside each data file, which doubles their number.
 # Parquet keeps a checksum in every page, so readers verify those instead.
@@ -149,7 +150,11 @@ class Table:
         current, token = self.current(), new_token()
         number = 0 if current is None else current.number + 1
         version = Version(self.spark, f"{self.path}/v{number:05d}-{token}", number)
-        self._writer(rows, token, is_clustered).save(version.path)
+        if self._is_written_by_arrow():
+            with self._arrow_write(rows, version.path, token, is_clustered) as folders:
+                folders.count()
+        else:
+            self._writer(rows, token, is_clustered).save(version.path)
         return version
 
     def replace_partitions(
@@ -203,6 +208,26 @@ class Table:
             rows = rows.repartition(n_tasks, *self.partition_by, F.spark_partition_id())
         return rows
 
+    def _is_written_by_arrow(self) -> bool:
+        has_many_files = "game_id" in self.partition_by and self.file_format == "parquet"
+        return has_many_files and SharedPath(self.spark, self.path).is_mounted()
+
+    @contextmanager
+    def _arrow_write(
+        self, rows: DataFrame, path: str, token: str, is_clustered: bool
+    ) -> Iterator[DataFrame]:
+        """A job to run once: it writes below the new ``path``, and gives each file's ``folder``."""
+        root, keys = SharedPath(self.spark, path), self.partition_by
+        root.make_folder()
+        others = [key for key in keys if key != "game_id"]
+        as_text = {key: F.nullif(F.col(key).cast("string"), F.lit("")) for key in others}
+        rows = conform(rows if is_clustered else self.clustered(rows), self.schema)
+        in_order = self._as_stored(rows.withColumns(as_text).sortWithinPartitions(*keys))
+        write = partial(write_partitions, root.uri(), f"part-{token}", keys)
+        holds_frames = {"frame_id", "player_id"} <= set(self.schema.names)
+        with short_arrow_rows(self.spark) if holds_frames else nullcontext():
+            yield in_order.mapInArrow(write, "folder string")
+
     def _writer(self, rows: DataFrame, token: str, is_clustered: bool) -> DataFrameWriter:
         rows = rows if is_clustered else self.clustered(rows)
         writer = self._as_stored(conform(rows, self.schema)).write.format(self.file_format)
@@ -276,7 +301,7 @@ def audit_tables(tables: Sequence[Table]) -> DataFrame:
 
 def _folder_value(file_path: Column, name: str) -> Column:
     folder = F.regexp_extract(file_path, f"/{name}=([^/]+)/", 1)
-    return F.when(~folder.isin("", _NULL_FOLDER), _spelled("unescapePathName", folder))
+    return F.when(~folder.isin("", NULL_FOLDER), _spelled("unescapePathName", folder))
 
 
 def _spelled(method: str, *arguments: Column) -> Column:

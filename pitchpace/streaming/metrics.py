@@ -17,6 +17,7 @@ from pitchpace.operators.runs import absolute_frames, stitch_runs, summarise_blo
 from pitchpace.operators.speed import player_speeds
 from pitchpace.operators.top_speed import tag_relative_frames
 from pitchpace.scratch import materialize
+from pitchpace.session import short_arrow_rows
 from pitchpace.streaming.frames import FrameUpsert
 from pitchpace.streaming.job import SPAN, SPAN_KEY, StreamJob, is_last_of_span, span_of, with_span
 
@@ -56,7 +57,8 @@ class SpeedMetric(StreamJob):
         arrived = normalise_frames(batch).select(*schemas.TRACKING.names)
         revised = self._parts_of(self._frames_for(stale).drop(SPAN).unionByName(arrived))
         kept = filter_by_keys(self.parts.read_matching(games), stale, "left_anti")
-        self.parts.replace_keys(kept.unionByName(revised), games)
+        with short_arrow_rows(self.spark):
+            self.parts.replace_keys(kept.unionByName(revised), games)
 
         def store_combined() -> None:
             self.combined.replace_keys(self.combine(self.parts.read_matching(games)), games)
@@ -74,7 +76,8 @@ class SpeedMetric(StreamJob):
         return frames.read_matching(spans).unionByName(lead_in)
 
     def _parts_of(self, frames: DataFrame) -> DataFrame:
-        speeds = with_span(player_speeds(frames, self.config, by_game=True))
+        motion = frames.drop("ball_owning_team_id", "team_id", "z")
+        speeds = with_span(player_speeds(motion, self.config, by_game=True))
         return self.reduce(speeds.where(F.col("speed_kmh").isNotNull()))
 
 
@@ -150,5 +153,7 @@ def _stale_spans(batch: DataFrame) -> DataFrame:
     """The spans where ``batch`` can change a speed. A span's last frame also affects the next."""
     frame_id = F.col("frame_id")
     own = span_of(frame_id)
-    affected = F.explode(F.sequence(own, own + is_last_of_span(frame_id).cast("long")))
-    return materialize(batch.select("game_id", affected.alias(SPAN)).distinct())
+    last = F.max(own + is_last_of_span(frame_id).cast("long"))
+    spans = batch.groupBy("game_id", own.alias("own")).agg(last.alias("last"))
+    affected = F.explode(F.sequence("own", "last"))
+    return materialize(spans.select("game_id", affected.alias(SPAN)).distinct())
