@@ -50,8 +50,9 @@ def refresh_labels(
         player_changes = saved(reduce(DataFrame.union, found).distinct())
         stale_players = _subjects(player_changes, "player_id")
 
-        runs = _runs_in_doubt(warehouse, stale_players, described_games)
         match_labels = schemas.MATCH_LABELS.names
+        in_doubt = _runs_in_doubt(warehouse, stale_players, described_games)
+        runs = saved(in_doubt.select("game_id", "player_id", *match_labels).distinct())
         game_changes = saved(_changes("game", runs, distinct_matches(matches), match_labels))
         changes = materialize(player_changes.union(game_changes))
         if changes.isEmpty():

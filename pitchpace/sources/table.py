@@ -177,7 +177,12 @@ class Table:
         if version is None:
             return self.stage(rows, is_clustered)
         replacement = Replacement.of(version)
-        self._writer(rows, replacement.token, is_clustered).save(replacement.new_folder)
+        path, token = replacement.new_folder, replacement.token
+        if self._is_written_by_arrow():
+            with self._arrow_write(rows, path, token, is_clustered) as folders:
+                folders.count()
+        else:
+            self._writer(rows, token, is_clustered).save(path)
         keys = self.read_staged(replacement).select(*self.partition_by)
         keys = keys if also is None else keys.unionByName(also)
         replacement.name_partitions(self._folder_names(keys.distinct()))

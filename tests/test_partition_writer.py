@@ -57,3 +57,11 @@ def test_a_repeated_task_leaves_one_file_of_bounded_row_groups(tmp_path, monkeyp
     (file,) = [path for path in tmp_path.rglob("*") if path.is_file()]
     footer = pq.read_metadata(file)
     assert (footer.num_rows, footer.num_row_groups) == (10, 3)
+
+
+def test_a_replacement_of_odd_games_needs_no_hadoop_writer(spark, games, monkeypatch):
+    games.write(appearances(spark, *[(game, "old") for game in (None, "", "a/b", "kept")]))
+    monkeypatch.delattr(Table, "_writer")
+    emptied = appearances(spark, ("a/b", None)).select("game_id")
+    games.replace_partitions(appearances(spark, (None, "new"), ("", "new")), emptied)
+    assert contents(games.read()) == [(None, "new"), ("", "new"), ("kept", "old")]
