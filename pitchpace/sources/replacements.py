@@ -11,6 +11,7 @@ next writer can finish what a stop interrupted. The list of partitions is never
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -72,11 +73,22 @@ class Replacement(Staged):
         if folder.is_own():
             folder.remove_own()
 
+    def append(self) -> None:
+        """In place of a commit: move the new files in beside the old ones, which stay current."""
+        root = SharedPath(self.spark, self.version.path).uri()
+        new = posixpath.relpath(self.new_folder, self.version.path)
+        self._for_partitions(partial(task_files.add_to_partitions, root, new, self.token))
+        self.version.note_change()
+        self.spark.catalog.refreshByPath(self.version.path)
+        SharedPath(self.spark, self.path).remove_own()
+
     def _move_files(self, new: str, retired: str) -> None:
         root = SharedPath(self.spark, self.version.path).uri()
-        swap = partial(task_files.swap_partitions, root, new, retired, self.token)
+        self._for_partitions(partial(task_files.swap_partitions, root, new, retired, self.token))
+
+    def _for_partitions(self, move: Callable[[task_files.Batches], task_files.Batches]) -> None:
         folders = self.spark.read.text(f"{self.path}/{_PARTITIONS}").toDF("folder")
-        dealt_out(folders, "folder").mapInArrow(swap, folders.schema).count()
+        dealt_out(folders, "folder").mapInArrow(move, folders.schema).count()
 
 
 def pending_replacements(version: Version) -> list[Replacement]:

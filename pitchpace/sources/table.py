@@ -138,6 +138,11 @@ class Table:
         version = self.recover() if mode == "append" else None
         if version is None:
             self.stage(rows, is_clustered).commit()
+        elif self._is_written_by_arrow():
+            added = Replacement.of(version)
+            with self._arrow_write(rows, added.new_folder, added.token, is_clustered) as folders:
+                added.name_partitions(folders.distinct())
+            added.append()
         else:
             self._writer(rows, new_token(), is_clustered).mode("append").save(version.path)
             version.note_change()

@@ -211,6 +211,18 @@ def swap_partitions(root: str, new: str, retired: str, token: str, batches: Batc
         yield batch
 
 
+def add_to_partitions(root: str, new: str, token: str, batches: Batches) -> Batches:
+    """For rows of ``folder``: move in those files below ``new`` that are named with ``token``."""
+    files, base = open_folder(root)
+    for batch in batches:
+        for folder in batch["folder"].to_pylist():
+            source, target = f"{base}/{new}/{folder}", f"{base}/{folder}"
+            files.create_dir(target)
+            for name in [name for name in _names(files, source) if token in name]:
+                files.move(f"{source}/{name}", f"{target}/{name}")
+        yield batch
+
+
 def remove_files(root: str, run_id: str, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Delete each ``file_path`` whose name shows that this run wrote it, and add ``is_removed``."""
     files, base = open_folder(root)

@@ -65,3 +65,15 @@ def test_a_replacement_of_odd_games_needs_no_hadoop_writer(spark, games, monkeyp
     emptied = appearances(spark, ("a/b", None)).select("game_id")
     games.replace_partitions(appearances(spark, (None, "new"), ("", "new")), emptied)
     assert contents(games.read()) == [(None, "new"), ("", "new"), ("kept", "old")]
+
+
+def test_an_append_needs_no_hadoop_writer_and_adds_nothing_if_it_fails(spark, games, monkeypatch):
+    monkeypatch.delattr(Table, "_writer")
+    games.write(appearances(spark, ("1", "a")))
+    games.write(appearances(spark, ("1", "a"), ("2", "b")), "append")
+    assert pending_replacements(games.current()) == []
+    rows = appearances(spark, ("3", "c"))
+    with pytest.raises(PySparkException, match="stopped"):
+        games.write(rows.union(failing(rows)), "append", is_clustered=True)
+    games.recover()
+    assert contents(games.read()) == [("1", "a"), ("1", "a"), ("2", "b")]
