@@ -7,17 +7,22 @@ from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitchpace.concurrency import run_together
 from pitchpace.config import TOURNAMENT, MetricConfig
 from pitchpace.operators import summaries
 from pitchpace.operators.dimensions import distinct_matches, enrich_runs, player_lookup
 from pitchpace.operators.runs import absolute_run_counts, relative_runs
-from pitchpace.scratch import materialize
+from pitchpace.operators.speed import MOTION_COLUMNS
+from pitchpace.operators.top_speed import reaches_flat_threshold
+from pitchpace.scratch import cached, materialize
 from pitchpace.sources import exports
 from pitchpace.sources.table import publish_together
 from pitchpace.sources.warehouse import Warehouse
 
+_RUN_INPUTS = [*MOTION_COLUMNS, "vmax_kmh", "is_high_speed"]
+
 
 class Gold(Protocol):
     """The tables that reports read, whether derived just now, stored or loaded from exports."""
@@ -45,11 +50,11 @@ class DerivedGold:
 
     @cached_property
     def unlabelled_runs(self) -> DataFrame:
-        return materialize(relative_runs(self.silver, self.config))
+        return materialize(relative_runs(self._fast_frames, self.config))
 
     @cached_property
     def absolute_run_counts(self) -> DataFrame:
-        return materialize(absolute_run_counts(self.silver, self.config))
+        return materialize(absolute_run_counts(self._fast_frames, self.config))
 
     @cached_property
     def players(self) -> DataFrame:
@@ -66,9 +71,17 @@ class DerivedGold:
     @cached_property
     def comparison(self) -> DataFrame:
         both_kinds = [lambda: self.unlabelled_runs, lambda: self.absolute_run_counts]
-        runs, absolute_counts = run_together(self.silver.sparkSession, both_kinds)
+        with cached(self._fast_frames):
+            runs, absolute_counts = run_together(self.silver.sparkSession, both_kinds)
         return summaries.comparison_table(self.top_speeds, runs, absolute_counts, self.players)
 
+    @cached_property
+    def _fast_frames(self) -> DataFrame:
+        """What either kind of run is cut from, so that one reading of silver serves both."""
+        needed = [name for name in self.silver.columns if name in _RUN_INPUTS]
+        is_fast = F.col("is_high_speed") | reaches_flat_threshold(self.config)
+        return self.silver.where(is_fast).select(*needed)
+
 
 @dataclass(frozen=True)
 class StoredGold:
